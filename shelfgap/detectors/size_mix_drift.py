@@ -111,13 +111,10 @@ def compared_size_mixes(audit: Audit, days: int, include_unsent: bool) -> DataFr
     )
     mixes = with_expected_mix(sent, audit, days)
     if include_unsent:
-        mixes = mixes.withColumn(
-            "sent",
-            F.expr(
-                """coalesce(map_zip_with(sent, map_filter(expected, (sz, share) -> share > 0),
-                                         (sz, units, share) -> coalesce(units, 0)), sent)"""
-            ),
-        )
+        wanted = "map_filter(expected, (sz, share) -> share > 0)"
+        padded = f"map_zip_with(sent, {wanted}, (sz, units, share) -> coalesce(units, 0))"
+        in_order = f"map_from_entries(sort_array(map_entries({padded})))"
+        mixes = mixes.withColumn("sent", F.expr(f"coalesce({in_order}, sent)"))
     compared = mixes.select(
         *GRAIN,
         "sent_total",

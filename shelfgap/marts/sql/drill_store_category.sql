@@ -1,0 +1,12 @@
+-- The answers to the four example requests on the latest successful session.
+SELECT request,
+       (row_number() OVER (PARTITION BY request ORDER BY store, maj_cat, gen_art_number))::INTEGER AS position,
+       session_id, store, maj_cat, gen_art_number, store_name, alert_count, total_severity, total_lost_qty,
+       rules_fired, mj_req, opt_req, elig_reason, smc_alert_count, smc_total_lost_qty, sess_alert_count,
+       sess_total_lost_qty
+FROM ${mart_drill_session}
+JOIN ${latest_session} USING (session_id)
+JOIN (VALUES ('session', NULL, NULL), ('store', 'W0001', NULL), ('category', NULL, 'MEN_TEE'),
+             ('both', 'W0001', 'MEN_TEE')) requests (request, wanted_store, wanted_category)
+    ON (wanted_store IS NULL OR store = wanted_store) AND (wanted_category IS NULL OR maj_cat = wanted_category)
+QUALIFY position <= 5000

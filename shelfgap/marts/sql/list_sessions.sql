@@ -1,0 +1,8 @@
+-- The answers to the three example requests, given their effective day.
+SELECT request,
+       (row_number() OVER (PARTITION BY request ORDER BY run_date DESC NULLS LAST, session_id DESC))::INTEGER
+           AS position,
+       session_id, status, run_date, started_at, finished_at
+FROM (VALUES ('all', NULL), ('day', DATE '2024-01-28'), ('bad_date', NULL)) requests (request, wanted_day)
+JOIN ${silver_sessions} ON wanted_day IS NULL OR run_date = wanted_day
+QUALIFY position <= 500

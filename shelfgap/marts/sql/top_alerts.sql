@@ -1,0 +1,9 @@
+-- The answers to the four example requests, given their effective limit and day.
+SELECT request,
+       (row_number() OVER (PARTITION BY request ORDER BY run_date DESC, severity_rank))::INTEGER AS position,
+       alert_id, rule_id, session_id, run_date, store, store_name, maj_cat, gen_art_number, gen_art_desc,
+       lost_qty, root_cause, fix_action, severity, severity_rank, severity_bucket
+FROM (VALUES ('default', 20, NULL), ('day', 500, DATE '2024-01-29'), ('bad_date', 50, NULL), ('zero', 1, NULL))
+    requests (request, most, wanted_day)
+JOIN ${mart_alerts_top} ON wanted_day IS NULL OR run_date = wanted_day
+QUALIFY position <= most

@@ -1,28 +1,30 @@
 """Plain SQL statements of what the queries return, kept in each package's `sql` folder.
 
 They are written for DuckDB and share no code with the Spark jobs, so the tests can compare the two.
-A statement refers to another as `${name}`, and to the audit day as `${as_of}`.
+In a statement, `${as_of}` is the audit day, `${name}` is another statement, and `${name-7}` is that
+statement as of seven days earlier.
 """
 
+import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
-from string import Template
 
 from shelfgap.domain import DEFAULT_AUDIT_DAY
 
+_PLACEHOLDER = re.compile(r"\$\{(\w+)(-\d+)?\}")
+
 
 def statement(name: str, as_of: date = DEFAULT_AUDIT_DAY, folders: Iterable[Path] = ()) -> str:
-    """The statement `name` with everything it refers to filled in; `folders` adds more packages."""
+    """The statement `name` with its placeholders filled in; `folders` adds more packages to search."""
     roots = [Path(__file__).parent, *folders]
     files = {file.stem: file for root in roots for file in root.glob("*/sql/*.sql")}
 
-    def expand(stem: str) -> str:
-        template = Template(files[stem].read_text(encoding="utf-8"))
-        parts = {
-            part: f"DATE '{as_of.isoformat()}'" if part == "as_of" else f"(\n{expand(part)})"
-            for part in template.get_identifiers()
-        }
-        return template.substitute(parts)
+    def expand(stem: str, day: date) -> str:
+        def fill(placeholder: re.Match) -> str:
+            part, shifted = placeholder[1], day + timedelta(days=int(placeholder[2] or 0))
+            return f"DATE '{shifted}'" if part == "as_of" else f"(\n{expand(part, shifted)})"
+
+        return _PLACEHOLDER.sub(fill, files[stem].read_text(encoding="utf-8"))
 
-    return expand(name)
+    return expand(name, as_of)
