@@ -51,13 +51,14 @@ def stamp(findings: DataFrame, created_at: datetime, above: int, lane: int = 0,
 
 def repeated_findings(alerts: DataFrame) -> DataFrame:
     """Each alert's `finding_id`, the number of `copies` of that finding, and the first one's id."""
-    identified = alerts.select("alert_id", finding_id().alias("finding_id"))
+    digest = finding_id().alias("finding_id")
     repeats = (
-        identified.groupBy("finding_id")
+        alerts.groupBy(*IDENTITY)
         .agg(*named(copies="count(*)", first_alert_id="min(alert_id)"))
         .where("copies > 1")
+        .select(digest, "copies", "first_alert_id")
     )
-    return lookup(identified, repeats, "finding_id").select(
+    return lookup(alerts.select("alert_id", digest), repeats, "finding_id").select(
         "alert_id",
         "finding_id",
         *named(copies="coalesce(copies, 1)", first_alert_id="coalesce(first_alert_id, alert_id)"),

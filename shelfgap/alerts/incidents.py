@@ -9,39 +9,34 @@ from shelfgap.operators.joins import lookup
 from shelfgap.operators.sequences import with_streak
 from shelfgap.scratch import materialize
 
+ARTICLE_DAY = ["gen_art_number", "run_date"]
+
 
 def incident_groups(alerts: DataFrame) -> DataFrame:
     """Each dated alert with its incident: the lowest alert id, the size, the dates and the loss.
 
     Alerts are linked by the same store and category at most a day apart, or by the same article on
     the same day; an incident is everything that chains of links connect. Links are never listed pair
-    by pair. Each streak of days of a store and category is one node and so is each day of an article,
-    both named by their lowest alert id, and an alert is the single edge between its two nodes.
+    by pair. All alerts in a streak of days of one store and category form a single node, and the nodes
+    that share an article and day are each tied to the lowest of them only.
     """
     dated = alerts.where(not_null("run_date"))
-    article_days = (
-        dated.where(not_null("gen_art_number"))
-        .groupBy("gen_art_number", "run_date")
-        .agg(*named(article_node="min(alert_id)"))
-    )
-    placed = lookup(
-        lookup(dated, _store_streaks(dated), ["store", "maj_cat", "run_date"]),
-        article_days,
-        ["gen_art_number", "run_date"],
-    )
-    edges = materialize(
-        placed.select(
-            "alert_id",
-            "run_date",
-            "lost_qty",
-            *named(a="coalesce(store_node, article_node, alert_id)", b="article_node"),
+    placed = materialize(
+        lookup(dated, _store_streaks(dated), ["store", "maj_cat", "run_date"]).select(
+            "alert_id", *ARTICLE_DAY, "lost_qty", *named(node="coalesce(store_node, alert_id)")
         )
     )
+    shared_days = (
+        placed.where(not_null("gen_art_number"))
+        .groupBy(*ARTICLE_DAY)
+        .agg(*named(lowest="min(node)", highest="max(node)"))
+        .where("lowest < highest")
+    )
+    edges = lookup(placed, shared_days, ARTICLE_DAY, "inner").selectExpr("node AS a", "lowest AS b")
 
-    components = connected_components(edges).withColumnRenamed("node", "a")
     members = materialize(
-        edges.join(components, "a", "left").select(
-            "alert_id", "run_date", "lost_qty", *named(component="coalesce(component, a)")
+        placed.join(connected_components(edges), "node", "left").select(
+            "alert_id", "run_date", "lost_qty", *named(component="coalesce(component, node)")
         )
     )
     incidents = members.groupBy("component").agg(
@@ -57,6 +52,7 @@ def incident_groups(alerts: DataFrame) -> DataFrame:
 
 
 def _store_streaks(dated: DataFrame) -> DataFrame:
+    """For each day of a store and category, the lowest alert id in its streak of consecutive days."""
     keys = ["store", "maj_cat"]
     days = dated.where(not_null(*keys)).groupBy(*keys, "run_date").agg(*named(lowest="min(alert_id)"))
     node = F.min("lowest").over(Window.partitionBy(*keys, "streak"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.columns import named, total
 from shelfgap.operators.reshape import union_all
 from shelfgap.silver.scope import Scope
-from shelfgap.sources.schemas import ALERT_SCHEMA
+from shelfgap.sources.schemas import ALERT_HISTORY
 from shelfgap.sources.stored_table import StoredTable
 
 
@@ -19,7 +19,7 @@ class AlertTable(StoredTable):
     """Alerts partitioned by rule, so that rules are replaced independently of each other."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ALERT_SCHEMA, partition_by=["rule_id"])
+        super().__init__(spark, path, ALERT_HISTORY.schema, ALERT_HISTORY.partition_by)
 
     def highest_id(self) -> int:
         """The highest alert id in use; 0 in an empty table."""

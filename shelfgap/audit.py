@@ -1,10 +1,7 @@
 """The inputs of one audit day, and the intermediate results that several rules share."""
 
-from collections.abc import Callable, Hashable
 from copy import copy
 from datetime import date
-from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.domain import SUCCESS
 from shelfgap.priorities import categories, stores
 from shelfgap.priorities.categories import PRIORITY_DAYS, VARIANTS, Basis
+from shelfgap.runtime import Once
 from shelfgap.scratch import materialize
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.tables import Tables
@@ -28,8 +26,7 @@ class Audit:
         self.spark = tables.spark
         self.tables = tables
         self.as_of = as_of
-        self._shared: dict[Hashable, Any] = {}
-        self._locks: dict[Hashable, Lock] = {}
+        self._once = Once()
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, as_of: date) -> "Audit":
@@ -91,18 +88,13 @@ class Audit:
 
     def global_store_priority(self) -> DataFrame:
         """Each store's priorities over the whole listing history."""
-        return stores.global_store_priority(self._store_history())
+        return stores.global_store_priority(self.store_history())
 
     def store_category_priority(self) -> DataFrame:
         """Each store's mean category priority, weighted by what it asks for."""
-        return stores.weighted_category_priority(self._store_history(), self.category_priority("R10"))
+        return stores.weighted_category_priority(self.store_history(), self.category_priority("R10"))
 
-    def _store_history(self) -> DataFrame:
+    def store_history(self) -> DataFrame:
+        """The whole listing history reduced to sums per store and category; the same on every day."""
         listing = self.tables["listing_history"]
         return self._once("store_history", lambda: materialize(stores.store_history(listing)))
-
-    def _once(self, key: Hashable, build: Callable[[], Any]) -> Any:
-        with self._locks.setdefault(key, Lock()):
-            if key not in self._shared:
-                self._shared[key] = build()
-            return self._shared[key]

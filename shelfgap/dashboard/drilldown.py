@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.domain import DIMENSIONS
-from shelfgap.functions.columns import named, not_null, total, zero_filled
+from shelfgap.functions.columns import named, not_null, totals, zero_filled
 from shelfgap.functions.time import in_trailing_days
 from shelfgap.operators.joins import among
 from shelfgap.operators.reshape import level_name, union_all, unpivot_dimensions
@@ -25,8 +25,7 @@ _GAP_PERCENT = "least(greatest(100 * (req - allocated) / req, 0), 100)"
 def line_sizes(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     """One row per listed line and allocated size; a line without allocations has one null size.
 
-    A line is a session, store, category and article. `line_req` is its whole requirement, to be
-    split evenly over its `size_count` rows.
+    A line is a session, store, category and article. Its requirement is split evenly into its rows' `req`.
     """
     lines = (
         listing.where(not_null(*LEAF, "maj_cat"))
@@ -40,14 +39,13 @@ def line_sizes(listing: DataFrame, alloc: DataFrame) -> DataFrame:
         .withColumn("size_count", F.count("*").over(Window.partitionBy(*LEAF)))
     )
     return lines.join(sizes, LEAF, "left").withColumns(
-        {"size_count": F.expr("coalesce(size_count, 1)"), **zero_filled("allocated", "shipped", "hold")}
+        {"req": F.expr("line_req / coalesce(size_count, 1)"), **zero_filled("allocated", "shipped", "hold")}
     )
 
 
 def store_article_gaps(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     """The last drill level: required, allocated, shipped and held units per size, store and article."""
-    sized = line_sizes(listing, alloc).withColumn("req", F.expr("line_req / size_count"))
-    return sized.selectExpr(
+    return line_sizes(listing, alloc).selectExpr(
         "session_id",
         "maj_cat",
         "sz",
@@ -67,16 +65,12 @@ def breakdown(listing: DataFrame, alloc: DataFrame) -> DataFrame:
 
     Every dimension covers its whole category, so the two levels above count just one of them.
     """
-    # Requirements are summed before they are split, which keeps large totals exact.
+    kept = ["session_id", "maj_cat", "sz", "req", "allocated"]
     finest = (
-        unpivot_dimensions(
-            line_sizes(listing, alloc),
-            ["session_id", "maj_cat", "sz", "size_count", "line_req", "allocated"],
-            DIMENSIONS,
-        )
+        unpivot_dimensions(line_sizes(listing, alloc), kept, DIMENSIONS)
         .withColumnsRenamed({"attr_dim": "grid_attr", "attr_val": "combo"})
-        .groupBy(*PATH, "size_count")
-        .agg(*named(req="sum(line_req) / size_count", allocated=total("allocated")))
+        .groupBy(*PATH)
+        .agg(*totals("req", "allocated"))
         .withColumn("counts_above", F.col("grid_attr") == DIMENSIONS[0].upper())
     )
     sums = {

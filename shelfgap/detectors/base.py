@@ -1,7 +1,10 @@
 """What all detectors have in common: a session window, a weight, and the shape of a finding."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from shelfgap.audit import Audit
 from shelfgap.domain import SUCCESS
 from shelfgap.functions.scoring import or_neutral, recency_decay, severity
+from shelfgap.priorities.categories import VARIANTS
+from shelfgap.runtime import run_concurrently
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.schemas import FINDING_SCHEMA
 
@@ -43,9 +48,14 @@ class Detector(ABC):
         optional: what is missing counts as null and as neutral.
         """
 
+    def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
+        """The audit's shared results that `gaps` will ask for, so that they can all be started at once."""
+        return [partial(audit.category_priority, self.rule_id)] if self.rule_id in VARIANTS else []
+
     def findings(self, audit: Audit) -> DataFrame:
         """The `gaps`, scored and in the columns of `FINDING_SCHEMA`."""
-        gaps = self.gaps(audit).withColumnRenamed("werks", "store")
+        steps = [partial(self.gaps, audit), *self.shared_steps(audit)]
+        gaps = run_concurrently(audit.spark, call, steps)[0].withColumnRenamed("werks", "store")
         factors = {name: or_neutral(name if name in gaps.columns else "NULL") for name in PRIORITIES}
         factors["recency_decay"] = recency_decay("run_date", audit.as_of)
         factors["rule_weight"] = F.lit(float(self.weight))

@@ -23,7 +23,7 @@ from shelfgap.scratch import materialize, scratch_path
 from shelfgap.sources.schemas import FINDING_SCHEMA
 
 
-def run_rule(
+def _run_rule(
     spark: SparkSession,
     folder: str,
     rule_id: str,
@@ -41,47 +41,47 @@ def run_rule(
 
 def unallocated_demand(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Store and category requirements that had eligible articles but did not ship in full."""
-    return run_rule(spark, folder, "R1", **options)
+    return _run_rule(spark, folder, "R1", **options)
 
 
 def size_mix_drift(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Articles sent in a size mix far from the store's sales or from the size plan."""
-    return run_rule(spark, folder, "R2", **options)
+    return _run_rule(spark, folder, "R2", **options)
 
 
 def attribute_mix_drift(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Attribute values whose shipped share strays furthest from the planned share."""
-    return run_rule(spark, folder, "R3", **options)
+    return _run_rule(spark, folder, "R3", **options)
 
 
 def binding_cap(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The planned share that most often caps a store's demand in a category."""
-    return run_rule(spark, folder, "R4", **options)
+    return _run_rule(spark, folder, "R4", **options)
 
 
 def dc_stock_gap(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Needs that the serving centre cannot cover while another centre holds the article."""
-    return run_rule(spark, folder, "R5", **options)
+    return _run_rule(spark, folder, "R5", **options)
 
 
 def hold_heavy(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Categories in which a session held back too much of what it allocated."""
-    return run_rule(spark, folder, "R7", **options)
+    return _run_rule(spark, folder, "R7", **options)
 
 
 def stalled_despatch(spark: SparkSession, folder: str, **options) -> DataFrame:
     """One network-wide alert when too many approved units lack a despatch confirmation."""
-    return run_rule(spark, folder, "R8", **options)
+    return _run_rule(spark, folder, "R8", **options)
 
 
 def category_regression(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Category jobs that failed right after a good run, routed by their error."""
-    return run_rule(spark, folder, "R9", **options)
+    return _run_rule(spark, folder, "R9", **options)
 
 
 def store_starvation(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stores that got under half their requirement in several runs in a row."""
-    return run_rule(spark, folder, "R10", **options)
+    return _run_rule(spark, folder, "R10", **options)
 
 
 def explain_all_alerts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:

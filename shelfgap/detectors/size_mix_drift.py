@@ -1,5 +1,6 @@
 """R2: an article reached a store in sizes that the store does not sell in those proportions."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.text import sentence
 from shelfgap.functions.time import nanos_in_trailing_days
+from shelfgap.operators.joins import lookup
 from shelfgap.scratch import materialize
 from shelfgap.silver.masters import sized_sales
 
@@ -32,6 +34,9 @@ class SizeMixDrift(Detector):
     threshold: float = 0.20
     include_unsent: bool = False
 
+    def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
+        return [*super().shared_steps(audit), audit.store_history]
+
     def gaps(self, audit: Audit) -> DataFrame:
         # Nine decimals drop the noise of double arithmetic, so that exact ties fall the same way.
         drifted = (
@@ -42,7 +47,7 @@ class SizeMixDrift(Detector):
             .withColumn("lost_qty", F.round("misplaced_qty", 2))
         )
         stores = audit.global_store_priority().selectExpr("store AS werks", "r2_priority AS store_priority")
-        gaps = drifted.join(stores, "werks", "left").select(
+        gaps = lookup(drifted, stores, "werks").select(
             "*",
             *named(
                 attr_dim="'SZ'",
@@ -85,8 +90,7 @@ def with_expected_mix(rows: DataFrame, audit: Audit, days: int) -> DataFrame:
         .agg(*named(planned_share=_size_map("share")))
     )
     return (
-        rows.join(materialize(sold), ["werks", "maj_cat"], "left")
-        .join(planned, "maj_cat", "left")
+        lookup(rows.join(materialize(sold), ["werks", "maj_cat"], "left"), planned, "maj_cat")
         .withColumn("net_sales", F.expr("sign(coalesce(sold_total, 0))"))
         .select(
             *rows.columns,
@@ -124,13 +128,10 @@ def compared_size_mixes(audit: Audit, days: int, include_unsent: bool) -> DataFr
                 units AS sent_qty, units / sent_total AS sent_pct, coalesce(expected[sz], 0) AS demand_pct))"""
         ),
     )
-    return compared.select(
-        "*",
-        *named(
-            chi_sq=_sum_over_sizes("if(s.demand_pct > 0, pow(s.sent_pct - s.demand_pct, 2) / s.demand_pct, 0)"),
-            misplaced_qty=_sum_over_sizes("greatest(s.sent_pct - s.demand_pct, 0) * sent_total"),
-        ),
-    )
+    chi_sq = _sum_over_sizes("if(s.demand_pct > 0, pow(s.sent_pct - s.demand_pct, 2) / s.demand_pct, 0)")
+    misplaced = _sum_over_sizes("greatest(s.sent_pct - s.demand_pct, 0) * sent_total")
+    # Coming out of a generator, the two sums are computed once instead of again in every filter on them.
+    return compared.selectExpr("*", f"inline(array(struct({chi_sq} AS chi_sq, {misplaced} AS misplaced_qty)))")
 
 
 def _size_map(value: str) -> str:

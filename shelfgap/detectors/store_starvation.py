@@ -1,5 +1,6 @@
 """R10: a store got less than half of what it needed, run after run."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,9 @@ class StoreStarvation(Detector):
     per_day: bool = False
     dedupe_requirement: bool = False
 
+    def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
+        return [*super().shared_steps(audit), audit.store_history]
+
     def gaps(self, audit: Audit) -> DataFrame:
         ranks = audit.global_store_priority().selectExpr("store AS werks", "r10_priority AS store_priority")
         ranges = audit.store_category_priority().selectExpr("store AS werks", "priority AS majcat_priority")

@@ -16,6 +16,7 @@ from shelfgap.functions.eligibility import (
 )
 from shelfgap.functions.sketches import distinct_sketch
 from shelfgap.operators.joins import lookup
+from shelfgap.operators.reshape import union_all
 from shelfgap.silver.scope import Scope
 
 LINE = ["session_id", "werks", "gen_art_number"]
@@ -65,15 +66,21 @@ def newly_blocked(listing: DataFrame, scope: Scope) -> DataFrame:
 
 def orphans(alloc: DataFrame, listing: DataFrame) -> DataFrame:
     """Allocated lines that their session never listed, with the `kind` of mismatch."""
-    allocated = alloc.groupBy(*LINE).agg(*named(alloc_rows="count(*)"), *totals("ship_qty"))
-    unlisted = allocated.join(listing.select(*LINE).distinct(), LINE, "left_anti")
+    both = union_all([alloc.selectExpr(*LINE, "ship_qty", "1 AS alloc_rows"), listing.select(*LINE)])
+    unlisted = (
+        both.groupBy(*LINE)
+        .agg(*totals("alloc_rows", "ship_qty"), *named(listing_rows="count(*) - count(alloc_rows)"))
+        .where("alloc_rows > 0")
+        .where(F.expr("listing_rows = 0") | ~not_null(*LINE))
+    )
     stores = listing.select("session_id", "werks").distinct().withColumn("store_is_listed", F.lit(True))
     kind = (
         F.when(~not_null(*LINE), "null_key")
         .when(F.col("store_is_listed"), "article_not_listed")
         .otherwise("store_not_listed")
     )
-    return lookup(unlisted, stores, ["session_id", "werks"]).select(*allocated.columns, kind.alias("kind"))
+    explained = lookup(unlisted, stores, ["session_id", "werks"])
+    return explained.select(*LINE, "alloc_rows", "ship_qty", kind.alias("kind"))
 
 
 def daily_coverage(listing: DataFrame, scope: Scope) -> DataFrame:

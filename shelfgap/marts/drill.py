@@ -62,10 +62,13 @@ def drill_rows(
 
 def _listing_context(listing: DataFrame, groups: DataFrame) -> DataFrame:
     """Figures of the listing rows behind the alerted groups; a blocking reason beats OK."""
+    # A hash is enough to drop most rows early, and far more hashes than keys fit in a broadcast.
+    key_hash = F.xxhash64(*GRAIN).alias("_hash")
     alerted = (
         listing.where(among(groups.select("session_id").distinct()))
         .withColumnRenamed("werks", "store")
-        .join(groups.select(*GRAIN), GRAIN, "left_semi")
+        .select("*", key_hash)
+        .join(groups.select(key_hash), "_hash", "left_semi")
         .withColumns({"elig_flag": eligibility_flag(), "elig_reason": eligibility_reason()})
     )
     return alerted.groupBy(*GRAIN).agg(*named(**_CONTEXT))

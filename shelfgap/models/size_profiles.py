@@ -23,7 +23,7 @@ def size_shares(sales: DataFrame, products: DataFrame) -> DataFrame:
 def cluster_stores(shares: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
     """`size_shares` with each store's k-means `cluster_id`, that group's mean, and the distance to it."""
     stores = materialize(shares)
-    if stores.isEmpty():
+    if stores.select("shares").distinct().count() < 2:
         assigned = stores.withColumn("cluster_id", F.lit(0))
     else:
         points = stores.withColumn("features", array_to_vector(F.col("shares")))

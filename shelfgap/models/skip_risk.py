@@ -1,12 +1,13 @@
 """Predicting, from the listing alone, which store and article lines the allocator will skip."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named
 from shelfgap.operators.reshape import literal_rows
+from shelfgap.scratch import materialize
 
 CASE = ["session_id", "werks", "gen_art_number"]
 
@@ -39,19 +40,20 @@ def labelled_cases(listing: DataFrame, alloc: DataFrame) -> DataFrame:
 def train(cases: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to labelled cases and save it at the new path `model_path`.
 
-    One blank case of each outcome acts as a prior, so that a history with one outcome or none at all
-    still gives a finite model.
+    Reweighted least squares needs only a handful of passes over the cases. One blank case of each
+    outcome acts as a prior, so that a history with one outcome or none still gives a finite model.
     """
     blank = [0.0] * len(FEATURES)
     prior = literal_rows(cases.sparkSession, [(0, blank), (1, blank)], "skipped int, signals array<double>")
-    examples = _with_features(cases.select(*prior.columns).unionByName(prior))
-    LogisticRegression(labelCol="skipped", regParam=1e-3, maxIter=30, tol=1e-4).fit(examples).save(model_path)
+    examples = _with_features(materialize(cases.select(*prior.columns).unionByName(prior)))
+    regression = GeneralizedLinearRegression(family="binomial", labelCol="skipped", regParam=1e-3, tol=1e-2)
+    regression.fit(examples).save(model_path)
 
 
 def score(cases: DataFrame, model_path: str) -> DataFrame:
     """Each case with its `risk` of being skipped, according to the saved model."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(cases))
-    return scored.select(*CASE, "skipped", vector_to_array(F.col("probability"))[1].alias("risk"))
+    model = GeneralizedLinearRegressionModel.load(model_path).setPredictionCol("risk")
+    return model.transform(_with_features(cases)).select(*CASE, "skipped", "risk")
 
 
 def _with_features(cases: DataFrame) -> DataFrame:

@@ -29,10 +29,11 @@ def lookup(facts: DataFrame, details: DataFrame, keys: str | list[str], how: str
     """Join facts, in which one key may be very frequent, to details aggregated by the same keys.
 
     Spark broadcasts the details if they turn out small. If not, it can split a hot key over many
-    tasks only when both sides come straight from a shuffle, which an aggregate on the join keys
-    does not. Rebalancing the details makes that so.
+    tasks only when both sides come straight from a shuffle, and it would not shuffle an aggregate
+    on the join keys again. Restating a key as a new expression makes it do so.
     """
-    return facts.join(details.hint("rebalance"), keys, how)
+    key = keys if isinstance(keys, str) else keys[0]
+    return facts.join(details.withColumn(key, F.expr(f"greatest({key}, {key})")), keys, how)
 
 
 def lookup_matching_nulls(facts: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -54,7 +54,7 @@ def run_cycle(
     There is no refresh after a failed load: new listings without their allocations would all look unserved.
     """
     require_loaded(replicate(source, warehouse.raw, mode))
-    audit = Audit(warehouse.raw.tables(), as_of)
+    audit = Audit(warehouse.tables(), as_of)
     refresh(warehouse, audit, detectors)
     return audit
 

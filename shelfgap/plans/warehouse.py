@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.alerts.table import AlertTable
 from shelfgap.audit import Audit
 from shelfgap.domain import RULE_IDS
+from shelfgap.files import Folder
 from shelfgap.functions.columns import named, total
 from shelfgap.marts.daily import daily_rollup
 from shelfgap.marts.drill import drill_rows
@@ -18,7 +19,7 @@ from shelfgap.silver.views import conformed_views
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.schemas import MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
-from shelfgap.sources.tables import Tables
+from shelfgap.sources.tables import ALERT_FOLDER, RAW_FOLDER, Tables
 
 # Each mart's builder, and the tables that it takes between the alerts and the audit day.
 MARTS = {
@@ -35,13 +36,17 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.manifest = manifest
-        self.alerts = AlertTable(spark, f"{root}/alerts")
+        self.alerts = AlertTable(spark, f"{root}/{ALERT_FOLDER}")
         self.marts = {name: StoredTable(spark, f"{root}/marts/{name}") for name in MARTS}
 
     @cached_property
     def raw(self) -> RawLayer:
         """The copies of the source tables."""
-        return RawLayer(self.spark, f"{self.root}/raw", self.manifest)
+        return RawLayer(self.spark, f"{self.root}/{RAW_FOLDER}", self.manifest)
+
+    def tables(self) -> Tables:
+        """The copies and the stored alerts, as input for an audit or a report."""
+        return Tables.in_warehouse(self.spark, self.root)
 
     def create(self) -> None:
         """Create the raw, watermark and alert tables where they are absent."""
@@ -60,7 +65,7 @@ class Warehouse:
 
     def publish_views(self, tables: Tables | None = None) -> None:
         """Make the conformed views, the alerts and the published marts available to `spark.sql`."""
-        views = conformed_views(tables or self.raw.tables())
+        views = conformed_views(tables or self.tables())
         views["alerts"] = self.alerts.read()
         views |= {name: mart.read() for name, mart in self.marts.items() if mart.version()}
         for name, view in views.items():
@@ -83,3 +88,10 @@ class Warehouse:
             if mart.version()
         ]
         return union_all([copies, rules, *marts])
+
+    def retired_folders(self) -> list[str]:
+        """The data folders that no table under the root uses any more, the streams' tables included."""
+        root = Folder(self.spark, self.root)
+        found = [entry for depth in (1, 2, 3) for entry in root.matching("*/" * depth + "versions")]
+        tables = [StoredTable(self.spark, f"{root.path}/{entry.removesuffix('/versions')}") for entry in found]
+        return [folder for table in tables for folder in table.retired_folders()]

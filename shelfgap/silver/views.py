@@ -146,7 +146,8 @@ def conform_dc_stock(stock: DataFrame, latest_only: bool = False) -> DataFrame:
     figures = {
         **{name: f"min({name})" for name in _STOCK_DESCRIPTORS},
         "var_art_count": "count(DISTINCT article_number)",
-        "size_count": "count(DISTINCT sz)",
+        # Sizes are a small vocabulary, and a second distinct count would triple the rows to shuffle.
+        "size_count": "bigint(size(collect_set(sz)))",
         **{f"{name}_total": total(name) for name in _STOCK_QUANTITIES},
         "snapshot_date": "max(stock_date)",
     }

@@ -22,6 +22,9 @@ REQUIRED_KEYS = {
     "pending_allocs": ("st_cd", "gen_art_number"),
 }
 
+# Columns that, where a table has them, tell apart rows of one session, store and article.
+_FINER_KEYS = ("var_art", "id")
+
 
 def check_schema(name: str, actual: StructType) -> None:
     """Raise unless a table has exactly its declared columns and types, in any order."""
@@ -40,12 +43,12 @@ def failing_rows(tables: Tables, name: str) -> DataFrame:
     """The distinct failing rows of a table, each with its `verdict` and how many rows it stands for.
 
     A row gets the first verdict of `FAILURES` that applies; of sound rows that are equal in all
-    columns, one passes. Only keys and a row hash are shuffled for the whole table. The wide rows
-    follow just for the suspects, and are compared in full, so a hash collision changes nothing.
+    columns, one passes. For the whole table only the keys are shuffled, to find those that are bad
+    or repeated. The wide rows follow just for these suspects, and are then compared in full.
     """
     rows = tables[name]
     keys = list(dict.fromkeys([*REQUIRED_KEYS[name], "session_id"]))
-    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys, *(key for key in _FINER_KEYS if key in rows.columns)))
     suspects = _with_key_verdict(hashed.groupBy("_hash", *keys).count(), tables, name)
     suspects = materialize(suspects.where("verdict IS NOT NULL OR count > 1").select("_hash"))
 

@@ -8,7 +8,7 @@ from shelfgap.sources.quality import audit_quality
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import FolderSource
 from shelfgap.sources.replication import Mode, load_report, replicate
-from shelfgap.sources.tables import Tables, table_path
+from shelfgap.sources.tables import Tables
 
 
 def replicate_full(spark: SparkSession, folder: str, root: str | None = None, repeat: bool = True) -> DataFrame:
@@ -27,6 +27,5 @@ def write_clustered_tables(spark: SparkSession, folder: str, root: str | None =
 
 def source_quality_audit(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate the large fact tables, set failing rows aside, and count the rows per verdict."""
-    # The files' own schemas are read here, since they are part of what is checked.
-    tables = Tables(spark, lambda name: spark.read.parquet(table_path(folder, name)))
+    tables = Tables.in_folder(spark, folder, declared=False)
     return audit_quality(tables, root or scratch_path(spark, "rejects"))

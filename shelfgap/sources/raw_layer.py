@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.functions.columns import named, totals
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.runtime import run_concurrently
 from shelfgap.sources.landing import LOADED_AT, normalize_name, raw_schema
 from shelfgap.sources.schemas import MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
-from shelfgap.sources.tables import Tables
 
 WATERMARK_SCHEMA = "table_name string, watermark_nanos bigint, rows_loaded bigint, target_version bigint"
 
@@ -54,19 +54,15 @@ class RawLayer:
         """A copy under its declared column names, without the load time."""
         return self.copies[name].read().drop(LOADED_AT).toDF(*self.specs[name].schema.names)
 
-    def tables(self) -> Tables:
-        """The copies, as input for an audit."""
-        return Tables(self.spark, self.read)
-
     def row_counts(self) -> DataFrame:
         """`table_name` and `target_rows`, counted in the stored copies."""
 
-        def counted(name: str) -> DataFrame:
-            return self.copies[name].read().agg(
-                F.lit(name).alias("table_name"), F.count("*").alias("target_rows")
-            )
+        def marks(name: str) -> DataFrame:
+            return self.copies[name].read().select(*named(table_name=F.lit(name), target_rows="1"))
 
-        return union_all(run_concurrently(self.spark, counted, self.copies))
+        every_table = literal_rows(self.spark, [[name] for name in self.copies], "table_name string")
+        rows = union_all([every_table, *run_concurrently(self.spark, marks, self.copies)])
+        return rows.groupBy("table_name").agg(*totals("target_rows"))
 
     def progress(self) -> dict[str, Watermark]:
         """The watermark table, which has at most one row per source table."""

@@ -2,19 +2,21 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import NumericType, StructField
 
 from shelfgap.functions.columns import quoted
-from shelfgap.functions.time import TIME_TYPES, later_than, to_nanos
+from shelfgap.functions.time import TIME_TYPES, later_than, nanos_to_datetime, to_nanos
 from shelfgap.sources.landing import normalize_name
 from shelfgap.sources.schemas import TableSpec
-from shelfgap.sources.tables import table_path
 
 SETTINGS_PREFIX = "spark.shelfgap.source."
 TABLE_NAME_PREFIX = "table."
+DEFAULT_OPTIONS = {"fetchsize": "10000", "numPartitions": "8", "preferTimestampNTZ": "true"}
 
 
 class Source(Protocol):
@@ -33,7 +35,7 @@ class FolderSource:
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spec: TableSpec, after: int | None = None) -> DataFrame:
-        path = self.locations.get(spec.name) or table_path(self.folder, spec.name)
+        path = self.locations.get(spec.name) or spec.path_in(self.folder)
         rows = self.spark.read.schema(spec.schema).parquet(path)
         if after is None:
             return rows
@@ -76,29 +78,38 @@ class JdbcSource:
             for name, column in columns.items()
             if column and not isinstance(column.dataType, TIME_TYPES)
         )
-        reader = self._reader().options(dbtable=table, customSchema=declared)
+        options = DEFAULT_OPTIONS | dict(self.options) | {"customSchema": declared}
+        ranges = None
         if spec.split_by:
-            reader = reader.options(**self._ranges(table, columns[spec.split_by]))
-        rows = reader.load()
+            start = after if spec.split_by == spec.watermark else None
+            ranges = self._ranges(table, columns[spec.split_by], int(options["numPartitions"]), start)
+        rows = self.spark.read.jdbc(options["url"], table, predicates=ranges, properties=options)
         return self._up_to_now(rows, table, columns[spec.watermark], after) if spec.watermark else rows
 
     def _reader(self) -> DataFrameReader:
-        defaults = {"fetchsize": "10000", "numPartitions": "8", "preferTimestampNTZ": "true"}
-        return self.spark.read.format("jdbc").options(**defaults).options(**self.options)
+        return self.spark.read.format("jdbc").options(**DEFAULT_OPTIONS).options(**self.options)
 
     def _extremes(self, table: str, column: StructField) -> DataFrame:
         """The column's lowest and highest value, worked out by the database."""
-        name = '"' + column.name.replace('"', '""') + '"'
+        name = _identifier(column)
         query = f"SELECT MIN({name}) AS lowest, MAX({name}) AS highest FROM {table}"
         return self._reader().option("query", query).load()
 
-    def _ranges(self, table: str, column: StructField) -> dict[str, str]:
-        """Options that split the read. The outer ranges are open and the first also takes the nulls."""
-        bounds = self._extremes(table, column).first()
-        if bounds[0] is None:
-            return {}
-        lowest, highest = map(int, bounds) if isinstance(column.dataType, NumericType) else bounds
-        return {"partitionColumn": column.name, "lowerBound": str(lowest), "upperBound": str(highest)}
+    def _ranges(self, table: str, column: StructField, count: int, start: int | None) -> list[str] | None:
+        """Conditions of which every row meets exactly one, spread evenly from the time `start` if given.
+
+        The outer ranges are open and the first also takes the nulls. Spark's own `partitionColumn`
+        would do the same, but does not accept timestamps without a zone.
+        """
+        lowest, highest = self._extremes(table, column).first()
+        if lowest is None or count < 2 or not isinstance(column.dataType, (NumericType, *TIME_TYPES)):
+            return None
+        if start is not None and isinstance(lowest, int | datetime):
+            lowest = min(highest, start if isinstance(lowest, int) else nanos_to_datetime(start))
+        cuts = [_literal(lowest + (highest - lowest) * step // count) for step in range(1, count)]
+        name = _identifier(column)
+        inner = [f"{name} >= {low} AND {name} < {high}" for low, high in pairwise(cuts) if low != high]
+        return [f"{name} < {cuts[0]} OR {name} IS NULL", *inner, f"{name} >= {cuts[-1]}"]
 
     def _up_to_now(self, rows: DataFrame, table: str, watermark: StructField, after: int | None) -> DataFrame:
         """Rows after `after`, up to the newest one at this moment. The database applies both limits.
@@ -115,5 +126,15 @@ class JdbcSource:
         return rows if after is None else rows.where(later_than(name, data_type, after))
 
 
+def _identifier(column: StructField) -> str:
+    return '"' + column.name.replace('"', '""') + '"'
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, datetime):
+        return f"'{value:%Y-%m-%d %H:%M:%S}'"
+    return f"'{value}'" if isinstance(value, date) else str(value)
+
+
 def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
     return {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}

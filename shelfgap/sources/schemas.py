@@ -41,6 +41,10 @@ class TableSpec:
     split_by: str | None = None
     partition_by: tuple[str, ...] = ()
 
+    def path_in(self, folder: str) -> str:
+        """Where a folder of exports keeps this table: a Parquet file, or a folder of them."""
+        return f"{folder.rstrip('/')}/{self.name}.parquet"
+
 
 def _plan_figures(prefix: str) -> list[tuple[DataType, str]]:
     """The figures that a listing row carries for its category and for each of its attributes."""
@@ -263,4 +267,6 @@ ALERT_SCHEMA = StructType(
     [StructField("alert_id", WHOLE), *FINDING_SCHEMA, StructField("created_at", TimestampNTZType())]
 )
 
-SPECS = {spec.name: spec for spec in (*FULL_MANIFEST, TableSpec("alert_history", ALERT_SCHEMA))}
+ALERT_HISTORY = TableSpec("alert_history", ALERT_SCHEMA, partition_by=("rule_id",))
+
+SPECS = {spec.name: spec for spec in (*FULL_MANIFEST, ALERT_HISTORY)}

@@ -123,8 +123,12 @@ class StoredTable:
 
     def retired_folders(self) -> list[str]:
         """Folders that are not part of the table: superseded ones, and those of unfinished writes."""
-        retired = set(self._folders_of("write_id=*")) - set(self._current()["folders"])
-        return [f"{self._data.path}/{folder}" for folder in sorted(retired)]
+        live = set(self._current()["folders"])
+        levels = max((folder.count("/") for folder in live), default=0)
+        writes = set(self._data.matching("write_id=*")) - {_write_of(folder) for folder in live}
+        superseded = set(self._data.matching("write_id=*" + "/*=*" * levels)) - live
+        partitions = {folder for folder in superseded if _write_of(folder) not in writes}
+        return [f"{self._data.path}/{folder}" for folder in sorted(writes | partitions)]
 
     def _current(self) -> dict:
         latest = self._versions.last_matching("*.json")
@@ -161,9 +165,6 @@ class StoredTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
-        return self._folders_of(write)
-
-    def _folders_of(self, write: str) -> list[str]:
         return self._data.matching("/".join([write, *(f"{key}=*" for key in self.partition_by)]))
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
@@ -180,6 +181,10 @@ class StoredTable:
         return [key for key in self.partition_by if isinstance(schema[key].dataType, StringType)]
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 

@@ -1,21 +1,17 @@
 """The audit's input tables by name, wherever they are kept."""
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.sources.schemas import SPECS
+from shelfgap.files import Folder
+from shelfgap.runtime import Once
+from shelfgap.sources.raw_layer import RawLayer
+from shelfgap.sources.schemas import ALERT_HISTORY, SPECS
+from shelfgap.sources.stored_table import StoredTable
 
-
-def table_path(folder: str, name: str) -> str:
-    """Where a data folder keeps a table: a Parquet file, or a folder of them."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a data folder with its declared schema."""
-    return spark.read.schema(SPECS[name].schema).parquet(table_path(folder, name))
+# Where a warehouse keeps its raw layer and its alert table.
+RAW_FOLDER, ALERT_FOLDER = "raw", "alerts"
 
 
 class Tables:
@@ -23,16 +19,44 @@ class Tables:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
-        self._open = cache(open_table)
+        self._open = open_table
+        self._once = Once()
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str, declared: bool = True) -> "Tables":
+        """The tables of a data folder: one that holds `<name>.parquet` for each, or a warehouse.
+
+        With `declared` off, Parquet files show their own columns and types instead of the declared ones.
+        """
+        if Folder(spark, folder).matching(f"{RAW_FOLDER}/*/versions"):
+            return cls.in_warehouse(spark, folder)
+
+        def open_table(name: str) -> DataFrame:
+            reader = spark.read.schema(SPECS[name].schema) if declared else spark.read
+            return reader.parquet(SPECS[name].path_in(folder))
+
+        return cls(spark, open_table)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
-        """The tables of a folder that holds `<name>.parquet` for each."""
-        return cls(spark, lambda name: read_table(spark, folder, name))
+    def in_warehouse(cls, spark: SparkSession, root: str) -> "Tables":
+        """A warehouse's copies of the source tables, and its stored alerts as `alert_history`."""
+
+        def open_table(name: str) -> DataFrame:
+            spec = SPECS[name]
+            if spec is ALERT_HISTORY:
+                return StoredTable(spark, f"{root}/{ALERT_FOLDER}", spec.schema, spec.partition_by).read()
+            return RawLayer(spark, f"{root}/{RAW_FOLDER}", [spec]).read(name)
+
+        return cls(spark, open_table)
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with the given frames in place of some."""
         return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._open(name)
+        return self._once(name, lambda: self._open(name))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one table of a data folder with its declared schema."""
+    return Tables.in_folder(spark, folder)[name]

@@ -74,7 +74,7 @@ class StreamJob(ABC):
 
     def tables(self) -> Tables:
         """The tables that the feed is joined with."""
-        return self._tables or self.warehouse.raw.tables()
+        return self._tables or self.warehouse.tables()
 
     def own_table(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> StoredTable:
         """A table that belongs to this job."""

@@ -33,7 +33,9 @@ class HoldRatioWatch(StreamJob):
         return stream.where(not_null(*self.KEYS)).groupBy(*self.KEYS).agg(*totals("ship_qty", "hold_qty"))
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        self.quantities().merge(rows.withColumn("delivery", F.lit(delivery.number)), self._latest, delivery)
+        # A replay must not be skipped, since reading the rows is what commits Spark's state.
+        # It is harmless, because the rows are totals and not increments.
+        self.quantities().merge(rows.withColumn("delivery", F.lit(delivery.number)), self._latest)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = F.expr("max(struct(delivery, ship_qty, hold_qty)) AS latest")

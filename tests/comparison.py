@@ -8,14 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfgap.sources.schemas import SPECS
-from shelfgap.sources.tables import table_path
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in SPECS:
-        path = Path(table_path(folder, name))
+    for name, spec in SPECS.items():
+        path = Path(spec.path_in(folder))
         if path.exists():
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
