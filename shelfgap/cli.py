@@ -38,9 +38,10 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def reload_allocations(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored allocations of the last days' sessions only."""
-    source = _source(spark, args)
-    scope = Scope.trailing(source.read(LISTING_SESSIONS), args.as_of, args.days, status=None)
-    report = reload_sessions(source, Warehouse(spark, args.warehouse).raw, scope)
+    source, raw = _source(spark, args), Warehouse(spark, args.warehouse).raw
+    runs = raw.prepare(LISTING_SESSIONS.name, source.read(LISTING_SESSIONS))
+    scope = Scope.trailing(runs, args.as_of, args.days, status=None)
+    report = reload_sessions(source, raw, scope)
     _deliver(scope.rows_of(report).orderBy("session_id"), args)
 
 
@@ -55,14 +56,14 @@ def cycle(spark: SparkSession, args: Namespace) -> None:
     """Load what is new, then refresh the alerts and marts."""
     warehouse = Warehouse(spark, args.warehouse)
     jobs.run_cycle(warehouse, _source(spark, args), args.as_of, _detectors(args))
-    _deliver_check(warehouse, args.as_of, args)
+    _deliver_check(warehouse, args)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the detectors over the raw layer and republish the marts."""
     warehouse = _loaded_warehouse(spark, args)
     jobs.refresh(warehouse, Audit(warehouse.tables(), args.as_of), _detectors(args))
-    _deliver_check(warehouse, args.as_of, args)
+    _deliver_check(warehouse, args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -71,7 +72,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     tables = warehouse.tables()
     jobs.backfill(warehouse.alerts, tables, args.days, _detectors(args))
     warehouse.publish_marts(Audit(tables, args.as_of))
-    _deliver_check(warehouse, args.as_of, args)
+    _deliver_check(warehouse, args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -114,11 +115,7 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder."""
     function = named_queries()[args.name]
-    options = {"as_of": args.as_of} if args.as_of else {}
-    try:
-        signature(function).bind(spark, args.folder, **options)
-    except TypeError:
-        raise ValueError(f"{args.name} takes no audit day") from None
+    options = {"as_of": args.as_of} if "as_of" in signature(function).parameters else {}
     _deliver(function(spark, args.folder, **options), args)
 
 
@@ -150,8 +147,8 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.show, truncate=60)
 
 
-def _deliver_check(warehouse: Warehouse, as_of: date, args: Namespace) -> None:
-    _deliver(refresh_check(warehouse.alerts.read(), as_of).orderBy("rule_id"), args)
+def _deliver_check(warehouse: Warehouse, args: Namespace) -> None:
+    _deliver(refresh_check(warehouse.alerts.read(), args.as_of).orderBy("rule_id"), args)
 
 
 def _shared_options() -> dict[str, ArgumentParser]:
@@ -219,10 +216,9 @@ def build_parser() -> ArgumentParser:
 
     command(sql, "warehouse", "output").add_argument("text")
 
-    added = command(query, "output")
+    added = command(query, "day", "output")
     added.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     added.add_argument("--folder", required=True, help="folder of <table>.parquet files, or a warehouse")
-    added.add_argument("--as-of", type=date.fromisoformat, help="audit day, for the queries that have one")
 
     command(retired, "warehouse")
     return parser

@@ -1,5 +1,6 @@
 """Required against allocated units, from a whole session down to the raw rows behind one alert."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,9 @@ LEAF = ["session_id", "werks", "gen_art_number"]
 PATH = ["session_id", "maj_cat", "grid_attr", "combo", "sz"]
 LEVELS = ("session", "majcat", "grid", "combo", "size")
 
+# The levels below a session, and the column that tells the nodes of each apart.
+_STEPS = {"majcat": "maj_cat", "grid": "grid_attr", "combo": "combo", "size": "sz", "store_article": "line"}
+
 # Gap percentages from which a node shows amber and red.
 AMBER_FROM, RED_FROM = 20, 50
 
@@ -79,52 +83,74 @@ def breakdown(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     }
     prefixes = [PATH[:depth] for depth in range(1, len(PATH) + 1)]
     nodes = finest.groupingSets(prefixes, *PATH).agg(level_name(*LEVELS), *named(**sums))
-    return nodes.select(
-        "level",
-        *PATH,
-        *named(
-            req="round(req, 6)",
-            allocated="allocated",
-            gap="round(req - allocated, 6)",
-            gap_pct=f"if(round(req, 6) > 0, round({_GAP_PERCENT}, 6), 0)",
-            band=f"""CASE WHEN gap_pct >= {RED_FROM} THEN 'red' WHEN gap_pct >= {AMBER_FROM} THEN 'amber'
-                          ELSE 'green' END""",
-        ),
+    return _with_gap(nodes).select("level", *PATH, "req", "allocated", "gap", "gap_pct", "band")
+
+
+def children(sized: DataFrame, path: Sequence[str | None] = ()) -> DataFrame:
+    """One click in the drill: the nodes directly below `path`, from one session's `line_sizes`.
+
+    A path gives a category, a dimension, a value of it and a size, as far as it goes; None is the
+    null value. Below a size come the lines, whose `key` is store/article. Every row also carries the
+    totals of the node above, which for dimensions are not the sum of the rows.
+    """
+    if len(path) >= len(_STEPS):
+        raise ValueError(f"a drill path ends at a size, unlike {path}")
+    dimension = str(path[1]).lower() if len(path) > 1 else DIMENSIONS[0]
+    if dimension not in DIMENSIONS:
+        raise ValueError(f"unknown dimension {path[1]!r}; choose from {DIMENSIONS}")
+
+    chosen = sized.withColumns({"combo": F.col(dimension), "line": F.concat_ws("/", "werks", "gen_art_number")})
+    for column, value in zip(_STEPS.values(), path):
+        if column != "grid_attr":
+            chosen = chosen.where(F.col(column).eqNullSafe(value))
+    above = chosen.agg(F.struct(*named(total_req="round(sum(req), 6)", total_allocated="sum(allocated)")))
+
+    level, key = list(_STEPS.items())[len(path)]
+    if key == "grid_attr":
+        chosen = chosen.withColumn(key, F.explode(F.lit([dim.upper() for dim in DIMENSIONS])))
+    nodes = _with_gap(
+        chosen.groupBy(*named(level=F.lit(level), key=key)).agg(*totals("req", "allocated", "shipped", "hold"))
     )
+    return nodes.withColumn("above", above.scalar()).select(*nodes.columns, "above.*")
 
 
-def worst_article_alerts(alerts: DataFrame, as_of: date, days: int = 7, limit: int = 100) -> DataFrame:
-    """The most severe recent alerts that name a session, a store and an article."""
-    recent = alerts.where(in_trailing_days("run_date", as_of, days))
-    specific = recent.where(not_null("session_id", "store", "gen_art_number", "severity"))
-    return specific.orderBy(F.desc("severity"), "alert_id").limit(limit)
+def _with_gap(nodes: DataFrame) -> DataFrame:
+    """Add the gap, its percentage and its band. Six decimals hide the noise of splitting requirements."""
+    rounded = {
+        "req": F.round("req", 6),
+        "gap": F.expr("round(req - allocated, 6)"),
+        "gap_pct": F.expr(f"if(round(req, 6) > 0, round({_GAP_PERCENT}, 6), 0)"),
+    }
+    band = f"CASE WHEN gap_pct >= {RED_FROM} THEN 'red' WHEN gap_pct >= {AMBER_FROM} THEN 'amber' ELSE 'green' END"
+    return nodes.withColumns(rounded).withColumn("band", F.expr(band))
 
 
-def raw_rows_behind(alerts: DataFrame, listing: DataFrame, alloc: DataFrame) -> DataFrame:
-    """For each alert, its session's listing and allocation rows for its store and article, as JSON.
+def rows_behind_worst_alerts(
+    alerts: DataFrame, listing: DataFrame, alloc: DataFrame, as_of: date, days: int = 7, limit: int = 100
+) -> DataFrame:
+    """The raw listing and allocation rows, as JSON, behind the `limit` most severe recent article alerts.
 
-    An alert with neither gets one row whose `side` is 'none'.
+    An alert with neither gets one row whose `side` is 'none'. The alerts are at most `limit` rows and
+    are broadcast, so the wide raw rows are never shuffled, however many of them one alert has.
     """
-    leaves = materialize(alerts.selectExpr("alert_id", "session_id", "store AS werks", "gen_art_number"))
+    leaves = materialize(
+        alerts.where(in_trailing_days("run_date", as_of, days))
+        .where(not_null("session_id", "store", "gen_art_number", "severity"))
+        .orderBy(F.desc("severity"), "alert_id")
+        .limit(limit)
+        .selectExpr("alert_id", "session_id", "store AS werks", "gen_art_number")
+    )
     wanted = among(leaves.select("session_id")) & among(leaves.select("gen_art_number"))
+    listing, alloc = listing.where(wanted), alloc.where(wanted)
 
     def side(rows: DataFrame, **columns: str) -> DataFrame:
-        found = rows.where(wanted).join(leaves, LEAF, "left_semi")
-        return found.select(*LEAF, *named(**columns, row_json="to_json(struct(*))"))
-
-    found = union_all(
-        [
-            side(alloc, side="'alloc'", var_art="var_art", qty="alloc_qty"),
-            side(listing, side="'listing'", qty="opt_req"),
-        ]
-    )
-    return leaves.join(found, LEAF, "left").selectExpr(
-        "alert_id",
-        "session_id",
-        "werks AS store",
-        "gen_art_number",
-        "coalesce(side, 'none') AS side",
-        "var_art",
-        "qty",
-        "row_json",
-    )
+        whole_row = f"to_json(struct({', '.join(rows.columns)}))"
+        return rows.join(F.broadcast(leaves), LEAF).select("alert_id", *LEAF, *named(**columns, row_json=whole_row))
+
+    present = listing.select(*LEAF).union(alloc.select(*LEAF)).distinct()
+    sides = [
+        side(alloc, side="'alloc'", var_art="var_art", qty="alloc_qty"),
+        side(listing, side="'listing'", qty="opt_req"),
+        leaves.join(present, LEAF, "left_anti").withColumn("side", F.lit("none")),
+    ]
+    return union_all(sides).withColumnRenamed("werks", "store")

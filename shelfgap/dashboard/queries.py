@@ -1,5 +1,6 @@
 """The dashboard's views over the tables of a data folder."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgap.audit import Audit
 from shelfgap.dashboard import drilldown, summaries, today, trends
 from shelfgap.domain import DEFAULT_AUDIT_DAY
+from shelfgap.operators.reshape import union_all
+from shelfgap.scratch import materialize
 from shelfgap.sources.tables import Tables, read_table
 
+EXAMPLE_PATH = ("MEN_TEE", "CLR", "INK", "M")
+
 
 def alert_digest(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
     """Totals of the day's top alerts for every choice of the rule and severity filters."""
@@ -60,8 +65,19 @@ def drill_store_article(spark: SparkSession, folder: str, as_of: date = DEFAULT_
     return drilldown.store_article_gaps(audit.listing(latest), audit.alloc(latest))
 
 
+def drill_navigation(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, path: Sequence[str | None] = EXAMPLE_PATH
+) -> DataFrame:
+    """Every table that a planner sees while clicking down `path` in the latest successful session."""
+    audit = Audit.of_folder(spark, folder, as_of)
+    latest = audit.scope(days=None).latest()
+    sized = materialize(drilldown.line_sizes(audit.listing(latest), audit.alloc(latest)))
+    return union_all(drilldown.children(sized, path[:depth]) for depth in range(len(path) + 1))
+
+
 def drill_leaf(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
     """The raw rows behind the week's 100 most severe article-level alerts."""
     tables = Tables.in_folder(spark, folder)
-    worst = drilldown.worst_article_alerts(tables["alert_history"], as_of)
-    return drilldown.raw_rows_behind(worst, tables["listing_history"], tables["alloc_history"])
+    return drilldown.rows_behind_worst_alerts(
+        tables["alert_history"], tables["listing_history"], tables["alloc_history"], as_of
+    )

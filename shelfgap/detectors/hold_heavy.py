@@ -48,7 +48,7 @@ class HoldHeavy(Detector):
             )
         )
         gaps = (
-            self.judged(categories)
+            self.rated(categories)
             .where(not_null("fix_action"))
             .select(
                 "*",
@@ -64,7 +64,7 @@ class HoldHeavy(Detector):
         )
         return self.dated_and_weighted(gaps, audit)
 
-    def judged(self, quantities: DataFrame) -> DataFrame:
+    def rated(self, quantities: DataFrame) -> DataFrame:
         """Add `hold_ratio` and `fix_action`, null where all is well, to `ship_qty` and `hold_qty`."""
         ratio = F.expr("CASE WHEN ship_qty + hold_qty > 0 THEN hold_qty / (ship_qty + hold_qty) END")
         return quantities.withColumn("hold_ratio", ratio).withColumn("fix_action", self._fix_action())

@@ -24,12 +24,7 @@ from shelfgap.sources.schemas import FINDING_SCHEMA
 
 
 def _run_rule(
-    spark: SparkSession,
-    folder: str,
-    rule_id: str,
-    as_of: date = DEFAULT_AUDIT_DAY,
-    alert_path: str | None = None,
-    **settings,
+    spark: SparkSession, folder: str, rule_id: str, as_of: date, alert_path: str | None = None, **settings
 ) -> DataFrame:
     """Run one rule, store its findings, and read them back."""
     (detector,) = configured_detectors([rule_id], {rule_id: settings})
@@ -39,49 +34,49 @@ def _run_rule(
     return alerts.read().where(in_rule_scope(rule_id, detector.scope(audit))).select(*FINDING_SCHEMA.names)
 
 
-def unallocated_demand(spark: SparkSession, folder: str, **options) -> DataFrame:
+def unallocated_demand(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Store and category requirements that had eligible articles but did not ship in full."""
-    return _run_rule(spark, folder, "R1", **options)
+    return _run_rule(spark, folder, "R1", as_of, **options)
 
 
-def size_mix_drift(spark: SparkSession, folder: str, **options) -> DataFrame:
+def size_mix_drift(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Articles sent in a size mix far from the store's sales or from the size plan."""
-    return _run_rule(spark, folder, "R2", **options)
+    return _run_rule(spark, folder, "R2", as_of, **options)
 
 
-def attribute_mix_drift(spark: SparkSession, folder: str, **options) -> DataFrame:
+def attribute_mix_drift(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Attribute values whose shipped share strays furthest from the planned share."""
-    return _run_rule(spark, folder, "R3", **options)
+    return _run_rule(spark, folder, "R3", as_of, **options)
 
 
-def binding_cap(spark: SparkSession, folder: str, **options) -> DataFrame:
+def binding_cap(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """The planned share that most often caps a store's demand in a category."""
-    return _run_rule(spark, folder, "R4", **options)
+    return _run_rule(spark, folder, "R4", as_of, **options)
 
 
-def dc_stock_gap(spark: SparkSession, folder: str, **options) -> DataFrame:
+def dc_stock_gap(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Needs that the serving centre cannot cover while another centre holds the article."""
-    return _run_rule(spark, folder, "R5", **options)
+    return _run_rule(spark, folder, "R5", as_of, **options)
 
 
-def hold_heavy(spark: SparkSession, folder: str, **options) -> DataFrame:
+def hold_heavy(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Categories in which a session held back too much of what it allocated."""
-    return _run_rule(spark, folder, "R7", **options)
+    return _run_rule(spark, folder, "R7", as_of, **options)
 
 
-def stalled_despatch(spark: SparkSession, folder: str, **options) -> DataFrame:
+def stalled_despatch(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """One network-wide alert when too many approved units lack a despatch confirmation."""
-    return _run_rule(spark, folder, "R8", **options)
+    return _run_rule(spark, folder, "R8", as_of, **options)
 
 
-def category_regression(spark: SparkSession, folder: str, **options) -> DataFrame:
+def category_regression(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Category jobs that failed right after a good run, routed by their error."""
-    return _run_rule(spark, folder, "R9", **options)
+    return _run_rule(spark, folder, "R9", as_of, **options)
 
 
-def store_starvation(spark: SparkSession, folder: str, **options) -> DataFrame:
+def store_starvation(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
     """Stores that got under half their requirement in several runs in a row."""
-    return _run_rule(spark, folder, "R10", **options)
+    return _run_rule(spark, folder, "R10", as_of, **options)
 
 
 def explain_all_alerts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:

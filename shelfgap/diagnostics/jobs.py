@@ -1,13 +1,13 @@
-"""The health of the allocator itself: failed category jobs, and the lines that it skips."""
+"""The health of the allocator itself: failed category jobs, its own bookkeeping, and the lines it skips."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.detectors.category_regression import CAUSE_PHRASES, EXCERPT_LENGTH, PERSISTENT_ATTEMPTS
-from shelfgap.functions.columns import named, not_null, total
+from shelfgap.functions.columns import named, not_null, total, zero_filled
 from shelfgap.functions.text import classify_text
 from shelfgap.functions.time import nanos_to_timestamp
-from shelfgap.silver.views import session_jobs
+from shelfgap.silver.views import conform_sessions, session_jobs
 
 
 def failure_causes(queue: DataFrame) -> DataFrame:
@@ -42,6 +42,34 @@ def trailing_success_rates(sessions: DataFrame, queue: DataFrame, days: int = 7)
     return summed.withColumn("success_rate", F.expr("done / runs"))
 
 
+def reported_against_written(sessions: DataFrame, alloc: DataFrame) -> DataFrame:
+    """Per session, the totals that the allocator reported next to those of the rows it wrote.
+
+    `missing_rows` is positive where rows did not arrive, which calls for a reload of the session.
+    """
+    written = alloc.groupBy("session_id").agg(
+        *named(
+            written_rows="count(*)",
+            written_majcats="count(DISTINCT maj_cat)",
+            written_ship_qty="sum(ship_qty)",
+            written_hold_qty="sum(hold_qty)",
+        )
+    )
+    reported = conform_sessions(sessions).select(
+        "session_id",
+        "run_date",
+        "status",
+        *named(
+            reported_rows="alloc_rows",
+            reported_majcats="majcat_count",
+            reported_ship_qty="ship_qty_total",
+            reported_hold_qty="hold_qty_total",
+        ),
+    )
+    compared = reported.join(written, "session_id", "left").withColumns(zero_filled(*written.columns[1:]))
+    return compared.withColumn("missing_rows", F.expr("reported_rows - written_rows"))
+
+
 def frequent_skips(alloc: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The articles, stores and vendors with at least `min_share` of the skipped allocation rows.
 

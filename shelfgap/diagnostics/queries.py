@@ -107,6 +107,12 @@ def category_success_rates(spark: SparkSession, folder: str, as_of: date = DEFAU
     return jobs.trailing_success_rates(sessions, audit.tables["majcat_queue"])
 
 
+def session_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's own totals against the allocation rows that arrived for it."""
+    tables = Tables.in_folder(spark, folder)
+    return jobs.reported_against_written(tables["listing_sessions"], tables["alloc_history"])
+
+
 def approx_frequent_skips(spark: SparkSession, folder: str) -> DataFrame:
     """The articles, stores and vendors behind a large share of the skipped allocations."""
     return jobs.frequent_skips(read_table(spark, folder, "alloc_history"))

@@ -1,7 +1,9 @@
 -- The daily figures with a column group per rule, and totals.
-WITH kpis AS (SELECT * REPLACE (lower(rule_id) AS rule_id) FROM ${rule_daily_kpis}),
+WITH kpis AS ${rule_daily_kpis},
 wide AS (
-    PIVOT kpis ON rule_id IN ('r1', 'r2', 'r3', 'r4', 'r5', 'r7', 'r8', 'r9', 'r10')
+    PIVOT kpis
+    ON rule_id IN ('R1' AS r1, 'R2' AS r2, 'R3' AS r3, 'R4' AS r4, 'R5' AS r5, 'R7' AS r7, 'R8' AS r8,
+                   'R9' AS r9, 'R10' AS r10)
     USING max(alert_count) AS alert_count, max(total_lost_qty) AS total_lost_qty,
           max(total_severity) AS total_severity, max(p90_severity) AS p90_severity,
           max(distinct_stores) AS distinct_stores, max(distinct_majcats) AS distinct_majcats

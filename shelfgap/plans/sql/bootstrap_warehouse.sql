@@ -8,7 +8,9 @@ FROM (SELECT unnest(['R1', 'R2', 'R3', 'R4', 'R5', 'R7', 'R8', 'R9', 'R10']) AS
 LEFT JOIN findings USING (rule_id)
 GROUP BY rule_id
 UNION ALL
-SELECT 'mart', 'mart_alerts_top', count(*), NULL FROM findings WHERE run_date + 1 >= (SELECT max(run_date) FROM findings)
+SELECT 'mart', 'mart_alerts_top', count(*), NULL
+FROM findings
+WHERE run_date + 1 >= (SELECT max(run_date) FROM findings)
 UNION ALL
 SELECT 'mart', 'mart_daily_rollup', count(DISTINCT run_date), NULL FROM findings
 UNION ALL

@@ -1,7 +1,6 @@
 """The allocator runs that an analysis looks at."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.domain import SUCCESS
 from shelfgap.functions.time import nanos_in_trailing_days, nanos_to_date
 from shelfgap.operators.joins import among
+from shelfgap.runtime import Once
 
 
 class Scope:
@@ -16,6 +16,7 @@ class Scope:
 
     def __init__(self, sessions: DataFrame):
         self.sessions = sessions
+        self._once = Once()
 
     @classmethod
     def trailing(
@@ -29,10 +30,10 @@ class Scope:
         """The session that started last, the lowest id among equals; empty if this scope is."""
         return Scope(self.sessions.orderBy(F.desc("started_at"), "session_id").limit(1))
 
-    @cached_property
+    @property
     def contains(self) -> Column:
         """Whether a row's `session_id` is in the scope."""
-        return among(self.sessions.select("session_id"))
+        return self._once("contains", lambda: among(self.sessions.select("session_id")))
 
     def rows_of(self, facts: DataFrame) -> DataFrame:
         """The facts of these sessions. Partitions and row groups of other sessions are not read."""

@@ -31,9 +31,9 @@ LAYOUTS = {
 
 
 def write_clustered(rows: DataFrame, path: str, layout: Layout) -> StoredTable:
-    """Store all rows in a layout. Rebalancing spreads a large group over many tasks and files."""
+    """Store all rows in a layout."""
     table = StoredTable(rows.sparkSession, path, partition_by=[layout.group_by], sort_by=[layout.order_by])
-    table.overwrite(rows.hint("rebalance", layout.group_by))
+    table.overwrite(table.gathered(rows))
     return table
 
 

@@ -53,21 +53,21 @@ def failing_rows(tables: Tables, name: str) -> DataFrame:
     suspects = materialize(suspects.where("verdict IS NOT NULL OR count > 1").select("_hash"))
 
     distinct = hashed.join(suspects, "_hash", "left_semi").groupBy(*rows.columns).agg(*named(_copies="count(*)"))
-    judged = _with_key_verdict(distinct, tables, name).select(
+    rated = _with_key_verdict(distinct, tables, name).select(
         *rows.columns,
         *named(row_count="if(verdict IS NULL, _copies - 1, _copies)", verdict="coalesce(verdict, 'repeated')"),
     )
-    return judged.where("row_count > 0")
+    return rated.where("row_count > 0")
 
 
 def _with_key_verdict(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
     """Add `verdict`: what is wrong with the row's keys, or null."""
-    references = {
+    masters = {
         "_session_known": ("session_id", tables["listing_sessions"].select("session_id")),
         "_store_known": (REQUIRED_KEYS[name][0], tables["store_master"].select("st_cd")),
         "_article_known": ("gen_art_number", tables["product_master"].select("gen_art_number")),
     }
-    for flag, (key, known) in references.items():
+    for flag, (key, known) in masters.items():
         rows = lookup(rows, known.toDF(key).distinct().withColumn(flag, F.lit(True)), key)
     verdict = F.when(~not_null(*REQUIRED_KEYS[name]), "null_key").otherwise(
         F.expr(
@@ -76,7 +76,7 @@ def _with_key_verdict(rows: DataFrame, tables: Tables, name: str) -> DataFrame:
                     WHEN _article_known IS NULL THEN 'unknown_article' END"""
         )
     )
-    return rows.withColumn("verdict", verdict).drop(*references)
+    return rows.withColumn("verdict", verdict).drop(*masters)
 
 
 def audit_quality(tables: Tables, reject_root: str) -> DataFrame:

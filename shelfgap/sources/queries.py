@@ -1,9 +1,13 @@
 """Loading jobs over the tables of a data folder. Without a `root` they write to scratch storage."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.domain import DEFAULT_AUDIT_DAY
 from shelfgap.scratch import scratch_path
 from shelfgap.sources.clustering import cluster_tables
+from shelfgap.sources.freshness import freshness
 from shelfgap.sources.quality import audit_quality
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import FolderSource
@@ -29,3 +33,8 @@ def source_quality_audit(spark: SparkSession, folder: str, root: str | None = No
     """Validate the large fact tables, set failing rows aside, and count the rows per verdict."""
     tables = Tables.in_folder(spark, folder, declared=False)
     return audit_quality(tables, root or scratch_path(spark, "rejects"))
+
+
+def source_freshness(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
+    """How far each dated table lags behind the audit day, and how well it covers the last week."""
+    return freshness(Tables.in_folder(spark, folder), as_of)

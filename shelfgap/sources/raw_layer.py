@@ -1,6 +1,7 @@
 """The raw (bronze) layer: a copy of each source table, and how far each has been loaded."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, totals
 from shelfgap.operators.reshape import literal_rows, union_all
-from shelfgap.runtime import run_concurrently
-from shelfgap.sources.landing import LOADED_AT, normalize_name, raw_schema
+from shelfgap.runtime import run_concurrently, utc_now
+from shelfgap.sources.landing import LOADED_AT, conform, normalize_name, raw_schema
 from shelfgap.sources.schemas import MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
 
@@ -50,6 +51,10 @@ class RawLayer:
         """Create the copies and the watermark table, empty, where they are absent."""
         run_concurrently(self.spark, StoredTable.create, [*self.copies.values(), self.watermarks])
 
+    def prepare(self, name: str, rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+        """Source rows ready to be written to a copy: conformed, stamped, and gathered by partition."""
+        return self.copies[name].gathered(conform(rows, self.specs[name].schema, loaded_at or utc_now()))
+
     def read(self, name: str) -> DataFrame:
         """A copy under its declared column names, without the load time."""
         return self.copies[name].read().drop(LOADED_AT).toDF(*self.specs[name].schema.names)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shelfgap.functions.time import nanos_to_timestamp, to_nanos
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.runtime import run_concurrently, utc_now
-from shelfgap.sources.landing import conform
 from shelfgap.sources.raw_layer import RawLayer, Watermark
 from shelfgap.sources.readers import Source
 from shelfgap.sources.schemas import TableSpec
@@ -69,7 +68,11 @@ def replicate(
         target = raw.copies[spec.name]
         try:
             action, after = _starting_point(spec, target, mode, progress.get(spec.name))
-            loaded = _store(conform(source.read(spec, after), spec.schema, loaded_at), spec, target, after)
+            rows = source.read(spec, after)
+            if after is not None and rows.isEmpty():
+                loaded = Watermark(spec.name, after, 0, target.version())
+            else:
+                loaded = _store(raw.prepare(spec.name, rows, loaded_at), spec, target, after)
         except Exception as error:
             log.error("could not load %s: %s", spec.name, error)
             return LoadResult(spec.name, "failed", error=f"{type(error).__name__}: {error}")
@@ -102,8 +105,6 @@ def _starting_point(
 
 def _store(rows: DataFrame, spec: TableSpec, target: StoredTable, after: int | None) -> Watermark:
     """Replace or extend the target, measuring the rows on their way so that the source is read once."""
-    if after is not None and rows.isEmpty():
-        return Watermark(spec.name, after, 0, target.version())
     measured = Observation()
     rows = rows.observe(measured, F.count("*").alias("rows"), _highest_time(spec).alias("highest"))
     if after is None:

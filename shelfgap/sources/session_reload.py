@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, totals
 from shelfgap.operators.reshape import union_all
-from shelfgap.runtime import utc_now
 from shelfgap.silver.scope import Scope
-from shelfgap.sources.landing import conform
+from shelfgap.sources.landing import normalize_columns
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import Source
 from shelfgap.sources.schemas import ALLOC_HISTORY
@@ -23,7 +22,7 @@ def reload_sessions(source: Source, raw: RawLayer, scope: Scope, loaded_at: date
     """
     name = ALLOC_HISTORY.name
     before = raw.read(name)
-    fresh = scope.rows_of(conform(source.read(ALLOC_HISTORY), ALLOC_HISTORY.schema, loaded_at or utc_now()))
+    fresh = raw.prepare(name, scope.rows_of(normalize_columns(source.read(ALLOC_HISTORY))), loaded_at)
     raw.copies[name].replace_where(scope.contains, fresh)
 
     both = union_all(

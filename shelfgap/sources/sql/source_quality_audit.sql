@@ -7,7 +7,7 @@ WITH facts AS (
     SELECT 'alloc_history', session_id, werks, gen_art_number, row_number() OVER (PARTITION BY t) FROM alloc_history t
     UNION ALL
     SELECT 'pending_allocs', session_id, st_cd, gen_art_number, row_number() OVER (PARTITION BY t) FROM pending_allocs t
-), judged AS (
+), rated AS (
     SELECT table_name, nth,
            CASE WHEN store IS NULL OR gen_art_number IS NULL OR session_id IS NULL AND table_name <> 'pending_allocs'
                     THEN 'null_key'
@@ -23,5 +23,5 @@ WITH facts AS (
     FROM (VALUES ('listing_history'), ('alloc_history'), ('pending_allocs')) audited (table_name)
 )
 SELECT table_name, verdict, count(nth) AS row_count
-FROM report LEFT JOIN judged USING (table_name, verdict)
+FROM report LEFT JOIN rated USING (table_name, verdict)
 GROUP BY ALL

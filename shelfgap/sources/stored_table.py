@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shelfgap.files import Folder
 from shelfgap.operators.joins import among
 from shelfgap.operators.reshape import literal_rows
-from shelfgap.files import Folder
 
 
 class Delivery(NamedTuple):
@@ -94,7 +94,7 @@ class StoredTable:
     def overwrite_partitions(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Replace the partitions for which `rows` has any row, and keep the others."""
         if not self.has_applied(delivery):
-            added = self._write(rows)
+            added = self._write(self.gathered(rows))
             rewritten = {_partition_of(folder) for folder in added}
             outdated = [old for old in self._current()["folders"] if _partition_of(old) in rewritten]
             self._publish(rows.schema, added, outdated, delivery)
@@ -108,6 +108,13 @@ class StoredTable:
         """Upsert: rewrite the partitions that `changes` touch, as `combine` of their old and new rows."""
         self.overwrite_partitions(combine(self.partitions_of(changes).unionByName(changes)), delivery)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows shuffled for writing, so that a partition gets a few well-sized files and not one per task.
+
+        A large partition is still spread over many tasks.
+        """
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored partitions to which `rows`, whose partition columns are never null, would belong."""
         stored = self.read()

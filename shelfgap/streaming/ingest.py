@@ -12,7 +12,6 @@ from shelfgap.operators.joins import among
 from shelfgap.plans.jobs import refresh
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import utc_now
-from shelfgap.sources.landing import conform
 from shelfgap.sources.schemas import SPECS
 from shelfgap.sources.stored_table import Delivery, StoredTable
 from shelfgap.sources.tables import Tables
@@ -23,8 +22,8 @@ class RawIngest(StreamJob):
     """Appends every delivered row, with a load time, to the feed's copy in the raw layer."""
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        stamped = conform(rows, SPECS[self.feed].schema, utc_now())
-        self.warehouse.raw.copies[self.feed].append(stamped, delivery)
+        raw = self.warehouse.raw
+        raw.copies[self.feed].append(raw.prepare(self.feed, rows), delivery)
 
     def ingested(self) -> DataFrame:
         """The feed's rows in the raw layer."""

@@ -44,7 +44,7 @@ class HoldRatioWatch(StreamJob):
     def result(self) -> DataFrame:
         """The known sessions' ratios. Joining them only here keeps rows that came ahead of their session."""
         dated = Scope(self.tables()["listing_sessions"]).with_run_date(self.quantities().read())
-        return HoldHeavy().judged(dated.select(*self.KEYS, "run_date", "ship_qty", "hold_qty"))
+        return HoldHeavy().rated(dated.select(*self.KEYS, "run_date", "ship_qty", "hold_qty"))
 
 
 class DespatchBacklogWatch(StreamJob):

@@ -91,11 +91,24 @@ def test_drill_levels_add_up_to_their_parents(spark):
     ]
 
 
+def test_a_drill_path_can_pass_through_null_values_and_must_name_a_dimension(spark):
+    listing = frame(spark, "listing_history", [listed(opt_req=10.0, clr="INK"), listed(gen_art_number=2, opt_req=5.0)])
+    sized = drilldown.line_sizes(listing, frame(spark, "alloc_history", []))
+    assert values(drilldown.children(sized, ["TEE", "CLR"]), "key", "req", "total_req") == [
+        (None, 5, 15),
+        ("INK", 10, 15),
+    ]
+    assert values(drilldown.children(sized, ["TEE", "CLR", None, None]), "level", "key") == [("store_article", "W/2")]
+    with pytest.raises(ValueError, match="dimension"):
+        drilldown.children(sized, ["TEE", "werks"])
+
+
 def test_leaf_rows_round_trip_through_their_json(spark):
     listing, alloc = listed(parked_at=1706595516327519601, gen_art_desc='a "tée"'), allocated(2.5, sz="")
-    alerts = history(spark, *({"session_id": "S", "store": "W", "gen_art_number": article} for article in (1, 2)))
-    found = drilldown.raw_rows_behind(
-        alerts, frame(spark, "listing_history", [listing]), frame(spark, "alloc_history", [alloc, alloc])
+    subject = {"session_id": "S", "store": "W", "severity": 1.0}
+    alerts = history(spark, *(subject | {"gen_art_number": article} for article in (1, 2, None)))
+    found = drilldown.rows_behind_worst_alerts(
+        alerts, frame(spark, "listing_history", [listing]), frame(spark, "alloc_history", [alloc, alloc]), TODAY
     )
     parsed = [(side, text and json.loads(text)) for side, text in values(found, "side", "row_json")]
     assert parsed == [("alloc", alloc), ("alloc", alloc), ("listing", listing), ("none", None)]
