@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfgap.sources.schemas import SPECS
@@ -14,9 +15,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of a data folder."""
     connection = duckdb.connect()
     for name, spec in SPECS.items():
-        path = Path(spec.path_in(folder))
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if Path(spec.path_in(folder)).exists():
+            connection.read_parquet(spec.path_in(folder)).create_view(name)
     return connection
 
 
@@ -25,28 +25,37 @@ def sql_rows(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
     return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
+def assert_matches_sql(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> list[str]:
     """Check types and rows, in any order, on the columns that the statement has. Returns the other columns."""
-    actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = connection.sql(sql).to_arrow_table()
     for column in expected.schema:
         found = actual.schema.field(column.name).type
         assert pa.types.is_nested(found) or found == column.type, f"{column.name} is {found}, not {column.type}"
-    assert_same_rows(actual.select(expected.column_names).to_pylist(), expected.to_pylist())
+    _assert_same_table(actual.select(expected.column_names), expected)
     return [name for name in actual.column_names if name not in expected.column_names]
 
 
-def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
-    """Check that two lists hold the same rows, up to order and the last digits of doubles."""
+def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
+    """Check that a result holds the expected rows, up to order and the last digits of doubles."""
+    actual = result.toArrow()
+    _assert_same_table(actual, pa.Table.from_pylist(expected, actual.schema))
+
+
+def _assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        differing = {name: (found[name], wanted[name]) for name in wanted if not _same(found[name], wanted[name])}
-        assert not differing, f"(found, expected) {differing} in {wanted}"
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in expected.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, (found, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _same(found, wanted), f"{name} is {found} in {expected.slice(row, 1).to_pylist()}"
 
 
-def _sort_key(row: dict) -> tuple:
-    exact = [(name, str(value)) for name, value in row.items() if not isinstance(value, float | list)]
-    return sorted(exact), [float(f"{value:.7g}") for _, value in sorted(row.items()) if isinstance(value, float)]
+def _in_order(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, and then by the leading digits of the doubles."""
+    scalars = [column for column in table.schema if not pa.types.is_nested(column.type)]
+    keys = {column.name: table[column.name] for column in scalars if not pa.types.is_floating(column.type)}
+    keys |= {column.name: table[column.name].cast("float32") for column in scalars if column.name not in keys}
+    return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
 def _same(found, wanted) -> bool:

@@ -122,4 +122,4 @@ def test_incidents_match_pairwise_linking(spark, count, stores, articles):
         }
         for alert_id in draw.sample(range(-1_000, 1_000), count)
     ]
-    assert_same_rows(incident_groups(history(spark, *rows)).toArrow().to_pylist(), brute_force.incidents(rows))
+    assert_same_rows(incident_groups(history(spark, *rows)), brute_force.incidents(rows))

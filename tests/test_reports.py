@@ -127,13 +127,13 @@ def test_transfers_match_the_stepwise_rule_with_ties_and_many_centres(spark):
     ignored = [key | {"stk_qty": 99.0, "stock_date": day} for key in keys for day in (None, TODAY - timedelta(7))]
     listing = frame(spark, "listing_history", [*needs, *needs, listed(opt_req=9.0, rdc="A", werks=None)])
     plan = transfer_plan(listing, frame(spark, "dc_stock", stock + ignored))
-    assert_same_rows(plan.toArrow().to_pylist(), brute_force.transfers(balances))
+    assert_same_rows(plan, brute_force.transfers(balances))
 
 
 def test_transfers_on_the_sample(spark, dirty_folder):
     expected = brute_force.transfers(sql_rows(duckdb_over(dirty_folder), statement("centre_balances")))
     assert expected
-    assert_same_rows(dc_transfer_plan(spark, dirty_folder).toArrow().to_pylist(), expected)
+    assert_same_rows(dc_transfer_plan(spark, dirty_folder), expected)
 
 
 def test_coverage_estimates_are_close(spark, dirty_folder):
