@@ -5,7 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +21,10 @@ from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import build_session, utc_now
 from shelfgap.silver.scope import Scope
 from shelfgap.silver.views import conform_sessions
+from shelfgap.sources.landing import conform
 from shelfgap.sources.readers import FolderSource, JdbcSource, Source
 from shelfgap.sources.replication import Mode, load_report, replicate
-from shelfgap.sources.schemas import FULL_MANIFEST, LISTING_SESSIONS, MANIFEST
+from shelfgap.sources.schemas import FULL_MANIFEST, LISTING_SESSIONS, MANIFEST, PENDING_ALLOCS, TableSpec
 from shelfgap.sources.session_reload import reload_sessions
 from shelfgap.streaming.registry import STREAMS
 
@@ -38,13 +39,18 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def reload_allocations(spark: SparkSession, args: Namespace) -> None:
     """Replace the stored allocations of the last days' sessions only."""
-    source, raw = _source(spark, args), Warehouse(spark, args.warehouse).raw
-    runs = raw.prepare(LISTING_SESSIONS.name, source.read(LISTING_SESSIONS))
-    scope = Scope.trailing(runs, args.as_of, args.days, status=None)
-    report = reload_sessions(source, raw, scope)
+    scope = Scope.trailing(_source_table(spark, args, LISTING_SESSIONS), args.as_of, args.days, status=None)
+    report = reload_sessions(_source(spark, args), Warehouse(spark, args.warehouse).raw, scope)
     _deliver(scope.rows_of(report).orderBy("session_id"), args)
 
 
+def merge_despatch_lines(spark: SparkSession, args: Namespace) -> None:
+    """Bring the table with one current row per despatch line up to date."""
+    lines = Warehouse(spark, args.warehouse).despatch_lines()
+    lines.catch_up(_source_table(spark, args, PENDING_ALLOCS), timedelta(days=args.lookback_days))
+    _deliver(lines.read(), args)
+
+
 def bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse, load it in full, run the detectors and publish the marts."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -129,6 +135,10 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
     return FolderSource(spark, args.source_folder) if args.source_folder else JdbcSource.from_settings(spark)
 
 
+def _source_table(spark: SparkSession, args: Namespace, spec: TableSpec) -> DataFrame:
+    return conform(_source(spark, args).read(spec), spec.schema, utc_now()).select(*spec.schema.names)
+
+
 def _detectors(args: Namespace) -> list[Detector]:
     return configured_detectors(args.rules, args.settings)
 
@@ -196,6 +206,9 @@ def build_parser() -> ArgumentParser:
     added = command(reload_allocations, "warehouse", "source", "day", "output")
     added.add_argument("--days", type=int, default=7)
 
+    added = command(merge_despatch_lines, "warehouse", "source", "output")
+    added.add_argument("--lookback-days", type=int, default=2, help="days to read again for late changes")
+
     added = command(stream, "warehouse", "output")
     added.add_argument("name", choices=STREAMS)
     added.add_argument("--landing", required=True, help="folder in which Parquet files arrive")

@@ -119,7 +119,8 @@ def _with_gap(nodes: DataFrame) -> DataFrame:
     rounded = {
         "req": F.round("req", 6),
         "gap": F.expr("round(req - allocated, 6)"),
-        "gap_pct": F.expr(f"if(round(req, 6) > 0, round({_GAP_PERCENT}, 6), 0)"),
+        # Rounding to nine decimals first keeps that noise from deciding a percentage that ends on a half.
+        "gap_pct": F.expr(f"if(round(req, 6) > 0, round(round({_GAP_PERCENT}, 9), 6), 0)"),
     }
     band = f"CASE WHEN gap_pct >= {RED_FROM} THEN 'red' WHEN gap_pct >= {AMBER_FROM} THEN 'amber' ELSE 'green' END"
     return nodes.withColumns(rounded).withColumn("band", F.expr(band))

@@ -17,6 +17,6 @@ by_dimension AS (
 )
 SELECT level, session_id, maj_cat, grid_attr, combo, sz, round(r, 6) AS req, allocated,
        round(r - allocated, 6) + 0 AS gap,
-       if(req > 0, round(greatest(0, least(100, 100 * (r - allocated) / r)), 6), 0) AS gap_pct,
+       if(req > 0, round(greatest(0, least(100, 100 * (r - allocated) / r))::DECIMAL(18, 9), 6), 0)::DOUBLE AS gap_pct,
        if(gap_pct >= 50, 'red', if(gap_pct >= 20, 'amber', 'green')) AS band
 FROM nodes

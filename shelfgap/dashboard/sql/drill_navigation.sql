@@ -19,7 +19,7 @@ WITH sized AS (
     GROUP BY ALL
 )
 SELECT level, key, round(r, 6) AS req, allocated, shipped, hold, round(r - allocated, 6) + 0 AS gap,
-       if(req > 0, round(greatest(0, least(100, 100 * (r - allocated) / r)), 6), 0) AS gap_pct,
+       if(req > 0, round(greatest(0, least(100, 100 * (r - allocated) / r))::DECIMAL(18, 9), 6), 0)::DOUBLE AS gap_pct,
        if(gap_pct >= 50, 'red', if(gap_pct >= 20, 'amber', 'green')) AS band,
        round(if(level = 'grid', r, sum(r) OVER (PARTITION BY level)), 6) AS total_req,
        if(level = 'grid', allocated, sum(allocated) OVER (PARTITION BY level)) AS total_allocated

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.domain import RULE_WEIGHTS
-from shelfgap.functions.columns import named, not_null
+from shelfgap.functions.columns import named, not_null, totals
 from shelfgap.functions.scoring import reciprocal_priority
 from shelfgap.functions.text import sentence
 from shelfgap.operators.joins import lookup
-from shelfgap.silver.views import conform_dc_stock
+from shelfgap.silver.views import CENTRE_ARTICLE, latest_snapshots
 
 GRAIN = ["session_id", "werks", "rdc", "maj_cat", "gen_art_number"]
 
@@ -52,12 +52,13 @@ class DcStockGap(Detector):
             .groupBy(*GRAIN)
             .agg(*named(req_qty="max(need)", st_rank="max(st_rank)"))
         )
-        network = _stocked_articles(conform_dc_stock(audit.tables["dc_stock"], self.latest_only))
+        stock = audit.tables["dc_stock"]
+        network = _stocked_articles(latest_snapshots(stock) if self.latest_only else stock)
         compared = lookup(needs, network, "gen_art_number", "inner").select(
             "*",
             *named(
-                rdc_stk_qty="coalesce(centres[rdc].stk_qty_total, 0)",
-                rdc_hold_qty="coalesce(centres[rdc].hold_qty_total, 0)",
+                rdc_stk_qty="coalesce(centres[rdc].stk_qty, 0)",
+                rdc_hold_qty="coalesce(centres[rdc].hold_qty, 0)",
                 var_count_at_rdc="coalesce(centres[rdc].var_art_count, 0)",
                 lost_qty="req_qty - rdc_stk_qty",
             ),
@@ -85,12 +86,15 @@ def _stocked_articles(stock: DataFrame) -> DataFrame:
 
     Carrying both on one row lets the much larger table of needs be joined once.
     """
-    articles = stock.groupBy("gen_art_number").agg(
+    centres = stock.groupBy(*CENTRE_ARTICLE).agg(
+        *totals("stk_qty", "hold_qty"), *named(var_art_count="count(DISTINCT article_number)")
+    )
+    articles = centres.groupBy("gen_art_number").agg(
         *named(
-            net_stk_qty="sum(stk_qty_total)",
-            rdc_with_stk="count(rdc) FILTER (WHERE stk_qty_total > 0)",
+            net_stk_qty="sum(stk_qty)",
+            rdc_with_stk="count(rdc) FILTER (WHERE stk_qty > 0)",
             centres="""map_from_entries(
-                collect_list(struct(rdc, struct(stk_qty_total, hold_qty_total, var_art_count)))
+                collect_list(struct(rdc, struct(stk_qty, hold_qty, var_art_count)))
                 FILTER (WHERE rdc IS NOT NULL))""",
         )
     )

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, not_null
 from shelfgap.operators.reshape import union_all
-from shelfgap.silver.views import latest_stock
-
-CENTRE_ARTICLE = ["rdc", "gen_art_number"]
+from shelfgap.silver.views import CENTRE_ARTICLE, latest_stock
 
 # Folds over an article's centres. Both lists hold (minus the open amount, centre) in ascending order,
 # so their heads are the largest surplus and the largest shortfall. A transfer settles at least one of

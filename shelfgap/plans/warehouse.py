@@ -16,6 +16,7 @@ from shelfgap.marts.top import ranked_alerts
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.runtime import run_concurrently
 from shelfgap.silver.views import conformed_views
+from shelfgap.sources.despatch_lines import DespatchLines
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.schemas import MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
@@ -44,6 +45,10 @@ class Warehouse:
         """The copies of the source tables."""
         return RawLayer(self.spark, f"{self.root}/{RAW_FOLDER}", self.manifest)
 
+    def despatch_lines(self) -> DespatchLines:
+        """The current row of each despatch line."""
+        return DespatchLines(self.spark, f"{self.root}/despatch_lines")
+
     def tables(self) -> Tables:
         """The copies and the stored alerts, as input for an audit or a report."""
         return Tables.in_warehouse(self.spark, self.root)

@@ -76,8 +76,13 @@ def session_listed_shipments(listing: DataFrame, alloc: DataFrame) -> DataFrame:
 
 
 def _under_listed_categories(allocated: DataFrame, listing: DataFrame, keys: list[str]) -> DataFrame:
-    # Both sides are reduced before they meet, so repeated rows neither multiply nor pile up in a task.
-    return allocated.join(listing.select(*keys, "maj_cat").distinct(), keys)
+    """Each allocated row once per category, null included, under which its keys are listed; nearly always one.
+
+    Both sides are reduced to the same keys before they meet, so repeated rows neither multiply nor pile
+    up in a task, and the join needs no shuffle of its own.
+    """
+    listed = listing.groupBy(*keys).agg(*named(categories="collect_set(struct(maj_cat))"))
+    return allocated.join(listed, keys).select(*allocated.columns, F.inline("categories"))
 
 
 def category_shares(shipments: DataFrame, scope: Scope, basis: Basis) -> DataFrame:

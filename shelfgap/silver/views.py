@@ -9,7 +9,7 @@ from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.eligibility import eligibility_flag, eligibility_reason
 from shelfgap.functions.scoring import linear_priority
 from shelfgap.functions.time import nanos_to_date, nanos_to_timestamp
-from shelfgap.operators.joins import join_time_band, lookup
+from shelfgap.operators.joins import join_time_band, lookup, lookup_matching_nulls
 from shelfgap.operators.reshape import union_all
 from shelfgap.silver.masters import article_details, store_details
 from shelfgap.sources.tables import Tables
@@ -18,6 +18,8 @@ from shelfgap.sources.tables import Tables
 BEFORE_START = timedelta(hours=1)
 AFTER_START = timedelta(hours=6)
 
+CENTRE_ARTICLE = ["rdc", "gen_art_number"]
+
 _JOB_FIGURES = "status error_msg ship_qty hold_qty rows_affected attempts duration_sec opt_count".split()
 _JOB_TIMES = ("created_at", "picked_at", "completed_at")
 _PLANNER_FLAGS = ("listing", "i_rod", "focus_w_cap", "focus_wo_cap", "core_flag", "auto_flag", "hh_art")
@@ -140,33 +142,38 @@ def conform_pending(pending: DataFrame) -> DataFrame:
     return lines.withColumn("werks", F.col("st_cd"))
 
 
+def latest_snapshots(stock: DataFrame) -> DataFrame:
+    """The stock rows of each centre and article's latest date; undated ones if it has no other."""
+    dates = stock.groupBy(*CENTRE_ARTICLE).agg(*named(_latest="max(stock_date)"))
+    return lookup_matching_nulls(stock, dates, CENTRE_ARTICLE).where("stock_date <=> _latest").drop("_latest")
+
+
 def conform_dc_stock(stock: DataFrame, latest_only: bool = False) -> DataFrame:
     """Stock per centre and article, summed over sizes and, unless `latest_only`, over snapshots."""
-    keys = ["rdc", "gen_art_number"]
+    groups = (latest_snapshots(stock) if latest_only else stock).groupBy(*CENTRE_ARTICLE)
     figures = {
-        **{name: f"min({name})" for name in _STOCK_DESCRIPTORS},
-        "var_art_count": "count(DISTINCT article_number)",
-        # Sizes are a small vocabulary, and a second distinct count would triple the rows to shuffle.
+        # Sizes are a small vocabulary.
         "size_count": "bigint(size(collect_set(sz)))",
         **{f"{name}_total": total(name) for name in _STOCK_QUANTITIES},
         "snapshot_date": "max(stock_date)",
     }
-    if not latest_only:
-        return stock.groupBy(*keys).agg(*named(**figures))
-    snapshots = stock.groupBy(*keys, "stock_date").agg(*named(**figures))
-    latest = F.max_by(F.struct(*figures), F.struct("stock_date")).alias("latest")
-    return snapshots.groupBy(*keys).agg(latest).select(*keys, "latest.*")
+    described = groups.agg(*named(**{name: f"min({name})" for name in _STOCK_DESCRIPTORS}, **figures))
+
+    # Counted apart, so that the long descriptions are shuffled once per article and not once per variant.
+    variants = groups.agg(*named(var_art_count="count(DISTINCT article_number)"))
+    return lookup_matching_nulls(described, variants, CENTRE_ARTICLE).select(
+        *CENTRE_ARTICLE, *_STOCK_DESCRIPTORS, "var_art_count", *figures
+    )
 
 
 def latest_stock(stock: DataFrame) -> DataFrame:
     """Units on hand per known centre and article: in its latest dated snapshot, and in all of them."""
-    keys = ["rdc", "gen_art_number"]
     snapshots = (
-        stock.where(not_null(*keys, "stock_date"))
-        .groupBy(*keys, "stock_date")
+        stock.where(not_null(*CENTRE_ARTICLE, "stock_date"))
+        .groupBy(*CENTRE_ARTICLE, "stock_date")
         .agg(*named(units=total("stk_qty")))
     )
-    return snapshots.groupBy(*keys).agg(
+    return snapshots.groupBy(*CENTRE_ARTICLE).agg(
         *named(
             stk_qty="max_by(units, stock_date)",
             snapshot_date="max(stock_date)",

@@ -25,14 +25,19 @@ def normalize_name(header: str) -> str:
     return re.sub(r"^(?=[0-9])", "_", name)
 
 
-def normalize_columns(extract: DataFrame) -> DataFrame:
-    """Normalize all column names, refusing headers that would end up the same."""
-    names = [normalize_name(header) for header in extract.columns]
+def normalize_names(headers: list[str]) -> list[str]:
+    """Normalize a table's headers, refusing those that would end up the same."""
+    names = [normalize_name(header) for header in headers]
     uses = Counter(names)
-    colliding = [header for header, name in zip(extract.columns, names) if uses[name] > 1]
+    colliding = [header for header, name in zip(headers, names) if uses[name] > 1]
     if colliding:
         raise ValueError(f"headers collide after normalizing: {colliding}")
-    return extract.toDF(*names)
+    return names
+
+
+def normalize_columns(extract: DataFrame) -> DataFrame:
+    """The extract under its normalized column names."""
+    return extract.toDF(*normalize_names(extract.columns))
 
 
 def raw_schema(declared: StructType) -> StructType:

@@ -6,12 +6,13 @@ from datetime import date, datetime
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from shelfgap.functions.columns import quoted
 from shelfgap.functions.time import TIME_TYPES, later_than, nanos_to_datetime, to_nanos
-from shelfgap.sources.landing import normalize_name
+from shelfgap.sources.landing import normalize_name, normalize_names
 from shelfgap.sources.schemas import TableSpec
 
 SETTINGS_PREFIX = "spark.shelfgap.source."
@@ -36,10 +37,9 @@ class FolderSource:
 
     def read(self, spec: TableSpec, after: int | None = None) -> DataFrame:
         path = self.locations.get(spec.name) or spec.path_in(self.folder)
-        rows = self.spark.read.schema(spec.schema).parquet(path)
-        if after is None:
-            return rows
-        return rows.where(later_than(spec.watermark, spec.schema[spec.watermark].dataType, after))
+        columns = _as_declared(self.spark.read.parquet(path).schema, spec)
+        rows = self.spark.read.schema(StructType(list(columns.values()))).parquet(path)
+        return rows if after is None else rows.where(_later_than(columns[spec.watermark], after))
 
 
 @dataclass(frozen=True)
@@ -65,22 +65,11 @@ class JdbcSource:
 
     def read(self, spec: TableSpec, after: int | None = None) -> DataFrame:
         table = self.table_names.get(spec.name, spec.name)
-        offered = self._reader().option("dbtable", table).load().schema
-        by_name = {normalize_name(column.name): column for column in offered}
-        columns = {name: by_name.get(normalize_name(name)) for name in spec.schema.names}
-        for name in filter(None, (spec.watermark, spec.split_by)):
-            if columns[name] is None:
-                raise ValueError(f"source table {table} has no column {name}")
-
-        # Real timestamps keep their type here and become nanoseconds when they land.
-        declared = ", ".join(
-            f"{quoted(column.name)} {spec.schema[name].dataType.simpleString()}"
-            for name, column in columns.items()
-            if column and not isinstance(column.dataType, TIME_TYPES)
-        )
+        columns = _as_declared(self._reader().option("dbtable", table).load().schema, spec)
+        declared = ", ".join(f"{quoted(column.name)} {column.dataType.simpleString()}" for column in columns.values())
         options = DEFAULT_OPTIONS | dict(self.options) | {"customSchema": declared}
         ranges = None
-        if spec.split_by:
+        if spec.split_by in columns:
             start = after if spec.split_by == spec.watermark else None
             ranges = self._ranges(table, columns[spec.split_by], int(options["numPartitions"]), start)
         rows = self.spark.read.jdbc(options["url"], table, predicates=ranges, properties=options)
@@ -117,13 +106,34 @@ class JdbcSource:
         Tasks start at different times. Without a common end, a late task could see a row newer than
         one that an early task missed, and the watermark would pass the missed row for good.
         """
-        name, data_type = quoted(watermark.name), rows.schema[watermark.name].dataType
         newest = self._extremes(table, watermark).select(to_nanos("highest", watermark.dataType)).first()[0]
-        not_newer = rows[name].isNull()
+        not_newer = F.isnull(quoted(watermark.name))
         if newest is not None:
-            not_newer |= ~later_than(name, data_type, newest)
+            not_newer |= ~_later_than(watermark, newest)
         rows = rows.where(not_newer)
-        return rows if after is None else rows.where(later_than(name, data_type, after))
+        return rows if after is None else rows.where(_later_than(watermark, after))
+
+
+def _as_declared(offered: StructType, spec: TableSpec) -> dict[str, StructField]:
+    """For each declared column that the source has: the source's name for it, with the declared type.
+
+    Real timestamps keep their type here, and become nanoseconds when they land.
+    """
+    by_name = dict(zip(normalize_names(offered.names), offered))
+    columns = {
+        wanted.name: found if isinstance(found.dataType, TIME_TYPES) else StructField(found.name, wanted.dataType)
+        for wanted in spec.schema
+        if (found := by_name.get(normalize_name(wanted.name)))
+    }
+    if spec.watermark and spec.watermark not in columns:
+        raise ValueError(f"the source of {spec.name} has no column {spec.watermark}")
+    if not columns:
+        raise ValueError(f"the source of {spec.name} has none of its columns")
+    return columns
+
+
+def _later_than(column: StructField, nanos: int) -> Column:
+    return later_than(quoted(column.name), column.dataType, nanos)
 
 
 def _identifier(column: StructField) -> str:

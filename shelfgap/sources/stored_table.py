@@ -6,7 +6,8 @@ small numbered file under `versions/` that names the folders now making up the t
 stops half-way has changed nothing, and open readers keep the rows they started with. Nothing is ever
 deleted; `retired_folders` tells a retention job what it may remove.
 
-One application writes a table at a time. Its threads may change different partitions side by side.
+One application writes a table at a time, and its threads may change different partitions side by side.
+A change is refused if another writer has touched its partitions meanwhile, as an overlapping run would.
 """
 
 import json
@@ -31,6 +32,10 @@ class Delivery(NamedTuple):
     number: int
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the same partitions first. Nothing was published; run the job again."""
+
+
 class StoredTable:
     """A table at `path`, each file sorted by `sort_by`. Without a declared `schema`, writes define it."""
 
@@ -64,17 +69,19 @@ class StoredTable:
         """Make the table exist, empty and with its declared schema, unless it already does."""
         current = self._current()
         if not current["version"]:
-            self._publish(self._schema(current), add=[])
+            self._publish(current, self._schema(current), add=[])
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows."""
-        if not self.has_applied(delivery):
-            self._publish(rows.schema, self._write(rows), delivery=delivery)
+        start = self._current()
+        if _is_new(delivery, start):
+            self._publish(start, rows.schema, self._write(rows), delivery=delivery)
 
     def overwrite(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Replace all rows. `rows` may be computed from the table itself."""
-        if not self.has_applied(delivery):
-            self._publish(rows.schema, self._write(rows), self._current()["folders"], delivery)
+        start = self._current()
+        if _is_new(delivery, start):
+            self._publish(start, rows.schema, self._write(rows), start["folders"], delivery)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the rows that meet `condition` and add `rows`, which may be none.
@@ -82,22 +89,23 @@ class StoredTable:
         Folders without such a row are left alone. The other rows of the affected folders move to a
         folder of their own, so repeating the call with the same condition does not copy them again.
         """
-        schema = self._declared or rows.schema
-        matches = self._scan(self._current()["folders"], schema).where(condition)
+        start, schema = self._current(), self._declared or rows.schema
+        matches = self._scan(start["folders"], schema).where(condition)
         affected = [row[0] for row in matches.select("_folder").distinct().collect()]
         added = self._write(rows)
         if affected:
             others = self._scan(affected, schema).where(~condition.eqNullSafe(True))
             added += self._write(others.drop("_folder"))
-        self._publish(schema, added, affected)
+        self._publish(start, schema, added, affected)
 
     def overwrite_partitions(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Replace the partitions for which `rows` has any row, and keep the others."""
-        if not self.has_applied(delivery):
+        start = self._current()
+        if _is_new(delivery, start):
             added = self._write(self.gathered(rows))
             rewritten = {_partition_of(folder) for folder in added}
-            outdated = [old for old in self._current()["folders"] if _partition_of(old) in rewritten]
-            self._publish(rows.schema, added, outdated, delivery)
+            outdated = [old for old in start["folders"] if _partition_of(old) in rewritten]
+            self._publish(start, rows.schema, added, outdated, delivery)
 
     def merge(
         self,
@@ -122,12 +130,6 @@ class StoredTable:
             stored = stored.where(among(rows.select(key).distinct()))
         return stored
 
-    def has_applied(self, delivery: Delivery | None) -> bool:
-        """Whether the table already holds the effect of a delivery."""
-        if delivery is None:
-            return False
-        return self._current()["applied"].get(delivery.stream, -1) >= delivery.number
-
     def retired_folders(self) -> list[str]:
         """Folders that are not part of the table: superseded ones, and those of unfinished writes."""
         live = set(self._current()["folders"])
@@ -150,6 +152,7 @@ class StoredTable:
 
     def _publish(
         self,
+        start: dict,
         schema: StructType,
         add: list[str],
         drop: Collection[str] = (),
@@ -157,6 +160,9 @@ class StoredTable:
     ) -> None:
         with self._publishing:
             current = self._current()
+            changed_meanwhile = set(current["folders"]) ^ set(start["folders"])
+            if {*map(_partition_of, changed_meanwhile)} & {*map(_partition_of, [*add, *drop])}:
+                raise ConcurrentWrite(self.path)
             following = {
                 "version": current["version"] + 1,
                 "folders": sorted(set(current["folders"]) - set(drop)) + add,
@@ -188,6 +194,10 @@ class StoredTable:
         return [key for key in self.partition_by if isinstance(schema[key].dataType, StringType)]
 
 
+def _is_new(delivery: Delivery | None, version: dict) -> bool:
+    return delivery is None or delivery.number > version["applied"].get(delivery.stream, -1)
+
+
 def _write_of(folder: str) -> str:
     return folder.partition("/")[0]
 

@@ -23,9 +23,9 @@ ALWAYS_FILLED = {"listing_sessions": ("session_id",), "alert_history": ("alert_i
 
 
 def start_session() -> SparkSession:
-    """A local session in a time zone far from UTC, on which no result may depend."""
+    """A local session that retries a failed task once, in a time zone on which no result may depend."""
     spark = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -4,14 +4,20 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
+from shelfgap.alerts.identity import stamp
 from shelfgap.audit import Audit
 from shelfgap.cli import main
 from shelfgap.detectors.hold_heavy import HoldHeavy
 from shelfgap.detectors.unallocated_demand import UnallocatedDemand
 from shelfgap.plans import jobs
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.runtime import utc_now
 from shelfgap.sources.readers import FolderSource
+from shelfgap.sources.replication import Mode, replicate
+from shelfgap.sources.schemas import ALERT_HISTORY, FINDING_SCHEMA
+from shelfgap.sources.tables import read_table
 from tests.builders import TODAY, alerts_of, allocated, frame, listed, session, tables_of, values, write_folder
 
 ROWS = {
@@ -19,6 +25,7 @@ ROWS = {
     "listing_history": [listed(parked_at=1)],
     "alloc_history": [allocated(10.0, hold_qty=40.0, session_id=each) for each in ("early", "both", "S")],
     "store_master": [{"st_cd": "W", "st_nm": "Westside"}],
+    "pending_allocs": [{"id": 1, "approved_at": 1, "remarks": "open"}, {"id": 1, "last_bdc_at": 2, "remarks": "sent"}],
 }
 
 
@@ -58,6 +65,27 @@ def test_a_cycle_with_a_failed_load_leaves_the_alerts_alone(spark, tmp_path, war
     assert warehouse.alerts.version() == 0
 
 
+def test_tasks_that_die_half_way_lose_and_repeat_nothing(spark, sample_folder, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    class FlakySource(FolderSource):
+        def read(self, spec, after=None):
+            return super().read(spec, after).repartition(3).mapInArrow(die_on_first_attempt, spec.schema)
+
+    source = FlakySource(spark, sample_folder)
+    (loaded,) = [each for each in replicate(source, warehouse.raw, Mode.FULL, ["daily_sales"]) if each.progress]
+    expected = values(read_table(spark, sample_folder, "daily_sales"))
+    assert (values(warehouse.raw.read("daily_sales")), loaded.progress.rows_loaded) == (expected, len(expected))
+
+    findings = source.read(ALERT_HISTORY).select(*FINDING_SCHEMA.names)
+    warehouse.alerts.append(stamp(findings, utc_now(), above=0))
+    ids = values(warehouse.alerts.read(), "alert_id")
+    assert len(set(ids)) == len(ids) == read_table(spark, sample_folder, "alert_history").count()
+
+
 def test_a_day_in_the_life_of_the_command_line(spark, tmp_path, warehouse, capsys):
     def run(*words: str) -> str:
         assert main(words, spark) == 0
@@ -82,6 +110,10 @@ def test_a_day_in_the_life_of_the_command_line(spark, tmp_path, warehouse, capsy
     run("query", "session_summary", "--folder", warehouse.root, "--output", str(tmp_path / "summary"))
     summary = spark.read.parquet(str(tmp_path / "summary"))
     assert values(summary, "session_id", "alert_count") == [("S", 0), ("both", 1), ("early", 0)]
+    run("backfill", *at, *today, "--days", "2024-01-28", "--rules", "R7")
+    assert values(warehouse.alerts.read(), "session_id") == [("both",), ("early",)]
+    assert "skipped" in run("load", *at, *noon, "--incremental", "--tables", "store_master")
+    assert "sent" in run("merge-despatch-lines", *at, *noon)
     assert "/marts/mart_alerts_top/data/" in run("retired", *at)
 
 

@@ -111,6 +111,14 @@ def test_a_load_needs_a_mode_and_known_tables(spark, raw, mode, tables):
         replicate(FolderSource(spark, "unused"), raw, mode, tables)
 
 
+def test_an_export_with_untidy_names_and_real_timestamps_loads_and_one_without_its_time_fails(spark, tmp_path, raw):
+    spark.sql("SELECT 'W' AS `Store-Code`, TIMESTAMP_NTZ '2024-01-02' AS SALES_DATE").write.parquet(f"{tmp_path}/a")
+    source = FolderSource(spark, "unused", dict.fromkeys(raw.specs, f"{tmp_path}/a"))
+    for _ in range(2):
+        assert [result.status for result in replicate(source, raw, Mode.INCREMENTAL)] == ["ok", "failed", "failed"]
+    assert values(raw.read("daily_sales")) == [("W", None, nanos("2024-01-02"), None)]
+
+
 def test_database_rows_arrive_once_with_real_timestamps_and_untidy_names(spark, raw):
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

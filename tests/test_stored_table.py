@@ -1,8 +1,9 @@
 """Stored tables change all at once or not at all, and scratch tables live on shared storage."""
 
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.runtime import run_concurrently
 from shelfgap.scratch import materialize, shared_folder, short_lived_scratch
-from shelfgap.sources.stored_table import Delivery, StoredTable
+from shelfgap.sources.stored_table import ConcurrentWrite, Delivery, StoredTable
 from tests.builders import values
 
 SCHEMA = "key string, amount int"
@@ -67,14 +68,29 @@ def test_merge_applies_a_delivery_once(table, rows):
     assert values(table.read()) == [("a", 6), ("b", 1), ("c", 1)]
 
 
+@pytest.mark.parametrize("other_key, expected", [("a", [("a", 1), ("a", 3)]), ("b", [("a", 2), ("b", 3)])])
+def test_an_overlapping_writer_is_noticed_if_it_touches_the_same_partition(table, rows, other_key, expected):
+    write, rival = table._write, StoredTable(table.spark, table.path, SCHEMA, ["key"])
+    table.append(rows(("a", 1)))
+
+    def write_while_overtaken(fresh):
+        rival.append(rows((other_key, 3)))
+        return write(fresh)
+
+    table._write = write_while_overtaken
+    with pytest.raises(ConcurrentWrite) if other_key == "a" else nullcontext():
+        table.overwrite_partitions(rows(("a", 2)))
+    assert values(table.read()) == expected
+
+
 def test_retired_folders_are_exactly_those_out_of_use_and_stay_on_disk(table, rows):
     table.overwrite(rows(("old", 1)))
     table.overwrite(rows(("a", 1), ("b", 1)))
     table.overwrite_partitions(rows(("a", 2)))
     retired = {file for folder in table.retired_folders() for file in Path(folder).rglob("*.parquet")}
     assert sorted(file.parent.name for file in retired) == ["key=a", "key=old"]
-    assert not {file.name for file in retired if file.parent.name == "key=old"} & set(table.read().inputFiles())
-    assert len(list(Path(table.path).rglob("*.parquet"))) == len(retired) + len(table.read().inputFiles())
+    live = {Path(unquote(urlparse(file).path)) for file in table.read().inputFiles()}
+    assert set(Path(table.path).rglob("*.parquet")) - retired == live
 
 
 def test_a_table_without_a_declared_schema_takes_that_of_its_rows(spark, tmp_path, rows):
