@@ -1,5 +1,6 @@
 """The inputs of one audit day, and the intermediate results that several rules share."""
 
+from collections.abc import Callable
 from copy import copy
 from datetime import date
 
@@ -20,12 +21,14 @@ class Audit:
 
     Priorities are small summaries of the largest tables. Each is computed once, on first use, and
     written to shared storage, so detectors that run side by side do not scan the history again.
+    `kept_history` supplies `store_history` from a summary that is already stored.
     """
 
-    def __init__(self, tables: Tables, as_of: date):
+    def __init__(self, tables: Tables, as_of: date, kept_history: Callable[[], DataFrame] | None = None):
         self.spark = tables.spark
         self.tables = tables
         self.as_of = as_of
+        self._kept_history = kept_history
         self._once = Once()
 
     @classmethod
@@ -86,6 +89,14 @@ class Audit:
         shares = self.category_shares(VARIANTS[rule_id].basis)
         return shares.where(F.col("rule_id") == rule_id).select("maj_cat", "priority")
 
+    def session_rank_figures(self, days: int) -> DataFrame:
+        """Each store's rank against the others in each successful session of the last `days` days."""
+
+        def build() -> DataFrame:
+            return materialize(stores.session_rank_figures(self.listing(self.scope(days))))
+
+        return self._once(("session_rank_figures", self.as_of, days), build)
+
     def global_store_priority(self) -> DataFrame:
         """Each store's priorities over the whole listing history."""
         return stores.global_store_priority(self.store_history())
@@ -96,5 +107,8 @@ class Audit:
 
     def store_history(self) -> DataFrame:
         """The whole listing history reduced to sums per store and category; the same on every day."""
-        listing = self.tables["listing_history"]
-        return self._once("store_history", lambda: materialize(stores.store_history(listing)))
+
+        def build() -> DataFrame:
+            return materialize(stores.store_history(self.tables["listing_history"]))
+
+        return self._once("store_history", self._kept_history or build)

@@ -10,7 +10,6 @@ from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.audit import Audit
 from shelfgap.catalog import named_queries
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.registry import DETECTORS, configured_detectors
@@ -68,16 +67,16 @@ def cycle(spark: SparkSession, args: Namespace) -> None:
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the detectors over the raw layer and republish the marts."""
     warehouse = _loaded_warehouse(spark, args)
-    jobs.refresh(warehouse, Audit(warehouse.tables(), args.as_of), _detectors(args))
+    jobs.refresh(warehouse, warehouse.audit(args.as_of), _detectors(args))
     _deliver_check(warehouse, args)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Replay the detectors for past audit days, then republish the marts."""
     warehouse = _loaded_warehouse(spark, args)
-    tables = warehouse.tables()
-    jobs.backfill(warehouse.alerts, tables, args.days, _detectors(args))
-    warehouse.publish_marts(Audit(tables, args.as_of))
+    audit = warehouse.audit(args.as_of)
+    jobs.backfill(warehouse.alerts, audit, args.days, _detectors(args))
+    warehouse.publish_marts(audit)
     _deliver_check(warehouse, args)
 
 

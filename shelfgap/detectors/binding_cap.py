@@ -1,7 +1,8 @@
 """R4: a planned attribute share capped a store's demand in a category."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,6 @@ from shelfgap.domain import DIMENSIONS, RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null
 from shelfgap.functions.text import sentence
 from shelfgap.operators.reshape import unpivot_dimensions
-from shelfgap.priorities.stores import session_rank_figures
 
 GRAIN = ["session_id", "werks", "maj_cat"]
 
@@ -40,11 +40,14 @@ class BindingCap(Detector):
     threshold: float = 0.0
     use_fit: bool = False
 
+    def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
+        return [*super().shared_steps(audit), partial(audit.session_rank_figures, self.days)]
+
     def gaps(self, audit: Audit) -> DataFrame:
         listing = audit.listing(self.scope(audit))
         dimensions = [dim for dim in DIMENSIONS if self.use_fit or dim != "fit"]
         caps = capped_demand(listing.where(not_null("werks")), dimensions)
-        stores = session_rank_figures(listing).withColumnRenamed("r4_priority", "store_priority")
+        stores = audit.session_rank_figures(self.days).withColumnRenamed("r4_priority", "store_priority")
         gaps = (
             _tightest_caps(caps.where(caps.clipped > self.threshold))
             .join(stores, ["session_id", "werks"], "left")

@@ -1,6 +1,8 @@
 """R1: a store asked for a category, had eligible articles, and was not served in full."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,6 @@ from shelfgap.functions.columns import named, zero_filled
 from shelfgap.functions.eligibility import is_eligible
 from shelfgap.functions.scoring import scaled_priority
 from shelfgap.functions.text import sentence
-from shelfgap.priorities.stores import session_rank_figures
 
 GRAIN = ["session_id", "werks", "maj_cat"]
 SERVED = ("shipped_qty", "alloc_qty_total", "alloc_rows_ok", "alloc_rows_skipped", "alloc_rows_total")
@@ -31,10 +32,13 @@ class UnallocatedDemand(Detector):
     weight: float = RULE_WEIGHTS["R1"]
     redistribute_from: float = 0.5
 
+    def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
+        return [*super().shared_steps(audit), partial(audit.session_rank_figures, self.days)]
+
     def gaps(self, audit: Audit) -> DataFrame:
         listing = audit.listing(self.scope(audit))
         unmet = unmet_requirements(listing, audit.store_listed_shipments(self.days))
-        gaps = unmet.join(session_rank_figures(listing), ["session_id", "werks"], "left").withColumns(
+        gaps = unmet.join(audit.session_rank_figures(self.days), ["session_id", "werks"], "left").withColumns(
             {
                 "store_priority": scaled_priority("st_rank", "best_rank", "worst_rank"),
                 "fix_action": self._fix_action(),

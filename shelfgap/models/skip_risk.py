@@ -14,6 +14,9 @@ CASE = ["session_id", "werks", "gen_art_number"]
 _QUANTITIES = ("msa_fnl_q", "opt_req", "mj_req", "stk_ttl", "st_rank", "age", "var_count", "var_fnl_count")
 _FLAGS = ("listing", "is_new", "focus_w_cap", "focus_wo_cap", "i_rod")
 
+# One skipped size marks a whole line, so where its listing rows disagree the scarcest supply counts.
+_SUPPLY = ("msa_fnl_q", "var_fnl_count", "listing")
+
 # Quantities enter on a log scale so that outliers do not steer the fit. A null feature counts as 0.
 FEATURES = (
     *(f"log1p(greatest({name}, 0))" for name in _QUANTITIES),
@@ -31,7 +34,8 @@ FEATURES = (
 
 def labelled_cases(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     """Each line that was both listed and decided on: its `signals`, and whether any size was `skipped`."""
-    lines = listing.groupBy(*CASE).agg(*named(**{name: f"max({name})" for name in (*_QUANTITIES, *_FLAGS)}))
+    figures = {name: f"min({name})" if name in _SUPPLY else f"max({name})" for name in (*_QUANTITIES, *_FLAGS)}
+    lines = listing.groupBy(*CASE).agg(*named(**figures))
     outcomes = alloc.groupBy(*CASE).agg(*named(skipped="max(if(alloc_status = 'SKIPPED', 1, 0))"))
     signals = ", ".join(f"coalesce(double({feature}), 0)" for feature in FEATURES)
     return lines.join(outcomes, CASE).selectExpr(*CASE, "skipped", f"array({signals}) AS signals")

@@ -1,0 +1,26 @@
+"""A stored summary of the whole listing history, so that a refresh reads only recent sessions."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgap.priorities.stores import combined_history, store_history
+from shelfgap.sources.stored_table import StoredTable
+
+
+def current_store_history(listing: StoredTable, summary: StoredTable) -> DataFrame:
+    """The `store_history` of a raw listing table, brought up to date in `summary`.
+
+    The summary notes which version of the listing it covers. Rows appended since then are added to
+    it; only after a full reload is it rebuilt from all rows.
+    """
+    version = listing.version()
+    stored = summary.read().first() if summary.version() else None
+    covered = stored.listing_version if stored else None
+    if covered != version:
+        added = listing.appended_between(covered, version) if stored else None
+        if added is None:
+            history = store_history(listing.appended_between(0, version))
+        else:
+            history = combined_history(summary.read().drop("listing_version"), store_history(added))
+        summary.overwrite(history.withColumn("listing_version", F.lit(version)))
+    return summary.read().drop("listing_version")

@@ -1,5 +1,6 @@
 """The scheduled jobs. Each starts from stored state only and can be run again after a stop anywhere."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -10,7 +11,8 @@ from shelfgap.detectors.runner import store_findings
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.sources.readers import Source
 from shelfgap.sources.replication import LoadResult, Mode, replicate
-from shelfgap.sources.tables import Tables
+
+log = logging.getLogger(__name__)
 
 
 class LoadFailed(RuntimeError):
@@ -29,17 +31,16 @@ def refresh(warehouse: Warehouse, audit: Audit, detectors: Sequence[Detector] |
 
 
 def backfill(
-    alerts: AlertTable, tables: Tables, days: Iterable[date], detectors: Sequence[Detector] | None = None
+    alerts: AlertTable, audit: Audit, days: Iterable[date], detectors: Sequence[Detector] | None = None
 ) -> None:
-    """Replay the detectors for past audit days, oldest first.
+    """Replay the detectors over the tables of `audit` for past audit days, oldest first.
 
     A later day replaces the alerts of the sessions that it looks at again, so replaying any days
-    never doubles an alert, and a stopped backfill resumes at the day on which it stopped.
+    never doubles an alert, and a stopped backfill is resumed by running it again, whole or from that day.
     """
-    audit = None
     for day in sorted(set(days)):
-        audit = audit.on(day) if audit else Audit(tables, day)
-        store_findings(alerts, audit, detectors)
+        store_findings(alerts, audit.on(day), detectors)
+        log.info("backfilled %s", day)
 
 
 def run_cycle(
@@ -54,7 +55,7 @@ def run_cycle(
     There is no refresh after a failed load: new listings without their allocations would all look unserved.
     """
     require_loaded(replicate(source, warehouse.raw, mode))
-    audit = Audit(warehouse.tables(), as_of)
+    audit = warehouse.audit(as_of)
     refresh(warehouse, audit, detectors)
     return audit
 

@@ -3,7 +3,7 @@
 Without a `root` they work in a new warehouse on scratch storage.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,6 @@ from shelfgap.plans import jobs
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.scratch import scratch_path
 from shelfgap.sources.readers import FolderSource
-from shelfgap.sources.tables import Tables
 
 LAST_THREE_WEEKS = tuple(DEFAULT_AUDIT_DAY - timedelta(weeks=weeks) for weeks in (2, 1, 0))
 
@@ -55,9 +54,9 @@ def refresh_alerts(
 
 
 def backfill_alerts(
-    spark: SparkSession, folder: str, days: Iterable[date] = LAST_THREE_WEEKS, root: str | None = None
+    spark: SparkSession, folder: str, days: Collection[date] = LAST_THREE_WEEKS, root: str | None = None
 ) -> DataFrame:
     """Rebuild the alert history by replaying past audit days, and total it per day and rule."""
     alerts = _warehouse(spark, root).alerts
-    jobs.backfill(alerts, Tables.in_folder(spark, folder), days)
+    jobs.backfill(alerts, Audit.of_folder(spark, folder, max(days)), days)
     return alert_totals(alerts.read(), "run_date", "rule_id")

@@ -1,6 +1,7 @@
 """Everything that the audit stores, under one root folder."""
 
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from shelfgap.marts.daily import daily_rollup
 from shelfgap.marts.drill import drill_rows
 from shelfgap.marts.top import ranked_alerts
 from shelfgap.operators.reshape import literal_rows, union_all
+from shelfgap.plans.history_summary import current_store_history
 from shelfgap.runtime import run_concurrently
 from shelfgap.silver.views import conformed_views
 from shelfgap.sources.despatch_lines import DespatchLines
@@ -53,6 +55,11 @@ class Warehouse:
         """The copies and the stored alerts, as input for an audit or a report."""
         return Tables.in_warehouse(self.spark, self.root)
 
+    def audit(self, as_of: date) -> Audit:
+        """An audit of the copies that takes the long-run store figures from their stored summary."""
+        summary = StoredTable(self.spark, f"{self.root}/summaries/store_history")
+        return Audit(self.tables(), as_of, partial(current_store_history, self.raw.copies["listing_history"], summary))
+
     def create(self) -> None:
         """Create the raw, watermark and alert tables where they are absent."""
         self.raw.create()

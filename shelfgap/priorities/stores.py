@@ -7,7 +7,7 @@ a small one. Rows without a store code count as one more store where bounds are
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.functions.columns import named, not_null, total
+from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.scoring import or_neutral, scaled_priority
 
 
@@ -70,6 +70,12 @@ def store_history(listing: DataFrame) -> DataFrame:
     )
 
 
+def combined_history(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The `store_history` of two parts of the listing taken together."""
+    keys = ["werks", "maj_cat"]
+    return earlier.unionByName(later).groupBy(*keys).agg(*totals(*later.drop(*keys).columns))
+
+
 def global_store_priority(history: DataFrame) -> DataFrame:
     """Each store's mean rank in `store_history`, scaled among all stores: R2's, and R10's without rank 0."""
     means = history.groupBy("werks").agg(

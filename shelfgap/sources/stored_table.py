@@ -65,6 +65,13 @@ class StoredTable:
         current = self._current()
         return self._scan(current["folders"], self._schema(current)).drop("_folder")
 
+    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
+        """The rows added after one version up to another; None if rows were also replaced or removed."""
+        before, after = self._version(earlier), self._version(later)
+        if not set(before["folders"]) <= set(after["folders"]):
+            return None
+        return self._scan(sorted(set(after["folders"]) - set(before["folders"])), self._schema(after)).drop("_folder")
+
     def create(self) -> None:
         """Make the table exist, empty and with its declared schema, unless it already does."""
         current = self._current()
@@ -141,9 +148,12 @@ class StoredTable:
 
     def _current(self) -> dict:
         latest = self._versions.last_matching("*.json")
-        if latest is None:
+        return self._version(int(latest.removesuffix(".json")) if latest else 0)
+
+    def _version(self, number: int) -> dict:
+        if number == 0:
             return {"version": 0, "folders": [], "applied": {}, "schema": None}
-        return json.loads(self._versions.read_text(latest))
+        return json.loads(self._versions.read_text(_version_file(number)))
 
     def _schema(self, current: dict) -> StructType:
         if self._declared is None and current["schema"] is None:
@@ -169,7 +179,7 @@ class StoredTable:
                 "applied": current["applied"] | dict([delivery] if delivery else []),
                 "schema": (self._declared or schema).jsonValue(),
             }
-            self._versions.create_text(f"{following['version']:010d}.json", json.dumps(following))
+            self._versions.create_text(_version_file(following["version"]), json.dumps(following))
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
@@ -194,6 +204,10 @@ class StoredTable:
         return [key for key in self.partition_by if isinstance(schema[key].dataType, StringType)]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _is_new(delivery: Delivery | None, version: dict) -> bool:
     return delivery is None or delivery.number > version["applied"].get(delivery.stream, -1)
 

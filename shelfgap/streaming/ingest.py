@@ -95,8 +95,12 @@ class AlertRefresh(RawIngest):
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         super().store(rows, delivery)
-        tables = self.tables().replacing(alloc_history=self.ingested())
-        refresh(self.warehouse, Audit(tables, self.as_of or utc_now().date()))
+        as_of = self.as_of or utc_now().date()
+        if self._tables is None:
+            audit = self.warehouse.audit(as_of)
+        else:
+            audit = Audit(self._tables.replacing(alloc_history=self.ingested()), as_of)
+        refresh(self.warehouse, audit)
 
     def result(self) -> DataFrame:
         """The stored alerts' totals per rule and session."""

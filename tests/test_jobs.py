@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -49,9 +50,9 @@ def test_a_failing_rule_keeps_its_alerts_while_the_others_and_the_marts_go_ahead
 
 
 def test_backfill_rescores_only_sessions_still_in_scope_and_can_be_repeated(spark, warehouse):
-    tables, earlier = tables_of(spark, **ROWS), TODAY - timedelta(2)
-    jobs.backfill(warehouse.alerts, tables, [earlier], [HoldHeavy()])
-    jobs.backfill(warehouse.alerts, tables, [TODAY, earlier], [HoldHeavy()])
+    audit, earlier = Audit(tables_of(spark, **ROWS), TODAY), TODAY - timedelta(2)
+    jobs.backfill(warehouse.alerts, audit, [earlier], [HoldHeavy()])
+    jobs.backfill(warehouse.alerts, audit, [TODAY, earlier], [HoldHeavy()])
     stored = warehouse.alerts.read()
     expected = {"early": 10 * 0.95**6, "both": 10 * 0.95**3, "S": 10}
     assert dict(values(stored, "session_id", "severity")) == pytest.approx(expected)
@@ -65,6 +66,21 @@ def test_a_cycle_with_a_failed_load_leaves_the_alerts_alone(spark, tmp_path, war
     assert warehouse.alerts.version() == 0
 
 
+def test_store_history_reads_only_appended_rows_and_starts_over_after_a_full_load(spark, tmp_path, warehouse):
+    def history_after(mode: Mode, *ranks: int) -> list[tuple]:
+        listing = [listed(parked_at=time, st_rank=rank, werks=None) for time, rank in enumerate(ranks)]
+        source = FolderSource(spark, write_folder(tmp_path / str(ranks), listing_history=listing))
+        replicate(source, warehouse.raw, mode, ["listing_history"])
+        return values(warehouse.audit(TODAY).store_history(), "rank_sum", "ranked_rows", "nonzero_ranked_rows")
+
+    assert history_after(Mode.INCREMENTAL) == []
+    assert history_after(Mode.INCREMENTAL, 2, 0) == [(2, 2, 1)]
+    for file in Path(warehouse.raw.copies["listing_history"].path).rglob("*.parquet"):
+        file.write_bytes(b"damaged on purpose, to show that it is not read")
+    assert history_after(Mode.INCREMENTAL, 2, 0, 5) == history_after(Mode.INCREMENTAL, 2, 0, 5) == [(7, 3, 2)]
+    assert history_after(Mode.FULL, 9) == [(9, 1, 1)]
+
+
 def test_tasks_that_die_half_way_lose_and_repeat_nothing(spark, sample_folder, warehouse):
     def die_on_first_attempt(batches):
         yield from batches

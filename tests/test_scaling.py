@@ -12,6 +12,7 @@ from shelfgap.detectors.hold_heavy import HoldHeavy
 from shelfgap.detectors.registry import configured_detectors
 from shelfgap.operators.joins import lookup, lookup_matching_nulls
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.priorities.stores import session_rank_figures
 from shelfgap.sources.readers import FolderSource
 from shelfgap.sources.replication import Mode, replicate
 from tests.builders import TODAY
@@ -51,7 +52,8 @@ def test_bands_grids_and_subtotals_need_no_nested_loop_and_no_window(spark, samp
 
 
 def test_the_wide_listing_is_read_narrowly_and_filtered_in_the_scan(audit):
-    scans = re.findall(r"listing_history.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan_of(BindingCap().gaps(audit)))
+    plans = plan_of(BindingCap().gaps(audit)) + plan_of(session_rank_figures(audit.listing(audit.scope(7))))
+    scans = re.findall(r"listing_history.*\nPushedFilters: (.*)\nReadSchema: (.*)", plans)
     assert sorted(schema.count(":") for _, schema in scans) == [3, 26]
     assert all("In(session_id" in filters for filters, _ in scans)
 

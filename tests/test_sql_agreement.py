@@ -1,5 +1,6 @@
 """Every named query against its SQL statement, on tables with extra nulls and repeats."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -22,9 +23,18 @@ def database(dirty_folder):
     return duckdb_over(dirty_folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, dirty_folder):
+    """The selected queries' results, a few computed at a time, since each leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(lambda query: query(spark, dirty_folder).toArrow(), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_query_agrees_with_its_statement(spark, dirty_folder, database, name):
-    result = QUERIES[name](spark, dirty_folder).toArrow()
+def test_query_agrees_with_its_statement(results, database, name):
+    result = results[name].result()
     assert len(result) > 0
     assert set(assert_matches_sql(result, database, statement(name))) <= OPEN_COLUMNS
 
