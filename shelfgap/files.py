@@ -14,7 +14,7 @@ class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 

@@ -22,9 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A refresh compiles several hundred stages, and the listing has over a hundred columns.
+    # A refresh compiles several hundred classes, which the next refresh can use again.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.maxFields": "128",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,7 +43,7 @@ class TableSpec:
 
     def path_in(self, folder: str) -> str:
         """Where a folder of exports keeps this table: a Parquet file, or a folder of them."""
-        return f"{folder.rstrip('/')}/{self.name}.parquet"
+        return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
 
 def _plan_figures(prefix: str) -> list[tuple[DataType, str]]:

@@ -1,18 +1,32 @@
 """Each stream over hand-made deliveries, with a crash in the middle of the second one."""
 
 from datetime import date, datetime, timedelta
-from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfgap.cli import main
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.sources.readers import FolderSource
+from shelfgap.sources.replication import Mode, replicate
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.streaming.ingest import AlertRefresh, ListingIngest, SalesIngest
 from shelfgap.streaming.rollups import DailyKpiRollup, TrailingDemandRollup
 from shelfgap.streaming.watches import DespatchBacklogWatch, HoldRatioWatch, QueueRegressionWatch
-from tests.builders import TODAY, alerts_of, allocated, arrow_table, frame, listed, nanos, session, tables_of, values
+from tests.builders import (
+    TODAY,
+    alerts_of,
+    allocated,
+    arrow_table,
+    frame,
+    listed,
+    nanos,
+    session,
+    tables_of,
+    values,
+    write_folder,
+)
 
 
 @pytest.fixture
@@ -35,7 +49,7 @@ def replay(spark, tmp_path, monkeypatch):
         def restarted():
             return job_type(Warehouse(spark, str(tmp_path / "warehouse")), str(landing), tables, **options)
 
-        for number, rows in zip(count(1), deliveries):
+        for number, rows in enumerate(deliveries, 1):
             pq.write_table(arrow_table(job_type.feed, rows), landing / f"{number}.parquet")
             if number == 2:
                 with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException, match="on purpose"):
@@ -73,6 +87,25 @@ def test_later_allocations_retract_an_alert(replay):
     assert values(job.warehouse.marts["mart_alerts_top"].read(), "store") == [("short",)]
 
 
+def test_a_running_stream_sees_sessions_that_were_loaded_after_it_started(spark, tmp_path, capsys):
+    warehouse, landing = Warehouse(spark, str(tmp_path / "warehouse")), tmp_path / "landing"
+    landing.mkdir()
+    running = AlertRefresh(warehouse, str(landing), as_of=TODAY).start(every="1 second")
+    try:
+        source = FolderSource(spark, write_folder(tmp_path / "source", listing_sessions=[session()]))
+        replicate(source, warehouse.raw, Mode.FULL, ["listing_sessions"])
+        pq.write_table(arrow_table("alloc_history", [allocated(1.0, hold_qty=8.0)]), tmp_path / "upload")
+        (tmp_path / "upload").rename(landing / "1.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.alerts.read(), "rule_id", "lost_qty") == [("R7", 8.0)]
+
+    assert main(["stream", "alerts", "--warehouse", warehouse.root, "--landing", str(landing)], spark) == 0
+    assert "R7" in capsys.readouterr().out
+    assert warehouse.raw.read("alloc_history").count() == 1
+
+
 def test_hold_ratio_follows_the_running_sums(replay):
     deliveries = [
         [allocated(0.0, hold_qty=4.0), allocated(1.0, hold_qty=9.0, maj_cat="CAP")],
