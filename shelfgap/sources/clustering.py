@@ -31,7 +31,7 @@ LAYOUTS = {
 
 
 def write_clustered(rows: DataFrame, path: str, layout: Layout) -> StoredTable:
-    """Store all rows in a layout."""
+    """Store all rows in a layout. A large group is written by many tasks, into a file each."""
     table = StoredTable(rows.sparkSession, path, partition_by=[layout.group_by], sort_by=[layout.order_by])
     table.overwrite(table.gathered(rows))
     return table

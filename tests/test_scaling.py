@@ -13,6 +13,7 @@ from shelfgap.detectors.registry import configured_detectors
 from shelfgap.operators.joins import lookup, lookup_matching_nulls
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.priorities.stores import session_rank_figures
+from shelfgap.sources.clustering import Layout, write_clustered
 from shelfgap.sources.readers import FolderSource
 from shelfgap.sources.replication import Mode, replicate
 from tests.builders import TODAY
@@ -65,6 +66,13 @@ def test_old_sessions_are_pruned_from_the_raw_layer(spark, sample_folder, tmp_pa
     assert re.search(r"PartitionFilters: \[.*SESSION_ID.* IN", plan)
 
 
+def test_one_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(80_000, numPartitions=8).selectExpr("string(id div 90000) AS rdc", "id AS article")
+    with settings(spark, AS_IF_LARGE):
+        stored = write_clustered(rows, str(tmp_path), Layout("rdc", "article")).read()
+    assert stored.count() == 80_000 and len(stored.inputFiles()) >= 4
+
+
 @pytest.mark.parametrize("join", [lookup, lookup_matching_nulls])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
     facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
