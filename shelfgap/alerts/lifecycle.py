@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named
@@ -20,8 +20,11 @@ def daily_lifecycle(alerts: DataFrame, as_of: date) -> DataFrame:
     dated = alerts.where(F.col("run_date") <= as_of)
 
     # One row per calendar day, however many alerts there are.
-    calendar = dated.select("run_date").distinct()
-    calendar = calendar.withColumn("next_day", F.lead("run_date").over(Window.orderBy("run_date")))
+    calendar = (
+        dated.agg(*named(days="sort_array(collect_set(run_date))"))
+        .selectExpr("days", "posexplode(days) AS (place, run_date)")
+        .selectExpr("run_date", "get(days, place + 1) AS next_day")
+    )
 
     sightings = dated.join(F.broadcast(calendar), "run_date").selectExpr(
         *FINDING, "stack(2, run_date, true, next_day, false) AS (day, is_current)"

@@ -24,7 +24,7 @@ SCORE_FACTORS = (*PRIORITIES, "recency_decay", "rule_weight")
 
 @dataclass(frozen=True, kw_only=True)
 class Detector(ABC):
-    """A rule and its settings. To add one, subclass this and list it in the registry."""
+    """A rule and its settings: `days` is its window of sessions, and `weight` its factor in the severity."""
 
     rule_id: ClassVar[str]
     # Status of the sessions that the rule examines; None for any.

@@ -12,7 +12,6 @@ from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named, total
 from shelfgap.functions.text import sentence
 from shelfgap.functions.time import NANOS_PER_MICRO, day_start_nanos, nanos_to_timestamp
-from shelfgap.operators.ranking import top_rows
 
 # A despatch row is settled once it is closed or any of it has been confirmed.
 SETTLED = "coalesce(is_closed, 0) != 0 OR coalesce(bdc_qty, 0) != 0"
@@ -80,11 +79,9 @@ class StalledDespatch(Detector):
                 )
             )
         )
-        worst = top_rows(stores, [F.desc("lost_qty"), F.asc_nulls_last("werks")], self.top)
-        in_order = worst.select("position", F.struct(*stores.columns).alias("store")).agg(
-            F.expr("sort_array(collect_list(struct(position, store))).store")
-        )
+        ranked = stores.selectExpr("struct(-lost_qty, werks IS NULL, werks, struct(*) AS store) AS entry")
+        worst = ranked.orderBy("entry").limit(self.top).agg(F.expr("sort_array(collect_list(entry)).store"))
         network = stores.agg(
             *named(total_lost_qty=total("lost_qty"), total_rows=total("row_count"), store_count="count(*)")
         )
-        return network.withColumn("top_stores", in_order.scalar())
+        return network.withColumn("top_stores", worst.scalar())

@@ -1,8 +1,8 @@
 -- Blocked observations of a store and article that directly follow an OK one.
 WITH observations AS (
-    SELECT werks AS store, gen_art_number, session_id, started_at, run_date,
+    SELECT werks AS store, gen_art_number, session_id, started_at, make_timestamp(started_at // 1000)::DATE AS run_date,
            arg_min(elig_reason, list_position(['NO_DEMAND', 'NO_STOCK', 'NOT_LISTED', 'OK'], elig_reason)) AS reason
-    FROM ${listing_eligibility} JOIN ${silver_sessions} USING (session_id)
+    FROM ${listing_eligibility} JOIN listing_sessions USING (session_id)
     WHERE status = 'SUCCESS' AND run_date <= ${as_of} AND werks IS NOT NULL AND gen_art_number IS NOT NULL
     GROUP BY ALL
 )

@@ -14,6 +14,7 @@ def plain_number(value: str) -> Column:
     """A number in plain digits: no exponent, and no fraction when it is whole."""
     return F.expr(
         f"""CASE WHEN ({value}) = rint({value}) AND abs({value}) < 1e18 THEN string(bigint({value}))
+                 WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 THEN string({value})
                  ELSE format_number(double({value}), '0.#########') END"""
     )
 

@@ -30,7 +30,7 @@ def wall_clock(moment: datetime) -> Column:
 
 
 def _whole_units(nanos: str, unit: int) -> str:
-    # Integer arithmetic: a double cannot hold nanoseconds, and would round 23:59:59.9999999 up.
+    # Integer arithmetic: a double cannot hold nanoseconds, and would move 23:59:59.9999999 to the next day.
     return f"(({nanos}) - pmod({nanos}, {unit})) div {unit}"
 
 

@@ -31,9 +31,10 @@ def forecast_week(sales: DataFrame, products: DataFrame, first_day: date) -> Dat
     history = series.withColumn("weeks", F.slice("weeks", 1, known_weeks))
 
     trial = _with_levels(history, "if(size(weeks) > 1, slice(weeks, 2, size(weeks)), weeks)")
+    # Errors are rounded so that the order of summation cannot decide between equally good blends.
     errors = [
         F.struct(
-            F.sum(F.abs(_blended(f"{weight}D", f"{damping}D") - F.expr("weeks[0]"))).alias("error"),
+            F.round(F.sum(F.abs(_blended(f"{weight}D", f"{damping}D") - F.expr("weeks[0]"))), 6).alias("error"),
             *named(weight=f"{weight}D", damping=f"{damping}D"),
         )
         for weight, damping in BLENDS
