@@ -60,7 +60,7 @@ def bootstrap(spark: SparkSession, args: Namespace) -> None:
 def cycle(spark: SparkSession, args: Namespace) -> None:
     """Load what is new, then refresh the alerts and marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    jobs.run_cycle(warehouse, _source(spark, args), args.as_of, _detectors(args))
+    jobs.run_cycle(warehouse, _source(spark, args), args.as_of, _detectors(args), reload_days=args.reload_days)
     _deliver_check(warehouse, args)
 
 
@@ -189,9 +189,11 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(bootstrap, "warehouse", "source", "day", "rules", "output")
-    command(cycle, "warehouse", "source", "day", "rules", "output")
     command(refresh, "warehouse", "day", "rules", "output")
 
+    added = command(cycle, "warehouse", "source", "day", "rules", "output")
+    added.add_argument("--reload-days", type=int, help="copy only the allocations of these last days' sessions")
+
     added = command(backfill, "warehouse", "day", "rules", "output")
     added.add_argument("--days", nargs="+", type=date.fromisoformat, required=True, help="audit days to replay")
 

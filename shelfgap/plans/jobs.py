@@ -9,8 +9,11 @@ from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.runner import store_findings
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.silver.scope import Scope
 from shelfgap.sources.readers import Source
 from shelfgap.sources.replication import LoadResult, Mode, replicate
+from shelfgap.sources.schemas import ALLOC_HISTORY
+from shelfgap.sources.session_reload import reload_sessions
 
 log = logging.getLogger(__name__)
 
@@ -49,12 +52,20 @@ def run_cycle(
     as_of: date,
     detectors: Sequence[Detector] | None = None,
     mode: Mode = Mode.INCREMENTAL,
+    reload_days: int | None = None,
 ) -> Audit:
     """Load what is new, then refresh from the loaded copies. Returns the audit that it ran.
 
+    The allocation history has no time column and is copied whole. Once there is a copy, `reload_days`
+    limits that to the sessions of so many days, which a long history needs.
     There is no refresh after a failed load: new listings without their allocations would all look unserved.
     """
-    require_loaded(replicate(source, warehouse.raw, mode))
+    raw = warehouse.raw
+    if reload_days is None or ALLOC_HISTORY.name not in raw.progress():
+        require_loaded(replicate(source, raw, mode))
+    else:
+        require_loaded(replicate(source, raw, mode, set(raw.specs) - {ALLOC_HISTORY.name}))
+        reload_sessions(source, raw, Scope.trailing(raw.read("listing_sessions"), as_of, reload_days, status=None))
     audit = warehouse.audit(as_of)
     refresh(warehouse, audit, detectors)
     return audit

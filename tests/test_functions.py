@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfgap.functions import eligibility, scoring, text, time
 from shelfgap.operators.reshape import literal_rows
@@ -99,4 +98,4 @@ def test_first_matching_label_wins_on_any_line_and_in_any_case(spark):
 
 def test_wall_clock_keeps_its_digits(spark):
     moment = datetime(2024, 3, 10, 2, 30, 0, 7)
-    assert spark.range(1).select(time.wall_clock(moment), F.lit(1)).first()[0] == moment
+    assert spark.range(1).select(time.wall_clock(moment)).first()[0] == moment

@@ -66,6 +66,15 @@ def test_a_cycle_with_a_failed_load_leaves_the_alerts_alone(spark, tmp_path, war
     assert warehouse.alerts.version() == 0
 
 
+def test_a_cycle_can_reload_only_the_recent_allocations_once_it_has_them_all(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(jobs, "refresh", lambda *args: None)
+    for units in (1.0, 2.0):
+        rows = ROWS | {"alloc_history": [allocated(units, session_id=each) for each in ("early", "S")]}
+        source = FolderSource(spark, write_folder(tmp_path / str(units), **rows))
+        jobs.run_cycle(warehouse, source, TODAY, reload_days=7)
+    assert values(warehouse.raw.read("alloc_history"), "session_id", "ship_qty") == [("S", 2.0), ("early", 1.0)]
+
+
 def test_store_history_reads_only_appended_rows_and_starts_over_after_a_full_load(spark, tmp_path, warehouse):
     def history_after(mode: Mode, *ranks: int) -> list[tuple]:
         listing = [listed(parked_at=time, st_rank=rank, werks=None) for time, rank in enumerate(ranks)]
