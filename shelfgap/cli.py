@@ -25,6 +25,7 @@ from shelfgap.sources.readers import FolderSource, JdbcSource, Source
 from shelfgap.sources.replication import Mode, load_report, replicate
 from shelfgap.sources.schemas import FULL_MANIFEST, LISTING_SESSIONS, MANIFEST, PENDING_ALLOCS, TableSpec
 from shelfgap.sources.session_reload import reload_sessions
+from shelfgap.sources.stored_table import ConcurrentWrite
 from shelfgap.streaming.registry import STREAMS
 
 
@@ -245,7 +246,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("shelfgap").setLevel(logging.INFO)
     try:
         args.run(spark or build_session(), args)
-    except (ValueError, FileNotFoundError, jobs.LoadFailed) as error:
+    except (ValueError, FileNotFoundError, ConcurrentWrite, jobs.LoadFailed) as error:
         print(f"shelfgap: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,6 +1,7 @@
 """The detectors that a refresh runs."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import fields
 from typing import Any
 
 from shelfgap.detectors.attribute_mix_drift import AttributeMixDrift
@@ -39,4 +40,8 @@ def configured_detectors(
     unknown = sorted({*rules, *settings} - set(DETECTORS))
     if unknown:
         raise ValueError(f"unknown rules {unknown}; choose from {list(DETECTORS)}")
+    for rule_id, given in settings.items():
+        known = [setting.name for setting in fields(DETECTORS[rule_id])]
+        if not set(given) <= set(known):
+            raise ValueError(f"{rule_id} has no settings {sorted(set(given) - set(known))}; choose from {known}")
     return [DETECTORS[rule_id](**settings.get(rule_id, {})) for rule_id in rules]

@@ -290,8 +290,10 @@ def test_unallocated_demand_payload_repeats_its_columns(spark, sample_folder):
         assert f"store {row.store or '?'} needed {row.mj_req:.0f} units of {row.maj_cat or '?'}" in row.root_cause
 
 
-def test_registry_applies_settings_and_refuses_unknown_rules():
+def test_registry_applies_settings_and_refuses_unknown_ones():
     assert configured_detectors(["R7", "R7"], {"R7": {"threshold": 0.4}}) == [HoldHeavy(threshold=0.4)]
     assert tuple(DETECTORS) == RULE_IDS
     with pytest.raises(ValueError, match="R6"):
         configured_detectors(["R6"])
+    with pytest.raises(ValueError, match="R7 has no settings .'limit'."):
+        configured_detectors(settings={"R7": {"limit": 0.4}})
