@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfgap.llm.arrays import Ragged, ngram_keys
 from shelfgap.llm.columns import number_table
 from shelfgap.llm.frames import self_cleaning
-from shelfgap.llm.word_blocks import Block, corpus_counts, counted_keys, map_counted_blocks, word_blocks
+from shelfgap.llm.word_blocks import Block, corpus_counts, map_counted_blocks, word_blocks
 from shelfgap.scratch import materialize
 
 SCORE_SCHEMA = (
@@ -71,7 +71,7 @@ def score_documents(
         sizes = np.zeros((3, 2), np.int64)
         for block_role, documents, words in blocks.groupBy("role").sum("n_docs", "n_words").collect():
             sizes[block_role] = documents, documents + words
-        vocabulary = counted_keys(counts[0])
+        vocabulary = counts[0].distinct_keys
 
         columns = ", ".join(f"p{n} double" for n in range(order + 1))
         evidence = map_counted_blocks(

@@ -4,6 +4,10 @@ A row per occurrence would shuffle several times the corpus and send each freque
 Instead the documents are stored in blocks of bounded size. A block counts its own n-grams and sends them,
 packed, to the shards that own their hash ranges. A shard adds up and answers in the same order, so the
 answers need no keys. However frequent an n-gram is, it reaches its shard at most once per block.
+
+With more shards than `FAN_OUT`, a block's messages would shrink to a few keys each. They then travel
+through relays, each of which adds up one hash range for some blocks and asks onward in their place. So
+messages keep their size, and the number of hops grows with the logarithm of the corpus.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,8 +27,11 @@ from shelfgap.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
 SHARD_WORDS = 1 << 20
+FAN_OUT = 1 << 10
 
 _ROW_BYTES = 16
+_QUESTIONS = "asker bigint, shard bigint, steps binary, counts binary"
+_ANSWERS = "asker bigint, shard bigint, shard_keys bigint, totals binary"
 
 
 @dataclass(frozen=True)
@@ -36,6 +43,14 @@ class Block:
     words: Ragged
 
 
+@dataclass(frozen=True)
+class CorpusCounts:
+    """The stored answers to all blocks, and how many keys have a positive total in their first row of counts."""
+
+    answers: DataFrame
+    distinct_keys: int
+
+
 # A block's distinct keys in ascending order, and one or more rows of counts with a column for each key.
 Tally = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
@@ -50,45 +65,62 @@ def word_blocks(docs: DataFrame, role: Column) -> DataFrame:
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
-def corpus_counts(blocks: DataFrame, tally: Tally) -> DataFrame:
-    """Add up the blocks' tallies by key, and store each shard's answer to each block."""
+def corpus_counts(blocks: DataFrame, tally: Tally) -> CorpusCounts:
+    """Add up the blocks' tallies by key, for `map_counted_blocks`."""
     words = blocks.agg(F.sum(F.col("n_words") + F.col("n_docs"))).first()[0] or 0
     shards = max(-(-words // SHARD_WORDS), blocks.sparkSession.sparkContext.defaultParallelism)
+    ranges = min(shards, FAN_OUT)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 keys, counts = tally(_opened(batch, row))
                 if len(keys):
-                    yield _questions(batch["block"][row], keys, counts, shards)
-
-    questions = blocks.mapInArrow(ask, "block bigint, shard bigint, steps binary, counts binary")
-    schema = "block bigint, shard bigint, shard_keys bigint, totals binary"
-    return materialize(questions.groupBy("shard").applyInArrow(_answers, schema))
+                    yield from _questions(batch["block"][row], keys, counts.T, ranges).to_batches()
 
-
-def counted_keys(counts: DataFrame) -> int:
-    """How many distinct keys have a positive total in their first row of counts."""
-    return counts.select("shard", "shard_keys").distinct().agg(F.sum("shard_keys")).first()[0] or 0
+    return _answered(blocks.mapInArrow(ask, _QUESTIONS), ranges, shards)
 
 
 def map_counted_blocks(
-    blocks: DataFrame, counts: Sequence[DataFrame], work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
+    blocks: DataFrame, counts: Sequence[CorpusCounts], work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
 ) -> DataFrame:
     """Run `work` on each block and, for each of `counts`, the corpus totals of that block's tally.
 
     The totals are flat: for each of the block's keys in turn, one number per row of counts.
     """
+    tallies = range(len(counts))
 
     def run(block: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
-        totals = [answers["totals"].filter(pc.equal(answers["tally"], tally)) for tally in range(tallies)]
-        return work(_opened(block, 0), [_unpack_all(packed).values.view(np.int64) for packed in totals])
+        return work(_opened(block, 0), [_totals(answers.filter(pc.equal(answers["tally"], n))) for n in tallies])
+
+    answers = union_all(counts[tally].answers.withColumn("tally", F.lit(tally)) for tally in tallies)
+    answers = answers.join(blocks.select(F.col("block").alias("asker")), "asker", "left_semi")
+    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(run, schema)
+
+
+def _answered(questions: DataFrame, ranges: int, shards: int) -> CorpusCounts:
+    """Answer questions that are cut into `ranges` hash ranges, where only one of `shards` would fit a task."""
+    if ranges >= shards:
+        answers = materialize(questions.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
+        sizes = answers.select("shard", "shard_keys").distinct()
+        return CorpusCounts(answers, sizes.agg(F.sum("shard_keys")).first()[0] or 0)
+
+    relays = -(-shards // ranges)
+    finer = ranges * min(relays, FAN_OUT)
+
+    def ask_onward(gathered: pa.Table) -> pa.Table:
+        keys, key_of = _asked_keys(gathered)
+        return _questions(gathered["relay"][0], keys, _summed(gathered, key_of), finer)
 
-    tallies = len(counts)
-    answers = union_all([table.withColumn("tally", F.lit(tally)) for tally, table in enumerate(counts)])
-    answers = answers.join(blocks.select(F.col("block").alias("asker")), F.col("block") == F.col("asker"), "left_semi")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)
+    def pass_back(gathered: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, key_of = _asked_keys(gathered)
+        return _answers(gathered, key_of, _totals(answers).reshape(len(keys), -1))
+
+    relay = F.col("shard") * relays + F.pmod(F.xxhash64("asker"), F.lit(relays))
+    by_relay = materialize(questions.withColumn("relay", relay)).groupBy("relay")
+    onward = _answered(by_relay.applyInArrow(ask_onward, _QUESTIONS), finer, shards)
+    answers = by_relay.cogroup(onward.answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
+    return CorpusCounts(materialize(answers), onward.distinct_keys)
 
 
 def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,35 +154,52 @@ def _opened(blocks: pa.RecordBatch | pa.Table, row: int) -> Block:
     return Block(role, blocks["doc_ids"][row].values, words)
 
 
-def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row per shard, with the steps between its sorted keys, which pack better than the keys."""
-    owners = (((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)).view(np.int64)
+def _questions(asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
+    """One row per hash range, with the steps between its sorted keys, which pack better than the keys."""
+    owners = (((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).view(np.int64)
     cuts = np.flatnonzero(np.diff(owners)) + 1
-    return pa.record_batch(
+    return pa.table(
         {
-            "block": pa.repeat(block, len(cuts) + 1),
+            "asker": pa.repeat(asker, len(cuts) + 1),
             "shard": owners[np.append(0, cuts)],
             "steps": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-            "counts": [_pack(part) for part in np.split(counts.T, cuts)],
+            "counts": [_pack(part) for part in np.split(counts, cuts)],
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
+def _asked_keys(questions: pa.Table) -> tuple[np.ndarray, Ragged]:
+    """The distinct keys in ascending order, and the places of each question's keys among them."""
     steps = _unpack_all(questions["steps"])
-    distinct, key_of = np.unique(np.concatenate([np.cumsum(part) for part in steps]), return_inverse=True)
-    counts = _unpack_all(questions["counts"]).values.reshape(len(key_of), -1)
-    totals = np.column_stack([np.bincount(key_of, row, len(distinct)) for row in counts.T]).astype(np.uint64)
+    keys, key_of = np.unique(np.concatenate([np.cumsum(part) for part in steps]), return_inverse=True)
+    return keys, Ragged(key_of, steps.offsets)
+
+
+def _summed(questions: pa.Table, key_of: Ragged) -> np.ndarray:
+    counts = _unpack_all(questions["counts"]).values.reshape(len(key_of.values), -1)
+    return np.column_stack([np.bincount(key_of.values, row) for row in counts.T]).astype(np.uint64)
+
+
+def _add_up(questions: pa.Table) -> pa.Table:
+    _, key_of = _asked_keys(questions)
+    return _answers(questions, key_of, _summed(questions, key_of))
+
+
+def _answers(questions: pa.Table, key_of: Ragged, totals: np.ndarray) -> pa.Table:
     return pa.table(
         {
-            "block": questions["block"],
+            "asker": questions["asker"],
             "shard": questions["shard"],
             "shard_keys": np.full(len(questions), np.count_nonzero(totals[:, 0])),
-            "totals": [_pack(totals.take(asked, axis=0)) for asked in Ragged(key_of, steps.offsets)],
+            "totals": [_pack(totals.take(asked, axis=0)) for asked in key_of],
         }
     )
 
 
+def _totals(answers: pa.Table) -> np.ndarray:
+    return _unpack_all(answers.sort_by("shard")["totals"]).values.view(np.int64)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane, so that their unused high bytes cost nothing."""
     planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T

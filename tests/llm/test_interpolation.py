@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfgap.llm import queries
+from shelfgap.llm import queries, word_blocks
 from shelfgap.llm.columns import in_fold
 from shelfgap.llm.interpolation import score_documents
 from shelfgap.sqltext import statement
-from tests.comparison import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, duckdb_with, untidy, words_in
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, duckdb_with, prose, untidy, words_in
 
 
 def events(text: str | None) -> list[tuple[list[tuple], str]]:
@@ -74,6 +74,14 @@ def test_query_agrees_with_sql_and_beats_unigrams_on_held_out_text(spark, sample
     assert sum(row["score"] for row in held_out) > sum(row["base_score"] for row in held_out)
 
 
+def test_counts_that_travel_through_two_relays_are_the_same(spark, monkeypatch):
+    docs = documents(spark, [prose(200, seed) for seed in range(60)]).repartition(6)
+    direct = score_documents(docs, F.col("doc_id") > 9, order=1, tolerance=1e9).toArrow().to_pylist()
+    monkeypatch.setattr(word_blocks, "SHARD_WORDS", 500)
+    monkeypatch.setattr(word_blocks, "FAN_OUT", 3)
+    assert_same_rows(score_documents(docs, F.col("doc_id") > 9, order=1, tolerance=1e9), direct)
+
+
 def test_repeats_null_ids_and_clashing_columns(spark):
     docs = untidy(documents(spark, ["a b", None]), "role", "block", "score")
     rows = by_id(score_documents(docs, F.col("doc_id") == 0, order=2))

@@ -41,7 +41,8 @@ def spans_of(spark, texts, **settings) -> list[list[tuple]]:
 
 def test_query_equals_plain_matching(spark, tmp_path):
     draw = random.Random(1)
-    parts = ["token", "API_Key", "paſſword", "secret", "=", ": ", " ", '"', "\n", "😀", "AKIA", "Z9Z9Z9", "abc", "0f" * 8]
+    parts = ["token", "API_Key", "paſſword", "secret", "=", ": ", " ", '"', "\n", "😀"]
+    parts += ["AKIA", "Z9Z9Z9", "abc", "0f" * 8]
     texts = [*ODD_TEXTS, "token=token:12345678", RANDOM_KEY, f"é {'ab' * 16} " * 3_000]
     texts += ["".join(draw.choices(parts, k=40)) for _ in range(600)]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
