@@ -3,11 +3,12 @@
 Every window of a document that is as long as some item gets a 64-bit SimHash of its word shingles. A
 multi-index over the items' fingerprints (Norouzi, Punjani and Fleet, 2012) returns all of them within a
 Hamming radius, and the exact weighted Jaccard similarity of the shingles decides on each candidate.
-Letter case and punctuation are ignored. The corpus is read once and never shuffled.
+Letter case and punctuation are ignored. The corpus is never shuffled.
 """
 
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +17,47 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm.arrays import Ragged, folded, mix, plain_words, ranges, shingles, slices
 from shelfgap.llm.columns import map_texts, whole_text
-from shelfgap.llm.frames import with_fields
+from shelfgap.llm.frames import unused_name
+from shelfgap.scratch import materialize
 
 SHINGLE_WORDS = 2
 
 # A longer item is looked for by each of its parts of this many shingles, and then verified at its full size.
 WIDEST_WINDOW = 63
 
-# Tasks hold an index of at most about this much benchmark text; a larger benchmark gets several.
-INDEX_BYTES = 4 << 20
-
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _WINDOWS_AT_ONCE = 1 << 14
 _CANDIDATES_AT_ONCE = 1 << 20
+_MATCHES_TYPE = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """Add `contaminated`, the ascending `item_ids` found, their highest `similarity` (else 0) and the `matches`.
+@dataclass(frozen=True)
+class Search:
+    """An item matches a window whose similarity is `threshold` or more.
 
-    `settings` are those of `benchmark_matches`. Every row is judged on its own whole `text` and stays, also
-    a repeated one or one with nulls. The four columns replace any of the same name.
+    Verbatim items are always found; edited ones when their fingerprint moved by at most `radius` bits.
+    Items under `min_words` words occur by chance and are not looked for. The application and each task hold
+    about `index_bytes` of the benchmark at most; each further such part takes another pass over the corpus.
     """
-    found = with_fields(docs, F.struct(benchmark_matches("text", benchmark, **settings).alias("matches")))
-    return found.withColumns(
+
+    threshold: float = 0.6
+    radius: int = 11
+    min_words: int = 5
+    index_bytes: int = 8 << 20
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+    """Look for the items of `benchmark` (`item_id`, `text`) in the whole `text` of every row, and add:
+
+    - `matches`: sorted (item_id, similarity, first_word), for each item's best window, the first if tied.
+    - `contaminated`, the ascending `item_ids`, and the highest `similarity`, else 0.
+
+    An item's shingles weigh less the more items have them, so a shared question template is weak evidence.
+    Null and empty texts and items match nothing, and a repeated item counts once. Every row stays, also a
+    repeated one or one with nulls. The four columns replace any of the same name.
+    """
+    return _with_matches(docs, "matches", benchmark, search).withColumns(
         {
             "contaminated": F.size("matches") > 0,
             "item_ids": F.array_distinct("matches.item_id"),
@@ -48,33 +66,32 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings) -> Dat
     )
 
 
-def benchmark_matches(
-    text: Column | str,
-    benchmark: DataFrame,
-    threshold: float = 0.6,
-    radius: int = 11,
-    min_words: int = 5,
-    index_bytes: int = INDEX_BYTES,
-) -> Column:
-    """The items of `benchmark` (`item_id`, `text`) in a text, as sorted (item_id, similarity, first_word).
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+    """The rows, unchanged, in which `find_contamination` finds nothing."""
+    matches = unused_name()
+    return _with_matches(docs, matches, benchmark, search).where(F.size(matches) == 0).drop(matches)
+
+
+def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, search: Search) -> DataFrame:
+    def hashed(texts: pa.Array) -> pa.Array:
+        found = _shingle_hashes(texts)
+        return Ragged(found.values.view(np.int64), found.offsets).to_arrow()
 
-    An item matches by its best window with a similarity of `threshold` or more, the first one if tied.
-    Shingles weigh less the more items have them, so a shared question template is weak evidence.
-    Verbatim items are always found; edited ones when their fingerprint moved by at most `radius` bits.
-    Null and empty texts match nothing, nor do items under `min_words` words, which occur by chance.
-    """
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    indexes = 1 + (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // index_bytes
+    items = materialize(items.select("item_id", map_texts("text", lambda: hashed, "array<bigint>").alias("shingles")))
+    parts = 1 + 8 * (items.agg(F.sum(F.size("shingles") + 1)).first()[0] or 0) // search.index_bytes
+    each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
+    common = items.select(each_shingle).groupBy("shingle").count().where("count > 1")
 
-    def matches_in(index: int) -> Column:
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(indexes)) == index).toArrow()
-        return map_texts(
-            text,
-            lambda: _Scanner(part, threshold, radius, max(min_words, SHINGLE_WORDS)),
-            "array<struct<item_id: bigint, similarity: double, first_word: bigint>>",
-        )
+    def matches_in(number: int) -> Column:
+        part = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(parts)) == number)
+        indexed, holders = part.toArrow(), common.join(part.select(each_shingle), "shingle", "left_semi").toArrow()
+        return map_texts("text", lambda: _Scanner(indexed, holders, search), _MATCHES_TYPE)
 
-    return F.sort_array(F.concat(*map(matches_in, range(indexes))))
+    docs = docs.withColumn(name, matches_in(0))
+    for number in range(1, parts):
+        docs = materialize(docs).withColumn(name, F.concat(name, matches_in(number)))
+    return docs.withColumn(name, F.sort_array(name))
 
 
 def window_fingerprints(hashes: np.ndarray, widest: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -146,17 +163,18 @@ def _shingle_hashes(texts: pa.Array) -> Ragged:
 
 
 class _Scanner:
-    def __init__(self, items: pa.Table, threshold: float, radius: int, min_words: int):
-        self._threshold = threshold
+    def __init__(self, items: pa.Table, holders: pa.Table, search: Search):
+        self._threshold, radius = search.threshold, search.radius
         self._item_ids = items["item_id"].to_pylist()
-        self._items = _shingle_hashes(items["text"].combine_chunks())
-        holders = Counter(shingle for item in self._items for shingle in set(item.tolist()))
-        self._weights = {shingle: 1 / (1 + np.log(count)) for shingle, count in holders.items() if count > 1}
+        signed = Ragged.of_lists(items["shingles"])
+        self._items = Ragged(signed.values.view(np.uint64), signed.offsets)
+        weights = 1 / (1 + np.log(holders["count"].to_numpy()))
+        self._weights = dict(zip(holders["shingle"].to_numpy().view(np.uint64).tolist(), weights.tolist()))
 
         # By width, the (item, offset) of each fingerprinted window.
         self._windows: dict[int, list[tuple[int, int]]] = {}
         for item, size in enumerate(self._items.sizes.tolist()):
-            if size + SHINGLE_WORDS - 1 >= min_words:
+            if size and size + SHINGLE_WORDS - 1 >= search.min_words:
                 width = min(size, WIDEST_WINDOW)
                 offsets = [*range(0, size - width, width), size - width]
                 self._windows.setdefault(width, []).extend((item, offset) for offset in offsets)
@@ -203,7 +221,8 @@ class _Scanner:
 
     def _similarity(self, window: list[int], item: list[int]) -> float:
         ours, theirs = Counter(window), Counter(item)
-        return self._weight(ours & theirs) / self._weight(ours | theirs)
 
-    def _weight(self, counts: Counter) -> float:
-        return sum(count * self._weights.get(shingle, 1.0) for shingle, count in counts.items())
+        def weight(counts: Counter) -> float:
+            return sum(n * (self._weights.get(shingle, 1) if shingle in theirs else 1) for shingle, n in counts.items())
+
+        return weight(ours & theirs) / weight(ours | theirs)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfgap.llm import queries
-from shelfgap.llm.decontamination import HammingIndex, find_contamination, window_fingerprints
+from shelfgap.llm.decontamination import HammingIndex, Search, find_contamination, window_fingerprints
 from shelfgap.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, untidy
 
@@ -32,7 +32,7 @@ def test_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert set(HammingIndex(stored, radius).near(probes)) == set(map(tuple, expected))
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 20, 1_000])
+@pytest.mark.parametrize("index_bytes", [1 << 20, 1_500])
 def test_verbatim_items_are_found_wherever_they_stand(spark, index_bytes):
     items = [prose(size, size) for size in (5, 14, 37, 64, 65, 300)] + ["Große Straße, “quoted” été — one two three"]
     texts = [
@@ -43,8 +43,8 @@ def test_verbatim_items_are_found_wherever_they_stand(spark, index_bytes):
         f"{prose(40, 4)} {items[5]} {prose(40, 6)}",
         'GROSSE STRASSE "QUOTED" ÉTÉ - ONE\nTWO THREE!',
     ]
-    found = find_contamination(documents(spark, texts), benchmark_of(spark, enumerate(items)), index_bytes=index_bytes)
-    rows = by_id(found)
+    search = Search(index_bytes=index_bytes)
+    rows = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, enumerate(items)), search))
     assert [row["item_ids"] for row in rows] == [[0], [1], [2], [3, 4], [5], [6]]
     assert [row["matches"][0]["first_word"] for row in rows] == [0, 0, 16_370, 0, 40, 0]
     assert {row["similarity"] for row in rows} == {1.0}
