@@ -27,10 +27,9 @@ class Folder:
         found = self._fs.globStatus(self._child(pattern)) or []
         return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
 
-    def last_matching(self, pattern: str) -> str | None:
-        """The name that sorts last among this folder's entries that match a glob pattern."""
-        found = self._fs.globStatus(self._child(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def exists(self, name: str) -> bool:
+        """Whether this folder has an entry of that name."""
+        return self._fs.exists(self._child(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

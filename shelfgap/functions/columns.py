@@ -35,3 +35,8 @@ def zero_filled(*names: str) -> dict[str, Column]:
 def not_null(*names: str) -> Column:
     """Whether all the columns are filled; unlike `dropna`, a filter that reaches the scan."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
+
+
+def row_hash(*names: str) -> Column:
+    """A 64-bit hash of the columns that, unlike Spark's own, also tells which of them are null."""
+    return F.expr(f"xxhash64({', '.join(f'{quoted(name)}, isnull({quoted(name)})' for name in names)})")

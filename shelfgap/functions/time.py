@@ -50,20 +50,24 @@ def nanos_to_date(nanos: str) -> Column:
 
 
 def _wall_clock_nanos(timestamp: str) -> str:
-    return f"bigint(CAST({timestamp} - {_EPOCH_SQL} AS DECIMAL(19, 6)) * 1000000000)"
+    return f"CAST({timestamp} - {_EPOCH_SQL} AS DECIMAL(19, 6)) * 1000000000"
 
 
 def to_nanos(value: str, data_type: DataType) -> Column:
-    """Epoch nanoseconds of a date, a timestamp, a number of nanoseconds, or text holding any of them."""
+    """Epoch nanoseconds of a date, a timestamp, a number of nanoseconds, or text holding any of them.
+
+    Text is read as UTC and keeps up to nine decimals; unreadable text is null.
+    """
     if isinstance(data_type, DateType):
         return F.expr(f"unix_date({value}) * {NANOS_PER_DAY}")
     if isinstance(data_type, TimestampType):
         return F.expr(f"unix_micros({value}) * {NANOS_PER_MICRO}")
     if isinstance(data_type, TimestampNTZType):
-        return F.expr(_wall_clock_nanos(value))
+        return F.expr(f"bigint({_wall_clock_nanos(value)})")
     if isinstance(data_type, StringType):
         parsed = _wall_clock_nanos(f"try_cast({value} AS TIMESTAMP_NTZ)")
-        return F.expr(f"coalesce(try_cast({value} AS BIGINT), {parsed})")
+        below_micros = f"int(rpad(regexp_extract({value}, '[.][0-9]{{6}}([0-9]+)'), 3, '0'))"
+        return F.expr(f"coalesce(try_cast({value} AS BIGINT), try_cast({parsed} + {below_micros} AS BIGINT))")
     return F.expr(f"bigint({value})")
 
 

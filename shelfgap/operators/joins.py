@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.time import nanos_to_micros
 
-MAX_LITERAL_KEYS = 1_000
-GRID_SLOTS = 64
-
 _MICROSECOND = timedelta(microseconds=1)
 
 
-def among(keys: DataFrame, max_literals: int = MAX_LITERAL_KEYS) -> Column:
+def among(keys: DataFrame) -> Column:
     """A filter for rows whose column of the same name holds a value of the one-column frame `keys`.
 
-    Up to `max_literals` keys become a literal list, with which the scan skips partitions and row
-    groups. More keys than that are never fetched; they are matched by a semi-join instead.
+    It is a semi-join, plus the range from the lowest key to the highest, which a scan or a database can
+    apply itself. Keys derived from a large table should be materialized, so that Spark knows their size.
     """
     (name,) = keys.columns
-    values = [row[0] for row in keys.limit(max_literals + 1).collect()]
-    return F.col(name).isin(values if len(values) <= max_literals else keys)
+    in_range = F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+    # A filter on the keys' side is what makes Spark skip the partitions between the keys as well.
+    return in_range & F.col(name).isin(keys.where(in_range))
 
 
 def lookup(facts: DataFrame, details: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
@@ -68,14 +66,3 @@ def join_time_band(
     )
     pairs = bands.join(points, "_bucket").where("_at >= _from AND _at <= _to")
     return pairs.drop("_bucket", "_from", "_to", "_at")
-
-
-def dense_grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """Every cell of a report that has `rows` on one axis and `columns` on the other.
-
-    The column labels are hashed into a fixed number of slots and each row label visits every slot,
-    so the cells come from a partitioned equi-join and neither axis has to fit in one task.
-    """
-    visits = rows.selectExpr("*", f"explode(sequence(0, {GRID_SLOTS - 1})) AS _slot")
-    slotted = columns.selectExpr("*", f"pmod(hash(*), {GRID_SLOTS}) AS _slot")
-    return visits.join(slotted, "_slot").drop("_slot")

@@ -12,17 +12,16 @@ from shelfgap.scratch import materialize
 ROW_ID_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3, ... in `order`, which should leave no ties.
+def numbered_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Number all rows 1, 2, 3, ... as they lie, without a shuffle, and say how many there are.
 
-    An unpartitioned window would sort everything in one task. Here each range of the order is
-    sorted and numbered by its own task, then shifted by the size of the ranges before it. The sorted
-    rows are written out first, because a second evaluation could cut the ranges elsewhere.
+    Each task numbers its own rows, which are then shifted by the rows of the tasks before it. They are
+    written out first, because a second evaluation could deal them out differently.
     """
-    numbered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    numbered = materialize(rows.withColumn("_id", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_range", F.shiftright("_id", ROW_ID_BITS))
 
-    # One row per shuffle partition, however large the table is.
+    # One row per task, however large the table is.
     shifts, rows_before = [], 0
     for number, size in sorted(numbered.groupBy("_range").count().collect()):
         shifts.append((number, rows_before + 1 - (number << ROW_ID_BITS)))
@@ -30,7 +29,15 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     shifts = literal_rows(rows.sparkSession, shifts, "_range bigint, _shift bigint")
 
     shifted = numbered.join(F.broadcast(shifts), "_range")
-    return shifted.select(*rows.columns, F.expr("_id + _shift").alias(name))
+    return shifted.select(*rows.columns, F.expr("_id + _shift").alias(name)), rows_before
+
+
+def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows 1, 2, 3, ... in `order`, which should leave no ties.
+
+    An unpartitioned window would sort everything in one task. Here each range of the order has its own.
+    """
+    return numbered_rows(rows.orderBy(*order), name)[0]
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:

@@ -33,20 +33,20 @@ LAYOUTS = {
 def write_clustered(rows: DataFrame, path: str, layout: Layout) -> StoredTable:
     """Store all rows in a layout. A large group is written by many tasks, into a file each."""
     table = StoredTable(rows.sparkSession, path, partition_by=[layout.group_by], sort_by=[layout.order_by])
-    table.overwrite(table.gathered(rows))
+    table.overwrite(rows)
     return table
 
 
-def cluster_tables(tables: Tables, root: str) -> DataFrame:
-    """Store every table of `LAYOUTS` under `root`, and describe each group as it reads back.
+def with_layout_keys(tables: Tables, name: str) -> DataFrame:
+    """A table with both keys of its layout: sales gain `sales_day`, the UTC date of `sales_date`."""
+    return tables[name].withColumn("sales_day", nanos_to_date("sales_date")) if name == "daily_sales" else tables[name]
+
 
-    Sales gain the column `sales_day`, the UTC date of `sales_date`.
-    """
+def cluster_tables(tables: Tables, root: str) -> DataFrame:
+    """Store every table of `LAYOUTS` under `root`, and describe each group as it reads back."""
 
     def cluster(name: str) -> DataFrame:
-        rows, layout = tables[name], LAYOUTS[name]
-        if name == "daily_sales":
-            rows = rows.withColumn("sales_day", nanos_to_date("sales_date"))
+        rows, layout = with_layout_keys(tables, name), LAYOUTS[name]
         stored = write_clustered(rows, f"{root}/{name}", layout).read()
         groups = stored.groupBy(*named(table_name=F.lit(name), first_key=f"string({layout.group_by})"))
         return groups.agg(*named(row_count="count(*)", second_keys=f"count(DISTINCT {layout.order_by})"))

@@ -1,20 +1,21 @@
 """One current row per despatch line, while later loads confirm, close or approve lines anew."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from shelfgap.functions.time import NANOS_PER_MICRO, nanos_to_timestamp
+from shelfgap.functions.columns import named, row_hash
+from shelfgap.functions.time import nanos_to_timestamp
+from shelfgap.scratch import materialize
 from shelfgap.sources.schemas import PENDING_ALLOCS
 from shelfgap.sources.stored_table import StoredTable
 
 CHANGE_TIMES = ("approved_at", "last_bdc_at", "last_do_at")
 CHANGED_AT = f"greatest({', '.join(CHANGE_TIMES)})"
 
-IDS_PER_BLOCK = 1 << 22
-BLOCKS = 4096
+# One change rewrites a block. Block numbers wrap around, so that scattered ids cannot make endless folders.
+IDS_PER_BLOCK = 1 << 16
+BLOCKS = 1 << 16
 
 
 def id_block() -> Column:
@@ -22,14 +23,18 @@ def id_block() -> Column:
     return F.expr(f"int(pmod(id div {IDS_PER_BLOCK}, {BLOCKS})) AS id_block")
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """The winning row per id: the latest change, then the most confirmed, closed and ordered.
+def _precedence() -> Column:
+    """What decides between a line's rows: the latest change, then the most confirmed, closed and ordered.
 
-    The other columns settle what is still tied, so the winner never depends on the order of loads.
+    A hash of the whole row settles what is still tied, so the winner never depends on the order of loads.
     """
-    contender = F.expr(f"struct({CHANGED_AT}, bdc_qty, is_closed, qty, struct(*) AS line)")
-    contenders = rows.select("id", contender.alias("contender"))
-    return contenders.groupBy("id").agg(F.max("contender").alias("winner")).select("winner.line.*")
+    ranks = named(changed=CHANGED_AT, bdc_qty="bdc_qty", is_closed="is_closed", qty="qty")
+    return F.struct(*ranks, row_hash(*PENDING_ALLOCS.schema.names).alias("hash"))
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """The row of each id that has precedence."""
+    return rows.groupBy("id").agg(F.max_by(F.struct("*"), _precedence()).alias("line")).select("line.*")
 
 
 class DespatchLines:
@@ -45,14 +50,15 @@ class DespatchLines:
         self.current.merge(load.where("id IS NOT NULL").select("*", id_block()), newest_versions)
         self.without_id.append(load.where("id IS NULL").subtract(self.without_id.read()))
 
-    def catch_up(self, pending: DataFrame, lookback: timedelta = timedelta(days=2)) -> None:
-        """Merge what changed since the latest stored change, reading `lookback` again for late rows."""
-        latest = self.current.read().agg(F.expr(f"max({CHANGED_AT})")).first()[0]
-        if latest is not None:
-            since = latest - lookback // timedelta(microseconds=1) * NANOS_PER_MICRO
-            # Spelled out per column, the test is one that a database or Parquet can apply itself.
-            pending = pending.where(" OR ".join(f"{time} >= {since}" for time in CHANGE_TIMES))
-        self.merge(pending)
+    def catch_up(self, pending: DataFrame) -> None:
+        """Merge those rows of the whole source that can change anything, however old or undated they are.
+
+        No time mark is trusted: each row is held against the few stored figures that decide. Only the blocks
+        in which a line is new or changes are rewritten.
+        """
+        stored = self.current.read().select("id", _precedence().alias("stored"))
+        winning = pending.join(stored, "id", "left").where(F.isnull("stored") | (_precedence() > F.col("stored")))
+        self.merge(materialize(winning.select(*pending.columns)))
 
     def read(self) -> DataFrame:
         """The current lines, each with the time of its last change as `changed_at`."""

@@ -3,11 +3,12 @@
 import logging
 import re
 from collections import Counter
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType, TimestampNTZType
 
 from shelfgap.functions.columns import quoted
 from shelfgap.functions.time import TIME_TYPES, to_nanos, wall_clock
@@ -46,34 +47,39 @@ def raw_schema(declared: StructType) -> StructType:
     return StructType([*fields, StructField(LOADED_AT, TimestampNTZType())])
 
 
-def conform(extract: DataFrame, declared: StructType, loaded_at: datetime) -> DataFrame:
-    """The extract in the `raw_schema` of `declared`.
+def conform(extract: DataFrame, declared: StructType, loaded_at: datetime, times: Collection[str] = ()) -> DataFrame:
+    """The extract in the `raw_schema` of `declared`, followed by its undeclared columns as they are.
 
-    Declared columns that it lacks are null, and columns that are not declared are left out.
+    Declared columns that it lacks are null. The `times` become epoch nanoseconds even from text.
     """
-    target = raw_schema(declared)
+    target, times = raw_schema(declared), {*map(normalize_name, times)}
     rows = normalize_columns(extract)
-    undeclared = [name for name in rows.columns if name not in target.names]
-    if undeclared:
-        log.warning("leaving out undeclared columns %s", undeclared)
     conversions = {
-        field.name: _converted(field, target[field.name].dataType)
+        field.name: _converted(field, target[field.name].dataType, field.name in times)
         for field in rows.schema
         if field.name in target.names and field.dataType != target[field.name].dataType
     }
-    return rows.withColumns({**conversions, LOADED_AT: wall_clock(loaded_at)}).to(target)
+    undeclared = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in target.names]
+    return rows.withColumns({**conversions, LOADED_AT: wall_clock(loaded_at)}).to(StructType([*target, *undeclared]))
 
 
-def _converted(field: StructField, wanted: DataType) -> Column:
-    if isinstance(wanted, LongType) and isinstance(field.dataType, TIME_TYPES):
+def _converted(field: StructField, wanted: DataType, is_time: bool) -> Column:
+    if isinstance(wanted, LongType) and (is_time or isinstance(field.dataType, TIME_TYPES)):
         return to_nanos(quoted(field.name), field.dataType)
-    return F.col(field.name).cast(wanted)
+    column = F.col(field.name)
+    return column.try_cast(wanted) if isinstance(wanted, DateType) else column.cast(wanted)
 
 
 def land(extract: DataFrame, declared: StructType, path: str, loaded_at: datetime | None = None) -> StoredTable:
-    """Conform an extract and append it to the table at `path`, which the first load creates."""
-    table = StoredTable(extract.sparkSession, path, raw_schema(declared))
-    table.append(conform(extract, declared, loaded_at or utc_now()))
+    """Conform an extract and append it to the table at `path`, which the first load creates.
+
+    The table has exactly the declared columns; any others are logged and left out.
+    """
+    schema, rows = raw_schema(declared), conform(extract, declared, loaded_at or utc_now())
+    if undeclared := rows.columns[len(schema) :]:
+        log.warning("leaving out undeclared columns %s", undeclared)
+    table = StoredTable(extract.sparkSession, path, schema)
+    table.append(rows)
     return table
 
 

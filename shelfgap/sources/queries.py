@@ -15,11 +15,9 @@ from shelfgap.sources.replication import Mode, load_report, replicate
 from shelfgap.sources.tables import Tables
 
 
-def replicate_full(spark: SparkSession, folder: str, root: str | None = None, repeat: bool = True) -> DataFrame:
-    """Mirror every source table and report the copies; `repeat` loads twice, to prove that it replaces."""
+def replicate_full(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Mirror every source table, replacing any earlier copy, and report the copies."""
     source, raw = FolderSource(spark, folder), RawLayer(spark, root or scratch_path(spark, "raw"))
-    if repeat:
-        replicate(source, raw, Mode.FULL)
     report = load_report(raw, replicate(source, raw, Mode.FULL))
     return report.select("table_name", "status", "rows_loaded", "target_rows", "watermark")
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, totals
+from shelfgap.functions.time import nanos_to_date
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.runtime import run_concurrently, utc_now
-from shelfgap.sources.landing import LOADED_AT, conform, normalize_name, raw_schema
-from shelfgap.sources.schemas import MANIFEST, TableSpec
+from shelfgap.sources.landing import conform, normalize_name, raw_schema
+from shelfgap.sources.schemas import DATE, DAY, MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
 
 WATERMARK_SCHEMA = "table_name string, watermark_nanos bigint, rows_loaded bigint, target_version bigint"
@@ -29,6 +30,18 @@ class Watermark(NamedTuple):
     rows_loaded: int
     target_version: int
 
+    def describes(self, copy: StoredTable) -> bool:
+        """Whether the copy is still as this load left it."""
+        return self.target_version == copy.version()
+
+
+def _copy_of(spark: SparkSession, root: str, spec: TableSpec) -> StoredTable:
+    schema = raw_schema(spec.schema)
+    if DAY in spec.partition_by:
+        schema.add(DAY, DATE)
+    partition_by, sort_by = ([*map(normalize_name, keys)] for keys in (spec.partition_by, spec.sort_by))
+    return StoredTable(spark, f"{root}/{spec.name}", schema, partition_by, sort_by, widening=True)
+
 
 class RawLayer:
     """The copies of the tables in `manifest` under `root`, and their watermark table."""
@@ -36,15 +49,7 @@ class RawLayer:
     def __init__(self, spark: SparkSession, root: str, manifest: Sequence[TableSpec] = MANIFEST):
         self.spark = spark
         self.specs = {spec.name: spec for spec in manifest}
-        self.copies = {
-            spec.name: StoredTable(
-                spark,
-                f"{root}/{spec.name}",
-                raw_schema(spec.schema),
-                [normalize_name(key) for key in spec.partition_by],
-            )
-            for spec in manifest
-        }
+        self.copies = {spec.name: _copy_of(spark, root, spec) for spec in manifest}
         self.watermarks = StoredTable(spark, f"{root}/watermarks", WATERMARK_SCHEMA)
 
     def create(self) -> None:
@@ -52,12 +57,16 @@ class RawLayer:
         run_concurrently(self.spark, StoredTable.create, [*self.copies.values(), self.watermarks])
 
     def prepare(self, name: str, rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-        """Source rows ready to be written to a copy: conformed, stamped, and gathered by partition."""
-        return self.copies[name].gathered(conform(rows, self.specs[name].schema, loaded_at or utc_now()))
-
-    def read(self, name: str) -> DataFrame:
-        """A copy under its declared column names, without the load time."""
-        return self.copies[name].read().drop(LOADED_AT).toDF(*self.specs[name].schema.names)
+        """Source rows ready to be written to a copy: conformed, stamped, and with their `DAY` if it has one."""
+        spec = self.specs[name]
+        rows = conform(rows, spec.schema, loaded_at or utc_now(), spec.times)
+        return rows.withColumn(DAY, nanos_to_date(spec.watermark)) if DAY in spec.partition_by else rows
+
+    def read(self, name: str, with_day: bool = False) -> DataFrame:
+        """A copy's declared columns under their declared names. Filtering on its `DAY`, if any, skips folders."""
+        spec = self.specs[name]
+        day = [DAY] if with_day and DAY in spec.partition_by else []
+        return self.copies[name].read().select(*spec.schema.names, *day)
 
     def row_counts(self) -> DataFrame:
         """`table_name` and `target_rows`, counted in the stored copies."""

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import pairwise
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from shelfgap.functions.columns import quoted
 from shelfgap.functions.time import TIME_TYPES, later_than, nanos_to_datetime, to_nanos
@@ -19,12 +19,38 @@ SETTINGS_PREFIX = "spark.shelfgap.source."
 TABLE_NAME_PREFIX = "table."
 DEFAULT_OPTIONS = {"fetchsize": "10000", "numPartitions": "8", "preferTimestampNTZ": "true"}
 
+_CONVERTED_LATER = (*TIME_TYPES, StringType)
+
+
+class Drift(NamedTuple):
+    """How a source differs from its declaration: the columns that it lacks, and those that it adds."""
+
+    absent: tuple[str, ...] = ()
+    undeclared: tuple[str, ...] = ()
+
+
+class MissingColumns(ValueError):
+    """A source lacks a required column."""
+
+    def __init__(self, message: str, drift: Drift):
+        super().__init__(message)
+        self.drift = drift
+
+
+def drift_of(headers: list[str], spec: TableSpec) -> Drift:
+    """The drift of a source with these column names, which count as they are after normalizing."""
+    offered = [name.lower() for name in normalize_names(headers)]
+    return Drift(
+        absent=tuple(name for name in spec.schema.names if name not in offered),
+        undeclared=tuple(name for name in offered if name not in spec.schema.names),
+    )
+
 
 class Source(Protocol):
     """Anything that can hand over a table of the manifest."""
 
     def read(self, spec: TableSpec, after: int | None = None) -> DataFrame:
-        """All rows, or those whose watermark column is strictly after the epoch nanoseconds `after`."""
+        """All columns of all rows, or of those whose watermark is strictly after the epoch nanoseconds `after`."""
 
 
 @dataclass(frozen=True)
@@ -37,8 +63,10 @@ class FolderSource:
 
     def read(self, spec: TableSpec, after: int | None = None) -> DataFrame:
         path = self.locations.get(spec.name) or spec.path_in(self.folder)
-        columns = _as_declared(self.spark.read.parquet(path).schema, spec)
-        rows = self.spark.read.schema(StructType(list(columns.values()))).parquet(path)
+        offered = self.spark.read.parquet(path).schema
+        columns = _as_declared(offered, spec)
+        typed = {column.name: column for column in (*offered, *columns.values())}
+        rows = self.spark.read.schema(StructType(list(typed.values()))).parquet(path)
         return rows if after is None else rows.where(_later_than(columns[spec.watermark], after))
 
 
@@ -106,8 +134,14 @@ class JdbcSource:
         Tasks start at different times. Without a common end, a late task could see a row newer than
         one that an early task missed, and the watermark would pass the missed row for good.
         """
-        newest = self._extremes(table, watermark).select(to_nanos("highest", watermark.dataType)).first()[0]
-        not_newer = F.isnull(quoted(watermark.name))
+        time = F.col(quoted(watermark.name))
+        if isinstance(watermark.dataType, StringType):
+            # A database cannot tell which text is the latest time, so such a column is read and compared here.
+            time = to_nanos(quoted(watermark.name), watermark.dataType)
+            newest = rows.agg(F.max(time)).first()[0]
+        else:
+            newest = self._extremes(table, watermark).select(to_nanos("highest", watermark.dataType)).first()[0]
+        not_newer = time.isNull()
         if newest is not None:
             not_newer |= ~_later_than(watermark, newest)
         rows = rows.where(not_newer)
@@ -117,16 +151,17 @@ class JdbcSource:
 def _as_declared(offered: StructType, spec: TableSpec) -> dict[str, StructField]:
     """For each declared column that the source has: the source's name for it, with the declared type.
 
-    Real timestamps keep their type here, and become nanoseconds when they land.
+    Timestamps and text keep their type here, and are converted when they land. A source that lacks a
+    column which the audit cannot do without is refused.
     """
     by_name = dict(zip(normalize_names(offered.names), offered))
     columns = {
-        wanted.name: found if isinstance(found.dataType, TIME_TYPES) else StructField(found.name, wanted.dataType)
+        wanted.name: found if isinstance(found.dataType, _CONVERTED_LATER) else StructField(found.name, wanted.dataType)
         for wanted in spec.schema
         if (found := by_name.get(normalize_name(wanted.name)))
     }
-    if spec.watermark and spec.watermark not in columns:
-        raise ValueError(f"the source of {spec.name} has no column {spec.watermark}")
+    if lacking := [name for name in (spec.watermark, *spec.required) if name and name not in columns]:
+        raise MissingColumns(f"the source of {spec.name} lacks {', '.join(lacking)}", drift_of(offered.names, spec))
     if not columns:
         raise ValueError(f"the source of {spec.name} has none of its columns")
     return columns

@@ -13,7 +13,7 @@ from shelfgap.functions.time import nanos_to_timestamp, to_nanos
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.runtime import run_concurrently, utc_now
 from shelfgap.sources.raw_layer import RawLayer, Watermark
-from shelfgap.sources.readers import Source
+from shelfgap.sources.readers import Drift, MissingColumns, Source, drift_of
 from shelfgap.sources.schemas import TableSpec
 from shelfgap.sources.stored_table import StoredTable
 
@@ -40,6 +40,7 @@ class LoadResult(NamedTuple):
     resumed_after: int | None = None
     progress: Watermark | None = None
     error: str | None = None
+    drift: Drift = Drift()
 
 
 def replicate(
@@ -51,8 +52,8 @@ def replicate(
 ) -> list[LoadResult]:
     """Load the given tables, by default all of the manifest, side by side, and record their progress.
 
-    A table that fails keeps its copy and its watermark, and does not stop the others. There is one
-    result for each table of the manifest.
+    Undeclared source columns are stored too. A table that fails, as one without a required column does,
+    keeps its copy and its watermark and does not stop the others. Each table of the manifest has a result.
     """
     if mode not in list(Mode):
         raise ValueError(f"mode must be {Mode.FULL} or {Mode.INCREMENTAL}, not {mode!r}")
@@ -75,16 +76,20 @@ def replicate(
                 loaded = _store(raw.prepare(spec.name, rows, loaded_at), spec, target, after)
         except Exception as error:
             log.error("could not load %s: %s", spec.name, error)
-            return LoadResult(spec.name, "failed", error=f"{type(error).__name__}: {error}")
+            drift = error.drift if isinstance(error, MissingColumns) else Drift()
+            return LoadResult(spec.name, "failed", error=f"{type(error).__name__}: {error}", drift=drift)
         log.info("%s: %s load of %d rows", spec.name, action, loaded.rows_loaded)
-        return LoadResult(spec.name, "ok", action, after, loaded)
+        if any(drift := drift_of(rows.columns, spec)):
+            log.warning("%s: the source lacks %s and adds %s", spec.name, *drift)
+        return LoadResult(spec.name, "ok", action, after, loaded, drift=drift)
 
     results = run_concurrently(raw.spark, load, raw.specs.values())
     raw.record(result.progress for result in results if result.progress)
     return results
 
 
-def _highest_time(spec: TableSpec) -> Column:
+def highest_time(spec: TableSpec) -> Column:
+    """The aggregate that gives a table's watermark in epoch nanoseconds."""
     if spec.watermark is None:
         return F.max(F.lit(None).cast("bigint"))
     return F.max(to_nanos(spec.watermark, spec.schema[spec.watermark].dataType))
@@ -96,21 +101,18 @@ def _starting_point(
     """The action, and the time after which rows are new. An unreadable target raises."""
     if mode == Mode.FULL or spec.watermark is None or not target.version():
         return "full", None
-    if stored and stored.target_version == target.version():
+    if stored and stored.describes(target):
         action, after = "append", stored.watermark_nanos
     else:
-        action, after = "resume", target.read().agg(_highest_time(spec)).first()[0]
+        action, after = "resume", target.read().agg(highest_time(spec)).first()[0]
     return ("full", None) if after is None else (action, after)
 
 
 def _store(rows: DataFrame, spec: TableSpec, target: StoredTable, after: int | None) -> Watermark:
     """Replace or extend the target, measuring the rows on their way so that the source is read once."""
     measured = Observation()
-    rows = rows.observe(measured, F.count("*").alias("rows"), _highest_time(spec).alias("highest"))
-    if after is None:
-        target.overwrite(rows)
-    else:
-        target.append(rows)
+    write = target.overwrite if after is None else target.append
+    write(rows, observe=(measured, F.count("*").alias("rows"), highest_time(spec).alias("highest")))
     highest = measured.get["highest"]
     return Watermark(spec.name, after if highest is None else highest, measured.get["rows"], target.version())
 
@@ -119,8 +121,9 @@ def load_report(raw: RawLayer, results: Sequence[LoadResult]) -> DataFrame:
     """A run's results next to what the copies and the watermark table hold right now."""
     outcomes = literal_rows(
         raw.spark,
-        [(each.table_name, each.status, each.action, each.resumed_after, each.error) for each in results],
-        "table_name string, status string, action string, resumed_after bigint, error string",
+        [(each.table_name, each.status, each.action, each.resumed_after, each.error, *each.drift) for each in results],
+        """table_name string, status string, action string, resumed_after bigint, error string,
+           absent array<string>, undeclared array<string>""",
     )
     stored = raw.row_counts().join(raw.watermarks.read(), "table_name", "left")
     return stored.join(outcomes, "table_name").select(
@@ -132,4 +135,6 @@ def load_report(raw: RawLayer, results: Sequence[LoadResult]) -> DataFrame:
         "target_rows",
         nanos_to_timestamp("watermark_nanos").alias("watermark"),
         "error",
+        "absent",
+        "undeclared",
     )

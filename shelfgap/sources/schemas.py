@@ -20,6 +20,8 @@ from shelfgap.domain import DIMENSIONS
 
 TEXT, WHOLE, NUMBER, NANOS, DATE = StringType(), LongType(), DoubleType(), LongType(), DateType()
 
+DAY = "_DAY"
+
 
 def declare(*runs: tuple[DataType, str]) -> StructType:
     """Build a schema from runs of space-separated column names that share a type."""
@@ -30,16 +32,22 @@ def declare(*runs: tuple[DataType, str]) -> StructType:
 class TableSpec:
     """A source table.
 
-    `watermark` is the time column that incremental loads follow; a table without one is reloaded
-    whole. `split_by` is a number or time by whose ranges a database read is divided among tasks.
-    `partition_by` is the layout of the table's copy in the raw layer.
+    `times` are its points in time, which a source may also send as timestamps or text. `watermark` is
+    the time or date that incremental loads follow; a table without one is reloaded whole. `split_by` is a
+    number or time by whose ranges a database read is divided among tasks. A load fails without the
+    `required` columns, since the detectors would take their nulls for facts.
+
+    `partition_by` and `sort_by` are the layout of its stored copy; `DAY` is the UTC date of the watermark.
     """
 
     name: str
     schema: StructType
     watermark: str | None = None
     split_by: str | None = None
+    times: tuple[str, ...] = ()
+    required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
     def path_in(self, folder: str) -> str:
         """Where a folder of exports keeps this table: a Parquet file, or a folder of them."""
@@ -55,6 +63,10 @@ def _plan_figures(prefix: str) -> list[tuple[DataType, str]]:
     ]
 
 
+def _names(*runs: str) -> tuple[str, ...]:
+    return tuple(" ".join(runs).split())
+
+
 _ATTRIBUTES = (TEXT, " ".join(DIMENSIONS))
 
 LISTING_SESSIONS = TableSpec(
@@ -67,6 +79,8 @@ LISTING_SESSIONS = TableSpec(
         (NUMBER, "ship_qty_total hold_qty_total"),
     ),
     watermark="started_at",
+    times=("started_at", "completed_at"),
+    required=("session_id", "status"),
 )
 
 LISTING_HISTORY = TableSpec(
@@ -92,7 +106,13 @@ LISTING_HISTORY = TableSpec(
     ),
     watermark="parked_at",
     split_by="gen_art_number",
+    times=("parked_at", "approved_at"),
+    required=_names(
+        "session_id werks rdc maj_cat gen_art_number st_rank stk_ttl listing mj_req mj_req_no_exc mj_mbq",
+        *(f"{dimension} {dimension}_cont {dimension}_req" for dimension in DIMENSIONS if dimension != "fit"),
+    ),
     partition_by=("session_id",),
+    sort_by=("werks",),
 )
 
 ALLOC_HISTORY = TableSpec(
@@ -114,7 +134,9 @@ ALLOC_HISTORY = TableSpec(
         (TEXT, "skip_reason"),
     ),
     split_by="gen_art_number",
+    required=_names("session_id werks gen_art_number sz maj_cat ship_qty hold_qty alloc_qty alloc_status", *DIMENSIONS),
     partition_by=("session_id",),
+    sort_by=("werks",),
 )
 
 MAJCAT_QUEUE = TableSpec(
@@ -132,6 +154,8 @@ MAJCAT_QUEUE = TableSpec(
         (NANOS, "created_at"),
     ),
     watermark="created_at",
+    times=("picked_at", "completed_at", "created_at"),
+    required=("batch_id", "maj_cat", "status", "ship_qty"),
 )
 
 PENDING_ALLOCS = TableSpec(
@@ -153,6 +177,10 @@ PENDING_ALLOCS = TableSpec(
     ),
     watermark="approved_at",
     split_by="approved_at",
+    times=("approved_at", "last_bdc_at", "do_uploaded_at", "last_do_at"),
+    required=("id", "st_cd", "qty", "bdc_qty", "is_closed"),
+    partition_by=(DAY,),
+    sort_by=("session_id", "st_cd"),
 )
 
 DC_STOCK = TableSpec(
@@ -168,6 +196,9 @@ DC_STOCK = TableSpec(
     ),
     watermark="stock_date",
     split_by="gen_art_number",
+    required=("rdc", "gen_art_number", "stk_qty"),
+    partition_by=("stock_date",),
+    sort_by=("rdc", "gen_art_number"),
 )
 
 REQUIREMENT_INPUTS = TableSpec(
@@ -182,11 +213,13 @@ REQUIREMENT_INPUTS = TableSpec(
     ),
     watermark="upload_datetime",
     split_by="ten_digit",
+    times=("upload_datetime",),
+    required=("st_cd", "maj_cat", "ten_digit"),
 )
 
-SIZE_PLAN = TableSpec("size_plan", declare((TEXT, "maj_cat sz"), (NUMBER, "cont")))
+SIZE_PLAN = TableSpec("size_plan", declare((TEXT, "maj_cat sz"), (NUMBER, "cont")), required=("maj_cat", "sz", "cont"))
 
-STORE_MASTER = TableSpec("store_master", declare((TEXT, "st_cd st_nm st_zone st_state")))
+STORE_MASTER = TableSpec("store_master", declare((TEXT, "st_cd st_nm st_zone st_state")), required=("st_cd",))
 
 PRODUCT_MASTER = TableSpec(
     "product_master",
@@ -200,6 +233,7 @@ PRODUCT_MASTER = TableSpec(
         (TEXT, "ssn"),
     ),
     split_by="gen_art_number",
+    required=("article_number", "gen_art_number", "maj_cat", "sz"),
 )
 
 DAILY_SALES = TableSpec(
@@ -207,6 +241,10 @@ DAILY_SALES = TableSpec(
     declare((TEXT, "store_code article_number"), (NANOS, "sales_date"), (NUMBER, "sale_qty")),
     watermark="sales_date",
     split_by="sales_date",
+    times=("sales_date",),
+    required=("store_code", "article_number", "sale_qty"),
+    partition_by=(DAY,),
+    sort_by=("store_code",),
 )
 
 PENDING_OPERATIONS = TableSpec(
@@ -224,6 +262,7 @@ PENDING_OPERATIONS = TableSpec(
     ),
     watermark="op_date",
     split_by="op_date",
+    times=("op_date", "reverted_at"),
 )
 
 ATTRIBUTE_PLANS = tuple(
@@ -267,6 +306,6 @@ ALERT_SCHEMA = StructType(
     [StructField("alert_id", WHOLE), *FINDING_SCHEMA, StructField("created_at", TimestampNTZType())]
 )
 
-ALERT_HISTORY = TableSpec("alert_history", ALERT_SCHEMA, partition_by=("rule_id",))
+ALERT_HISTORY = TableSpec("alert_history", ALERT_SCHEMA, partition_by=("run_date",), sort_by=("rule_id", "session_id"))
 
 SPECS = {spec.name: spec for spec in (*FULL_MANIFEST, ALERT_HISTORY)}

@@ -8,12 +8,25 @@ from pyspark.sql import functions as F
 from shelfgap.functions.columns import named, totals
 from shelfgap.operators.reshape import union_all
 from shelfgap.silver.scope import Scope
-from shelfgap.sources.landing import normalize_columns
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import Source
+from shelfgap.sources.repair import reload_slices
 from shelfgap.sources.schemas import ALLOC_HISTORY
 
 
+def catch_up_sessions(source: Source, raw: RawLayer, scope: Scope, loaded_at: datetime | None = None) -> None:
+    """Reload the sessions in `scope`, and any other, however old, whose number of rows differs from the source's.
+
+    That covers sessions that are missing, unfinished or withdrawn, null and unknown ids included, and reads
+    only the id column of the rest. Old rows that changed in place are left to `repair_copies`.
+    """
+    name = ALLOC_HISTORY.name
+    offered = raw.prepare(name, source.read(ALLOC_HISTORY), loaded_at)
+    both = offered.selectExpr("session_id", "1 AS rows").union(raw.read(name).selectExpr("session_id", "-1"))
+    differing = both.groupBy("session_id").agg(*totals("rows")).where("rows != 0").select("session_id")
+    raw.record([reload_slices(raw, name, offered, differing.union(scope.sessions.select("session_id")))])
+
+
 def reload_sessions(source: Source, raw: RawLayer, scope: Scope, loaded_at: datetime | None = None) -> DataFrame:
     """Replace the stored allocations of the sessions in `scope` with the source's, in one step.
 
@@ -22,8 +35,8 @@ def reload_sessions(source: Source, raw: RawLayer, scope: Scope, loaded_at: date
     """
     name = ALLOC_HISTORY.name
     before = raw.read(name)
-    fresh = raw.prepare(name, scope.rows_of(normalize_columns(source.read(ALLOC_HISTORY))), loaded_at)
-    raw.copies[name].replace_where(scope.contains, fresh)
+    offered = raw.prepare(name, source.read(ALLOC_HISTORY), loaded_at)
+    raw.record([reload_slices(raw, name, offered, scope.sessions.select("session_id"))])
 
     both = union_all(
         [

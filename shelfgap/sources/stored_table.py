@@ -7,10 +7,12 @@ stops half-way has changed nothing, and open readers keep the rows they started
 deleted; `retired_folders` tells a retention job what it may remove.
 
 One application writes a table at a time, and its threads may change different partitions side by side.
-A change is refused if another writer has touched its partitions meanwhile, as an overlapping run would.
+A change is refused if another writer has touched its partitions meanwhile, as an overlapping run would,
+or has touched any partition if the change leaves a note about the whole table.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from threading import Lock
 from typing import NamedTuple
@@ -23,6 +25,10 @@ from pyspark.sql.types import StringType, StructType
 from shelfgap.files import Folder
 from shelfgap.operators.joins import among
 from shelfgap.operators.reshape import literal_rows
+from shelfgap.runtime import run_concurrently
+from shelfgap.scratch import materialize
+
+COMPACT_BYTES = 128 << 20
 
 
 class Delivery(NamedTuple):
@@ -37,7 +43,10 @@ class ConcurrentWrite(RuntimeError):
 
 
 class StoredTable:
-    """A table at `path`, each file sorted by `sort_by`. Without a declared `schema`, writes define it."""
+    """A table at `path`, each file sorted by `sort_by`. Without a declared `schema`, writes define it.
+
+    A `widening` table also stores columns beyond the declared ones; they are null in earlier rows.
+    """
 
     def __init__(
         self,
@@ -46,24 +55,48 @@ class StoredTable:
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
+        widening: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
+        self._widening = widening
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
         self._publishing = Lock()
+        self._last_seen = 0
 
     def version(self) -> int:
-        """How many changes have been published; 0 for a table that does not exist yet."""
-        return self._current()["version"]
+        """How many changes have been published; 0 for a table that does not exist yet.
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned frame."""
+        Versions have no gaps, so the last is found in growing and then shrinking steps, without a listing.
+        """
+        number, step = self._last_seen, 1
+        while step:
+            found = self._versions.exists(_version_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        self._last_seen = number
+        return number
+
+    def note(self) -> dict:
+        """What the last change noted about the table that it left."""
+        return self._current().get("note") or {}
+
+    def read(self, skipping: Collection[str] = ()) -> DataFrame:
+        """The table as it is now, but for the named `partitions`. Later changes do not affect the frame."""
         current = self._current()
-        return self._scan(current["folders"], self._schema(current)).drop("_folder")
+        folders = [folder for folder in current["folders"] if _partition_of(folder) not in skipping]
+        return self._scan(folders, self._schema(current)).drop("_folder")
+
+    def partitions(self) -> set[str]:
+        """The names of the stored partitions. Tables partitioned by the same key name them alike."""
+        return {*map(_partition_of, self._current()["folders"])}
+
+    def partitions_changed(self, earlier: int, later: int) -> set[str]:
+        """The names of the partitions whose files differ between two versions."""
+        return {*map(_partition_of, {*self._version(earlier)["folders"]} ^ {*self._version(later)["folders"]})}
 
     def appended_between(self, earlier: int, later: int) -> DataFrame | None:
         """The rows added after one version up to another; None if rows were also replaced or removed."""
@@ -78,41 +111,51 @@ class StoredTable:
         if not current["version"]:
             self._publish(current, self._schema(current), add=[])
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows."""
+    def append(self, rows: DataFrame, delivery: Delivery | None = None, observe: Sequence = ()) -> None:
+        """Add rows. `observe` holds arguments of `DataFrame.observe` for the rows as they are written."""
         start = self._current()
         if _is_new(delivery, start):
-            self._publish(start, rows.schema, self._write(rows), delivery=delivery)
+            schema = self._schema_with(rows, start)
+            self._publish(start, schema, self._write(rows, schema, observe), delivery=delivery)
 
-    def overwrite(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Replace all rows. `rows` may be computed from the table itself."""
+    def overwrite(self, rows: DataFrame, delivery: Delivery | None = None, observe: Sequence = ()) -> None:
+        """Replace all rows, otherwise like `append`. `rows` may be computed from the table itself."""
         start = self._current()
         if _is_new(delivery, start):
-            self._publish(start, rows.schema, self._write(rows), start["folders"], delivery)
+            schema = self._schema_with(rows, self._version(0))
+            self._publish(start, schema, self._write(rows, schema, observe), start["folders"], delivery)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame, note: dict | None = None) -> None:
         """Remove the rows that meet `condition` and add `rows`, which may be none.
 
         Folders without such a row are left alone. The other rows of the affected folders move to a
         folder of their own, so repeating the call with the same condition does not copy them again.
         """
-        start, schema = self._current(), self._declared or rows.schema
-        matches = self._scan(start["folders"], schema).where(condition)
-        affected = [row[0] for row in matches.select("_folder").distinct().collect()]
-        added = self._write(rows)
+        start, affected, parts = self._current(), [], [rows]
+        schema = self._schema_with(rows, start)
+        if start["folders"]:
+            matches = self._scan(start["folders"], schema).where(condition)
+            affected = [row[0] for row in matches.select("_folder").distinct().collect()]
         if affected:
-            others = self._scan(affected, schema).where(~condition.eqNullSafe(True))
-            added += self._write(others.drop("_folder"))
-        self._publish(start, schema, added, affected)
+            parts.append(self._scan(affected, schema).where(~condition.eqNullSafe(True)).drop("_folder"))
+        added = run_concurrently(self.spark, lambda part: self._write(part, schema), parts)
+        self._publish(start, schema, sum(added, []), affected, note=note)
 
-    def overwrite_partitions(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Replace the partitions for which `rows` has any row, and keep the others."""
+    def overwrite_partitions(
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        dropping: Collection[str] = (),
+        note: dict | None = None,
+    ) -> None:
+        """Replace the partitions for which `rows` has any row, and keep the others unless `dropping` names them."""
         start = self._current()
         if _is_new(delivery, start):
-            added = self._write(self.gathered(rows))
-            rewritten = {_partition_of(folder) for folder in added}
+            schema = self._schema_with(rows, start)
+            added = self._write(rows, schema)
+            rewritten = {*map(_partition_of, added), *dropping}
             outdated = [old for old in start["folders"] if _partition_of(old) in rewritten]
-            self._publish(start, rows.schema, added, outdated, delivery)
+            self._publish(start, schema, added, outdated, delivery, note)
 
     def merge(
         self,
@@ -123,32 +166,39 @@ class StoredTable:
         """Upsert: rewrite the partitions that `changes` touch, as `combine` of their old and new rows."""
         self.overwrite_partitions(combine(self.partitions_of(changes).unionByName(changes)), delivery)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows shuffled for writing, so that a partition gets a few well-sized files and not one per task.
-
-        A large partition is still spread over many tasks.
-        """
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-
     def partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored partitions to which `rows`, whose partition columns are never null, would belong."""
         stored = self.read()
-        for key in self.partition_by:
-            stored = stored.where(among(rows.select(key).distinct()))
+        for key in self.partition_by if self.version() else ():
+            stored = stored.where(among(materialize(rows.select(key).distinct())))
         return stored
 
+    def compact(self, target_bytes: int = COMPACT_BYTES) -> None:
+        """Merge each partition's small folders into sorted files of up to `target_bytes`. No row changes.
+
+        Folders of that size, and lone files with nothing to be merged with, stay as they are.
+        """
+        start = self._current()
+        if not start["folders"]:
+            return
+        schema = self._schema(start)
+        files = self._scan(start["folders"], schema).select("_folder", "_metadata.file_name", "_metadata.file_size")
+        folders = files.distinct().groupBy("_folder").agg(F.sum("file_size"), F.count("*")).collect()
+        merges = _planned_merges(folders, target_bytes)
+        if merges:
+            plan = literal_rows(self.spark, merges.items(), "_folder string, _merge string")
+            merged = self._scan(list(merges), schema).join(plan, "_folder").repartition("_merge")
+            self._publish(start, schema, self._write_as_dealt(merged.select(*schema.names)), merges, note=self.note())
+
     def retired_folders(self) -> list[str]:
-        """Folders that are not part of the table: superseded ones, and those of unfinished writes."""
-        live = set(self._current()["folders"])
-        levels = max((folder.count("/") for folder in live), default=0)
-        writes = set(self._data.matching("write_id=*")) - {_write_of(folder) for folder in live}
-        superseded = set(self._data.matching("write_id=*" + "/*=*" * levels)) - live
-        partitions = {folder for folder in superseded if _write_of(folder) not in writes}
-        return [f"{self._data.path}/{folder}" for folder in sorted(writes | partitions)]
+        """The folders that earlier versions used and the current one does not. A running write is in no version."""
+        current = self._current()
+        used = {folder for number in range(current["version"]) for folder in self._version(number)["folders"]}
+        retired = sorted(used - set(current["folders"]))
+        return [f"{self._data.path}/{folder}" for folder in retired if self._data.exists(folder)]
 
     def _current(self) -> dict:
-        latest = self._versions.last_matching("*.json")
-        return self._version(int(latest.removesuffix(".json")) if latest else 0)
+        return self._version(self.version())
 
     def _version(self, number: int) -> dict:
         if number == 0:
@@ -158,7 +208,12 @@ class StoredTable:
     def _schema(self, current: dict) -> StructType:
         if self._declared is None and current["schema"] is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        return self._declared or StructType.fromJson(current["schema"])
+        stored = StructType.fromJson(current["schema"]) if current["schema"] else self._declared
+        return _widened(self._declared, stored) if self._widening else self._declared or stored
+
+    def _schema_with(self, rows: DataFrame, current: dict) -> StructType:
+        """The table's schema once `rows` are part of it."""
+        return _widened(self._schema(current), rows.schema) if self._widening else self._declared or rows.schema
 
     def _publish(
         self,
@@ -167,23 +222,32 @@ class StoredTable:
         add: list[str],
         drop: Collection[str] = (),
         delivery: Delivery | None = None,
+        note: dict | None = None,
     ) -> None:
         with self._publishing:
             current = self._current()
             changed_meanwhile = set(current["folders"]) ^ set(start["folders"])
             if {*map(_partition_of, changed_meanwhile)} & {*map(_partition_of, [*add, *drop])}:
                 raise ConcurrentWrite(self.path)
+            if note and changed_meanwhile:
+                raise ConcurrentWrite(self.path)
             following = {
                 "version": current["version"] + 1,
                 "folders": sorted(set(current["folders"]) - set(drop)) + add,
                 "applied": current["applied"] | dict([delivery] if delivery else []),
-                "schema": (self._declared or schema).jsonValue(),
+                "schema": schema.jsonValue(),
+                "note": note,
             }
             self._versions.create_text(_version_file(following["version"]), json.dumps(following))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, schema: StructType, observe: Sequence = ()) -> list[str]:
+        """Write a few well-sized files per partition and not one per task; a large one still gets many tasks."""
+        rows = rows.to(schema) if self._declared else rows
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return self._write_as_dealt(rows.observe(*observe) if observe else rows)
+
+    def _write_as_dealt(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
-        rows = rows.to(self._declared) if self._declared else rows
         rows = rows.withColumns({key: _folder_name(key) for key in self._text_keys(rows.schema)})
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
@@ -212,12 +276,25 @@ def _is_new(delivery: Delivery | None, version: dict) -> bool:
     return delivery is None or delivery.number > version["applied"].get(delivery.stream, -1)
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _partition_of(folder: str) -> str:
+    return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _widened(schema: StructType, other: StructType) -> StructType:
+    return StructType([*schema, *(field for field in other if field.name not in schema.names)])
+
+
+def _planned_merges(folders: Sequence[tuple[str, int, int]], target_bytes: int) -> dict[str, str]:
+    """From (folder, bytes, files), the folders worth merging, each with the first folder of its merge."""
+    members, files, filling = defaultdict(list), defaultdict(int), {}
+    for folder, size, count in sorted(folders, key=lambda entry: entry[1]):
+        if size < target_bytes:
+            first, used = filling.get(_partition_of(folder), (folder, 0))
+            first, used = (first, used + size) if used + size <= target_bytes else (folder, size)
+            filling[_partition_of(folder)] = first, used
+            members[first].append(folder)
+            files[first] += count
+    return {folder: first for first in members if files[first] > 1 for folder in members[first]}
 
 
 def _folder_name(key: str) -> Column:

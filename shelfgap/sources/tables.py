@@ -1,13 +1,15 @@
 """The audit's input tables by name, wherever they are kept."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.files import Folder
+from shelfgap.functions.time import in_trailing_days, nanos_in_trailing_days
 from shelfgap.runtime import Once
 from shelfgap.sources.raw_layer import RawLayer
-from shelfgap.sources.schemas import ALERT_HISTORY, SPECS
+from shelfgap.sources.schemas import ALERT_HISTORY, DAY, SPECS
 from shelfgap.sources.stored_table import StoredTable
 
 # Where a warehouse keeps its raw layer and its alert table.
@@ -45,15 +47,23 @@ class Tables:
             spec = SPECS[name]
             if spec is ALERT_HISTORY:
                 return StoredTable(spark, f"{root}/{ALERT_FOLDER}", spec.schema, spec.partition_by).read()
-            return RawLayer(spark, f"{root}/{RAW_FOLDER}", [spec]).read(name)
+            return RawLayer(spark, f"{root}/{RAW_FOLDER}", [spec]).read(name, with_day=True)
 
         return cls(spark, open_table)
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with the given frames in place of some."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self[name])
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self._opened(name))
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._opened(name).drop(DAY)
+
+    def recent(self, name: str, as_of: date, days: int) -> DataFrame:
+        """The rows whose watermark time lies from `as_of - days` through `as_of`; other days' folders stay shut."""
+        rows = self._opened(name).where(nanos_in_trailing_days(SPECS[name].watermark, as_of, days))
+        return rows.where(in_trailing_days(DAY, as_of, days)).drop(DAY) if DAY in rows.columns else rows
+
+    def _opened(self, name: str) -> DataFrame:
         return self._once(name, lambda: self._open(name))
 
 

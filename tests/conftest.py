@@ -8,6 +8,12 @@ import pytest
 from tests.builders import start_session, write_dirty_copy
 
 
+def _sample(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark():
     return start_session()
@@ -15,12 +21,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(_sample("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def dirty_folder(tmp_path_factory) -> str:
     """The medium sample with extra nulls in every column that may have them, and extra repeated rows."""
     folder = tmp_path_factory.mktemp("dirty")
-    write_dirty_copy(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01", folder)
+    write_dirty_copy(_sample("sf0.01"), folder)
     return str(folder)

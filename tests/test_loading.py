@@ -15,6 +15,7 @@ from shelfgap.sources.landing import column_profile, land, normalize_columns, no
 from shelfgap.sources.quality import check_schema, failing_rows
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import FolderSource, JdbcSource
+from shelfgap.sources.repair import repair_copies
 from shelfgap.sources.replication import Mode, load_report, replicate
 from shelfgap.sources.schemas import ALLOC_HISTORY, DAILY_SALES, DC_STOCK, FULL_MANIFEST, MANIFEST, STORE_MASTER
 from shelfgap.sources.session_reload import reload_sessions
@@ -112,11 +113,59 @@ def test_a_load_needs_a_mode_and_known_tables(spark, raw, mode, tables):
 
 
 def test_an_export_with_untidy_names_and_real_timestamps_loads_and_one_without_its_time_fails(spark, tmp_path, raw):
-    spark.sql("SELECT 'W' AS `Store-Code`, TIMESTAMP_NTZ '2024-01-02' AS SALES_DATE").write.parquet(f"{tmp_path}/a")
+    columns = "'W' AS `Store-Code`, 'A' AS `Article Number`, TIMESTAMP_NTZ '2024-01-02' AS SALES_DATE, '2' AS Sale_Qty"
+    spark.sql(f"SELECT {columns}").write.parquet(f"{tmp_path}/a")
     source = FolderSource(spark, "unused", dict.fromkeys(raw.specs, f"{tmp_path}/a"))
     for _ in range(2):
         assert [result.status for result in replicate(source, raw, Mode.INCREMENTAL)] == ["ok", "failed", "failed"]
-    assert values(raw.read("daily_sales")) == [("W", None, nanos("2024-01-02"), None)]
+    assert values(raw.read("daily_sales")) == [("W", "A", nanos("2024-01-02"), 2)]
+
+
+def test_a_drifting_source_is_mirrored_until_it_loses_a_required_column(spark, tmp_path, raw, load):
+    def load_export(rows, schema):
+        path = str(tmp_path / uuid4().hex)
+        literal_rows(spark, rows, f"store_code string, article_number string, {schema}").write.parquet(path)
+        source = FolderSource(spark, "unused", {"daily_sales": path})
+        return replicate(source, raw, Mode.INCREMENTAL, ["daily_sales"])[0]
+
+    start = nanos("2024-01-02")
+    load(daily_sales=sales(start + 1))
+    times = ["2024-01-02 00:00:00.000000001", "2024-01-02 00:00:00.000000002", "2024-01-02 00:00:00.0000012", "n/a"]
+    widened = load_export([("W", "A", t, 1.0, 7) for t in times], "sales_date string, sale_qty double, `Till No` int")
+    assert (widened.status, widened.drift) == ("ok", ((), ("till_no",)))
+    expected = [(start + 1, None), (start + 2, 7), (start + 1_200, 7)]
+    assert values(raw.copies["daily_sales"].read(), "sales_date", "till_no") == expected
+
+    renamed = load_export([("W", "A", start + 5_000, 1.0)], "sales_date bigint, units double")
+    assert (renamed.status, renamed.drift) == ("failed", (("sale_qty",), ("units",))) and "sale_qty" in renamed.error
+    assert raw.progress()["daily_sales"] == widened.progress
+
+    load(daily_sales=sales(start + 9_000))
+    assert values(raw.copies["daily_sales"].read(), "sales_date", "till_no") == [*expected, (start + 9_000, None)]
+
+
+def test_repair_reloads_exactly_the_slices_that_differ(spark, tmp_path, raw, load, monkeypatch):
+    def sale(day, store="W", article=None):
+        return {"store_code": store, "article_number": article, "sales_date": day and nanos(f"2024-01-0{day}")}
+
+    load(daily_sales=[sale(1), sale(2, None, "W"), *[sale(3)] * 4, sale(9)])
+    sound = {file for file in raw.read("daily_sales").inputFiles() if "2024-01-01" in file}
+    truth = [sale(1), sale(2), sale(3), sale(3), sale(4), sale(None)]
+    source = FolderSource(spark, write_folder(tmp_path / "truth", daily_sales=truth))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(RawLayer, "record", lambda self, watermarks: None)
+        assert values(repair_copies(source, raw, ["daily_sales"]).drop("table_name")) == [
+            (None, "reloaded", 1, 0, 0, 1),
+            ("2024-01-01", "kept", 0, 0, 1, 1),
+            ("2024-01-02", "reloaded", 1, 1, 1, 1),
+            ("2024-01-03", "reloaded", 0, 2, 4, 2),
+            ("2024-01-04", "reloaded", 1, 0, 0, 1),
+            ("2024-01-09", "reloaded", 0, 1, 1, 0),
+        ]
+    assert values(repair_copies(source, raw, ["daily_sales"]), "action") == [("kept",)] * 5
+    assert values(raw.read("daily_sales")) == values(frame(spark, "daily_sales", truth))
+    assert raw.progress()["daily_sales"].watermark_nanos == nanos("2024-01-04")
+    assert sound and sound <= set(raw.read("daily_sales").inputFiles())
 
 
 def test_database_rows_arrive_once_with_real_timestamps_and_untidy_names(spark, raw):
@@ -124,8 +173,8 @@ def test_database_rows_arrive_once_with_real_timestamps_and_untidy_names(spark,
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 
     def insert(*times):
-        rows = [("W ", time and datetime.fromisoformat(time), 2) for time in times]
-        schema = "`Store Code` string, `Sales-Date` timestamp_ntz, SALE_QTY int"
+        rows = [("W ", "A", time and datetime.fromisoformat(time), 2) for time in times]
+        schema = "`Store Code` string, ARTICLE_NUMBER string, `Sales-Date` timestamp_ntz, SALE_QTY int"
         literal_rows(spark, rows, schema).write.jdbc(url, "till_rolls", "append")
 
     with settings(spark, {"spark.shelfgap.source.url": url, "spark.shelfgap.source.table.daily_sales": "till_rolls"}):
@@ -140,7 +189,7 @@ def test_database_rows_arrive_once_with_real_timestamps_and_untidy_names(spark,
     sent_to_database = plan_of(source.read(DAILY_SALES, nanos(early[-1])))
     assert f"""("Sales-Date" >= '{late[0]}')""" in sent_to_database
     assert replicate(source, raw, Mode.INCREMENTAL, ["daily_sales"])[0].progress.rows_loaded == 2
-    assert values(raw.read("daily_sales")) == [("W ", None, time and nanos(time), 2.0) for time in early + late]
+    assert values(raw.read("daily_sales")) == [("W ", "A", time and nanos(time), 2.0) for time in early + late]
 
 
 def test_database_credentials_come_from_settings_and_stay_out_of_logs(spark):
@@ -212,13 +261,16 @@ def test_despatch_lines_end_the_same_in_any_order_of_loads(spark, tmp_path):
         assert values(lines.without_id.read(), "qty") == [(5,)]
 
 
-def test_despatch_lines_catch_up_with_late_changes_inside_the_lookback(spark, tmp_path):
+def test_despatch_lines_catch_up_with_old_and_undated_rows_and_spare_unchanged_blocks(spark, tmp_path):
     lines = DespatchLines(spark, str(tmp_path))
-    pending = [{"id": 1, "approved_at": nanos("2024-01-01")}, {"id": 2, "approved_at": nanos("2024-01-20")}]
+    pending = [{"id": 1, "approved_at": nanos("2024-01-01")}, {"id": 70_000, "approved_at": nanos("2099-01-01")}]
     lines.catch_up(frame(spark, "pending_allocs", pending))
+    spared = {file for file in lines.read().inputFiles() if "id_block=0" not in file}
+
     closed = pending[0] | {"last_do_at": nanos("2024-01-19"), "is_closed": 1}
-    lines.catch_up(frame(spark, "pending_allocs", [*pending, closed]))
-    assert values(lines.read(), "id", "is_closed") == [(1, 1), (2, None)]
+    lines.catch_up(frame(spark, "pending_allocs", [*pending, closed, {"id": 2}, {"id": 3, "approved_at": 5}]))
+    assert values(lines.read(), "id", "is_closed") == [(1, 1), (2, None), (3, None), (70_000, None)]
+    assert spared and spared <= set(lines.read().inputFiles())
 
 
 def test_clustering_keeps_every_row_sorts_files_and_prunes_reads(spark, sample_folder, tmp_path):

@@ -3,21 +3,21 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
-from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.operators.components import connected_components
-from shelfgap.operators.joins import among, dense_grid, join_time_band, lookup_matching_nulls
+from shelfgap.operators.joins import among, join_time_band, lookup_matching_nulls
 from shelfgap.operators.percentiles import exact_percentile
 from shelfgap.operators.ranking import lowest_per_key, top_rows, with_position
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.operators.sequences import with_previous, with_streak
+from shelfgap.scratch import materialize
 from tests.brute_force import connected_sets
 from tests.builders import values
-from tests.plans import settings
+from tests.plans import plan_of, settings
 
 HOUR = 3_600 * 10**9
 
@@ -93,12 +93,14 @@ def test_time_band_finds_each_pair_once(spark):
     assert values(found, "anchor", "event") == expected
 
 
-@pytest.mark.parametrize("max_literals", [2, 1_000])
-def test_key_filter_is_the_same_as_list_and_as_join(spark, max_literals):
-    facts = literal_rows(spark, [["a"], ["a"], ["b"], ["x"], [None]], "key string")
-    wanted = among(literal_rows(spark, [["a"], ["b"], ["c"], [None]], "key string"), max_literals)
+@pytest.mark.parametrize("more_keys", [0, 5_000])
+def test_key_filter_matches_and_reaches_the_scan_at_any_size(spark, more_keys):
+    facts = materialize(literal_rows(spark, [["a"], ["a"], ["b"], ["bx"], ["x"], [None]], "key string"))
+    keys = ["a", "b", "c", None, *(f"b{number}" for number in range(more_keys))]
+    wanted = among(literal_rows(spark, [[key] for key in keys], "key string"))
+    assert "GreaterThanOrEqual(key,a), LessThanOrEqual(key,c)" in plan_of(facts.where(wanted))
     assert values(facts.where(wanted)) == [("a",), ("a",), ("b",)]
-    assert values(facts.where(~wanted.eqNullSafe(True))) == [(None,), ("x",)]
+    assert values(facts.where(~wanted.eqNullSafe(True))) == [(None,), ("bx",), ("x",)]
 
 
 def test_key_filter_without_keys_matches_nothing(spark):
@@ -111,11 +113,6 @@ def test_null_keys_can_match(spark):
     assert values(lookup_matching_nulls(facts, details, ["key"])) == [(None, 2), ("", None), ("a", 1)]
 
 
-def test_grid_has_every_cell_once(spark):
-    grid = dense_grid(spark.range(7).toDF("row"), spark.range(150).toDF("column"))
-    assert values(grid) == list(product(range(7), range(150)))
-
-
 def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     draw = random.Random(5)
     path = [(node, node + 1) for node in range(150)]

@@ -73,9 +73,9 @@ def test_an_overlapping_writer_is_noticed_if_it_touches_the_same_partition(table
     write, rival = table._write, StoredTable(table.spark, table.path, SCHEMA, ["key"])
     table.append(rows(("a", 1)))
 
-    def write_while_overtaken(fresh):
+    def write_while_overtaken(*fresh):
         rival.append(rows((other_key, 3)))
-        return write(fresh)
+        return write(*fresh)
 
     table._write = write_while_overtaken
     with pytest.raises(ConcurrentWrite) if other_key == "a" else nullcontext():
@@ -93,6 +93,43 @@ def test_retired_folders_are_exactly_those_out_of_use_and_stay_on_disk(table, ro
     assert set(Path(table.path).rglob("*.parquet")) - retired == live
 
 
+def test_a_write_in_progress_is_never_retired(table, rows):
+    table.overwrite(rows(("a", 1)))
+    write, listed_meanwhile = table._write, []
+
+    def write_then_list(*fresh):
+        folders = write(*fresh)
+        listed_meanwhile.extend(table.retired_folders())
+        return folders
+
+    table._write = write_then_list
+    table.overwrite(rows(("a", 2)))
+    assert listed_meanwhile == [] and len(table.retired_folders()) == 1
+
+
+def test_compaction_merges_small_folders_and_leaves_compact_ones_alone(spark, tmp_path, rows):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], ["amount"])
+    loads = [[("a", 3), ("lone", 1), (None, 1)], [("a", 1), (None, 1)], [("a", 2)]]
+    for load in loads:
+        table.append(rows(*load))
+    before = set(table.read().inputFiles())
+    table.compact(target_bytes=10)
+    assert table.version() == 3
+
+    for _ in range(2):
+        table.compact()
+    after = set(table.read().inputFiles())
+    assert (table.version(), len(after), ["lone" in file for file in before & after]) == (4, 3, [True])
+    assert values(table.read()) == values(rows(*sum(loads, [])))
+    assert [row.amount for row in table.read().where("key = 'a'").collect()] == [1, 2, 3]
+
+
+def test_the_latest_of_many_versions_is_found(table):
+    for number in range(1, 40):
+        table._publish(table._current(), table.read().schema, [])
+        assert StoredTable(table.spark, table.path).version() == number
+
+
 def test_a_table_without_a_declared_schema_takes_that_of_its_rows(spark, tmp_path, rows):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
