@@ -1,14 +1,10 @@
-"""Two kinds of id: a unique number per stored alert, and a stable one per finding."""
-
-from datetime import datetime
+"""An id per finding that, unlike an alert's number, stays the same from refresh to refresh."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named
-from shelfgap.functions.time import wall_clock
 from shelfgap.operators.joins import lookup
-from shelfgap.operators.ranking import ROW_ID_BITS
 
 # The columns that say what a finding is about.
 IDENTITY = (
@@ -23,8 +19,6 @@ IDENTITY = (
     "attr_val",
 )
 
-MAX_WRITE_TASKS = 1 << 20
-
 
 def finding_id() -> Column:
     """A digest of the identity, the same on every refresh.
@@ -35,20 +29,6 @@ def finding_id() -> Column:
     return F.sha2(F.to_json(F.struct(*IDENTITY), {"ignoreNullFields": "true"}), 256)
 
 
-def stamp(findings: DataFrame, created_at: datetime, above: int, lane: int = 0, lanes: int = 1) -> DataFrame:
-    """Turn findings into alerts, with a creation time and unique ids greater than `above`.
-
-    Every task, and each of `lanes` writers that run side by side, draws from its own residue class,
-    so no coordination or shuffle is needed; the ids have gaps. Write the result without shuffling it
-    again, so that a retried task can only hand out its own ids anew.
-    """
-    row = F.monotonically_increasing_id() % (1 << ROW_ID_BITS)
-    serial = (row * MAX_WRITE_TASKS + F.spark_partition_id()) * lanes + lane
-    return findings.select((serial + (above + 1)).alias("alert_id"), "*").withColumn(
-        "created_at", wall_clock(created_at)
-    )
-
-
 def repeated_findings(alerts: DataFrame) -> DataFrame:
     """Each alert's `finding_id`, the number of `copies` of that finding, and the first one's id."""
     digest = finding_id().alias("finding_id")

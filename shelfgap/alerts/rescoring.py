@@ -9,6 +9,9 @@ from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named
 from shelfgap.functions.scoring import or_neutral, recency_decay, severity, severity_bucket
 
+_PAYLOAD = "array<struct<store_priority: variant, majcat_priority: variant, end: string>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def rescore(alerts: DataFrame, as_of: date) -> DataFrame:
     """Each alert's severity as of the audit day, with its bucket before and after.
@@ -16,10 +19,10 @@ def rescore(alerts: DataFrame, as_of: date) -> DataFrame:
     The priorities come from the alert's payload, and are neutral where that is damaged or lacks them.
     """
     weights = F.create_map(*(F.lit(item) for pair in RULE_WEIGHTS.items() for item in pair))
-    # The parser stops at the end of the first value. Inside an array, trailing text is an error too.
-    parsed = alerts.where(F.col("run_date") <= as_of).selectExpr(
-        "*", """try_parse_json('[' || detail_json || ',"end"]') AS payload"""
-    )
+    # The parser stops at the end of the first value. So the payload goes into an array, followed by an end mark
+    # that it cannot hold itself: its own digest. Only after exactly one whole object is that mark the second element.
+    wrapped = F.expr("""'[' || detail_json || ',{"end":"' || md5(detail_json) || '"}]'""")
+    parsed = alerts.where(F.col("run_date") <= as_of).withColumn("payload", F.from_json(wrapped, _PAYLOAD, _STRICT))
     factors = {
         "store_priority": _payload_priority("store_priority"),
         "majcat_priority": _payload_priority("majcat_priority"),
@@ -45,6 +48,5 @@ def rescore(alerts: DataFrame, as_of: date) -> DataFrame:
 def _payload_priority(field: str) -> Column:
     # Printed as JSON, anything but a number keeps quotes, braces or letters and fails the cast.
     return or_neutral(
-        f"""CASE WHEN try_variant_get(payload, '$[1]', 'string') = 'end'
-                 THEN try_cast(to_json(try_variant_get(payload, '$[0].{field}')) AS DOUBLE) END"""
+        f"if(get(payload, 1).end = md5(detail_json), try_cast(to_json(payload[0].{field}) AS DOUBLE), NULL)"
     )

@@ -1,38 +1,75 @@
 """The one table in which all rules keep their alerts."""
 
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, total
+from shelfgap.functions.time import wall_clock
+from shelfgap.operators.ranking import numbered_rows
 from shelfgap.operators.reshape import union_all
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.schemas import ALERT_HISTORY
 from shelfgap.sources.stored_table import StoredTable
 
 
-def in_rule_scope(rule_id: str, scope: Scope) -> Column:
-    """Whether an alert belongs to a rule and, by its session and not its date, to a scope."""
-    return (F.col("rule_id") == rule_id) & scope.contains
+class RuleRun(NamedTuple):
+    """What a rule found in the sessions of its scope: `size` findings, stored and numbered from 1."""
+
+    rule_id: str
+    scope: Scope
+    findings: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rule_id: str, scope: Scope, findings: DataFrame) -> "RuleRun":
+        """Compute the findings. A rule that fails does so here, before any alert is touched."""
+        return cls(rule_id, scope, *numbered_rows(findings, "alert_id"))
+
+
+def in_rule_scopes(scopes: Mapping[str, Scope]) -> Column:
+    """Whether an alert belongs to one of the rules and, by its session and not its date, to that rule's scope."""
+
+    def of_rules_with(scope: Scope) -> Column:
+        return F.col("rule_id").isin([rule_id for rule_id in scopes if scopes[rule_id] is scope]) & scope.contains
+
+    return reduce(or_, map(of_rules_with, dict.fromkeys(scopes.values())))
 
 
 class AlertTable(StoredTable):
-    """Alerts partitioned by rule, so that rules are replaced independently of each other."""
+    """Alerts in a folder per run date and sorted by rule, since every report reads some days of them."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ALERT_HISTORY.schema, ALERT_HISTORY.partition_by)
+        super().__init__(spark, path, ALERT_HISTORY.schema, ALERT_HISTORY.partition_by, ALERT_HISTORY.sort_by)
 
     def highest_id(self) -> int:
-        """The highest alert id in use; 0 in an empty table."""
+        """An id that no stored alert exceeds. It is looked up only if the last change did not note it."""
         if not self.version():
             return 0
-        return self.read().agg(F.max("alert_id")).first()[0] or 0
+        return self.note().get("highest_id") or self.read().agg(F.max("alert_id")).first()[0] or 0
 
     def replace_scope(self, rule_id: str, scope: Scope, alerts: DataFrame) -> None:
-        """Remove a rule's alerts for the sessions in `scope` and add `alerts`, in one step.
+        """Remove a rule's alerts for the sessions in `scope` and add `alerts` as they are, in one step.
 
         Sessions for which `alerts` has no row end up cleared. Everything else stays as it is.
         """
-        self.replace_where(in_rule_scope(rule_id, scope), alerts)
+        self.replace_where(in_rule_scopes({rule_id: scope}), alerts)
+
+    def record(self, runs: Sequence[RuleRun], created_at: datetime) -> None:
+        """Replace the scopes of all `runs` in one step. The findings get the next free ids and a creation time."""
+        if not runs:
+            return
+        highest, alerts = self.highest_id(), []
+        for run in runs:
+            alerts.append(run.findings.withColumn("alert_id", F.col("alert_id") + highest))
+            highest += run.size
+        stamped = union_all(alerts).withColumn("created_at", wall_clock(created_at))
+        self.replace_where(in_rule_scopes({run.rule_id: run.scope for run in runs}), stamped, {"highest_id": highest})
 
 
 def alert_totals(alerts: DataFrame, *keys: str) -> DataFrame:

@@ -13,22 +13,31 @@ from shelfgap.priorities.categories import PRIORITY_DAYS, VARIANTS, Basis
 from shelfgap.runtime import Once
 from shelfgap.scratch import materialize
 from shelfgap.silver.scope import Scope
+from shelfgap.silver.summary import allocation_figures, listing_figures, session_summary
 from shelfgap.sources.tables import Tables
 
 
 class Audit:
     """The tables as seen on the audit day `as_of`.
 
-    Priorities are small summaries of the largest tables. Each is computed once, on first use, and
-    written to shared storage, so detectors that run side by side do not scan the history again.
-    `kept_history` supplies `store_history` from a summary that is already stored.
+    Summaries and priorities are computed once, on first use, and written to shared storage, so
+    detectors that run side by side do not scan the history again. `kept_history` and `kept_summary` supply
+    `store_history` and `summary` from tables that are already stored.
     """
 
-    def __init__(self, tables: Tables, as_of: date, kept_history: Callable[[], DataFrame] | None = None):
+    def __init__(
+        self,
+        tables: Tables,
+        as_of: date,
+        kept_history: Callable[[], DataFrame] | None = None,
+        kept_summary: Callable[[Scope], DataFrame] | None = None,
+    ):
         self.spark = tables.spark
         self.tables = tables
         self.as_of = as_of
         self._kept_history = kept_history
+        self._kept_summary = kept_summary
+        self._shares_summary = kept_summary is not None
         self._once = Once()
 
     @classmethod
@@ -37,15 +46,19 @@ class Audit:
         return cls(Tables.in_folder(spark, folder), as_of)
 
     def on(self, as_of: date) -> "Audit":
-        """The same tables on another day. Results that do not depend on the day are kept."""
+        """The same tables on another day. Only the store history, which no day changes, is shared."""
+        return Audit(self.tables, as_of, self.store_history, self._kept_summary)
+
+    def for_many_rules(self) -> "Audit":
+        """The same audit, in which even rules that need just one side take it from the one `summary`."""
         other = copy(self)
-        other.as_of = as_of
+        other._shares_summary = True
         return other
 
     def scope(self, days: int | None, status: str | None = SUCCESS) -> Scope:
         """The sessions of the last `days` days; None means any age or any status."""
         sessions = self.tables["listing_sessions"]
-        key = ("scope", self.as_of, days, status)
+        key = ("scope", days, status)
         return self._once(key, lambda: Scope.trailing(sessions, self.as_of, days, status))
 
     def listing(self, scope: Scope) -> DataFrame:
@@ -56,33 +69,38 @@ class Audit:
         """The allocation rows of some sessions."""
         return scope.rows_of(self.tables["alloc_history"])
 
-    def store_listed_shipments(self, days: int) -> DataFrame:
-        """Allocations per successful session, store and listed category, for at least `days` days.
+    def summary(self, days: int, status: str | None = SUCCESS) -> DataFrame:
+        """The `session_summary` of the sessions of the last `days` days.
 
-        The window is widened to that of the priorities, so that this large join serves both.
+        It is built for sessions of any status and at least the priorities' window, so that one serves all.
         """
-        days = max(days, PRIORITY_DAYS)
+        widest = max(days, PRIORITY_DAYS)
 
         def build() -> DataFrame:
-            scope = self.scope(days)
-            return materialize(categories.store_listed_shipments(self.listing(scope), self.alloc(scope)))
-
-        return self._once(("store_listed_shipments", self.as_of, days), build)
+            scope = self.scope(widest, None)
+            if self._kept_summary:
+                return self._kept_summary(scope)
+            return materialize(session_summary(self.listing(scope), self.alloc(scope)))
+
+        return self.scope(days, status).rows_of(self._once(("summary", widest), build))
+
+    def allocated(self, days: int, status: str | None = SUCCESS, count_articles: bool = False) -> DataFrame:
+        """The `allocation_figures` of recent sessions, still to be summed. No listing is read just for this."""
+        if self._shares_summary:
+            return self.summary(days, status).where("alloc_rows > 0")
+        alloc = self.alloc(self.scope(days, status))
+        if count_articles:
+            return session_summary(self.tables["listing_history"].limit(0), alloc)
+        return allocation_figures(alloc)
 
     def category_shares(self, basis: Basis) -> DataFrame:
         """The category priorities of all rules that take categories from `basis`."""
 
         def build() -> DataFrame:
-            scope = self.scope(PRIORITY_DAYS, None if basis is Basis.OWN else SUCCESS)
-            if basis is Basis.OWN:
-                shipments = categories.own_shipments(self.alloc(scope))
-            elif basis is Basis.STORE_LISTING:
-                shipments = self.store_listed_shipments(PRIORITY_DAYS)
-            else:
-                shipments = categories.session_listed_shipments(self.listing(scope), self.alloc(scope))
-            return materialize(categories.category_shares(shipments, scope, basis))
+            figures = self.allocated(PRIORITY_DAYS, None) if basis is Basis.OWN else self.summary(PRIORITY_DAYS, None)
+            return materialize(categories.category_shares(figures, self.scope(PRIORITY_DAYS, None), basis))
 
-        return self._once(("category_shares", self.as_of, basis), build)
+        return self._once(("category_shares", basis), build)
 
     def category_priority(self, rule_id: str) -> DataFrame:
         """`maj_cat` and `priority`, in the variant of one rule."""
@@ -93,9 +111,10 @@ class Audit:
         """Each store's rank against the others in each successful session of the last `days` days."""
 
         def build() -> DataFrame:
-            return materialize(stores.session_rank_figures(self.listing(self.scope(days))))
+            figures = self.summary(days) if self._shares_summary else listing_figures(self.listing(self.scope(days)))
+            return materialize(stores.session_rank_figures(figures))
 
-        return self._once(("session_rank_figures", self.as_of, days), build)
+        return self._once(("session_rank_figures", days), build)
 
     def global_store_priority(self) -> DataFrame:
         """Each store's priorities over the whole listing history."""

@@ -26,6 +26,19 @@ WATCHED = {
     "fit": "Fit",
 }
 
+# Each likely cause, the drifts that point to it, and what it tells a planner.
+CAUSES = {
+    "vendor_skew": ("attr_dim = 'M_VND_CD' AND drift_signed > 0", "supply leans on this one vendor"),
+    "vendor_stock_out": ("attr_dim = 'M_VND_CD'", "the centres have probably run out of this vendor's goods"),
+    "colour_surplus": ("attr_dim = 'CLR' AND drift_signed > 0", "spare stock in this colour is being pushed out"),
+    "colour_stock_gap": ("attr_dim = 'CLR'", "the centres probably hold too little of this colour"),
+    "fabric_pool": ("attr_dim = 'FAB'", "the fabrics in stock are not the mix that was planned"),
+    "segment_mismatch": ("attr_dim = 'RNG_SEG'", "stores get other price ranges than they were planned for"),
+    "fit_ignored": ("attr_dim = 'FIT'", "the allocator does not steer by fit"),
+    "yarn_off_plan": ("attr_dim = 'M_YARN_02'", "the yarns bought do not follow the yarn plan"),
+    "weave_off_plan": ("attr_dim = 'WEAVE_2'", "the weaves available do not match the weave plan"),
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class AttributeMixDrift(Detector):
@@ -46,6 +59,9 @@ class AttributeMixDrift(Detector):
         "mj_total_ship",
         "lost_qty",
     )
+    payload_decimals = {"lost_qty": 2} | dict.fromkeys(
+        ("baseline_pct", "actual_pct", "drift_signed", "drift_abs", "majcat_priority"), 4
+    )
 
     weight: float = RULE_WEIGHTS["R3"]
     threshold: float = 0.15
@@ -76,7 +92,10 @@ class AttributeMixDrift(Detector):
             .withColumn("place", F.row_number().over(worst_first))
             .where("place = 1")
         )
-        gaps = worst.withColumns({"root_cause": _root_cause(), "fix_action": self._fix_action()})
+        cause = F.coalesce(*(F.when(F.expr(drift), name) for name, (drift, _) in CAUSES.items()))
+        gaps = worst.withColumn("likely_cause", cause).withColumns(
+            {"root_cause": _root_cause(), "fix_action": self._fix_action()}
+        )
         return self.dated_and_weighted(gaps, audit)
 
     def _fix_action(self) -> Column:
@@ -122,7 +141,5 @@ def _root_cause() -> Column:
         " {attr_val} ({attr_dim}) made up {actual_pct:%} of {maj_cat} against a plan of {baseline_pct:%},"
         " a drift of {drift_signed:%}; "
     )
-    why = F.when(F.col("drift_signed") > 0, "it crowded out other values.").otherwise(
-        "it may be out of stock or blocked from the range."
-    )
-    return F.concat(labels[F.col("attr_dim")], facts, why)
+    why = F.create_map(*(F.lit(text) for name, (_, meaning) in CAUSES.items() for text in (name, f"{meaning}.")))
+    return F.concat(labels[F.col("attr_dim")], facts, why[F.col("likely_cause")])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.audit import Audit
 from shelfgap.domain import SUCCESS
+from shelfgap.functions.columns import named
 from shelfgap.functions.scoring import or_neutral, recency_decay, severity
 from shelfgap.priorities.categories import VARIANTS
 from shelfgap.runtime import run_concurrently
@@ -31,6 +32,8 @@ class Detector(ABC):
     session_status: ClassVar[str | None] = SUCCESS
     # Columns of `gaps` that go into the JSON payload, ahead of the score factors.
     evidence: ClassVar[tuple[str, ...]]
+    # The decimals to which the payload rounds some of its numbers.
+    payload_decimals: ClassVar[dict[str, int]] = {}
 
     days: int = 7
     weight: float = 1.0
@@ -53,20 +56,25 @@ class Detector(ABC):
         return [partial(audit.category_priority, self.rule_id)] if self.rule_id in VARIANTS else []
 
     def findings(self, audit: Audit) -> DataFrame:
-        """The `gaps`, scored and in the columns of `FINDING_SCHEMA`."""
+        """The `scored_gaps` in the columns of `FINDING_SCHEMA`."""
+        return self.scored_gaps(audit).to(FINDING_SCHEMA)
+
+    def scored_gaps(self, audit: Audit) -> DataFrame:
+        """The `gaps` with all their evidence, the score factors, `severity` and `detail_json`."""
         steps = [partial(self.gaps, audit), *self.shared_steps(audit)]
         gaps = run_concurrently(audit.spark, call, steps)[0].withColumnRenamed("werks", "store")
         factors = {name: or_neutral(name if name in gaps.columns else "NULL") for name in PRIORITIES}
         factors["recency_decay"] = recency_decay("run_date", audit.as_of)
         factors["rule_weight"] = F.lit(float(self.weight))
-        scored = gaps.withColumns(factors).withColumns(
+        payload = {name: name for name in (*self.evidence, *SCORE_FACTORS)}
+        payload |= {name: f"round({name}, {decimals})" for name, decimals in self.payload_decimals.items()}
+        return gaps.withColumns(factors).withColumns(
             {
                 "rule_id": F.lit(self.rule_id),
                 "severity": severity(),
-                "detail_json": F.to_json(F.struct(*self.evidence, *SCORE_FACTORS)),
+                "detail_json": F.to_json(F.struct(*named(**payload))),
             }
         )
-        return scored.to(FINDING_SCHEMA)
 
     def dated_and_weighted(self, gaps: DataFrame, audit: Audit) -> DataFrame:
         """Add the session's `run_date` and this rule's `majcat_priority` to gaps that have a category."""

@@ -81,7 +81,7 @@ class CategoryRegression(Detector):
             )
         )
         allocated = (
-            audit.alloc(scope)
+            audit.allocated(self.days, self.session_status)
             .groupBy("session_id", "maj_cat")
             .agg(*named(cur_expected_ship=total("ship_qty") + total("hold_qty")))
         )

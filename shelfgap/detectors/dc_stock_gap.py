@@ -27,15 +27,20 @@ class DcStockGap(Detector):
 
     rule_id = "R5"
     evidence = (
+        "run_date",
+        "store",
         "rdc",
+        "maj_cat",
+        "gen_art_number",
+        "gen_art_desc",
         "req_qty",
+        "st_rank",
         "rdc_stk_qty",
         "rdc_hold_qty",
         "var_count_at_rdc",
         "net_stk_qty",
         "rdc_with_stk",
         "lost_qty",
-        "st_rank",
         "inferred_reason",
     )
 
@@ -50,7 +55,7 @@ class DcStockGap(Detector):
             .where("need > 0")
             .where(not_null("rdc", "gen_art_number"))
             .groupBy(*GRAIN)
-            .agg(*named(req_qty="max(need)", st_rank="max(st_rank)"))
+            .agg(*named(req_qty="max(need)", st_rank="max(st_rank)", gen_art_desc="max(gen_art_desc)"))
         )
         stock = audit.tables["dc_stock"]
         network = _stocked_articles(latest_snapshots(stock) if self.latest_only else stock)
@@ -75,6 +80,7 @@ class DcStockGap(Detector):
                 root_cause=sentence(
                     "Centre {rdc} is {lost_qty:n} units short of the {req_qty:n} that store {werks} needs"
                     " of article {gen_art_number}, while the network holds {net_stk_qty:n}."
+                    " Centres with stock: {rdc_with_stk}."
                 ),
             ),
         )

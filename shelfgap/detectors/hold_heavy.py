@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.domain import RULE_WEIGHTS
-from shelfgap.functions.columns import named, not_null, totals
+from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.text import sentence
 
 
@@ -35,16 +35,12 @@ class HoldHeavy(Detector):
 
     def gaps(self, audit: Audit) -> DataFrame:
         categories = (
-            audit.alloc(self.scope(audit))
+            audit.allocated(self.days, count_articles=True)
             .where(not_null("maj_cat"))
             .groupBy("session_id", "maj_cat")
             .agg(
-                *totals("ship_qty", "hold_qty", "alloc_qty"),
-                *named(
-                    store_count="count(DISTINCT werks)",
-                    gen_art_count="count(DISTINCT gen_art_number)",
-                    alloc_rows="count(*)",
-                ),
+                *totals("ship_qty", "hold_qty", "alloc_qty", "alloc_rows"),
+                *named(store_count="count(werks)", gen_art_count=total("allocated_articles")),
             )
         )
         gaps = (

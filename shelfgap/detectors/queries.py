@@ -9,17 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.alerts.table import AlertTable, in_rule_scope
+from shelfgap.alerts.table import AlertTable, in_rule_scopes
 from shelfgap.audit import Audit
+from shelfgap.detectors.attribute_mix_drift import AttributeMixDrift
+from shelfgap.detectors.dc_stock_gap import DcStockGap
 from shelfgap.detectors.registry import configured_detectors
 from shelfgap.detectors.runner import store_findings
 from shelfgap.detectors.unallocated_demand import UnallocatedDemand, unmet_requirements
 from shelfgap.domain import DEFAULT_AUDIT_DAY
 from shelfgap.functions.columns import named
 from shelfgap.operators.reshape import union_all
-from shelfgap.priorities.categories import store_listed_shipments
 from shelfgap.runtime import run_concurrently
 from shelfgap.scratch import materialize, scratch_path
+from shelfgap.silver.summary import session_summary
 from shelfgap.sources.schemas import FINDING_SCHEMA
 
 
@@ -31,7 +33,7 @@ def _run_rule(
     audit = Audit.of_folder(spark, folder, as_of)
     alerts = AlertTable(spark, alert_path or scratch_path(spark, "alerts"))
     store_findings(alerts, audit, [detector])
-    return alerts.read().where(in_rule_scope(rule_id, detector.scope(audit))).select(*FINDING_SCHEMA.names)
+    return alerts.read().where(in_rule_scopes({rule_id: detector.scope(audit)})).select(*FINDING_SCHEMA.names)
 
 
 def unallocated_demand(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, **options) -> DataFrame:
@@ -93,7 +95,7 @@ def explain_unallocated_demand(
     """The evidence behind each unallocated-demand alert: as columns, as a sentence and as JSON."""
     audit = Audit.of_folder(spark, folder, as_of)
     listing, alloc = audit.listing(audit.scope(days)), audit.alloc(audit.scope(days))
-    return unmet_requirements(listing, store_listed_shipments(listing, alloc)).select(
+    return unmet_requirements(session_summary(listing, alloc)).select(
         "session_id",
         *named(store="werks"),
         "maj_cat",
@@ -101,3 +103,17 @@ def explain_unallocated_demand(
         "root_cause",
         F.to_json(F.struct(*UnallocatedDemand.evidence)).alias("detail_json"),
     )
+
+
+def explain_attribute_mix_drift(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
+    """Each attribute-drift alert's planned and shipped share, with the cause that its dimension suggests."""
+    gaps = AttributeMixDrift().scored_gaps(Audit.of_folder(spark, folder, as_of))
+    subject = ["session_id", "maj_cat", "attr_dim", "attr_val"]
+    figures = ["lost_qty", "baseline_pct", "actual_pct", "drift_signed", "mj_total_ship"]
+    return gaps.select(*subject, *figures, "likely_cause", "root_cause", "detail_json")
+
+
+def explain_dc_stock_gap(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
+    """Each stock-gap alert with what redistributing needs: the article, its centre's stock and the network's."""
+    gaps = DcStockGap().scored_gaps(Audit.of_folder(spark, folder, as_of))
+    return gaps.select("session_id", *DcStockGap.evidence, "severity", "root_cause", "detail_json")

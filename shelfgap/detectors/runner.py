@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from shelfgap.alerts.identity import stamp
-from shelfgap.alerts.table import AlertTable
+from shelfgap.alerts.table import AlertTable, RuleRun
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.registry import configured_detectors
@@ -22,20 +21,21 @@ def store_findings(
 ) -> None:
     """Replace each detector's alerts for the sessions in its scope with what it finds now.
 
-    The detectors, by default all nine, run side by side, and each replacement is all or nothing. One
+    The detectors, by default all nine, run side by side, and their alerts then change all at once. One
     that fails keeps its old alerts and does not stop the others; its error is raised at the end.
     """
     detectors = configured_detectors() if detectors is None else detectors
-    created_at = created_at or utc_now()
-    highest_id = alerts.highest_id()
+    audit = audit.for_many_rules() if len(detectors) > 1 else audit
+    runs: dict[str, RuleRun] = {}
 
-    def run(lane: int) -> None:
-        detector = detectors[lane]
+    def run(detector: Detector) -> None:
         try:
-            fresh = stamp(detector.findings(audit), created_at, highest_id, lane, len(detectors))
-            alerts.replace_scope(detector.rule_id, detector.scope(audit), fresh)
+            runs[detector.rule_id] = RuleRun.of(detector.rule_id, detector.scope(audit), detector.findings(audit))
         except Exception:
             log.exception("rule %s failed as of %s and keeps its old alerts", detector.rule_id, audit.as_of)
             raise
 
-    run_concurrently(audit.spark, run, range(len(detectors)))
+    try:
+        run_concurrently(audit.spark, run, detectors)
+    finally:
+        alerts.record([runs[rule_id] for rule_id in sorted(runs)], created_at or utc_now())

@@ -11,7 +11,6 @@ from shelfgap.detectors.base import Detector
 from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.text import sentence
-from shelfgap.functions.time import nanos_in_trailing_days
 from shelfgap.operators.joins import lookup
 from shelfgap.scratch import materialize
 from shelfgap.silver.masters import sized_sales
@@ -72,7 +71,7 @@ def with_expected_mix(rows: DataFrame, audit: Audit, days: int) -> DataFrame:
     The shares come from the store's own sales of the last `days` days, whose units are added as the
     map `sold`. A store without net sales falls back on the size plan; one with net returns gets neither.
     """
-    sales = audit.tables["daily_sales"].where(nanos_in_trailing_days("sales_date", audit.as_of, days))
+    sales = audit.tables.recent("daily_sales", audit.as_of, days)
     sold = (
         sized_sales(sales, audit.tables["product_master"])
         .groupBy(*named(werks="store_code"), "maj_cat", "sz")

@@ -35,7 +35,7 @@ class StalledDespatch(Detector):
     def gaps(self, audit: Audit) -> DataFrame:
         scope = self.scope(audit)
         stalled = (
-            self.backlog(audit.tables["pending_allocs"], audit.as_of)
+            self.backlog(audit.tables.recent("pending_allocs", audit.as_of, self.days), audit.as_of)
             .where(F.col("total_lost_qty") > self.threshold)
             .withColumn("session_id", scope.latest().sessions.select("session_id").scalar())
         )

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.domain import RULE_WEIGHTS
-from shelfgap.functions.columns import named, not_null, totals
+from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.text import sentence
-from shelfgap.operators.reshape import union_all
 from shelfgap.operators.sequences import with_streak
-from shelfgap.silver.scope import Scope
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -75,7 +73,7 @@ class StoreStarvation(Detector):
     def streaks(self, audit: Audit) -> DataFrame:
         """Each store's streaks that are long enough, with their dates and totals."""
         requirement = "category_req" if self.dedupe_requirement else "summed_req"
-        runs = store_fill(audit, self.scope(audit)).withColumnRenamed(requirement, "req")
+        runs = store_fill(audit, self.days).withColumnRenamed(requirement, "req")
         if self.per_day:
             runs = runs.groupBy("werks", "run_date").agg(
                 *totals("req", "ship_qty", "hold_qty"), *named(session_id="max(session_id)")
@@ -98,22 +96,16 @@ class StoreStarvation(Detector):
         return streaks.where(F.col("days_below") >= self.min_run).drop("streak")
 
 
-def store_fill(audit: Audit, scope: Scope) -> DataFrame:
+def store_fill(audit: Audit, days: int) -> DataFrame:
     """Required, shipped and held units per session and store that was listed, allocated or both.
 
     `summed_req` adds the requirement over all listing rows, `category_req` once per category.
     """
-    required = (
-        audit.listing(scope)
-        .groupBy("session_id", "werks", "maj_cat")
-        .agg(*named(summed_req="sum(mj_req)", category_req="max(mj_req)"))
-    )
-    sent = audit.alloc(scope).select("session_id", "werks", "ship_qty", "hold_qty")
-    return scope.with_run_date(
-        union_all([required, sent])
+    return audit.scope(days).with_run_date(
+        audit.summary(days)
         .where(not_null("werks"))
         .groupBy("session_id", "werks")
-        .agg(*totals("summed_req", "category_req", "ship_qty", "hold_qty"))
+        .agg(*totals("summed_req", "ship_qty", "hold_qty"), *named(category_req=total("mj_req")))
     )
 
 

@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.domain import RULE_WEIGHTS
-from shelfgap.functions.columns import named, zero_filled
-from shelfgap.functions.eligibility import is_eligible
+from shelfgap.functions.columns import named
 from shelfgap.functions.scoring import scaled_priority
 from shelfgap.functions.text import sentence
-
-GRAIN = ["session_id", "werks", "maj_cat"]
-SERVED = ("shipped_qty", "alloc_qty_total", "alloc_rows_ok", "alloc_rows_skipped", "alloc_rows_total")
+from shelfgap.silver.summary import GRAIN, SERVED
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -27,7 +24,7 @@ class UnallocatedDemand(Detector):
     """
 
     rule_id = "R1"
-    evidence = ("mj_req", "st_rank", "elig_gen_art_count", "total_gen_art_count", *SERVED, "detected_pattern")
+    evidence = ("mj_req", "st_rank", "elig_gen_art_count", "total_gen_art_count", *SERVED.values(), "detected_pattern")
 
     weight: float = RULE_WEIGHTS["R1"]
     redistribute_from: float = 0.5
@@ -36,8 +33,7 @@ class UnallocatedDemand(Detector):
         return [*super().shared_steps(audit), partial(audit.session_rank_figures, self.days)]
 
     def gaps(self, audit: Audit) -> DataFrame:
-        listing = audit.listing(self.scope(audit))
-        unmet = unmet_requirements(listing, audit.store_listed_shipments(self.days))
+        unmet = unmet_requirements(audit.summary(self.days))
         gaps = unmet.join(audit.session_rank_figures(self.days), ["session_id", "werks"], "left").withColumns(
             {
                 "store_priority": scaled_priority("st_rank", "best_rank", "worst_rank"),
@@ -56,27 +52,23 @@ class UnallocatedDemand(Detector):
         )
 
 
-def unmet_requirements(listing: DataFrame, store_listed_shipments: DataFrame) -> DataFrame:
-    """The requirements in `listing` that were not met, with their pattern, loss and cause."""
-    # The category's requirement is repeated on each of its article rows, hence the maximum.
-    required = (
-        listing.withColumn("eligible", is_eligible())
-        .groupBy(*GRAIN)
-        .agg(
+def unmet_requirements(summary: DataFrame) -> DataFrame:
+    """The requirements in a `session_summary` that were not met, with their pattern, loss and cause."""
+    # No allocation counts towards a requirement that has no category.
+    served = {name: f"if(maj_cat IS NULL, 0, coalesce({name}, 0))" for name in SERVED.values()}
+    compared = (
+        summary.where("eligible_rows > 0")
+        .select(
+            *GRAIN,
+            "mj_req",
+            "st_rank",
             *named(
-                mj_req="max(mj_req)",
-                st_rank="max(st_rank)",
-                elig_gen_art_count="count_if(eligible)",
-                total_gen_art_count="count(*)",
-                gen_art_number="max(gen_art_number) FILTER (WHERE eligible)",
-            )
+                elig_gen_art_count="eligible_rows",
+                total_gen_art_count="listed_rows",
+                gen_art_number="eligible_article",
+                **served,
+            ),
         )
-        .where("elig_gen_art_count > 0")
-    )
-    served = store_listed_shipments.withColumnRenamed("ship_qty", "shipped_qty")
-    compared = (
-        required.join(served, GRAIN, "left")
-        .withColumns(zero_filled(*SERVED))
         .select(
             "*",
             *named(

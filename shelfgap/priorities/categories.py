@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.domain import SUCCESS
-from shelfgap.functions.columns import named, not_null, total, totals
+from shelfgap.functions.columns import named, not_null
 from shelfgap.functions.scoring import NEUTRAL_PRIORITY
 from shelfgap.silver.scope import Scope
 
@@ -49,54 +49,22 @@ VARIANTS = {
 }
 
 
-def own_shipments(alloc: DataFrame) -> DataFrame:
-    """Units shipped per session and the allocations' own category, positive rows kept apart."""
-    return alloc.groupBy("session_id", "maj_cat", *named(positive="ship_qty > 0")).agg(*totals("ship_qty"))
-
-
-def store_listed_shipments(listing: DataFrame, alloc: DataFrame) -> DataFrame:
-    """Allocation figures per session, store and the category under which the store lists the article."""
-    line = ["session_id", "werks", "gen_art_number"]
-    figures = {
-        "ship_qty": total("ship_qty"),
-        "alloc_qty_total": total("alloc_qty"),
-        "alloc_rows_ok": "count_if(alloc_status IN ('ALLOCATED', 'PARTIAL'))",
-        "alloc_rows_skipped": "count_if(alloc_status = 'SKIPPED')",
-        "alloc_rows_total": "count(*)",
-    }
-    listed = _under_listed_categories(alloc.groupBy(*line).agg(*named(**figures)), listing, line)
-    return listed.groupBy("session_id", "werks", "maj_cat").agg(*totals(*figures))
-
-
-def session_listed_shipments(listing: DataFrame, alloc: DataFrame) -> DataFrame:
-    """Units shipped per session and the category under which any store lists the article."""
-    article = ["session_id", "gen_art_number"]
-    listed = _under_listed_categories(alloc.groupBy(*article).agg(*totals("ship_qty")), listing, article)
-    return listed.groupBy("session_id", "maj_cat").agg(*totals("ship_qty"))
-
-
-def _under_listed_categories(allocated: DataFrame, listing: DataFrame, keys: list[str]) -> DataFrame:
-    """Each allocated row once per category, null included, under which its keys are listed; nearly always one.
-
-    Both sides are reduced to the same keys before they meet, so repeated rows neither multiply nor pile
-    up in a task, and the join needs no shuffle of its own.
-    """
-    listed = listing.groupBy(*keys).agg(*named(categories="collect_set(struct(maj_cat))"))
-    return allocated.join(listed, keys).select(*allocated.columns, F.inline("categories"))
-
-
-def category_shares(shipments: DataFrame, scope: Scope, basis: Basis) -> DataFrame:
+def category_shares(figures: DataFrame, scope: Scope, basis: Basis) -> DataFrame:
     """`rule_id`, `maj_cat`, `ship_qty` and `priority` for all rules with this basis, in one pass.
 
-    `shipments` are the basis's units per session and category, of the sessions in `scope`.
+    `figures` are the `session_summary` of the sessions in `scope`; `allocation_figures` do for `Basis.OWN`.
     """
     variants = {rule_id: variant for rule_id, variant in VARIANTS.items() if variant.basis is basis}
-    counted_by = F.array(*(F.when(_is_counted(variant), rule_id) for rule_id, variant in variants.items()))
+    sums = {_units_column(variant): f"sum({_units_column(variant)})" for variant in variants.values()}
+    counted = [F.struct(*named(rule_id=F.lit(rule_id), units=_counted(each))) for rule_id, each in variants.items()]
     shipped = (
-        shipments.join(scope.sessions.select("session_id", "status"), "session_id")
-        .withColumn("rule_id", F.explode(F.array_compact(counted_by)))
+        figures.groupBy("session_id", "maj_cat")
+        .agg(*named(**sums))
+        .join(scope.sessions.select("session_id", "status"), "session_id")
+        .select("maj_cat", F.inline(F.array(*counted)))
+        .where(not_null("units"))
         .groupBy("rule_id", "maj_cat")
-        .agg(*totals("ship_qty"))
+        .agg(*named(ship_qty="sum(units)"))
         .withColumn("all_units", F.sum("ship_qty").over(Window.partitionBy("rule_id")))
     )
     priority = F.coalesce(
@@ -107,13 +75,19 @@ def category_shares(shipments: DataFrame, scope: Scope, basis: Basis) -> DataFra
     )
 
 
-def _is_counted(variant: Variant) -> Column:
+def _units_column(variant: Variant) -> str:
+    own = "positive_qty" if variant.positive_only else "ship_qty"
+    return {Basis.STORE_LISTING: "shipped_qty", Basis.SESSION_LISTING: "article_ship_qty"}.get(variant.basis, own)
+
+
+def _counted(variant: Variant) -> str:
+    """A session and category's units, or null if the variant counts none of its allocations."""
     tests = {
         f"status = '{SUCCESS}'": variant.successful_only,
-        "positive": variant.positive_only,
         "maj_cat IS NOT NULL": not variant.total_has_null_category,
     }
-    return F.expr(" AND ".join(test for test, applies in tests.items() if applies) or "true")
+    counts = " AND ".join(test for test, applies in tests.items() if applies) or "true"
+    return f"if({counts}, {_units_column(variant)}, NULL)"
 
 
 def _share(variant: Variant) -> Column:

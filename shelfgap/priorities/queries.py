@@ -27,7 +27,7 @@ def store_priority_global(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_priority(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
     """Each category's share of recent shipments, in the variant of every rule that uses one."""
-    audit = Audit.of_folder(spark, folder, as_of)
+    audit = Audit.of_folder(spark, folder, as_of).for_many_rules()
     return union_all(run_concurrently(spark, audit.category_shares, Basis))
 
 

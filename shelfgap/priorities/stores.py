@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.scoring import or_neutral, scaled_priority
+from shelfgap.silver.summary import listing_figures
 
 
-def session_rank_figures(listing: DataFrame) -> DataFrame:
+def session_rank_figures(figures: DataFrame) -> DataFrame:
     """Per session and store: `mean_rank`, that mean scaled within the session as `r4_priority`, and
     the session's `best_rank` and `worst_rank`, between which R1 scales single ranks.
+
+    `figures` are `listing_figures`, or their summary.
     """
-    stores = listing.groupBy("session_id", "werks").agg(
-        *named(mean_rank="avg(st_rank)", lowest="min(st_rank)", highest="max(st_rank)")
+    mean = "try_divide(sum(rank_sum), sum(ranked_rows))"
+    stores = figures.groupBy("session_id", "werks").agg(
+        *named(mean_rank=mean, lowest="min(lowest_rank)", highest="max(st_rank)")
     )
     session = Window.partitionBy("session_id")
     bounded = stores.withColumns(
@@ -44,7 +48,7 @@ def session_store_priority(listing: DataFrame) -> DataFrame:
         .groupBy("session_id", "werks", "maj_cat")
         .agg(*named(st_rank="max(st_rank)"))
     )
-    return groups.join(session_rank_figures(listing), ["session_id", "werks"]).select(
+    return groups.join(session_rank_figures(listing_figures(listing)), ["session_id", "werks"]).select(
         "session_id",
         *named(store="werks"),
         "maj_cat",

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, not_null, total
@@ -150,18 +150,21 @@ def latest_snapshots(stock: DataFrame) -> DataFrame:
 
 def conform_dc_stock(stock: DataFrame, latest_only: bool = False) -> DataFrame:
     """Stock per centre and article, summed over sizes and, unless `latest_only`, over snapshots."""
-    groups = (latest_snapshots(stock) if latest_only else stock).groupBy(*CENTRE_ARTICLE)
+    keys = [*CENTRE_ARTICLE, "stock_date"] if latest_only else CENTRE_ARTICLE
     figures = {
         # Sizes are a small vocabulary.
         "size_count": "bigint(size(collect_set(sz)))",
         **{f"{name}_total": total(name) for name in _STOCK_QUANTITIES},
         "snapshot_date": "max(stock_date)",
     }
-    described = groups.agg(*named(**{name: f"min({name})" for name in _STOCK_DESCRIPTORS}, **figures))
+    described = stock.groupBy(*keys).agg(*named(**{name: f"min({name})" for name in _STOCK_DESCRIPTORS}, **figures))
+    if latest_only:
+        newest_first = Window.partitionBy(*CENTRE_ARTICLE).orderBy(F.desc_nulls_last("stock_date"))
+        described = described.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
 
     # Counted apart, so that the long descriptions are shuffled once per article and not once per variant.
-    variants = groups.agg(*named(var_art_count="count(DISTINCT article_number)"))
-    return lookup_matching_nulls(described, variants, CENTRE_ARTICLE).select(
+    variants = stock.groupBy(*keys).agg(*named(var_art_count="count(DISTINCT article_number)"))
+    return lookup_matching_nulls(described, variants, keys).select(
         *CENTRE_ARTICLE, *_STOCK_DESCRIPTORS, "var_art_count", *figures
     )
 
@@ -182,17 +185,19 @@ def latest_stock(stock: DataFrame) -> DataFrame:
     )
 
 
-def conformed_views(tables: Tables) -> dict[str, DataFrame]:
-    """All seven views by name."""
-    sessions = tables["listing_sessions"]
-    return {
-        "silver_sessions": conform_sessions(sessions),
-        "silver_session_majcat": conform_session_jobs(sessions, tables["majcat_queue"]),
-        "silver_listing": conform_listing(
-            tables["listing_history"], tables["store_master"], tables["product_master"]
-        ),
-        "silver_alloc": conform_alloc(tables["alloc_history"], sessions),
-        "silver_requirement": conform_requirement(tables["requirement_inputs"]),
-        "silver_pending": conform_pending(tables["pending_allocs"]),
-        "silver_dc_stock": conform_dc_stock(tables["dc_stock"]),
-    }
+# Each view's definition, and the tables that it takes.
+VIEWS = {
+    "silver_sessions": (conform_sessions, ["listing_sessions"]),
+    "silver_session_majcat": (conform_session_jobs, ["listing_sessions", "majcat_queue"]),
+    "silver_listing": (conform_listing, ["listing_history", "store_master", "product_master"]),
+    "silver_alloc": (conform_alloc, ["alloc_history", "listing_sessions"]),
+    "silver_requirement": (conform_requirement, ["requirement_inputs"]),
+    "silver_pending": (conform_pending, ["pending_allocs"]),
+    "silver_dc_stock": (conform_dc_stock, ["dc_stock"]),
+}
+
+
+def conformed_view(name: str, tables: Tables) -> DataFrame:
+    """One of the `VIEWS` over the given tables."""
+    build, inputs = VIEWS[name]
+    return build(*(tables[table] for table in inputs))

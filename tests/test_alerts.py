@@ -5,11 +5,11 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from shelfgap.alerts.identity import repeated_findings, stamp
+from shelfgap.alerts.identity import repeated_findings
 from shelfgap.alerts.incidents import incident_groups
 from shelfgap.alerts.lifecycle import daily_lifecycle
 from shelfgap.alerts.rescoring import rescore
-from shelfgap.alerts.table import AlertTable
+from shelfgap.alerts.table import AlertTable, RuleRun
 from shelfgap.silver.scope import Scope
 from tests import brute_force
 from tests.builders import TODAY, alerts_of, frame, session, values
@@ -39,11 +39,16 @@ def test_replacing_a_scope_clears_silent_sessions_and_spares_everything_else(spa
     assert table.highest_id() == 9
 
 
-def test_ids_are_unique_across_tasks_and_writers(spark):
-    findings = spark.range(1_000, numPartitions=7)
-    stamped = [stamp(findings, datetime(2024, 1, 30), above=41, lane=lane, lanes=3) for lane in range(3)]
-    ids = [row.alert_id for rows in stamped for row in rows.collect()]
-    assert len(set(ids)) == 3_000 and min(ids) == 42
+def test_ids_run_on_without_gaps_across_tasks_rules_and_refreshes(spark, tmp_path):
+    table, scope = AlertTable(spark, str(tmp_path)), Scope(frame(spark, "listing_sessions", [session()]))
+    table.overwrite(history(spark, {"alert_id": 41, "run_date": TODAY - timedelta(40)}))
+    old_day = table.read().inputFiles()
+    findings = spark.range(1_000, numPartitions=7).selectExpr("'S' AS session_id", f"DATE '{TODAY}' AS run_date")
+    runs = [RuleRun.of(rule, scope, findings.selectExpr("*", f"'{rule}' AS rule_id")) for rule in ("R1", "R2", "R3")]
+    for first in (42, 3_042):
+        table.record(runs, datetime(2024, 1, 30))
+        assert values(table.read(), "alert_id") == [(number,) for number in (41, *range(first, first + 3_000))]
+    assert set(old_day) <= set(table.read().inputFiles())
 
 
 def test_finding_id_depends_on_the_identity_and_nothing_else(spark):
@@ -71,6 +76,11 @@ def test_rescoring_trusts_only_top_level_numbers_of_whole_objects(spark):
         '{"store_priority": 0.25} trailing': 0.5,
         '{"store_priority": 0.25},{}': 0.5,
         '{"store_priority": 0.25}]': 0.5,
+        '{"store_priority": 0.9},"end"': 0.5,
+        '{"store_priority": 0.9},{"end": ""}': 0.5,
+        "{'store_priority': 0.9}": 0.5,
+        '{"store_priority": 0.9, "nested": {"twice": 1, "twice": 2}}': 0.9,
+        '{"store_priority": 0.9, "end": [1]}': 0.9,
         "": 0.5,
         None: 0.5,
     }

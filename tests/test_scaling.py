@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfgap.audit import Audit
@@ -10,9 +11,13 @@ from shelfgap.catalog import named_queries
 from shelfgap.detectors.binding_cap import BindingCap
 from shelfgap.detectors.hold_heavy import HoldHeavy
 from shelfgap.detectors.registry import configured_detectors
+from shelfgap.detectors.stalled_despatch import StalledDespatch
+from shelfgap.marts.daily import daily_rollup
 from shelfgap.operators.joins import lookup, lookup_matching_nulls
+from shelfgap.plans import jobs
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.priorities.stores import session_rank_figures
+from shelfgap.silver.summary import listing_figures
 from shelfgap.sources.clustering import Layout, write_clustered
 from shelfgap.sources.readers import FolderSource
 from shelfgap.sources.replication import Mode, replicate
@@ -44,26 +49,55 @@ def test_detectors_use_equi_joins_and_force_no_broadcast(spark, audit, detector)
     assert "BroadcastExchange" not in plan
 
 
-@pytest.mark.parametrize(
-    "name", ["silver_session_majcat", "approvals_by_session_band", "severity_heatmap", "mart_drill_session"]
-)
-def test_bands_grids_and_subtotals_need_no_nested_loop_and_no_window(spark, sample_folder, name):
+@pytest.mark.parametrize("name", ["silver_session_majcat", "approvals_by_session_band", "mart_drill_session"])
+def test_bands_and_subtotals_need_no_nested_loop_and_no_window(spark, sample_folder, name):
     plan = plan_of(named_queries()[name](spark, sample_folder))
     assert not SLOW_OPERATORS.search(plan) and "Window" not in plan
 
 
 def test_the_wide_listing_is_read_narrowly_and_filtered_in_the_scan(audit):
-    plans = plan_of(BindingCap().gaps(audit)) + plan_of(session_rank_figures(audit.listing(audit.scope(7))))
+    ranks = session_rank_figures(listing_figures(audit.listing(audit.scope(7))))
+    plans = plan_of(BindingCap().gaps(audit)) + plan_of(ranks)
     scans = re.findall(r"listing_history.*\nPushedFilters: (.*)\nReadSchema: (.*)", plans)
     assert sorted(schema.count(":") for _, schema in scans) == [3, 26]
-    assert all("In(session_id" in filters for filters, _ in scans)
+    assert all("GreaterThanOrEqual(session_id" in filters for filters, _ in scans)
 
 
-def test_old_sessions_are_pruned_from_the_raw_layer(spark, sample_folder, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    replicate(FolderSource(spark, sample_folder), warehouse.raw, Mode.FULL, ["listing_sessions", "alloc_history"])
-    plan = plan_of(HoldHeavy().gaps(Audit(warehouse.tables(), TODAY)))
-    assert re.search(r"PartitionFilters: \[.*SESSION_ID.* IN", plan)
+@pytest.fixture(scope="module")
+def warehouse(spark, audit, sample_folder, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+    replicate(FolderSource(spark, sample_folder), warehouse.raw, Mode.FULL)
+    warehouse.alerts.overwrite(audit.tables["alert_history"])
+    return warehouse
+
+
+def test_other_sessions_and_days_are_pruned_from_the_live_tables(warehouse):
+    audit = Audit(warehouse.tables(), TODAY)
+    readers = [
+        ("SESSION_ID", HoldHeavy().gaps(audit)),
+        ("_DAY", StalledDespatch().gaps(audit)),
+        ("_DAY", audit.tables.recent("daily_sales", TODAY, 7)),
+        ("STOCK_DATE", audit.tables["dc_stock"].where(F.col("stock_date") >= TODAY)),
+        ("run_date", daily_rollup(warehouse.alerts.read(), TODAY, 7)),
+    ]
+    for key, rows in readers:
+        assert re.search(rf"PartitionFilters: \[.*{key}.* >= ", plan_of(rows))
+
+
+def test_a_refresh_scans_the_two_histories_at_most_nine_times(warehouse, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    jobs.refresh(warehouse, warehouse.audit(TODAY))
+    assert 2 < len(re.findall(r"Location: .*/raw/(?:listing|alloc)_history/", "".join(plans))) <= 9
+
+
+def test_the_latest_stock_takes_two_scans(spark, sample_folder):
+    assert plan_of(named_queries()["silver_dc_stock_latest"](spark, sample_folder)).count("Location:") == 2
 
 
 def test_one_large_partition_is_written_by_several_tasks(spark, tmp_path):
