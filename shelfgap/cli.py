@@ -5,23 +5,26 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.catalog import named_queries
+from shelfgap.dashboard.requests import LEVEL_KEYS, drill_request, leaf_request
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.registry import DETECTORS, configured_detectors
 from shelfgap.marts import serving
 from shelfgap.marts.daily import refresh_check
 from shelfgap.plans import jobs
+from shelfgap.plans.reports import rule_report, view_report
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import build_session, utc_now
 from shelfgap.silver.scope import Scope
 from shelfgap.silver.views import conform_sessions
 from shelfgap.sources.landing import conform
 from shelfgap.sources.readers import FolderSource, JdbcSource, Source
+from shelfgap.sources.repair import SLICES, repair_copies
 from shelfgap.sources.replication import Mode, load_report, replicate
 from shelfgap.sources.schemas import FULL_MANIFEST, LISTING_SESSIONS, MANIFEST, PENDING_ALLOCS, TableSpec
 from shelfgap.sources.session_reload import reload_sessions
@@ -31,9 +34,10 @@ from shelfgap.streaming.registry import STREAMS
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Mirror source tables into the warehouse's raw layer."""
-    raw = Warehouse(spark, args.warehouse, FULL_MANIFEST if args.extra_tables else MANIFEST).raw
-    results = replicate(_source(spark, args), raw, args.mode, args.tables)
-    _deliver(load_report(raw, results).orderBy("table_name"), args)
+    warehouse = Warehouse(spark, args.warehouse, FULL_MANIFEST if args.extra_tables else MANIFEST)
+    results = replicate(_source(spark, args), warehouse.raw, args.mode, args.tables)
+    warehouse.publish_views()
+    _deliver(load_report(warehouse.raw, results).orderBy("table_name"), args)
     jobs.require_loaded(results)
 
 
@@ -44,10 +48,21 @@ def reload_allocations(spark: SparkSession, args: Namespace) -> None:
     _deliver(scope.rows_of(report).orderBy("session_id"), args)
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Find the sessions and days in which the copies differ from their sources, and reload those."""
+    report = repair_copies(_source(spark, args), Warehouse(spark, args.warehouse).raw, args.tables)
+    _deliver(report.orderBy(report.action.desc(), "table_name", "slice_key"), args)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that loads and refreshes have left in the copies and the alerts."""
+    _deliver(_loaded_warehouse(spark, args).compact(), args)
+
+
 def merge_despatch_lines(spark: SparkSession, args: Namespace) -> None:
     """Bring the table with one current row per despatch line up to date."""
     lines = Warehouse(spark, args.warehouse).despatch_lines()
-    lines.catch_up(_source_table(spark, args, PENDING_ALLOCS), timedelta(days=args.lookback_days))
+    lines.catch_up(_source_table(spark, args, PENDING_ALLOCS))
     _deliver(lines.read(), args)
 
 
@@ -73,14 +88,24 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Replay the detectors for past audit days, then republish the marts."""
+    """Replay the refresh for past audit days, and leave the marts as of the audit day."""
     warehouse = _loaded_warehouse(spark, args)
     audit = warehouse.audit(args.as_of)
-    jobs.backfill(warehouse.alerts, audit, args.days, _detectors(args))
-    warehouse.publish_marts(audit)
+    jobs.backfill(warehouse, audit, args.days, _detectors(args))
+    if max(args.days) != args.as_of:
+        warehouse.publish_marts(audit)
     _deliver_check(warehouse, args)
 
 
+def run_rules(spark: SparkSession, args: Namespace) -> None:
+    """Run rules given as SQL files into the alert table, and republish the marts."""
+    warehouse = _loaded_warehouse(spark, args)
+    errors = jobs.run_rule_files(warehouse, warehouse.audit(args.as_of), args.files, args.keep_going)
+    _deliver(rule_report(warehouse.alerts.read(), errors).orderBy("rule_id"), args)
+    if failed := [rule_id for rule_id, error in errors.items() if error]:
+        raise ValueError(f"rules failed: {', '.join(failed)}")
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Work off the files in a landing folder, once or continuously."""
     job = STREAMS[args.name](Warehouse(spark, args.warehouse), args.landing)
@@ -96,8 +121,8 @@ def top(spark: SparkSession, args: Namespace) -> None:
 
 def trends(spark: SparkSession, args: Namespace) -> None:
     """Show the recent days of the daily rollup."""
-    mart = Warehouse(spark, args.warehouse).marts["mart_daily_rollup"].read()
-    _deliver(serving.recent_days(mart, args.as_of, args.days), args)
+    alerts = Warehouse(spark, args.warehouse).alerts.read()
+    _deliver(serving.recent_days(alerts, args.as_of, args.days), args)
 
 
 def sessions(spark: SparkSession, args: Namespace) -> None:
@@ -112,9 +137,26 @@ def drill(spark: SparkSession, args: Namespace) -> None:
     _deliver(serving.session_drill(mart, args.session_id, args.store, args.maj_cat), args)
 
 
+def gaps(spark: SparkSession, args: Namespace) -> None:
+    """Show required against allocated units at one level of a session's drill-down."""
+    path = [None if step == args.null else step for step in args.path]
+    answer = drill_request(_loaded_warehouse(spark, args).tables(), args.session_id, args.level, path, args.store)
+    _deliver(answer.orderBy("position"), args)
+
+
+def leaf(spark: SparkSession, args: Namespace) -> None:
+    """Show the listing and allocation rows of one session, store and article."""
+    _deliver(leaf_request(_loaded_warehouse(spark, args).tables(), args.session_id, args.store, args.article), args)
+
+
+def views(spark: SparkSession, args: Namespace) -> None:
+    """Show the size and the latest time of each published view."""
+    _deliver(view_report(spark, args.warehouse), args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the conformed views, the alerts and the marts."""
-    _loaded_warehouse(spark, args).publish_views()
+    Warehouse(spark, args.warehouse).open_views()
     _deliver(spark.sql(args.text), args)
 
 
@@ -136,7 +178,7 @@ def _source(spark: SparkSession, args: Namespace) -> Source:
 
 
 def _source_table(spark: SparkSession, args: Namespace, spec: TableSpec) -> DataFrame:
-    return conform(_source(spark, args).read(spec), spec.schema, utc_now()).select(*spec.schema.names)
+    return conform(_source(spark, args).read(spec), spec.schema, utc_now(), spec.times).select(*spec.schema.names)
 
 
 def _detectors(args: Namespace) -> list[Detector]:
@@ -193,7 +235,7 @@ def build_parser() -> ArgumentParser:
     command(refresh, "warehouse", "day", "rules", "output")
 
     added = command(cycle, "warehouse", "source", "day", "rules", "output")
-    added.add_argument("--reload-days", type=int, help="copy only the allocations of these last days' sessions")
+    added.add_argument("--reload-days", type=int, help="copy these last days' allocations and incomplete ones")
 
     added = command(backfill, "warehouse", "day", "rules", "output")
     added.add_argument("--days", nargs="+", type=date.fromisoformat, required=True, help="audit days to replay")
@@ -208,8 +250,13 @@ def build_parser() -> ArgumentParser:
     added = command(reload_allocations, "warehouse", "source", "day", "output")
     added.add_argument("--days", type=int, default=7)
 
-    added = command(merge_despatch_lines, "warehouse", "source", "output")
-    added.add_argument("--lookback-days", type=int, default=2, help="days to read again for late changes")
+    command(merge_despatch_lines, "warehouse", "source", "output")
+    command(repair, "warehouse", "source", "output").add_argument("--tables", nargs="+", choices=SLICES)
+    command(compact, "warehouse", "output")
+
+    added = command(run_rules, "warehouse", "day", "output")
+    added.add_argument("files", nargs="+", help="SQL files named after their rules, such as R6_no_demand.sql")
+    added.add_argument("--keep-going", action="store_true", help="go on after a rule that fails")
 
     added = command(stream, "warehouse", "output")
     added.add_argument("name", choices=STREAMS)
@@ -229,6 +276,18 @@ def build_parser() -> ArgumentParser:
     added.add_argument("--store")
     added.add_argument("--maj-cat")
 
+    added = command(gaps, "warehouse", "output")
+    added.add_argument("--session-id", required=True)
+    added.add_argument("--level", choices=LEVEL_KEYS, default="majcat")
+    added.add_argument("--path", nargs="+", default=(), help="category, dimension, value and size, as far as needed")
+    added.add_argument("--null", default="NULL", help="the word that stands for a null in the path")
+    added.add_argument("--store")
+
+    added = command(leaf, "warehouse", "output")
+    for option in ("--session-id", "--store", "--article"):
+        added.add_argument(option, required=True)
+
+    command(views, "warehouse", "output")
     command(sql, "warehouse", "output").add_argument("text")
 
     added = command(query, "day", "output")

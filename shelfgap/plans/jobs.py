@@ -4,16 +4,18 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from shelfgap.alerts.table import AlertTable
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.runner import store_findings
+from shelfgap.detectors.sql_rule import SqlRule
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.runtime import utc_now
+from shelfgap.scratch import short_lived_scratch
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.readers import Source
 from shelfgap.sources.replication import LoadResult, Mode, replicate
 from shelfgap.sources.schemas import ALLOC_HISTORY
-from shelfgap.sources.session_reload import reload_sessions
+from shelfgap.sources.session_reload import catch_up_sessions
 
 log = logging.getLogger(__name__)
 
@@ -34,15 +36,18 @@ def refresh(warehouse: Warehouse, audit: Audit, detectors: Sequence[Detector] |
 
 
 def backfill(
-    alerts: AlertTable, audit: Audit, days: Iterable[date], detectors: Sequence[Detector] | None = None
+    warehouse: Warehouse, audit: Audit, days: Iterable[date], detectors: Sequence[Detector] | None = None
 ) -> None:
-    """Replay the detectors over the tables of `audit` for past audit days, oldest first.
+    """Replay the refresh over the tables of `audit` for past audit days, oldest first.
 
     A later day replaces the alerts of the sessions that it looks at again, so replaying any days
     never doubles an alert, and a stopped backfill is resumed by running it again, whole or from that day.
     """
+    # The store history serves every day, so it has to outlast each day's scratch tables.
+    audit.store_history()
     for day in sorted(set(days)):
-        store_findings(alerts, audit.on(day), detectors)
+        with short_lived_scratch(audit.spark):
+            refresh(warehouse, audit.on(day), detectors)
         log.info("backfilled %s", day)
 
 
@@ -53,31 +58,58 @@ def run_cycle(
     detectors: Sequence[Detector] | None = None,
     mode: Mode = Mode.INCREMENTAL,
     reload_days: int | None = None,
-) -> Audit:
-    """Load what is new, then refresh from the loaded copies. Returns the audit that it ran.
+) -> None:
+    """Load what is new, publish the views over the copies, then refresh from them.
 
     The allocation history has no time column and is copied whole. Once there is a copy, `reload_days`
-    limits that to the sessions of so many days, which a long history needs.
+    narrows that to the sessions of so many days and any others that are incomplete (`catch_up_sessions`).
     There is no refresh after a failed load: new listings without their allocations would all look unserved.
     """
     raw = warehouse.raw
-    if reload_days is None or ALLOC_HISTORY.name not in raw.progress():
-        require_loaded(replicate(source, raw, mode))
-    else:
-        require_loaded(replicate(source, raw, mode, set(raw.specs) - {ALLOC_HISTORY.name}))
-        reload_sessions(source, raw, Scope.trailing(raw.read("listing_sessions"), as_of, reload_days, status=None))
-    audit = warehouse.audit(as_of)
-    refresh(warehouse, audit, detectors)
-    return audit
+    with short_lived_scratch(warehouse.spark):
+        if reload_days is None or ALLOC_HISTORY.name not in raw.progress():
+            require_loaded(replicate(source, raw, mode))
+        else:
+            require_loaded(replicate(source, raw, mode, set(raw.specs) - {ALLOC_HISTORY.name}))
+            recent = Scope.trailing(raw.read("listing_sessions"), as_of, reload_days, status=None)
+            catch_up_sessions(source, raw, recent)
+        audit = warehouse.audit(as_of)
+        warehouse.publish_views(audit.tables)
+        refresh(warehouse, audit, detectors)
 
 
 def bootstrap(
     warehouse: Warehouse, source: Source, as_of: date, detectors: Sequence[Detector] | None = None
 ) -> None:
-    """Bring up the whole audit: tables, a full load, alerts, marts and views."""
+    """Bring up the whole audit: tables, a full load, views, alerts and marts."""
     warehouse.create()
-    audit = run_cycle(warehouse, source, as_of, detectors, Mode.FULL)
-    warehouse.publish_views(audit.tables)
+    run_cycle(warehouse, source, as_of, detectors, Mode.FULL)
+
+
+def run_rule_files(
+    warehouse: Warehouse, audit: Audit, paths: Sequence[str], keep_going: bool = False
+) -> dict[str, str | None]:
+    """Run SQL rules (see `SqlRule`) in order, replace the successful ones' alerts, and republish the marts.
+
+    The first failure ends the list unless `keep_going` is set. Returns each rule that ran, with its error if any.
+    """
+    rules = [SqlRule.in_file(path) for path in paths]
+    if len({rule.rule_id for rule in rules}) < len(rules):
+        raise ValueError(f"two of {list(paths)} are named after the same rule")
+    runs, errors = [], {}
+    for rule in rules:
+        try:
+            runs.append(rule.run(audit))
+            errors[rule.rule_id] = None
+        except Exception as error:
+            # Spark appends the whole plan to its messages.
+            errors[rule.rule_id] = f"{type(error).__name__}: {' '.join(str(error).splitlines()[:2])}"
+            log.error("rule %s failed and keeps its old alerts: %s", rule.rule_id, errors[rule.rule_id])
+            if not keep_going:
+                break
+    warehouse.alerts.record(runs, utc_now())
+    warehouse.publish_marts(audit)
+    return errors
 
 
 def require_loaded(results: Iterable[LoadResult]) -> None:

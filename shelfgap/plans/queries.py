@@ -57,6 +57,6 @@ def backfill_alerts(
     spark: SparkSession, folder: str, days: Collection[date] = LAST_THREE_WEEKS, root: str | None = None
 ) -> DataFrame:
     """Rebuild the alert history by replaying past audit days, and total it per day and rule."""
-    alerts = _warehouse(spark, root).alerts
-    jobs.backfill(alerts, Audit.of_folder(spark, folder, max(days)), days)
-    return alert_totals(alerts.read(), "run_date", "rule_id")
+    warehouse = _warehouse(spark, root)
+    jobs.backfill(warehouse, Audit.of_folder(spark, folder, max(days)), days)
+    return alert_totals(warehouse.alerts.read(), "run_date", "rule_id")

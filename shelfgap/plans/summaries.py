@@ -1,0 +1,55 @@
+"""Stored summaries of the two large histories, so that a refresh aggregates only what has changed."""
+
+from threading import Lock
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfgap.priorities.stores import combined_history, store_history
+from shelfgap.silver.scope import Scope
+from shelfgap.silver.summary import session_summary
+from shelfgap.sources.stored_table import StoredTable
+
+
+def current_store_history(listing: StoredTable, summary: StoredTable) -> DataFrame:
+    """The `store_history` of a raw listing table, brought up to date in `summary`.
+
+    The summary notes which version of the listing it covers. Rows appended since then are added to
+    it; only after a full reload is it rebuilt from all rows.
+    """
+    version = listing.version()
+    stored = summary.read().first() if summary.version() else None
+    covered = stored.listing_version if stored else None
+    if covered != version:
+        added = listing.appended_between(covered, version) if stored else None
+        if added is None:
+            history = store_history(listing.appended_between(0, version))
+        else:
+            history = combined_history(summary.read().drop("listing_version"), store_history(added))
+        summary.overwrite(history.withColumn("listing_version", F.lit(version)))
+    return summary.read().drop("listing_version")
+
+
+class SessionSummaries:
+    """The `session_summary` of raw listing and allocation tables, stored at `path` with a partition per session."""
+
+    def __init__(self, listing: StoredTable, alloc: StoredTable, path: str):
+        self.stored = StoredTable(listing.spark, path, partition_by=["session_id"])
+        self._inputs = (listing, alloc)
+        self._updating = Lock()
+
+    def of(self, scope: Scope) -> DataFrame:
+        """A summary that covers `scope`.
+
+        It notes which versions of its inputs it was built from. Sessions whose files have changed since are
+        dropped, and those in `scope` that it then lacks are read and added.
+        """
+        with self._updating:
+            versions, valid = [table.version() for table in self._inputs], self.stored.partitions()
+            for table, covered, version in zip(self._inputs, self.stored.note().get("covers", (0, 0)), versions):
+                valid -= table.partitions_changed(covered, version)
+            missing = session_summary(*(scope.rows_of(table.read(skipping=valid)) for table in self._inputs))
+            outdated = self.stored.partitions() - valid
+            missing = missing.toDF(*map(str.lower, missing.columns))
+            self.stored.overwrite_partitions(missing, dropping=outdated, note={"covers": versions})
+            return self.stored.read()

@@ -1,10 +1,12 @@
 """Everything that the audit stores, under one root folder."""
 
+import json
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfgap.alerts.table import AlertTable
 from shelfgap.audit import Audit
@@ -15,12 +17,12 @@ from shelfgap.marts.daily import daily_rollup
 from shelfgap.marts.drill import drill_rows
 from shelfgap.marts.top import ranked_alerts
 from shelfgap.operators.reshape import literal_rows, union_all
-from shelfgap.plans.history_summary import current_store_history
+from shelfgap.plans.summaries import SessionSummaries, current_store_history
 from shelfgap.runtime import run_concurrently
-from shelfgap.silver.views import conformed_views
+from shelfgap.silver.views import VIEWS, conformed_view
 from shelfgap.sources.despatch_lines import DespatchLines
 from shelfgap.sources.raw_layer import RawLayer
-from shelfgap.sources.schemas import MANIFEST, TableSpec
+from shelfgap.sources.schemas import ALERT_HISTORY, MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.sources.tables import ALERT_FOLDER, RAW_FOLDER, Tables
 
@@ -41,6 +43,7 @@ class Warehouse:
         self.manifest = manifest
         self.alerts = AlertTable(spark, f"{root}/{ALERT_FOLDER}")
         self.marts = {name: StoredTable(spark, f"{root}/marts/{name}") for name in MARTS}
+        self._views = Folder(spark, f"{root}/views")
 
     @cached_property
     def raw(self) -> RawLayer:
@@ -56,9 +59,11 @@ class Warehouse:
         return Tables.in_warehouse(self.spark, self.root)
 
     def audit(self, as_of: date) -> Audit:
-        """An audit of the copies that takes the long-run store figures from their stored summary."""
-        summary = StoredTable(self.spark, f"{self.root}/summaries/store_history")
-        return Audit(self.tables(), as_of, partial(current_store_history, self.raw.copies["listing_history"], summary))
+        """An audit of the copies that takes its store and session figures from stored summaries."""
+        listing, alloc = self.raw.copies["listing_history"], self.raw.copies["alloc_history"]
+        history = StoredTable(self.spark, f"{self.root}/summaries/store_history")
+        sessions = SessionSummaries(listing, alloc, f"{self.root}/summaries/sessions")
+        return Audit(self.tables(), as_of, partial(current_store_history, listing, history), sessions.of)
 
     def create(self) -> None:
         """Create the raw, watermark and alert tables where they are absent."""
@@ -76,13 +81,56 @@ class Warehouse:
         run_concurrently(self.spark, publish, MARTS)
 
     def publish_views(self, tables: Tables | None = None) -> None:
-        """Make the conformed views, the alerts and the published marts available to `spark.sql`."""
-        views = conformed_views(tables or self.tables())
+        """Record the conformed views and their columns in the warehouse, and name them in this session.
+
+        A view holds no rows, so whoever calls `open_views` later, from any process, sees the latest load.
+        """
+        tables = tables or self.tables()
+
+        def publish(name: str) -> None:
+            view = conformed_view(name, tables)
+            if not self._views.exists(f"{name}.json"):
+                self._views.create_text(f"{name}.json", view.schema.toNullable().json())
+            view.createOrReplaceTempView(name)
+
+        run_concurrently(self.spark, publish, VIEWS)
+
+    def open_views(self) -> None:
+        """Name the published views, the alerts and the marts in this session, as they are stored right now."""
+        published = [name for name in VIEWS if self._views.exists(f"{name}.json")]
+        if not published:
+            raise FileNotFoundError(f"no views have been published in {self.root}")
+        tables = self.tables()
+
+        def open_view(name: str) -> DataFrame:
+            columns = StructType.fromJson(json.loads(self._views.read_text(f"{name}.json")))
+            return conformed_view(name, tables).to(columns)
+
+        views = dict(zip(published, run_concurrently(self.spark, open_view, published)))
         views["alerts"] = self.alerts.read()
         views |= {name: mart.read() for name, mart in self.marts.items() if mart.version()}
         for name, view in views.items():
             view.createOrReplaceTempView(name)
 
+    def compact(self) -> DataFrame:
+        """Merge the small files of the copies and the alerts, and report each table's files before and after.
+
+        No row and no watermark changes. Each table changes all at once, so a stop loses and repeats nothing.
+        """
+        tables = self.raw.copies | {ALERT_HISTORY.name: self.alerts}
+        trusted = [
+            mark for name, mark in self.raw.progress().items() if name in tables and mark.describes(tables[name])
+        ]
+
+        def merge_files(name: str) -> tuple[str, int, int]:
+            before = len(tables[name].read().inputFiles())
+            tables[name].compact()
+            return name, before, len(tables[name].read().inputFiles())
+
+        counts = run_concurrently(self.spark, merge_files, tables)
+        self.raw.record(mark._replace(target_version=tables[mark.table_name].version()) for mark in trusted)
+        return literal_rows(self.spark, counts, "table_name string, files_before bigint, files_after bigint")
+
     def inventory(self) -> DataFrame:
         """The rows stored for each raw table, rule and mart, and each rule's lost units."""
         copies = self.raw.row_counts().selectExpr(

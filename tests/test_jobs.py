@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from shelfgap.alerts.identity import stamp
+from shelfgap.alerts.table import RuleRun
 from shelfgap.audit import Audit
 from shelfgap.cli import main
 from shelfgap.detectors.hold_heavy import HoldHeavy
@@ -51,12 +51,13 @@ def test_a_failing_rule_keeps_its_alerts_while_the_others_and_the_marts_go_ahead
 
 def test_backfill_rescores_only_sessions_still_in_scope_and_can_be_repeated(spark, warehouse):
     audit, earlier = Audit(tables_of(spark, **ROWS), TODAY), TODAY - timedelta(2)
-    jobs.backfill(warehouse.alerts, audit, [earlier], [HoldHeavy()])
-    jobs.backfill(warehouse.alerts, audit, [TODAY, earlier], [HoldHeavy()])
+    jobs.backfill(warehouse, audit, [earlier], [HoldHeavy()])
+    jobs.backfill(warehouse, audit, [TODAY, earlier], [HoldHeavy()])
     stored = warehouse.alerts.read()
     expected = {"early": 10 * 0.95**6, "both": 10 * 0.95**3, "S": 10}
     assert dict(values(stored, "session_id", "severity")) == pytest.approx(expected)
     assert stored.count() == stored.select("alert_id").distinct().count() == 3
+    assert values(warehouse.marts["mart_alerts_top"].read(), "session_id") == [("S",)]
 
 
 def test_a_cycle_with_a_failed_load_leaves_the_alerts_alone(spark, tmp_path, warehouse):
@@ -75,6 +76,66 @@ def test_a_cycle_can_reload_only_the_recent_allocations_once_it_has_them_all(spa
     assert values(warehouse.raw.read("alloc_history"), "session_id", "ship_qty") == [("S", 2.0), ("early", 1.0)]
 
 
+def test_a_cycle_after_a_long_pause_still_fetches_every_missing_session(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(jobs, "refresh", lambda *args: None)
+    for number, ids in enumerate([["withdrawn", "early"], ["early", "early", "both", "S", "unknown", None]]):
+        alloc = [allocated(1.0, session_id=each) for each in ids]
+        source = FolderSource(spark, write_folder(tmp_path / str(number), **ROWS | {"alloc_history": alloc}))
+        jobs.run_cycle(warehouse, source, TODAY, reload_days=1)
+    assert values(warehouse.raw.read("alloc_history")) == values(frame(spark, "alloc_history", alloc))
+    assert warehouse.raw.progress()["alloc_history"].describes(warehouse.raw.copies["alloc_history"])
+
+    reader = spark.newSession()
+    Warehouse(reader, warehouse.root).open_views()
+    assert spark.table("silver_alloc").count() == reader.table("silver_alloc").count() == 6
+
+
+def test_session_summaries_are_rebuilt_only_for_sessions_that_changed(spark, warehouse):
+    def store(name: str, *rows: dict) -> None:
+        warehouse.raw.copies[name].append(warehouse.raw.prepare(name, frame(spark, name, rows)))
+
+    def shipped() -> list[tuple]:
+        return values(warehouse.audit(TODAY).summary(30), "session_id", "ship_qty")
+
+    store("listing_sessions", *ROWS["listing_sessions"])
+    store("alloc_history", *ROWS["alloc_history"])
+    assert shipped() == [("S", 10), ("both", 10), ("early", 10)]
+
+    alloc = warehouse.raw.copies["alloc_history"]
+    alloc.overwrite_partitions(alloc.read().limit(0), dropping=["both"])
+    for file in Path(alloc.path).rglob("SESSION_ID=early/*.parquet"):
+        file.write_bytes(b"damaged on purpose, to show that it is not read")
+    store("alloc_history", allocated(5.0))
+    assert shipped() == shipped() == [("S", 15), ("early", 10)]
+
+
+def test_rule_files_replace_their_own_scope_and_bad_ones_are_refused(spark, tmp_path, warehouse):
+    finding = "session_id, run_date, 2 AS lost_qty, datediff(:as_of, run_date) AS severity"
+    files = {
+        "A_columns.sql": "SELECT session_id, 'today' AS run_date, 1 AS lost_qty, 1 AS extra FROM scope_sessions",
+        "B.sql": f"SELECT {finding} FROM silver_sessions",
+        "C.sql": "DROP VIEW IF EXISTS alerts",
+        "R6.sql": f"-- days: 3\nWITH s AS (SELECT * FROM scope_sessions) SELECT {finding}, '{{}}' root_cause FROM s;",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    audit, paths = Audit(tables_of(spark, **ROWS), TODAY), [str(tmp_path / name) for name in files]
+    stored = alerts_of(*({"rule_id": r, "session_id": s} for r, s in [("A", "S"), ("R6", "S"), ("R6", "early")]))
+    warehouse.alerts.overwrite(frame(spark, "alert_history", stored))
+    assert list(jobs.run_rule_files(warehouse, audit, paths)) == ["A"] and warehouse.alerts.version() == 1
+
+    errors = jobs.run_rule_files(warehouse, audit, paths, keep_going=True)
+    assert "severity is missing, run_date is string, extra is unknown" in errors["A"]
+    assert "outside its scope" in errors["B"] and errors["C"] and errors["R6"] is None
+    assert values(warehouse.alerts.read(), "rule_id", "session_id", "severity", "root_cause") == [
+        ("A", "S", None, None),
+        ("R6", "S", 0, "{}"),
+        ("R6", "both", 3, "{}"),
+        ("R6", "early", None, None),
+    ]
+    assert values(warehouse.marts["mart_daily_rollup"].read(), "all_total_lost_qty") == [(2,), (2,)]
+
+
 def test_store_history_reads_only_appended_rows_and_starts_over_after_a_full_load(spark, tmp_path, warehouse):
     def history_after(mode: Mode, *ranks: int) -> list[tuple]:
         listing = [listed(parked_at=time, st_rank=rank, werks=None) for time, rank in enumerate(ranks)]
@@ -106,7 +167,7 @@ def test_tasks_that_die_half_way_lose_and_repeat_nothing(spark, sample_folder, w
     assert (values(warehouse.raw.read("daily_sales")), loaded.progress.rows_loaded) == (expected, len(expected))
 
     findings = source.read(ALERT_HISTORY).select(*FINDING_SCHEMA.names)
-    warehouse.alerts.append(stamp(findings, utc_now(), above=0))
+    warehouse.alerts.record([RuleRun.of("R1", Audit(tables_of(spark), TODAY).scope(7), findings)], utc_now())
     ids = values(warehouse.alerts.read(), "alert_id")
     assert len(set(ids)) == len(ids) == read_table(spark, sample_folder, "alert_history").count()
 
@@ -139,6 +200,12 @@ def test_a_day_in_the_life_of_the_command_line(spark, tmp_path, warehouse, capsy
     assert values(warehouse.alerts.read(), "session_id") == [("both",), ("early",)]
     assert "skipped" in run("load", *at, *noon, "--incremental", "--tables", "store_master")
     assert "sent" in run("merge-despatch-lines", *at, *noon)
+    assert "reloaded" in run("repair", *at, "--source-folder", morning, "--tables", "alloc_history")
+    assert "files_after" in run("compact", *at)
+    assert "silver_dc_stock" in run("views", *at)
+    assert "TEE" in run("gaps", *at, "--session-id", "S", "--level", "size", "--path", "TEE", "CLR", "NULL")
+    assert "both" in run("leaf", *at, "--session-id", "S", "--store", "W", "--article", "1")
+    assert main(["run-rules", *at, *today, str(tmp_path / "R6_absent.sql")], spark) == 1
     assert "/marts/mart_alerts_top/data/" in run("retired", *at)
 
 
