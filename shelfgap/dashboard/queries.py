@@ -6,14 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.audit import Audit
-from shelfgap.dashboard import drilldown, summaries, today, trends
+from shelfgap.dashboard import drilldown, requests, summaries, today, trends
 from shelfgap.domain import DEFAULT_AUDIT_DAY
+from shelfgap.marts.serving import matching
 from shelfgap.operators.reshape import union_all
 from shelfgap.scratch import materialize
 from shelfgap.sources.tables import Tables, read_table
 
-EXAMPLE_PATH = ("MEN_TEE", "CLR", "INK", "M")
-
 
 def alert_digest(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
     """Totals of the day's top alerts for every choice of the rule and severity filters."""
@@ -58,23 +57,47 @@ def drill_breakdown(
     return drilldown.breakdown(audit.listing(scope), audit.alloc(scope))
 
 
-def drill_store_article(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
-    """The last drill level of the latest successful session."""
+def _session_rows(spark: SparkSession, folder: str, as_of: date, session_id: str | None) -> list[DataFrame]:
+    """The listing and the allocations of one session, by default the latest successful one."""
     audit = Audit.of_folder(spark, folder, as_of)
-    latest = audit.scope(days=None).latest()
-    return drilldown.store_article_gaps(audit.listing(latest), audit.alloc(latest))
+    sides = [audit.tables["listing_history"], audit.tables["alloc_history"]]
+    if session_id:
+        return [matching(rows, session_id=session_id) for rows in sides]
+    return list(map(audit.scope(days=None).latest().rows_of, sides))
+
+
+def drill_store_article(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, session_id: str | None = None
+) -> DataFrame:
+    """The last drill level of a session, by default the latest successful one."""
+    return drilldown.store_article_gaps(*_session_rows(spark, folder, as_of, session_id))
 
 
 def drill_navigation(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, path: Sequence[str | None] = EXAMPLE_PATH
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AUDIT_DAY,
+    session_id: str | None = None,
+    path: Sequence[str | None] = (),
 ) -> DataFrame:
-    """Every table that a planner sees while clicking down `path` in the latest successful session."""
-    audit = Audit.of_folder(spark, folder, as_of)
-    latest = audit.scope(days=None).latest()
-    sized = materialize(drilldown.line_sizes(audit.listing(latest), audit.alloc(latest)))
+    """Every table that a planner sees while clicking down `path` in a session, by default the latest successful."""
+    sized = materialize(drilldown.line_sizes(*_session_rows(spark, folder, as_of, session_id)))
     return union_all(drilldown.children(sized, path[:depth]) for depth in range(len(path) + 1))
 
 
+def drill_any_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run's worst gap, traced from its categories down to stores and articles."""
+    return requests.trace_worst_gaps(Tables.in_folder(spark, folder))
+
+
+def lookup_leaf_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing and allocation rows of every session, store and article that has an alert or a despatch line."""
+    tables = Tables.in_folder(spark, folder)
+    alerted = tables["alert_history"].select("session_id", "store", "gen_art_number")
+    despatched = tables["pending_allocs"].select("session_id", "st_cd", "gen_art_number")
+    return requests.leaf_rows(tables, alerted.union(despatched))
+
+
 def drill_leaf(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
     """The raw rows behind the week's 100 most severe article-level alerts."""
     tables = Tables.in_folder(spark, folder)

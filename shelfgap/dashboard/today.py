@@ -10,7 +10,6 @@ from shelfgap.functions.columns import named, not_null, totals
 from shelfgap.functions.scoring import BUCKETS, bucket_weight, severity_bucket
 from shelfgap.marts.serving import DEFAULT_ALERTS, MAX_ALERTS
 from shelfgap.marts.top import latest_alerts
-from shelfgap.operators.joins import dense_grid
 from shelfgap.operators.reshape import union_all
 from shelfgap.scratch import materialize
 
@@ -62,14 +61,17 @@ def digest(alerts: DataFrame, as_of: date, sizes: Sequence[int] = (DEFAULT_ALERT
 
 
 def heatmap(alerts: DataFrame, as_of: date) -> DataFrame:
-    """Count, bucket-weighted score and band for every category and store among the latest alerts."""
+    """Count, bucket-weighted score and band for every category and store among the latest alerts.
+
+    The report is the full grid by definition. Spark broadcasts an axis only if its measured size allows.
+    """
     filled = materialize(
         latest_alerts(alerts, as_of)
         .where(not_null("maj_cat", "store"))
         .groupBy("maj_cat", "store")
         .agg(*named(alert_count="count(*)", score=F.sum(bucket_weight("severity"))))
     )
-    empty = dense_grid(filled.select("store").distinct(), filled.select("maj_cat").distinct())
+    empty = filled.select("store").distinct().crossJoin(filled.select("maj_cat").distinct())
     cells = union_all([filled, empty]).groupBy("maj_cat", "store").agg(*totals("alert_count", "score"))
     return cells.withColumn(
         "band",

@@ -11,7 +11,10 @@ from shelfgap.detectors.store_starvation import StoreStarvation, fill_rate, stor
 from shelfgap.diagnostics import despatch, jobs, listings, mixes, stock
 from shelfgap.domain import DEFAULT_AUDIT_DAY
 from shelfgap.functions.columns import named
-from shelfgap.scratch import scratch_path
+from shelfgap.functions.time import in_trailing_days, nanos_to_date
+from shelfgap.operators.joins import among
+from shelfgap.scratch import materialize, scratch_path
+from shelfgap.silver.scope import Scope
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.sources.tables import Tables, read_table
 
@@ -39,11 +42,21 @@ def approx_listing_coverage(
     as_of: date = DEFAULT_AUDIT_DAY,
     windows: Sequence[int] = (1, 7, 30),
     summary_path: str | None = None,
+    refresh_days: int | None = None,
 ) -> DataFrame:
-    """Articles and store-articles listed per category and window, from stored daily summaries."""
+    """Articles and store-articles listed per category and window, from stored daily summaries.
+
+    The days of the longest window are summarised anew, or with `refresh_days` only those last days and
+    any that have no summary yet. All other stored days stay.
+    """
     audit = Audit.of_folder(spark, folder, as_of)
-    summaries = StoredTable(spark, summary_path or scratch_path(spark, "coverage"))
-    summaries.overwrite(listings.daily_coverage(audit.tables["listing_history"], audit.scope(max(windows))))
+    summaries = StoredTable(spark, summary_path or scratch_path(spark, "coverage"), partition_by=["run_date"])
+    due = in_trailing_days("run_date", as_of, max(windows))
+    if refresh_days is not None and summaries.version():
+        stored = among(materialize(summaries.read().select("run_date").distinct()))
+        due &= in_trailing_days("run_date", as_of, refresh_days) | ~stored.eqNullSafe(True)
+    scope = Scope(audit.scope(max(windows)).sessions.withColumn("run_date", nanos_to_date("started_at")).where(due))
+    summaries.replace_where(due, listings.daily_coverage(audit.tables["listing_history"], scope))
     return listings.trailing_coverage(summaries.read(), as_of, windows)
 
 
@@ -123,7 +136,7 @@ def store_fill_by_session(
 ) -> DataFrame:
     """Each store's required, shipped and held units and its fill rates in every recent run."""
     audit = Audit.of_folder(spark, folder, as_of)
-    return store_fill(audit, audit.scope(days)).select(
+    return store_fill(audit, days).select(
         "session_id",
         *named(store="werks"),
         "run_date",

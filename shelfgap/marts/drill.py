@@ -65,7 +65,7 @@ def _listing_context(listing: DataFrame, groups: DataFrame) -> DataFrame:
     # A hash is enough to drop most rows early, and far more hashes than keys fit in a broadcast.
     key_hash = F.xxhash64(*GRAIN).alias("_hash")
     alerted = (
-        listing.where(among(groups.select("session_id").distinct()))
+        listing.where(among(materialize(groups.select("session_id").distinct())))
         .withColumnRenamed("werks", "store")
         .select("*", key_hash)
         .join(groups.select(key_hash), "_hash", "left_semi")

@@ -1,6 +1,6 @@
 """The marts and their requests over the `alert_history` table of a data folder.
 
-The serving queries answer a batch of named `requests`; the defaults show each kind of parameter.
+The serving queries answer a batch of named `requests`, each a dictionary of parameters.
 """
 
 from collections.abc import Mapping
@@ -18,19 +18,7 @@ from shelfgap.silver.scope import Scope
 from shelfgap.silver.views import conform_sessions
 from shelfgap.sources.tables import Tables, read_table
 
-ALERT_REQUESTS = {
-    "default": {},
-    "day": {"limit": 9999, "run_date": "2024-01-29"},
-    "bad_date": {"limit": 50, "run_date": "yesterday"},
-    "zero": {"limit": 0},
-}
-SESSION_REQUESTS = {"all": {}, "day": {"run_date": "2024-01-28"}, "bad_date": {"run_date": "28/01/2024"}}
-DRILL_REQUESTS = {
-    "session": {},
-    "store": {"store": "W0001"},
-    "category": {"maj_cat": "MEN_TEE"},
-    "both": {"store": "W0001", "maj_cat": "MEN_TEE"},
-}
+UNFILTERED = {"default": {}}
 
 # The mart columns that the alert list and the drill table show.
 ALERT_LIST_COLUMNS = """alert_id rule_id session_id run_date store store_name maj_cat gen_art_number
@@ -73,7 +61,7 @@ def alert_audit(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DA
 
 
 def top_alerts(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, requests: Mapping = ALERT_REQUESTS
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, requests: Mapping = UNFILTERED
 ) -> DataFrame:
     """The most pressing alerts for each request's `limit` and `run_date`."""
     mart = materialize(mart_alerts_top(spark, folder, as_of).select(*ALERT_LIST_COLUMNS))
@@ -84,17 +72,17 @@ def alert_trends(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, days: int | str | None = None
 ) -> DataFrame:
     """The daily rollup of the last `days` days, oldest first."""
-    return serving.recent_days(mart_daily_rollup(spark, folder, as_of), as_of, days)
+    return serving.recent_days(read_table(spark, folder, "alert_history"), as_of, days)
 
 
-def list_sessions(spark: SparkSession, folder: str, requests: Mapping = SESSION_REQUESTS) -> DataFrame:
+def list_sessions(spark: SparkSession, folder: str, requests: Mapping = UNFILTERED) -> DataFrame:
     """The allocator runs to drill into, for each request's `run_date`."""
     sessions = conform_sessions(read_table(spark, folder, "listing_sessions"))
     return serving.answer_all(partial(serving.newest_sessions, sessions), requests)
 
 
 def drill_store_category(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, requests: Mapping = DRILL_REQUESTS
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, requests: Mapping = UNFILTERED
 ) -> DataFrame:
     """The latest successful session's drill rows, for each request's `store` and `maj_cat`."""
     tables = Tables.in_folder(spark, folder)

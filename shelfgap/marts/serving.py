@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.time import in_trailing_days
+from shelfgap.marts.daily import daily_rollup
 from shelfgap.operators.ranking import top_rows
 from shelfgap.operators.reshape import union_all
 
@@ -51,10 +51,10 @@ def most_pressing(
     return top_rows(on_day(ranked_alerts, run_date), order, clamped(limit, DEFAULT_ALERTS, MAX_ALERTS))
 
 
-def recent_days(rollup: DataFrame, as_of: date, days: int | str | None = None) -> DataFrame:
-    """The rows of the daily rollup since `as_of - days`, oldest first."""
+def recent_days(alerts: DataFrame, as_of: date, days: int | str | None = None) -> DataFrame:
+    """The daily rollup since `as_of - days`, oldest first. It is built for just those days, however many."""
     days = clamped(days, DEFAULT_TREND_DAYS, MAX_TREND_DAYS)
-    return top_rows(rollup.where(in_trailing_days("run_date", as_of, days)), [F.asc("run_date")], days + 1)
+    return top_rows(daily_rollup(alerts, as_of, days), [F.asc("run_date")], days + 1)
 
 
 def newest_sessions(sessions: DataFrame, run_date: date | str | None = None) -> DataFrame:

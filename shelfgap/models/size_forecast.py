@@ -11,8 +11,6 @@ from shelfgap.functions.time import nanos_to_date
 from shelfgap.scratch import materialize
 from shelfgap.silver.masters import sized_sales
 
-HISTORY_WEEKS = 8
-
 # The blends on trial: the weight of the median against the mean, and a damping factor.
 BLENDS = tuple(product((1.0, 0.5, 0.0), (1.0, 0.95, 0.9, 0.85)))
 
@@ -21,14 +19,10 @@ def forecast_week(sales: DataFrame, products: DataFrame, first_day: date) -> Dat
     """Forecast the seven days from `first_day`, next to the week before and what was really sold.
 
     Weekly sales of one size are sparse and spiky, so a series is forecast by a damped blend of its
-    median and its mean week. The blend is the one that would have had the least absolute error, over
-    all series, in the last known week. Nothing from `first_day` on enters the forecast.
+    median and its mean over all earlier weeks. The blend is the one that would have had the least absolute
+    error, over all series, in the last known week. Nothing from `first_day` on enters the forecast.
     """
-    series = materialize(_weekly_series(sales, products, first_day))
-
-    # Weeks from before the feed began are not weeks without sales.
-    known_weeks = series.agg(F.expr("greatest(int(max(days_of_history) div 7), 1)")).scalar()
-    history = series.withColumn("weeks", F.slice("weeks", 1, known_weeks))
+    history = materialize(_weekly_series(sales, products, first_day))
 
     trial = _with_levels(history, "if(size(weeks) > 1, slice(weeks, 2, size(weeks)), weeks)")
     # Errors are rounded so that the order of summation cannot decide between equally good blends.
@@ -56,18 +50,28 @@ def _weekly_series(sales: DataFrame, products: DataFrame, first_day: date) -> Da
     """Per series with an earlier sale: `weeks` of units, the latest first, and the forecast week's units."""
     sold = sales.where("sale_qty > 0").where(not_null("store_code", "sales_date"))
     aged = sized_sales(sold, products).withColumn("age", F.datediff(F.lit(first_day), nanos_to_date("sales_date")))
+    weekly = materialize(
+        aged.groupBy("store_code", "maj_cat", "sz", *named(weeks_back="ceil(age / 7)")).agg(
+            *named(units=total("sale_qty"), oldest="max(age)")
+        )
+    )
 
-    def units(weeks_back: int) -> Column:
-        return total(f"if(age BETWEEN {7 * weeks_back - 6} AND {7 * weeks_back}, sale_qty, 0)")
-
-    series = aged.groupBy("store_code", "maj_cat", "sz").agg(
-        *named(
-            weeks=F.array(*(units(back) for back in range(1, HISTORY_WEEKS + 1))),
-            actual_qty=units(0),
-            days_of_history="max(age)",
+    # Weeks in which the feed was silent, or only began, are not weeks without sales.
+    feed_weeks = "filter(collect_set(weeks_back), back -> back > 1 AND back <= max(oldest) div 7)"
+    known_weeks = weekly.agg(F.expr(f"sort_array(array_append({feed_weeks}, 1L))")).scalar()
+    series = weekly.groupBy("store_code", "maj_cat", "sz").agg(
+        *named(units="map_from_entries(collect_list(struct(weeks_back, units)))", oldest="max(oldest)")
+    )
+    return (
+        series.where("oldest > 0")
+        .withColumn("known", known_weeks)
+        .select(
+            "store_code",
+            "maj_cat",
+            "sz",
+            *named(weeks="transform(known, back -> coalesce(units[back], 0))", actual_qty="coalesce(units[0], 0)"),
         )
     )
-    return series.where("days_of_history > 0")
 
 
 def _with_levels(series: DataFrame, weeks: str) -> DataFrame:

@@ -75,3 +75,9 @@ def test_forecast_does_not_see_the_week_it_forecasts(spark):
     )
     assert values(without, "store_code", "forecast_qty") == values(with_later, "store_code", "forecast_qty")
     assert values(with_later.where("store_code = 'W'"), "last_week_qty", "actual_qty", "forecast_qty") == [(4, 50, 4)]
+
+
+def test_forecast_learns_from_all_earlier_weeks(spark):
+    sales = [sale(5.0 if weeks <= 8 else 5_000.0, 7 * weeks) for weeks in range(1, 53)]
+    forecast = forecast_week(frame(spark, "daily_sales", sales), frame(spark, "product_master", PRODUCTS), FIRST_DAY)
+    assert forecast.first().forecast_qty > 1_000

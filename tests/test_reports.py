@@ -7,14 +7,14 @@ from datetime import timedelta
 
 import pytest
 
-from shelfgap.dashboard import drilldown, today, trends
+from shelfgap.dashboard import drilldown, requests, today, trends
 from shelfgap.diagnostics.queries import approx_listing_coverage, dc_transfer_plan
 from shelfgap.diagnostics.stock import transfer_plan
 from shelfgap.marts import daily, serving
 from shelfgap.marts.queries import approx_rule_daily_kpis
 from shelfgap.sqltext import statement
 from tests import brute_force
-from tests.builders import TODAY, alerts_of, allocated, frame, listed, values
+from tests.builders import TODAY, alerts_of, allocated, frame, listed, session, tables_of, values, write_folder
 from tests.comparison import assert_same_rows, duckdb_over, sql_rows
 
 
@@ -103,6 +103,64 @@ def test_a_drill_path_can_pass_through_null_values_and_must_name_a_dimension(spa
         drilldown.children(sized, ["TEE", "werks"])
 
 
+def test_any_session_can_be_drilled_and_narrowed_to_a_store(spark):
+    listing = [listed(opt_req=10.0, clr="INK"), listed(werks="V", opt_req=6.0), listed(gen_art_number=2, opt_req=2.0)]
+    tables = tables_of(spark, listing_history=listing, alloc_history=[allocated(1.0, alloc_qty=2.0, sz="M")])
+    figures = ("position", "combo", "gap", "shipped", "parent_req", "parent_gap")
+    assert values(requests.drill_request(tables, "S", "combo", ["TEE", "CLR"]), *figures) == [
+        (1, "INK", 8, 1, 18, 16),
+        (2, None, 8, 0, 18, 16),
+    ]
+    assert set(values(requests.drill_request(tables, "S", "grid", ["TEE"], store="V"), "req", "parent_req")) == {(6, 6)}
+    lines = requests.drill_request(tables, "S", "store_article", ["TEE", "CLR", None, None])
+    assert values(lines, "position", "store", "gen_art_number") == [(1, "V", 1), (2, "W", 2)]
+    # A made-up injection attempt.
+    assert requests.drill_request(tables, "x' OR '1'='1", "majcat").count() == 0
+
+
+@pytest.mark.parametrize(
+    "serve, parameters",
+    [
+        (requests.drill_request, ("", "majcat")),
+        (requests.drill_request, ("S", "shelf")),
+        (requests.drill_request, ("S", "grid")),
+        (requests.drill_request, ("S", "combo", ["TEE", "werks"])),
+        (requests.leaf_request, ("S", None, 1)),
+        (requests.leaf_request, ("S", "W", "")),
+    ],
+)
+def test_incomplete_requests_are_refused(spark, serve, parameters):
+    with pytest.raises(ValueError):
+        serve(tables_of(spark), *parameters)
+
+
+def test_a_leaf_is_answered_with_either_side_absent(spark):
+    alloc = [allocated(2.0, gen_art_number=0)] * 2
+    tables = tables_of(spark, listing_sessions=[session()], listing_history=[listed(opt_req=3.0)], alloc_history=alloc)
+    sent, needed, neither = (requests.leaf_request(tables, "S", "W", article).first() for article in (0, "1", 2))
+    assert sent[3:9] == ("alloc_only", 0, 2, None, 0, None)
+    assert json.loads(sent.alloc_json) == [row | {"run_date": str(TODAY)} for row in alloc]
+    assert needed[3:8] == ("listing_only", 1, 0, 3, None) and json.loads(needed.listing_json)[0]["elig_reason"] == "OK"
+    assert neither[3:] == ("none", 0, 0, None, None, None, None)
+
+
+def test_trends_reach_as_far_back_as_they_are_asked_to(spark):
+    alerts = history(spark, *({"run_date": TODAY - timedelta(days)} for days in (0, 91, 365, 366)))
+    assert [serving.recent_days(alerts, TODAY, days).count() for days in (None, 365, 999)] == [1, 3, 3]
+
+
+def test_stored_coverage_survives_a_short_request_and_is_used_again(spark, tmp_path):
+    def coverage(name: str, listed_sessions: list[str], **options) -> list[tuple]:
+        sessions, listing = [session("old", 5), session()], [listed(session_id=each) for each in listed_sessions]
+        folder = write_folder(tmp_path / name, listing_sessions=sessions, listing_history=listing)
+        found = approx_listing_coverage(spark, folder, summary_path=str(tmp_path / "days"), **options)
+        return values(found, "window_days", "row_count")
+
+    assert coverage("first", ["old", "S"], windows=[7]) == [(7, 2)]
+    assert coverage("short", ["S"], windows=[1]) == [(1, 1)]
+    assert coverage("again", ["S", "S"], windows=[7], refresh_days=1) == [(7, 3)]
+
+
 def test_leaf_rows_round_trip_through_their_json(spark):
     listing, alloc = listed(parked_at=1706595516327519601, gen_art_desc='a "tée"'), allocated(2.5, sz="")
     subject = {"session_id": "S", "store": "W", "severity": 1.0}

@@ -11,11 +11,17 @@ from tests.comparison import assert_matches_sql, duckdb_over
 
 QUERIES = named_queries()
 
-# Estimates and stepwise algorithms have tests of their own.
-WITHOUT_SQL = {"approx_rule_daily_kpis", "approx_listing_coverage", "alert_incident_groups", "dc_transfer_plan"}
+# Estimates, stepwise algorithms and answers to a caller's requests have tests of their own.
+WITHOUT_SQL = {
+    *("approx_rule_daily_kpis", "approx_listing_coverage", "alert_incident_groups", "dc_transfer_plan"),
+    *("top_alerts", "list_sessions", "drill_store_category", "drill_navigation"),
+}
 
 # Wording, JSON, digests and learned values, which a statement may leave out.
-OPEN_COLUMNS = set("root_cause detail_json row_json finding_id risk cluster_id centre sq_distance forecast_qty".split())
+OPEN_COLUMNS = {
+    *("root_cause", "detail_json", "row_json", "listing_json", "alloc_json", "finding_id"),
+    *("risk", "cluster_id", "centre", "sq_distance", "forecast_qty"),
+}
 
 
 @pytest.fixture(scope="module")
