@@ -8,7 +8,6 @@ from shelfgap.alerts.table import alert_totals
 from shelfgap.audit import Audit
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.time import nanos_to_date, nanos_to_timestamp
-from shelfgap.operators.joins import among
 from shelfgap.plans.jobs import refresh
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import utc_now
@@ -66,7 +65,8 @@ class SalesIngest(RawIngest):
         has_key = not_null("store_code", "article_number", "sales_date")
         self.rejects().append(rows.where(~has_key), delivery)
         sales = rows.where(has_key)
-        known = self.ingested().where(among(sales.select("sales_date").distinct()))
+        raw = self.warehouse.raw
+        known = raw.copies[self.feed].partitions_of(raw.prepare(self.feed, sales)).select(sales.columns)
         super().store(sales.distinct().subtract(known), delivery)
 
     def result(self) -> DataFrame:

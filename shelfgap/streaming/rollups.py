@@ -21,15 +21,15 @@ class DailyKpiRollup(StreamJob):
     name = "daily_kpis"
     feed = "alert_history"
 
-    KEYS = ("month", "run_date", "rule_id")
+    KEYS = ("run_date", "rule_id")
 
     def per_store(self) -> StoredTable:
         """The figures split by store, which keeps the count of distinct stores exact across deliveries."""
-        return self.own_table("per_store", f"{_KPI_COLUMNS}, store string, month date", ["month"])
+        return self.own_table("per_store", f"{_KPI_COLUMNS}, store string", ["run_date"])
 
     def kpis(self) -> StoredTable:
         """The figures per day and rule."""
-        return self.own_table("kpis", f"{_KPI_COLUMNS}, distinct_stores bigint, month date", ["month"])
+        return self.own_table("kpis", f"{_KPI_COLUMNS}, distinct_stores bigint", ["run_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(not_null("run_date")).select(
@@ -37,7 +37,6 @@ class DailyKpiRollup(StreamJob):
             "rule_id",
             "store",
             *named(
-                month="trunc(run_date, 'month')",
                 alert_count="1L",
                 total_lost_qty="lost_qty",
                 total_severity="severity",
@@ -55,7 +54,7 @@ class DailyKpiRollup(StreamJob):
 
     def result(self) -> DataFrame:
         """The figures of every day and rule so far."""
-        return self.kpis().read().drop("month")
+        return self.kpis().read()
 
 
 def _merged_kpis() -> list[Column]:
@@ -74,9 +73,8 @@ class TrailingDemandRollup(StreamJob):
 
     def demand(self) -> StoredTable:
         """The windows' sums."""
-        schema = """audit_day date, store_code string, maj_cat string, sz string,
-                    sale_rows bigint, demand_qty double, week date"""
-        return self.own_table("demand", schema, ["week"])
+        schema = "audit_day date, store_code string, maj_cat string, sz string, sale_rows bigint, demand_qty double"
+        return self.own_table("demand", schema, ["audit_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(not_null("store_code", "sales_date"))
@@ -88,16 +86,12 @@ class TrailingDemandRollup(StreamJob):
             .groupBy(nanos_to_date("sales_date").alias("day"), *self.SERIES)
             .agg(*named(sale_rows="count(*)", demand_qty=total("sale_qty")))
         )
-        windows = (
-            days.withColumn("audit_day", F.explode(F.sequence("day", F.date_add("day", self.DAYS))))
-            .withColumn("week", F.trunc("audit_day", "week"))
-            .drop("day")
-        )
+        windows = days.withColumn("audit_day", F.explode(F.sequence("day", F.date_add("day", self.DAYS)))).drop("day")
         self.demand().merge(windows, self._summed, delivery)
 
     def _summed(self, windows: DataFrame) -> DataFrame:
-        return windows.groupBy("week", "audit_day", *self.SERIES).agg(*totals("sale_rows", "demand_qty"))
+        return windows.groupBy("audit_day", *self.SERIES).agg(*totals("sale_rows", "demand_qty"))
 
     def result(self) -> DataFrame:
         """Every window that has a sale so far."""
-        return self.demand().read().drop("week")
+        return self.demand().read()

@@ -27,7 +27,7 @@ class HoldRatioWatch(StreamJob):
     def quantities(self) -> StoredTable:
         """The sums so far, each with the number of the delivery that last changed it."""
         schema = "session_id string, maj_cat string, ship_qty double, hold_qty double, delivery bigint"
-        return self.own_table("quantities", schema)
+        return self.own_table("quantities", schema, ["session_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(not_null(*self.KEYS)).groupBy(*self.KEYS).agg(*totals("ship_qty", "hold_qty"))
@@ -35,7 +35,7 @@ class HoldRatioWatch(StreamJob):
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         # A replay must not be skipped, since reading the rows is what commits Spark's state.
         # It is harmless, because the rows are totals and not increments.
-        self.quantities().merge(rows.withColumn("delivery", F.lit(delivery.number)), self._latest)
+        self.quantities().merge(materialize(rows.withColumn("delivery", F.lit(delivery.number))), self._latest)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = F.expr("max(struct(delivery, ship_qty, hold_qty)) AS latest")

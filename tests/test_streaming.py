@@ -177,3 +177,29 @@ def test_a_sale_counts_in_eight_windows(replay):
         (17, 3, 2),
         *((day, 2, 3) for day in range(18, 25)),
     ]
+
+
+def sold_on(day: str) -> dict:
+    return {"store_code": "W", "article_number": "A", "sales_date": nanos(day), "sale_qty": 1.0}
+
+
+@pytest.mark.parametrize(
+    "job_type, bystander, changing",
+    [
+        (HoldRatioWatch, allocated(session_id="other"), allocated()),
+        (DailyKpiRollup, *alerts_of({"run_date": TODAY - timedelta(1)}, {})),
+        (TrailingDemandRollup, sold_on("2024-01-02"), sold_on("2024-01-10")),
+        (SalesIngest, sold_on("2024-01-02"), sold_on("2024-01-03")),
+        (DespatchBacklogWatch, {"id": 1, "st_cd": "W"}, {"id": 70_000, "st_cd": "W"}),
+    ],
+)
+def test_a_delivery_opens_no_file_of_another_day_session_or_block(spark, tmp_path, job_type, bystander, changing):
+    tables = tables_of(spark, product_master=[{"article_number": "A", "maj_cat": "TEE", "sz": "M"}])
+    job = job_type(Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "landing"), tables)
+    (tmp_path / "landing").mkdir()
+    for number, row in enumerate([bystander, changing]):
+        for file in tmp_path.glob("warehouse/**/data/**/*.parquet"):
+            file.write_bytes(b"damaged on purpose, to show that it is not read")
+        pq.write_table(arrow_table(job_type.feed, [row]), tmp_path / "landing" / f"{number}.parquet")
+        job.catch_up()
+    assert job.warehouse.retired_folders() == []
