@@ -82,7 +82,7 @@ def _matches_per_word_over(share: float, pattern: str) -> Callable[[Column], Col
 
 
 def _mostly_repeated_lines(text: Column) -> Column:
-    return let(worded_lines(text), lambda lines: repeats_in(lines) > 0.3 * F.size(lines))
+    return let(worded_lines(text), lambda lines: repeats_in(lines) > F.greatest(0.3 * F.size(lines), F.lit(1)))
 
 
 def too_short(n_words: Column) -> Column:
