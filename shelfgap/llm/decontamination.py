@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import Ragged, folded, mix, plain_words, ranges, shingles, slices
+from shelfgap.llm.arrays import Ragged, folded, mix, plain_words, ranges, shingles
 from shelfgap.llm.columns import map_texts, whole_text
 from shelfgap.llm.frames import unused_name
 from shelfgap.scratch import materialize
@@ -26,8 +26,9 @@ SHINGLE_WORDS = 2
 WIDEST_WINDOW = 63
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_WINDOWS_AT_ONCE = 1 << 14
+_WINDOWS_AT_ONCE = 1 << 15
 _CANDIDATES_AT_ONCE = 1 << 20
+_TABLE_STARTS = np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, _WINDOWS_AT_ONCE)
 _MATCHES_TYPE = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
 
@@ -129,27 +130,29 @@ class HammingIndex:
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS).astype(np.uint16)
-        self._tables = []
-        for block in _blocks(fingerprints):
-            values = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(values, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(values, kind="stable") // len(flips)).astype(np.min_scalar_type(len(block)))
-            self._tables.append((counts > 0, np.append(0, np.cumsum(counts)).astype(np.int32), entries))
+        slots = _slots((fingerprints.view(np.uint16).reshape(-1, 1, _BLOCKS) ^ flips[:, None]).ravel())
+        counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
+        self._occupied, self._hits_at_once = counts > 0, max(_CANDIDATES_AT_ONCE // counts.max(), 1)
+        self._offsets = np.append(0, np.cumsum(counts)).astype(np.min_scalar_type(len(slots)))
+        self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.min_scalar_type(len(fingerprints)))
 
     def near(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The (probe, stored fingerprint) pairs within the radius, by position; a pair may come up to four times."""
-        for block, (occupied, offsets, entries) in zip(_blocks(probes), self._tables):
-            hits = np.flatnonzero(occupied.take(block))
-            values = block[hits].astype(np.intp)
-            starts, counts = offsets[values], offsets[values + 1] - offsets[values]
-            for part in slices(counts, _CANDIDATES_AT_ONCE):
-                probe, entry = np.repeat(hits[part], counts[part]), entries[ranges(starts[part], counts[part])]
-                close = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
-                yield from zip(probe[close].tolist(), entry[close].tolist())
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+        slots = _slots(probes.view(np.uint16))
+        hits = self._occupied.take(slots, mode="wrap").nonzero()[0]
+        for first in range(0, len(hits), self._hits_at_once):
+            some = hits[first : first + self._hits_at_once]
+            starts = self._offsets.take(slots[some]).astype(np.intp)
+            counts = self._offsets.take(slots[some] + 1) - starts
+            probe, entry = (some // _BLOCKS).repeat(counts), self._entries.take(ranges(starts, counts))
+            close = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry)) <= self._radius
+            yield from zip(probe[close].tolist(), entry[close].tolist())
+
+
+def _slots(blocks: np.ndarray) -> np.ndarray:
+    """The place of each block value in the four tables laid end to end."""
+    starts = _TABLE_STARTS if len(blocks) <= len(_TABLE_STARTS) else np.resize(_TABLE_STARTS, len(blocks))
+    return blocks + starts[: len(blocks)]
 
 
 def _fingerprint(hashes: np.ndarray) -> np.uint64:

@@ -38,7 +38,7 @@ def test_verbatim_items_are_found_wherever_they_stand(spark, index_bytes):
     texts = [
         items[0],
         f"{items[1]} {prose(50, 1)}",
-        f"{prose(16_370, 2)} {items[2]}",
+        f"{prose(32_750, 2)} {items[2]}",
         f"{items[3]} | {prose(9, 3)} {items[4].replace(' ', ' | ')} {items[3]}",
         f"{prose(40, 4)} {items[5]} {prose(40, 6)}",
         'GROSSE STRASSE "QUOTED" ÉTÉ - ONE\nTWO THREE!',
@@ -46,7 +46,7 @@ def test_verbatim_items_are_found_wherever_they_stand(spark, index_bytes):
     search = Search(index_bytes=index_bytes)
     rows = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, enumerate(items)), search))
     assert [row["item_ids"] for row in rows] == [[0], [1], [2], [3, 4], [5], [6]]
-    assert [row["matches"][0]["first_word"] for row in rows] == [0, 0, 16_370, 0, 40, 0]
+    assert [row["matches"][0]["first_word"] for row in rows] == [0, 0, 32_750, 0, 40, 0]
     assert {row["similarity"] for row in rows} == {1.0}
 
 
