@@ -6,30 +6,41 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, total
 from shelfgap.functions.time import wall_clock
-from shelfgap.operators.ranking import numbered_rows
+from shelfgap.operators.ranking import ROW_ID_BITS
 from shelfgap.operators.reshape import union_all
+from shelfgap.scratch import materialize
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.schemas import ALERT_HISTORY
 from shelfgap.sources.stored_table import StoredTable
 
 
 class RuleRun(NamedTuple):
-    """What a rule found in the sessions of its scope: `size` findings, stored and numbered from 1."""
+    """What a rule found in the sessions of its scope: stored findings, with distinct ids from 1 to `id_span`."""
 
     rule_id: str
     scope: Scope
     findings: DataFrame
-    size: int
+    id_span: int
 
     @classmethod
     def of(cls, rule_id: str, scope: Scope, findings: DataFrame) -> "RuleRun":
-        """Compute the findings. A rule that fails does so here, before any alert is touched."""
-        return cls(rule_id, scope, *numbered_rows(findings, "alert_id"))
+        """Compute the findings. A rule that fails does so here, before any alert is touched.
+
+        Each task numbers its own rows and gets a range of ids as long as the largest task needed, so there
+        is no shuffle and no limit on tasks.
+        """
+        largest = Observation()
+        row = f"monotonically_increasing_id() % {1 << ROW_ID_BITS} + 1"
+        placed = findings.select("*", *named(_task="bigint(spark_partition_id())", _row=row))
+        stored = materialize(placed.observe(largest, *named(tasks="max(_task) + 1", rows="max(_row)")))
+        tasks, rows = (largest.get[name] or 0 for name in ("tasks", "rows"))
+        numbered = stored.select(*findings.columns, *named(alert_id=f"_task * {rows} + _row"))
+        return cls(rule_id, scope, numbered, tasks * rows)
 
 
 def in_rule_scopes(scopes: Mapping[str, Scope]) -> Column:
@@ -67,7 +78,7 @@ class AlertTable(StoredTable):
         highest, alerts = self.highest_id(), []
         for run in runs:
             alerts.append(run.findings.withColumn("alert_id", F.col("alert_id") + highest))
-            highest += run.size
+            highest += run.id_span
         stamped = union_all(alerts).withColumn("created_at", wall_clock(created_at))
         self.replace_where(in_rule_scopes({run.rule_id: run.scope for run in runs}), stamped, {"highest_id": highest})
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.domain import SUCCESS
+from shelfgap.operators.reshape import literal_rows
 from shelfgap.priorities import categories, stores
 from shelfgap.priorities.categories import PRIORITY_DAYS, VARIANTS, Basis
 from shelfgap.runtime import Once
 from shelfgap.scratch import materialize
 from shelfgap.silver.scope import Scope
 from shelfgap.silver.summary import allocation_figures, listing_figures, session_summary
+from shelfgap.sources.schemas import LISTING_HISTORY
 from shelfgap.sources.tables import Tables
 
 
@@ -79,10 +81,11 @@ class Audit:
         def build() -> DataFrame:
             scope = self.scope(widest, None)
             if self._kept_summary:
-                return self._kept_summary(scope)
+                return scope.rows_of(self._kept_summary(scope))
             return materialize(session_summary(self.listing(scope), self.alloc(scope)))
 
-        return self.scope(days, status).rows_of(self._once(("summary", widest), build))
+        built = self._once(("summary", widest), build)
+        return built if (days, status) == (widest, None) else self.scope(days, status).rows_of(built)
 
     def allocated(self, days: int, status: str | None = SUCCESS, count_articles: bool = False) -> DataFrame:
         """The `allocation_figures` of recent sessions, still to be summed. No listing is read just for this."""
@@ -90,7 +93,7 @@ class Audit:
             return self.summary(days, status).where("alloc_rows > 0")
         alloc = self.alloc(self.scope(days, status))
         if count_articles:
-            return session_summary(self.tables["listing_history"].limit(0), alloc)
+            return session_summary(literal_rows(self.spark, [], LISTING_HISTORY.schema), alloc)
         return allocation_figures(alloc)
 
     def category_shares(self, basis: Basis) -> DataFrame:

@@ -39,15 +39,19 @@ def test_replacing_a_scope_clears_silent_sessions_and_spares_everything_else(spa
     assert table.highest_id() == 9
 
 
-def test_ids_run_on_without_gaps_across_tasks_rules_and_refreshes(spark, tmp_path):
+def test_ids_are_unique_and_rising_across_tasks_rules_and_refreshes(spark, tmp_path):
     table, scope = AlertTable(spark, str(tmp_path)), Scope(frame(spark, "listing_sessions", [session()]))
     table.overwrite(history(spark, {"alert_id": 41, "run_date": TODAY - timedelta(40)}))
     old_day = table.read().inputFiles()
     findings = spark.range(1_000, numPartitions=7).selectExpr("'S' AS session_id", f"DATE '{TODAY}' AS run_date")
     runs = [RuleRun.of(rule, scope, findings.selectExpr("*", f"'{rule}' AS rule_id")) for rule in ("R1", "R2", "R3")]
-    for first in (42, 3_042):
+    highest = 41
+    for _ in range(2):
         table.record(runs, datetime(2024, 1, 30))
-        assert values(table.read(), "alert_id") == [(number,) for number in (41, *range(first, first + 3_000))]
+        kept, *ids = [number for (number,) in values(table.read(), "alert_id")]
+        assert kept == 41 and len(set(ids)) == len(ids) == 3_000
+        assert highest < ids[0] and ids[-1] <= table.highest_id() < highest + 3_100
+        highest = ids[-1]
     assert set(old_day) <= set(table.read().inputFiles())
 
 

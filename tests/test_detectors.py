@@ -278,7 +278,10 @@ def test_every_finding_explains_its_own_score(spark, dirty_folder):
     for row in findings:
         payload = json.loads(row.detail_json)
         store, category, recency, weight = (payload[factor] for factor in SCORE_FACTORS)
-        assert row.severity == pytest.approx(row.lost_qty * store * category * recency * weight)
+        others = row.lost_qty * store * recency * weight
+        # R3 gives its category priority to four decimals.
+        slack = abs(others) * 0.5e-4 if row.rule_id == "R3" else None
+        assert row.severity == pytest.approx(others * category, abs=slack)
         assert set(SCORE_FACTORS) < set(payload) <= {*DETECTORS[row.rule_id].evidence, *SCORE_FACTORS}
         assert row.root_cause
 
