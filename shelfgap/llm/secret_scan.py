@@ -187,6 +187,7 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     def kept_parts(wide: Column, ends: Column) -> Column:
         def part(first: Column, end: Column) -> Column:
+            # The decoder takes one byte order mark off the front, which must not be one of the text's own.
             content = F.substring(wide, 4 * first + 1, 4 * (end - first))
             return F.decode(F.concat(F.lit(BOM_UTF32_BE), content), "UTF-32")
 
