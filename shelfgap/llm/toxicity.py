@@ -26,8 +26,12 @@ from shelfgap.scratch import materialize, short_lived_scratch
 # Whole words, and stems of so many bytes, which also catch a word's unseen forms.
 STEM_BYTES = (None, 4, 5, 6)
 
-# A feature must be twice as common among the toxic texts, and that by this many standard errors.
-_MIN_EVIDENCE = 2.5
+# A feature must be this many times as common among the toxic texts, and that by so many standard errors.
+_MIN_RATIO, _MIN_EVIDENCE = 3, 2.5
+
+# Repeating a word is evidence too, up to a point, so that one long text cannot make a feature by itself.
+_TELLING_REPEATS = 4
+
 _COUNTED_BYTES = 4 << 20
 _STEPS, _RATE, _RIDGE = 300, 0.1, 1e-5
 
@@ -60,7 +64,7 @@ def train_toxicity_model(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     with short_lived_scratch(docs.sparkSession):
         examples = materialize(_examples(docs, confirmed, max_toxic, max_unlabelled))
-        features = _telling_features(examples, max_features)
+        features = _telling_features(examples, prior, max_features)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), _logit(prior))
 
@@ -157,23 +161,27 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> tuple[Ragged, np.n
     return columns, np.sqrt((100 * counts[place >= 0] / (words[columns.owners] + 50)).clip(max=1))
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _telling_features(examples: DataFrame, prior: float, limit: int) -> np.ndarray:
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic in (True, False):
                 texts = batch["text"].filter(pc.equal(batch["toxic"], toxic))
                 for rows in text_slices(texts, _COUNTED_BYTES):
-                    found = [_word_features(texts[rows][part])[0].values for part in text_slices(texts[rows])]
+                    parts = (_word_features(texts[rows][part]) for part in text_slices(texts[rows]))
+                    found = [keys.values.repeat(times.clip(max=_TELLING_REPEATS)) for keys, times, _ in parts]
                     feature, count = np.unique(np.concatenate(found), return_counts=True)
                     yield pa.record_batch({"feature": feature, "toxic": count * toxic, "other": count * (not toxic)})
 
-    toxic, other = examples.agg(F.expr("count_if(toxic)"), F.expr("count_if(NOT toxic)")).first()
-    counts = examples.mapInArrow(holders, "feature bigint, toxic bigint, other bigint")
+    sizes = examples.agg(F.expr("count_if(toxic)"), F.expr("count_if(NOT toxic)")).first()
+    toxic, other = (size * _TELLING_REPEATS for size in sizes)
+    counts = examples.mapInArrow(uses, "feature bigint, toxic bigint, other bigint")
     shares = counts.groupBy("feature").agg(
         (F.sum("toxic") / max(toxic, 1)).alias("toxic"), (F.sum("other") / max(other, 1)).alias("other")
     )
     # On the arcsine scale a share's standard error depends only on the number of examples.
     precision = 2 * (toxic * other / max(toxic + other, 1)) ** 0.5
     evidence = precision * (F.asin(F.sqrt("toxic")) - F.asin(F.sqrt("other")))
-    telling = shares.where((evidence >= _MIN_EVIDENCE) & F.expr("toxic >= 2 * other"))
+    # Even a feature that only toxic texts have is no more than 1 / prior times as common among them.
+    ratio = min(_MIN_RATIO, (1 + 1 / prior) / 2)
+    telling = shares.where((evidence >= _MIN_EVIDENCE) & (F.col("toxic") >= ratio * F.col("other")))
     return np.sort(telling.orderBy(evidence.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy())
