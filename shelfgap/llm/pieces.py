@@ -10,8 +10,9 @@ Both directions work row by row, without a shuffle. Tasks get the vocabulary wit
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
+from math import inf
+from operator import add
 from pathlib import Path
 
 import ahocorasick
@@ -28,7 +29,7 @@ from shelfgap.llm.vocabularies import WordCache
 
 SPACE_MARK = "▁"
 
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 20
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -72,7 +73,6 @@ def _refuse_unsupported(proto: ModelProto) -> None:
         "no character mapping": not normalizer.precompiled_charsmap + proto.denormalizer_spec.precompiled_charsmap,
         "all spaces kept and marked": normalizer.escape_whitespaces and not normalizer.remove_extra_whitespaces,
         "no user-defined or unused pieces": all(p.type not in (p.USER_DEFINED, p.UNUSED) for p in proto.pieces),
-        "no piece across words": all(SPACE_MARK not in p.piece.lstrip(SPACE_MARK) for p in proto.pieces),
     }
     if not all(needs.values()):
         raise ValueError("the model must have " + ", ".join(need for need, met in needs.items() if not met))
@@ -107,36 +107,76 @@ def round_trip(text: Column | str, model: PieceModel) -> Column:
     return map_texts(text, start, "ids array<int>, decoded string")
 
 
+class _Followers(dict):
+    """Whether a piece may follow the piece `left`, worked out by merging when it is first asked."""
+
+    def __init__(self, left: str, scores: dict[str, float]):
+        super().__init__()
+        self._left, self._scores = left, scores
+
+    def __missing__(self, right: str) -> bool:
+        """Merging their characters, best score and then leftmost first, must give the two pieces back."""
+        parts = list(self._left + right)
+        while len(parts) > 1:
+            scores = list(map(self._scores.get, map(add, parts, parts[1:]), repeat(-inf)))
+            at = scores.index(max(scores))
+            if scores[at] == -inf:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        self[right] = fits = parts == ([self._left, right] if self._left else [right])
+        return fits
+
+
+class _Compatibility(dict):
+    """The `_Followers` of each piece met so far; the empty piece starts a word."""
+
+    def __init__(self, scores: dict[str, float]):
+        super().__init__()
+        self._scores = scores
+
+    def __missing__(self, left: str) -> _Followers:
+        self[left] = followers = _Followers(left, self._scores)
+        return followers
+
+
 class _Encoder:
     def __init__(self, model: PieceModel):
         self._model = model
         self._matcher = ahocorasick.Automaton()
         self._next_shorter = {}
+        # A word starts wherever a character does and no piece holds its first byte after the byte before.
+        self._cuts = np.tile(np.arange(256) >> 6 != 0b10, (256, 1))
         for piece in model.ids:
             if len(piece) > 1:
                 self._matcher.add_word(piece, (len(piece) - 1, piece))
                 prefixes = (piece[:size] for size in range(len(piece) - 1, 1, -1))
                 self._next_shorter[piece] = next((prefix for prefix in prefixes if prefix in model.ids), piece[0])
+                for pair in pairwise(piece.encode()):
+                    self._cuts[pair] = False
         self._matcher.make_automaton()
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._survive_merging)
+        self._compatible = _Compatibility(model.scores)
         self._words = WordCache(self._word_ids)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if sum(map(len, self._compatible.values())) > _CACHED_PAIRS:
+            self._compatible.clear()
         texts = pc.replace_substring(texts, SPACE_MARK, " ")
         if self._model.adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data = Ragged.of_bytes(texts)
-        spaces = data.values == ord(" ")
-        return self._words.encode(data, spaces & ~np.roll(spaces, 1)).to_arrow()
+        byte_pairs = np.roll(data.values, 1).astype(np.uint16) << 8 | data.values
+        return self._words.encode(data, self._cuts.take(byte_pairs)).to_arrow()
 
     def _word_ids(self, word: str) -> list[int]:
-        known, ids = self._model.ids, []
-        for piece in self._split(word):
-            if piece in known:
-                ids.append(known[piece])
-            else:
-                ids.extend(self._model.byte_ids[byte] for byte in piece.encode())
-        return ids
+        pieces = self._split(word)
+        try:
+            return list(map(self._model.ids.__getitem__, pieces))
+        except KeyError:
+            return [number for piece in pieces for number in self._with_byte_fallback(piece)]
+
+    def _with_byte_fallback(self, piece: str) -> list[int]:
+        known = self._model.ids
+        return [known[piece]] if piece in known else [self._model.byte_ids[byte] for byte in piece.encode()]
 
     def _split(self, word: str) -> list[str]:
         """The pieces of a word; a character outside the vocabulary is a piece of its own.
@@ -144,18 +184,17 @@ class _Encoder:
         Only one valid row of pieces can end at any position. A position that led nowhere once therefore
         never needs another try, which keeps the search linear in the word's length.
         """
-        longest = list(word)
+        longest, size = list(word), len(word)
         for last, (reach, match) in self._matcher.iter(word):
             longest[last - reach] = match
 
         compatible, next_shorter = self._compatible, self._next_shorter
-        failed = bytearray(len(word) // 8 + 1)
+        failed = bytearray(size // 8 + 1)
         chosen, at, piece = [""], 0, longest[0]
         while True:
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and compatible(chosen[-1], piece):
+            if compatible[chosen[-1]][piece] and not failed[(end := at + len(piece)) >> 3] >> (end & 7) & 1:
                 chosen.append(piece)
-                if end == len(word):
+                if end == size:
                     return chosen[1:]
                 at, piece = end, longest[end]
             else:
@@ -165,14 +204,6 @@ class _Encoder:
                     at -= len(piece)
                 piece = next_shorter[piece]
 
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging their characters, best score and then leftmost first, gives the two pieces back."""
-        scores, parts = self._model.scores, list(left + right)
-        while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
-
 
 class _Decoder:
     def __init__(self, model: PieceModel):
