@@ -26,9 +26,9 @@ SHINGLE_WORDS = 2
 WIDEST_WINDOW = 63
 
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
+_BLOCK_FLAGS = np.array([1, 2, 4, 8], np.uint8)
 _WINDOWS_AT_ONCE = 1 << 15
 _CANDIDATES_AT_ONCE = 1 << 20
-_TABLE_STARTS = np.tile(np.arange(_BLOCKS) * _BLOCK_VALUES, _WINDOWS_AT_ONCE)
 _MATCHES_TYPE = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
 
@@ -103,20 +103,22 @@ def window_fingerprints(hashes: np.ndarray, widest: int) -> Iterator[tuple[int,
     the counters' signs is the fingerprint. The array is reused for the next width.
     """
     ones = np.append(hashes, np.zeros(widest, np.uint64))
-    zeros = ~ones
-    planes = [np.full(len(hashes), ~np.uint64(0)) for _ in range(max(widest.bit_length(), 2))]
+    zeros, spare = ~ones, np.empty_like(hashes)
+    planes = [np.full(len(hashes), ~np.uint64(0))]
     for width in range(1, widest + 1):
-        if width % 2:
-            carry = zeros[width - 1 :][: len(hashes)]
-            for plane in planes:
-                overflow = plane & carry
-                plane ^= carry
-                carry = overflow
-        else:
-            borrow = ones[width - 1 :][: len(hashes)].copy()
-            for plane in planes:
-                plane ^= borrow
-                borrow &= plane
+        if len(planes) < width.bit_length():
+            planes.append(planes[-1].copy())
+        # An odd step adds the new shingle's zeros, an even one takes off its ones.
+        ripple = (zeros if width % 2 else ones)[width - 1 :][: len(hashes)].copy()
+        for plane in planes[:-1]:
+            if width % 2:
+                np.bitwise_and(plane, ripple, out=spare)
+                plane ^= ripple
+                ripple, spare = spare, ripple
+            else:
+                plane ^= ripple
+                ripple &= plane
+        planes[-1] ^= ripple
         yield width, planes[-1][: max(len(hashes) - width + 1, 0)]
 
 
@@ -124,37 +126,36 @@ class HammingIndex:
     """Finds all stored fingerprints within `radius` bits of a probe.
 
     Two fingerprints that close differ by at most `radius // 4` bits in one of their four 16-bit blocks.
-    Each block has a table that lists a fingerprint under all the values that near to its own.
+    Each block has a table that lists a fingerprint under all the values that near to its own. Most probes
+    find nothing, which a table of four flags per value, small enough for the processor's cache, tells first.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS).astype(np.uint16)
-        slots = _slots((fingerprints.view(np.uint16).reshape(-1, 1, _BLOCKS) ^ flips[:, None]).ravel())
+        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        values = fingerprints.view(np.uint16).reshape(-1, 1, _BLOCKS) ^ flips[:, None]
+        slots = (values * _BLOCKS + np.arange(_BLOCKS)).ravel()
         counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._occupied, self._hits_at_once = counts > 0, max(_CANDIDATES_AT_ONCE // counts.max(), 1)
+        self._flags = (counts > 0).reshape(-1, _BLOCKS) @ _BLOCK_FLAGS
         self._offsets = np.append(0, np.cumsum(counts)).astype(np.min_scalar_type(len(slots)))
         self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.min_scalar_type(len(fingerprints)))
+        self._hits_at_once = max(_CANDIDATES_AT_ONCE // counts.max(), 1)
 
     def near(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
         """The (probe, stored fingerprint) pairs within the radius, by position; a pair may come up to four times."""
-        slots = _slots(probes.view(np.uint16))
-        hits = self._occupied.take(slots, mode="wrap").nonzero()[0]
+        values = probes.view(np.uint16)
+        flags = self._flags.take(values, mode="wrap").view(np.uint32) & _BLOCK_FLAGS.view(np.uint32)[0]
+        hits = (flags.view(np.uint8) != 0).nonzero()[0]
         for first in range(0, len(hits), self._hits_at_once):
             some = hits[first : first + self._hits_at_once]
-            starts = self._offsets.take(slots[some]).astype(np.intp)
-            counts = self._offsets.take(slots[some] + 1) - starts
+            slots = values.take(some).astype(np.intp) * _BLOCKS + (some & (_BLOCKS - 1))
+            starts = self._offsets.take(slots).astype(np.intp)
+            counts = self._offsets.take(slots + 1) - starts
             probe, entry = (some // _BLOCKS).repeat(counts), self._entries.take(ranges(starts, counts))
             close = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry)) <= self._radius
             yield from zip(probe[close].tolist(), entry[close].tolist())
 
 
-def _slots(blocks: np.ndarray) -> np.ndarray:
-    """The place of each block value in the four tables laid end to end."""
-    starts = _TABLE_STARTS if len(blocks) <= len(_TABLE_STARTS) else np.resize(_TABLE_STARTS, len(blocks))
-    return blocks + starts[: len(blocks)]
-
-
 def _fingerprint(hashes: np.ndarray) -> np.uint64:
     ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
     return np.packbits(2 * ones >= len(hashes)).view(np.uint64)[0]
