@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfgap.files import Folder
-from shelfgap.operators.joins import among
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.runtime import run_concurrently
-from shelfgap.scratch import materialize
 
 COMPACT_BYTES = 128 << 20
 
+# What Spark calls the folder of a null key.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Delivery(NamedTuple):
     """One micro-batch of one stream. A table applies a delivery once, however often it is replayed."""
@@ -167,11 +168,13 @@ class StoredTable:
         self.overwrite_partitions(combine(self.partitions_of(changes).unionByName(changes)), delivery)
 
     def partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored partitions to which `rows`, whose partition columns are never null, would belong."""
-        stored = self.read()
-        for key in self.partition_by if self.version() else ():
-            stored = stored.where(among(materialize(rows.select(key).distinct())))
-        return stored
+        """The stored partitions to which `rows` would belong. The others' folders are not even listed."""
+        stored = self.partitions()
+        if not (stored and self.partition_by):
+            return self.read()
+        levels = [F.coalesce(F.col(key).cast("string"), F.lit(_NULL_FOLDER)) for key in self.partition_by]
+        wanted = self._with_folder_names(rows).select(F.concat_ws("/", *levels)).distinct()
+        return self.read(skipping=stored - {name for (name,) in wanted.collect()})
 
     def compact(self, target_bytes: int = COMPACT_BYTES) -> None:
         """Merge each partition's small folders into sorted files of up to `target_bytes`. No row changes.
@@ -248,7 +251,7 @@ class StoredTable:
 
     def _write_as_dealt(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
-        rows = rows.withColumns({key: _folder_name(key) for key in self._text_keys(rows.schema)})
+        rows = self._with_folder_names(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
@@ -264,6 +267,9 @@ class StoredTable:
         keys = {key: _key_value(key) for key in self._text_keys(schema)}
         return rows.select(*schema.names, folder).withColumns(keys)
 
+    def _with_folder_names(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({key: _folder_name(key) for key in self._text_keys(rows.schema)})
+
     def _text_keys(self, schema: StructType) -> list[str]:
         return [key for key in self.partition_by if isinstance(schema[key].dataType, StringType)]
 

@@ -1,6 +1,7 @@
 """Stored tables change all at once or not at all, and scratch tables live on shared storage."""
 
 from contextlib import nullcontext
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import unquote, urlparse
@@ -16,6 +17,7 @@ from shelfgap.sources.stored_table import ConcurrentWrite, Delivery, StoredTable
 from tests.builders import values
 
 SCHEMA = "key string, amount int"
+ODD_KEYS = [None, "", " ", "007", "a/b=c%20", "état", "~41", "x\n", "__HIVE_DEFAULT_PARTITION__", "plain-1"]
 
 
 @pytest.fixture
@@ -29,10 +31,25 @@ def rows(spark):
 
 
 def test_odd_partition_keys_read_back_unchanged_and_can_be_replaced(table, rows):
-    keys = [None, "", " ", "007", "a/b=c%20", "état", "~41", "x\n", "__HIVE_DEFAULT_PARTITION__", "plain-1"]
-    table.overwrite(rows(*((key, amount) for key in keys for amount in (1, 2))))
+    table.overwrite(rows(*((key, amount) for key in ODD_KEYS for amount in (1, 2))))
     table.replace_where(F.col("amount") == 2, rows())
-    assert values(table.read()) == values(rows(*((key, 1) for key in keys)))
+    assert values(table.read()) == values(rows(*((key, 1) for key in ODD_KEYS)))
+
+
+def test_looking_up_a_partition_lists_no_other(table, rows):
+    table.overwrite(rows(*((key, 1) for key in ODD_KEYS)))
+    for key in ODD_KEYS:
+        found = table.partitions_of(rows((key, 2), ("never stored", 2)))
+        assert (values(found), len(found.inputFiles())) == ([(key, 1)], 1)
+    assert values(table.partitions_of(rows())) == []
+
+
+def test_partitions_are_looked_up_by_all_their_keys_together(spark, tmp_path):
+    schema, days = "day date, block int, amount int", [date(2024, 1, 2), date(987, 6, 5)]
+    table = StoredTable(spark, str(tmp_path), schema, partition_by=["day", "block"])
+    table.overwrite(literal_rows(spark, [(day, block, 1) for day in days for block in (-1, 7)], schema))
+    wanted = literal_rows(spark, [(days[0], -1, 1), (days[1], 7, 1)], schema)
+    assert values(table.partitions_of(wanted)) == values(wanted)
 
 
 def test_a_failed_write_changes_nothing(table, rows):
