@@ -98,7 +98,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose text resembles a learned language by more than `min_score`."""
+    """The rows, unchanged, whose text resembles a learned language by more than `min_score`.
+
+    Null and letterless texts go. The cosine grows with a text's length, so one of a few words may go too.
+    """
     return docs.where(language_of("text", model)["score"] > min_score)
 
 
