@@ -1,30 +1,34 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-Every window of a document that is as long as some item gets a 64-bit SimHash of its word shingles. A
-multi-index over the items' fingerprints (Norouzi, Punjani and Fleet, 2012) returns all of them within a
-Hamming radius, and the exact weighted Jaccard similarity of the shingles decides on each candidate.
+An item is compared with the windows of a document that are as long as it is, or cut short by an end of the
+document, by the weighted Jaccard similarity of their word shingles. An index of the items' shingles rules out
+the windows that share too little to reach the threshold, and all others are scored exactly, so no match is lost.
 Letter case and punctuation are ignored. The corpus is never shuffled.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import Ragged, folded, mix, plain_words, ranges, shingles
+from shelfgap.llm.arrays import Ragged, folded, mix, plain_words, ranges, shingles, slices
 from shelfgap.llm.columns import map_texts, whole_text
 from shelfgap.llm.frames import unused_name
 from shelfgap.scratch import materialize
 
 SHINGLE_WORDS = 2
 
-# A longer item is looked for by each of its parts of this many shingles, and then verified at its full size.
+# A longer item is fingerprinted in parts of this many shingles, and then verified at its full size.
 WIDEST_WINDOW = 63
 
+# Weights are whole numbers, so that running sums are exact and equal windows tie.
+_FULL_WEIGHT = 1 << 36
+
+_FLAG_MASK = (1 << 20) - 1
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _BLOCK_FLAGS = np.array([1, 2, 4, 8], np.uint8)
 _WINDOWS_AT_ONCE = 1 << 15
@@ -35,15 +39,16 @@ _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64()
 
 @dataclass(frozen=True)
 class Search:
-    """An item matches a window whose similarity is `threshold` or more.
+    """An item matches a window whose similarity is `threshold` or more, which must be above 0.
 
-    Verbatim items are always found; edited ones when their fingerprint moved by at most `radius` bits.
+    Every such window is found. Giving a `radius` asks for close copies instead: only windows whose 64-bit
+    SimHash lies within that many bits of the item's are candidates, which leaves out many edited items.
     Items under `min_words` words occur by chance and are not looked for. The application and each task hold
     about `index_bytes` of the benchmark at most; each further such part takes another pass over the corpus.
     """
 
     threshold: float = 0.6
-    radius: int = 11
+    radius: int | None = None
     min_words: int = 5
     index_bytes: int = 8 << 20
 
@@ -166,67 +171,131 @@ def _shingle_hashes(texts: pa.Array) -> Ragged:
     return Ragged(mix(found.values), found.offsets)
 
 
-class _Scanner:
-    def __init__(self, items: pa.Table, holders: pa.Table, search: Search):
-        self._threshold, radius = search.threshold, search.radius
-        self._item_ids = items["item_id"].to_pylist()
-        signed = Ragged.of_lists(items["shingles"])
-        self._items = Ragged(signed.values.view(np.uint64), signed.offsets)
-        weights = 1 / (1 + np.log(holders["count"].to_numpy()))
-        self._weights = dict(zip(holders["shingle"].to_numpy().view(np.uint64).tolist(), weights.tolist()))
+class _SharedShingles:
+    """Finds every window that can reach the threshold.
+
+    The union weighs at least as much as the item, so such a window shares `threshold` of the item's weight.
+    The commonest shingles, up to half of that, are taken as shared without looking: a template's would
+    otherwise bring up all its items. The rest must be met within the item's length.
+    """
 
+    def __init__(self, items: Ragged, weights: Ragged, threshold: float):
+        self._sizes, self._needed = items.sizes, np.empty(len(items), np.int64)
+        indexed = np.zeros(len(items.values), bool)
+        for item, (hashes, weight) in enumerate(zip(items, weights)):
+            _, places, counts = np.unique(hashes, return_index=True, return_counts=True)
+            order = np.argsort(weight[places])
+            places, amounts = places[order], (weight[places] * counts)[order]
+            least = int(threshold * weight.sum() * (1 - 1e-12))
+            granted = (np.cumsum(amounts) <= least // 2) & (weight[places] < _FULL_WEIGHT)
+            self._needed[item] = least - amounts[granted].sum()
+            indexed[items.offsets[item] + places[~granted]] = True
+        self._keys, self._owners, self._weights = items.where(indexed), items.owners[indexed], weights.values[indexed]
+        self._flags = np.zeros(_FLAG_MASK + 1, bool)
+        self._flags[self._keys.values & _FLAG_MASK] = True
+
+    def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Runs of windows to be scored: the document, the item, and the first and last start in the document."""
+        places = np.flatnonzero(self._flags[docs.values & _FLAG_MASK])
+        places = places[np.argsort(docs.values[places])]
+        firsts, ends = (np.searchsorted(docs.values[places], self._keys.values, side) for side in ("left", "right"))
+        counts = ends - firsts
+        for some in slices(self._keys.sums(counts), _CANDIDATES_AT_ONCE):
+            keys = np.arange(self._keys.offsets[some.start], self._keys.offsets[some.stop])
+            yield from self._dense_runs(docs, keys.repeat(counts[keys]), places[ranges(firsts[keys], counts[keys])])
+
+    def _dense_runs(self, docs: Ragged, keys: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The windows over each hit from which on, within the item's length, its hits have the needed weight."""
+        spots = self._owners[keys] * len(docs.values) + places
+        order = np.argsort(spots)
+        spots, keys, places = spots[order], keys[order], places[order]
+        item, doc = self._owners[keys], docs.owners[places]
+        reach = np.minimum(self._sizes[item], docs.offsets[doc + 1] - places)
+        before = np.append(0, np.cumsum(self._weights[keys]))
+        dense = before[np.searchsorted(spots, spots + reach)] - before[:-1] >= self._needed[item]
+
+        item, doc, at = item[dense], doc[dense], places[dense] - docs.offsets[doc[dense]]
+        is_new = (np.diff(item, prepend=-1) != 0) | (np.diff(doc, prepend=-1) != 0)
+        is_new |= np.diff(at, prepend=0) > self._sizes[item]
+        for first, end in pairwise([*np.flatnonzero(is_new), len(at)]):
+            yield doc[first], item[first], at[first] - self._sizes[item[first]] + 1, at[end - 1]
+
+
+class _NearFingerprints:
+    """Finds the windows whose SimHash is near an item's, by a multi-index (Norouzi, Punjani and Fleet, 2012)."""
+
+    def __init__(self, items: Ragged, radius: int):
         # By width, the (item, offset) of each fingerprinted window.
         self._windows: dict[int, list[tuple[int, int]]] = {}
-        for item, size in enumerate(self._items.sizes.tolist()):
-            if size and size + SHINGLE_WORDS - 1 >= search.min_words:
-                width = min(size, WIDEST_WINDOW)
-                offsets = [*range(0, size - width, width), size - width]
-                self._windows.setdefault(width, []).extend((item, offset) for offset in offsets)
+        for item, size in enumerate(items.sizes.tolist()):
+            width = min(size, WIDEST_WINDOW)
+            offsets = [*range(0, size - width, width), size - width]
+            self._windows.setdefault(width, []).extend((item, offset) for offset in offsets)
         self._indexes = {
-            width: HammingIndex(np.array([_fingerprint(self._items[i][at : at + width]) for i, at in windows]), radius)
+            width: HammingIndex(np.array([_fingerprint(items[i][at : at + width]) for i, at in windows]), radius)
             for width, windows in self._windows.items()
         }
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        docs = _shingle_hashes(texts)
-        owners = docs.owners
-        best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(docs))]
-        for middle, start, item in self._candidates(docs.values):
-            doc = owners[middle]
-            verdict = self._verified(docs[doc], start - docs.offsets[doc], self._items[item].tolist())
-            if verdict[0] >= self._threshold:
-                best[doc][item] = max(best[doc].get(item, verdict), verdict)
-        rows = [[(self._item_ids[item], score, -back) for item, (score, back) in found.items()] for found in best]
-        return pa.array(rows, _MATCHES)
-
-    def _candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The windows near an item's: where their middle is, where the item would start, and the item."""
-        widest = max(self._indexes, default=0)
+    def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
+        """Like `_SharedShingles.candidates`. A fingerprint changes little as its window moves, hence the margin."""
+        hashes, owners, widest = docs.values, docs.owners, max(self._indexes, default=0)
         for base in range(0, len(hashes), _WINDOWS_AT_ONCE):
             for width, fingerprints in window_fingerprints(hashes[base : base + _WINDOWS_AT_ONCE + widest], widest):
                 if width in self._indexes:
                     for at, entry in set(self._indexes[width].near(fingerprints[:_WINDOWS_AT_ONCE])):
-                        item, offset = self._windows[width][entry]
-                        yield base + at + width // 2, base + at - offset, item
+                        (item, offset), doc = self._windows[width][entry], owners[base + at + width // 2]
+                        start = base + at - offset - docs.offsets[doc]
+                        yield doc, item, start - width // 2, start + width // 2
 
-    def _verified(self, doc: np.ndarray, start: int, item: list[int]) -> tuple[float, int]:
-        """The similarity and negated start of a candidate, or of the window aligned with the item if that is better.
 
-        A fingerprint changes little when its window moves, so a candidate may lie some words beside the item.
-        """
-
-        def window(at: int) -> list[int]:
-            return doc[max(at, 0) : max(at + len(item), 0)].tolist()
-
-        places = {shingle: place for place, shingle in enumerate(item)}
-        votes = Counter(at - places[each] for at, each in enumerate(window(start), max(start, 0)) if each in places)
-        starts = {start, *dict(votes.most_common(1))}
-        return max((self._similarity(window(at), item), -max(at, 0)) for at in starts)
-
-    def _similarity(self, window: list[int], item: list[int]) -> float:
-        ours, theirs = Counter(window), Counter(item)
+class _Scanner:
+    def __init__(self, items: pa.Table, holders: pa.Table, search: Search):
+        sizes = Ragged.of_lists(items["shingles"]).sizes
+        items = items.filter(pa.array((sizes > 0) & (sizes + SHINGLE_WORDS - 1 >= search.min_words)))
+        self._threshold = search.threshold
+        self._item_ids = items["item_id"].to_pylist()
+        signed = Ragged.of_lists(items["shingles"])
+        self._items = Ragged(signed.values.view(np.uint64), signed.offsets)
+        counts = dict(zip(holders["shingle"].to_pylist(), holders["count"].to_pylist()))
+        weights = _FULL_WEIGHT / (1 + np.log([counts.get(shingle, 1) for shingle in signed.values.tolist()]))
+        self._weights = Ragged(weights.round().astype(np.int64), signed.offsets)
+        if search.radius is None:
+            self._index = _SharedShingles(self._items, self._weights, search.threshold)
+        else:
+            self._index = _NearFingerprints(self._items, search.radius)
 
-        def weight(counts: Counter) -> float:
-            return sum(n * (self._weights.get(shingle, 1) if shingle in theirs else 1) for shingle, n in counts.items())
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        docs = _shingle_hashes(texts)
+        best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(docs))]
+        for doc, item, first, last in self._index.candidates(docs):
+            verdict = self._best_window(docs[doc], item, first, last)
+            if verdict[0] >= self._threshold:
+                best[doc][item] = max(best[doc].get(item, verdict), verdict)
+        rows = [[(self._item_ids[item], score, -back) for item, (score, back) in found.items()] for found in best]
+        return pa.array(rows, _MATCHES)
 
-        return weight(ours & theirs) / weight(ours | theirs)
+    def _best_window(self, doc: np.ndarray, item: int, first: int, last: int) -> tuple[float, int]:
+        """The highest similarity among the windows that start from `first` to `last`, and the negated start."""
+        hashes, weights = self._items[item], self._weights[item]
+        size, begin = len(hashes), max(first, 0)
+        text, starts = doc[begin : last + size], np.arange(first, last + 1)
+        distinct, places, counts = np.unique(hashes, return_index=True, return_counts=True)
+        codes = np.searchsorted(distinct, text) % len(distinct)
+        in_item = distinct[codes] == text
+        text_weights = np.where(in_item, weights[places[codes]], _FULL_WEIGHT)
+
+        # A shingle that the item has n times is shared by the windows that start after its n-th previous occurrence.
+        hits = np.flatnonzero(in_item)
+        hits = hits[np.argsort(codes[hits], kind="stable")]
+        back = np.arange(len(hits)) - counts[codes[hits]]
+        previous = hits[np.maximum(back, 0)]
+        is_repeat = (back >= 0) & (codes[previous] == codes[hits]) & (previous > hits - size)
+        steps = np.zeros(len(starts) + 1, np.int64)
+        for after, sign in ((np.where(is_repeat, previous, hits - size), 1), (hits, -1)):
+            np.add.at(steps, np.searchsorted(starts, begin + after, "right"), sign * text_weights[hits])
+        shared = np.cumsum(steps[:-1])
+
+        before = np.append(0, np.cumsum(text_weights))
+        held = before.take(starts - begin + size, mode="clip") - before.take(starts - begin, mode="clip")
+        similarities = shared / (weights.sum() + held - shared)
+        return float(similarities.max()), -max(int(starts[similarities.argmax()]), 0)

@@ -1,5 +1,10 @@
 """Fingerprints and the Hamming index against brute force, and planted benchmark items."""
 
+import math
+import random
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -13,6 +18,27 @@ def benchmark_of(spark, items):
     return literal_rows(spark, items, "item_id bigint, text string")
 
 
+def plain_matches(text: str, items: list[str], threshold: float) -> list[tuple]:
+    """The (item, similarity, first word) of each item's best window, from trying every start."""
+    doc, bags = list(pairwise(text.split())), [Counter(pairwise(item.split())) for item in items]
+    holders = Counter(shingle for bag in bags for shingle in bag)
+
+    def weight(counts: Counter, bag: Counter) -> float:
+        return math.fsum(n / (1 + math.log(holders[each])) if each in bag else n for each, n in counts.items())
+
+    def scored(bag: Counter, at: int) -> tuple[float, int]:
+        window = Counter(doc[max(at, 0) : at + bag.total()])
+        return round(weight(window & bag, bag) / weight(window | bag, bag), 12), -max(at, 0)
+
+    best = [max(scored(bag, at) for at in range(1 - bag.total(), len(doc))) for bag in bags]
+    return [(item, pytest.approx(score), -back) for item, (score, back) in enumerate(best) if score >= threshold]
+
+
+def matches_of(spark, texts, items, search) -> list[list[tuple]]:
+    rows = by_id(find_contamination(documents(spark, texts), benchmark_of(spark, enumerate(items)), search))
+    return [[tuple(match.values()) for match in row["matches"]] for row in rows]
+
+
 @pytest.mark.parametrize("widest", [1, 2, 4, 31, 32, 63])
 def test_fingerprints_are_the_majority_of_each_window(widest):
     hashes = np.random.default_rng(0).integers(0, 2**64, 70, np.uint64) & np.uint64(2**64 - 2) | np.uint64(2)
@@ -61,6 +87,34 @@ def test_edited_items_are_found_and_fragments_are_not(spark):
     assert not any(row["contaminated"] for row in rows[100:])
 
 
+def test_edited_and_clipped_items_are_found_down_to_the_threshold(spark):
+    # The items and their damaged copies are made up for the test.
+    items = [prose(size, size) for size in (6, 15, 21, 30, 44, 90)]
+    copies = [edited(item, changes, changes) for item in items for changes in range(1, 6)]
+    for words in map(str.split, items):
+        copies += [" ".join(part) for part in (words[: len(words) * 4 // 5], words[len(words) // 3 :])]
+    texts = copies + [f"{prose(9, 500 + k)} {copy} {prose(9, 700 + k)}" for k, copy in enumerate(copies)]
+    expected = [plain_matches(text, items, 0.6) for text in texts]
+    assert sum(score.expected < 0.7 for found in expected for _, score, _ in found) >= 10
+    assert matches_of(spark, texts, items, Search()) == expected
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6])
+def test_repeated_and_common_shingles_score_as_in_a_plain_search(spark, threshold):
+    draw, words = random.Random(3), ["red", "green", "blue", "grey"]
+    items = [" ".join(draw.choices(words, k=size)) for size in (5, 6, 9, 14, 25)]
+    texts = [" ".join(draw.choices(words, k=size)) for size in range(60)]
+    expected = [plain_matches(text, items, threshold) for text in texts]
+    assert any(expected)
+    assert matches_of(spark, texts, items, Search(threshold)) == expected
+
+
+def test_a_radius_asks_for_close_copies_only(spark):
+    items = [prose(40, 1), prose(150, 2)]
+    texts = [f"{prose(7, 3)} {items[0]}", items[1], edited(items[0], 4, 1)]
+    assert matches_of(spark, texts, items, Search(radius=0)) == [[(0, 1.0, 7)], [(1, 1.0, 0)], []]
+
+
 def test_a_shared_template_alone_is_no_match(spark):
     template = prose(40, 1)
     items = [f"{template} {prose(8, 10 + k)}" for k in range(50)]
