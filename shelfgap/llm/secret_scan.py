@@ -11,7 +11,9 @@ import math
 from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from string import ascii_letters, ascii_uppercase, digits, hexdigits
+from functools import reduce
+from operator import or_
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,10 @@ class Shape:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of the `alphabet` are secret if some `window` characters have an entropy of `min_bits` each."""
+    """Runs of the `alphabet` are secret if some `window` characters have an entropy of `min_bits` each.
+
+    Classes of the same kind and alphabet are alternatives: a run that passes any of them gives one span.
+    """
 
     kind: str
     alphabet: str
@@ -39,6 +44,7 @@ class CharacterClass:
 
 
 _SPAN_FIELDS = ("kind", "start", "end")
+_BASE64 = ascii_letters + digits + "+/_-"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
 
 SHAPES = (
@@ -52,7 +58,9 @@ SHAPES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", hexdigits, 24, 3.1),
     CharacterClass("entropy_base36", ascii_uppercase + digits, 20, 3.5),
-    CharacterClass("entropy_base64", ascii_letters + digits + "+/_-", 24, 4.0),
+    CharacterClass("entropy_base64", _BASE64, 20, 3.7),
+    CharacterClass("entropy_base64", _BASE64, 24, 4.0),
+    CharacterClass("entropy_lower_base36", ascii_lowercase + digits, 20, 3.5),
 )
 
 # Candidates in which one of these is found are harmless.
@@ -79,7 +87,10 @@ def secret_spans(
     """
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
     scans = [(shape.kind, shape.pattern, _has(shape.needs)) for shape in shapes]
-    scans += [(each.kind, _long_runs(each), _is_random(each, allowed)) for each in classes]
+    alternatives: dict[tuple[str, str], list[CharacterClass]] = {}
+    for each in classes:
+        alternatives.setdefault((each.kind, each.alphabet), []).append(each)
+    scans += [(kind, _long_runs(group), _is_random(group, allowed)) for (kind, _), group in alternatives.items()]
 
     def spans(text: Column) -> Column:
         ranked = F.sort_array(F.concat(*(_matches(text, rank, *scan) for rank, scan in enumerate(scans))))
@@ -142,12 +153,16 @@ def _has(pattern: str) -> Callable[[Column], Column]:
     return lambda match: match.rlike(pattern)
 
 
-def _long_runs(characters: CharacterClass) -> str:
-    return rf"[\Q{characters.alphabet}\E]{{{characters.window},}}"
+def _long_runs(alternatives: Sequence[CharacterClass]) -> str:
+    shortest = min(alternatives, key=lambda each: each.window)
+    return rf"[\Q{shortest.alphabet}\E]{{{shortest.window},}}"
+
 
+def _is_random(alternatives: Sequence[CharacterClass], allowed: str) -> Callable[[Column], Column]:
+    def is_random(run: Column) -> Column:
+        return ~run.rlike(allowed) & reduce(or_, (peak_entropy(run, each) >= each.min_bits for each in alternatives))
 
-def _is_random(characters: CharacterClass, allowed: str) -> Callable[[Column], Column]:
-    return lambda run: ~run.rlike(allowed) & (peak_entropy(run, characters) >= characters.min_bits)
+    return is_random
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, is_secret: Callable[[Column], Column]) -> Column:

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from hashlib import sha256
+from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,17 @@ def test_a_random_stretch_is_found_in_a_dull_run(spark):
     ]
 
 
+@pytest.mark.parametrize("alphabet", [ascii_lowercase + digits, ascii_letters + digits + "+/"], ids=["lower", "mixed"])
+def test_short_and_lower_case_keys_are_found(spark, alphabet):
+    # The keys are drawn at random, made up for the test.
+    draw = random.Random(3)
+    keys = ["".join(draw.choices(alphabet, k=size)) for size in (20, 22, 24, 32) for _ in range(100)]
+    found = spans_of(spark, [f"see {key}==" for key in keys])
+    whole = Counter(len(key) for key, spans in zip(keys, found) if (4, 4 + len(key)) in [span[1:] for span in spans])
+    assert min(whole[20], whole[22], whole[24]) >= 93 and whole[32] >= 99
+    assert all(len(spans) == len(set(spans)) for spans in found)
+
+
 def test_allow_list_holds_back_entropy_findings_only(spark):
     harmless = ["the-quick-brown-fox-jumps/over/lazy_dogs/2019", "SphinxBlackQuartzJudgeVow", f"{RANDOM_KEY}EXAMPLE"]
     assert all(spans_of(spark, harmless, allow_list=()))
