@@ -12,13 +12,12 @@ or has touched any partition if the change leaves a note about the whole table.
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -177,21 +176,24 @@ class StoredTable:
         return self.read(skipping=stored - {name for (name,) in wanted.collect()})
 
     def compact(self, target_bytes: int = COMPACT_BYTES) -> None:
-        """Merge each partition's small folders into sorted files of up to `target_bytes`. No row changes.
+        """Rewrite each partition's folders of under `target_bytes` as one, sorted. No row changes.
 
-        Folders of that size, and lone files with nothing to be merged with, stay as they are.
+        Spark sizes the new files. Larger folders, and those with nothing to be merged with, stay as they are.
         """
         start = self._current()
         if not start["folders"]:
             return
         schema = self._schema(start)
+        partition = F.regexp_replace("_folder", "^[^/]*", "")
         files = self._scan(start["folders"], schema).select("_folder", "_metadata.file_name", "_metadata.file_size")
-        folders = files.distinct().groupBy("_folder").agg(F.sum("file_size"), F.count("*")).collect()
-        merges = _planned_merges(folders, target_bytes)
-        if merges:
-            plan = literal_rows(self.spark, merges.items(), "_folder string, _merge string")
-            merged = self._scan(list(merges), schema).join(plan, "_folder").repartition("_merge")
-            self._publish(start, schema, self._write_as_dealt(merged.select(*schema.names)), merges, note=self.note())
+        folders = files.distinct().groupBy("_folder").agg(F.sum("file_size").alias("size"), F.count("*").alias("files"))
+        small = folders.where(F.col("size") < target_bytes)
+        # A partition's folder was rebalanced when it was written, so rewriting it alone gains nothing.
+        pieces = (F.count("*") if self.partition_by else F.sum("files")).over(Window.partitionBy(partition))
+        affected = [row["_folder"] for row in small.withColumn("pieces", pieces).where("pieces > 1").collect()]
+        if affected:
+            rows = self._scan(affected, schema).withColumn("_folder", partition).hint("rebalance", "_folder")
+            self._publish(start, schema, self._write_as_dealt(rows.drop("_folder")), affected, note=start.get("note"))
 
     def retired_folders(self) -> list[str]:
         """The folders that earlier versions used and the current one does not. A running write is in no version."""
@@ -290,19 +292,6 @@ def _widened(schema: StructType, other: StructType) -> StructType:
     return StructType([*schema, *(field for field in other if field.name not in schema.names)])
 
 
-def _planned_merges(folders: Sequence[tuple[str, int, int]], target_bytes: int) -> dict[str, str]:
-    """From (folder, bytes, files), the folders worth merging, each with the first folder of its merge."""
-    members, files, filling = defaultdict(list), defaultdict(int), {}
-    for folder, size, count in sorted(folders, key=lambda entry: entry[1]):
-        if size < target_bytes:
-            first, used = filling.get(_partition_of(folder), (folder, 0))
-            first, used = (first, used + size) if used + size <= target_bytes else (folder, size)
-            filling[_partition_of(folder)] = first, used
-            members[first].append(folder)
-            files[first] += count
-    return {folder: first for first in members if files[first] > 1 for folder in members[first]}
-
-
 def _folder_name(key: str) -> Column:
     """Plain keys name their folder. Others go in hex, or empty text would come back as null."""
     return F.expr(rf"if({key} RLIKE r'^[A-Za-z0-9][\w.-]*\z', {key}, concat('~', hex({key})))")

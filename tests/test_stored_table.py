@@ -141,6 +141,20 @@ def test_compaction_merges_small_folders_and_leaves_compact_ones_alone(spark, tm
     assert [row.amount for row in table.read().where("key = 'a'").collect()] == [1, 2, 3]
 
 
+@pytest.mark.parametrize("partition_by", [["key"], []])
+def test_one_compaction_joins_all_small_folders_of_a_partition(spark, tmp_path, rows, partition_by):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, partition_by, ["amount"])
+    for amount in (3, 1, 2):
+        table.append(rows(("a", amount)))
+    folders = {file.parent for file in tmp_path.rglob("*.parquet")}
+    largest = max(sum(file.stat().st_size for file in folder.glob("*.parquet")) for folder in folders)
+
+    for _ in range(2):
+        table.compact(target_bytes=largest + 1)
+        assert (table.version(), len(table.read().inputFiles())) == (4, 1)
+    assert [row.amount for row in table.read().collect()] == [1, 2, 3]
+
+
 def test_the_latest_of_many_versions_is_found(table):
     for number in range(1, 40):
         table._publish(table._current(), table.read().schema, [])
