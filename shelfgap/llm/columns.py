@@ -15,6 +15,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def text_digest(column: Column | str = "text") -> Column:
+    """16 bytes that stand for a whole text, where ids cannot be relied on to be present and distinct."""
+    return F.unhex(F.substring(F.sha2(whole_text(column), 256), 1, 32))
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z, and no other letters, in lower case."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

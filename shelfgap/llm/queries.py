@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.llm import decontamination, interpolation, jaccard, language, packing, pieces, quality, toxicity
+from shelfgap.llm import decontamination, interpolation, jaccard, language, minhash, packing, pieces, quality, toxicity
 from shelfgap.llm.columns import in_fold
 from shelfgap.llm.secret_scan import SHAPES, scan_secrets
 from shelfgap.llm.vocabularies import tokenizer_file
@@ -95,5 +95,11 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def minhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group and whether it is the one to keep, at a similarity of 0.8 on two-word shingles."""
+    rule = minhash.MinMaxHash(shingle_words=2, percent=80)
+    return minhash.duplicate_groups(_table(spark, sf_dir, "documents"), rule)
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
