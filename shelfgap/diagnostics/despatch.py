@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, not_null, totals, zero_filled
-from shelfgap.operators.joins import join_time_band
+from shelfgap.operators.joins import join_crowded, join_time_band
 from shelfgap.operators.reshape import union_all
 from shelfgap.silver.views import AFTER_START, BEFORE_START
 
@@ -21,7 +21,7 @@ def approvals_by_time(sessions: DataFrame, pending: DataFrame) -> DataFrame:
     }
     lines = pending.selectExpr("session_id AS labelled", "st_cd", "qty", "approved_at")
     starts = sessions.select("session_id", "started_at")
-    pairs = join_time_band(starts, lines, "started_at", "approved_at", BEFORE_START, AFTER_START)
+    pairs = join_time_band(starts, lines, "started_at", "approved_at", BEFORE_START, AFTER_START, join=join_crowded)
     matched = pairs.groupBy("session_id").agg(*named(**figures))
     return sessions.select("session_id").join(matched, "session_id", "left").withColumns(zero_filled(*figures))
 

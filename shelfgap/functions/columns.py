@@ -1,5 +1,7 @@
 """Shorthands for writing projections and aggregations as `name=expression` lists."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def not_null(*names: str) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
+def one_of(name: str, values: Collection) -> Column:
+    """Whether a column holds one of some sessions, days or the like, with None for null. Any scan can apply it."""
+    listed = F.col(name).isin(sorted(value for value in values if value is not None))
+    return listed | F.isnull(name) if None in values else listed
+
+
+def checksum(hashes: str) -> Column:
+    """The exact sum of 64-bit hashes, which ignores the order of rows but not their repeats."""
+    return F.expr(f"sum(CAST({hashes} AS DECIMAL(20)))")
+
+
 def row_hash(*names: str) -> Column:
     """A 64-bit hash of the columns that, unlike Spark's own, also tells which of them are null."""
     return F.expr(f"xxhash64({', '.join(f'{quoted(name)}, isnull({quoted(name)})' for name in names)})")

@@ -49,6 +49,11 @@ def nanos_to_date(nanos: str) -> Column:
     return F.expr(f"date_from_unix_date(int({_whole_units(nanos, NANOS_PER_DAY)}))")
 
 
+def timestamp_to_micros(timestamp: str) -> Column:
+    """A timestamp without zone as epoch microseconds."""
+    return F.expr(f"bigint(CAST({timestamp} - {_EPOCH_SQL} AS DECIMAL(19, 6)) * 1000000)")
+
+
 def _wall_clock_nanos(timestamp: str) -> str:
     return f"CAST({timestamp} - {_EPOCH_SQL} AS DECIMAL(19, 6)) * 1000000000"
 

@@ -1,6 +1,6 @@
 """Joins that need more care than `DataFrame.join`: hot keys, null keys, time bands and key lists."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,14 @@ _MICROSECOND = timedelta(microseconds=1)
 def among(keys: DataFrame) -> Column:
     """A filter for rows whose column of the same name holds a value of the one-column frame `keys`.
 
-    It is a semi-join, plus the range from the lowest key to the highest, which a scan or a database can
-    apply itself. Keys derived from a large table should be materialized, so that Spark knows their size.
+    It is a semi-join, plus the range from the lowest key to the highest. Nothing runs until the query does:
+    Spark then hands the range to the scan, and puts a Bloom filter ahead of the shuffle if the keys are too many
+    to broadcast. Keys derived from a large table should be materialized, so that Spark knows their size.
     """
     (name,) = keys.columns
-    in_range = F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+    # Spark would merge a minimum and a maximum into one subquery, whose parts it cannot hand to a scan.
+    ends = (keys.orderBy(order(name)).limit(1).scalar() for order in (F.asc_nulls_last, F.desc_nulls_last))
+    in_range = F.col(name).between(*ends)
     # A filter on the keys' side is what makes Spark skip the partitions between the keys as well.
     return in_range & F.col(name).isin(keys.where(in_range))
 
@@ -41,6 +44,34 @@ def lookup_matching_nulls(facts: DataFrame, details: DataFrame, keys: Sequence[s
     return facts.join(details.withColumnsRenamed(renamed), condition, "left").drop(*renamed.values())
 
 
+def join_crowded(left: DataFrame, right: DataFrame, key: str, least_cell_rows: int = 1_000) -> DataFrame:
+    """An inner join of two large sides in which any value of `key` may hold a large share of either.
+
+    The rows of each value are counted first. A value with more than a cell's worth, a quarter of an even task's,
+    becomes a grid of cells: each side's rows are dealt along one axis and copied along the other.
+    """
+    cells = 4 * int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    counts = sides.groupBy(key).agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    cell_rows = counts.agg(F.expr(f"greatest(sum(lefts + rights) / {cells}, {least_cell_rows})")).scalar()
+    grids = counts.withColumn("cell_rows", cell_rows).selectExpr(
+        key, "ceil(lefts / cell_rows) AS _height", "ceil(rights / cell_rows) AS _width"
+    )
+    # Fewer than `cells` values can each have more than that share of all rows.
+    crowded = F.broadcast(grids.where("_height * _width > 1"))
+
+    def spread(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        # Dealing by content puts a row into the same cell when its task is run again.
+        return rows.join(crowded, key, "left").select(
+            *rows.columns,
+            F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({dealt}, 1)")).alias(f"{dealt}_at"),
+            F.expr(f"explode(sequence(0, coalesce({copied}, 1) - 1)) AS {copied}_at"),
+        )
+
+    cell = ["_height_at", "_width_at"]
+    return spread(left, "_height", "_width").join(spread(right, "_width", "_height"), [key, *cell]).drop(*cell)
+
+
 def join_time_band(
     anchors: DataFrame,
     events: DataFrame,
@@ -49,12 +80,14 @@ def join_time_band(
     before: timedelta,
     after: timedelta,
     bucket: timedelta = timedelta(hours=1),
+    join: Callable[[DataFrame, DataFrame, str], DataFrame] = DataFrame.join,
 ) -> DataFrame:
     """Pair each anchor with the events from `before` it to `after` it, both ends included.
 
     A bare range condition would compare every anchor with every event. Here an anchor is listed
     under the few time buckets that its band touches and an event under its own, so the join is an
     equi-join that finds each pair once. Times are cut to microseconds; null times match nothing.
+    Where the sides can grow large, pass `join_crowded` as the `join`, or a busy hour would fill a single task.
     """
     width = bucket // _MICROSECOND
     anchor_time = nanos_to_micros(anchor_nanos)
@@ -64,5 +97,5 @@ def join_time_band(
     points = events.withColumn("_at", nanos_to_micros(event_nanos)).selectExpr(
         "*", f"_at div {width} AS _bucket"
     )
-    pairs = bands.join(points, "_bucket").where("_at >= _from AND _at <= _to")
+    pairs = join(bands, points, "_bucket").where("_at >= _from AND _at <= _to")
     return pairs.drop("_bucket", "_from", "_to", "_at")

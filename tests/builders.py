@@ -111,6 +111,14 @@ def write_dirty_copy(source: Path, target: Path) -> None:
         pq.write_table(table.take(random.permutation(len(table))), spec.path_in(str(target)))
 
 
+def damage(root: str | Path, partition: str = "*") -> None:
+    """Ruin a test's own Parquet files in the folders named `partition`, to show that nothing reads them."""
+    files = list(Path(root).rglob(f"{partition}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged on purpose")
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in ascending order with nulls first."""
     found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]

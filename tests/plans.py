@@ -1,26 +1,33 @@
-"""Looking at physical plans, and changing settings for the length of a block."""
+"""Looking at physical plans and at what running them takes."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.runtime import changed_settings
+
 
 @contextmanager
-def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    """Apply session settings, and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def without_jobs(spark: SparkSession) -> Iterator[None]:
+    """Fail if the block starts a Spark job."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    yield
+    assert scheduler.numTotalJobs() == before
+
+
+def rows_scanned(rows: DataFrame, folder: Path) -> int:
+    """Run a query, and count the rows that came out of the Parquet files under `folder` ahead of any filter."""
+    with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    inside = [scan for scan in scans if str(folder) in scan.relation().location().rootPaths().toString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in inside)
 
 
 def plan_of(rows: DataFrame) -> str:

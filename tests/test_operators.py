@@ -9,16 +9,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfgap.operators.bitmaps import count_united, to_bitmaps
 from shelfgap.operators.components import connected_components
-from shelfgap.operators.joins import among, join_time_band, lookup_matching_nulls
+from shelfgap.operators.joins import among, join_crowded, join_time_band, lookup_matching_nulls
 from shelfgap.operators.percentiles import exact_percentile
 from shelfgap.operators.ranking import lowest_per_key, top_rows, with_position
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.operators.sequences import with_previous, with_streak
+from shelfgap.operators.windows import totals_after
+from shelfgap.runtime import changed_settings
 from shelfgap.scratch import materialize
 from tests.brute_force import connected_sets
 from tests.builders import values
-from tests.plans import plan_of, settings
+from tests.plans import plan_of, rows_scanned, without_jobs
 
 HOUR = 3_600 * 10**9
 
@@ -27,7 +30,7 @@ def test_positions_are_gapless_across_ranges_and_heavy_ties(spark):
     draw = random.Random(1)
     rows = [(number, draw.choice([None, 0.0, draw.random()])) for number in range(3_000)]
     order = [F.desc_nulls_last("score"), F.asc("id")]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         ranked = with_position(literal_rows(spark, rows, "id bigint, score double"), order, "place")
     assert len(ranked.inputFiles()) > 1
     expected = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
@@ -95,15 +98,55 @@ def test_time_band_finds_each_pair_once(spark):
 
 
 @pytest.mark.parametrize("more_keys", [0, 5_000])
-def test_key_filter_matches_and_reaches_the_scan_at_any_size(spark, more_keys):
-    facts = materialize(literal_rows(spark, [["a"], ["a"], ["b"], ["bx"], ["x"], [None]], "key string"))
+def test_key_filter_matches_and_reaches_the_scan_at_any_size(spark, tmp_path, more_keys):
+    for part in (["a", "a", "b", "bx"], ["x", None]):
+        literal_rows(spark, [[key] for key in part], "key string").coalesce(1).write.parquet(str(tmp_path), "append")
+    facts = spark.read.parquet(str(tmp_path))
     keys = ["a", "b", "c", None, *(f"b{number}" for number in range(more_keys))]
-    wanted = among(literal_rows(spark, [[key] for key in keys], "key string"))
-    assert "GreaterThanOrEqual(key,a), LessThanOrEqual(key,c)" in plan_of(facts.where(wanted))
+    keys = materialize(literal_rows(spark, [[key] for key in keys], "key string"))
+    with without_jobs(spark):
+        wanted = among(keys)
+        assert "GreaterThanOrEqual(key," in plan_of(facts.where(wanted))
+    assert rows_scanned(facts.where(wanted), tmp_path) == 4
     assert values(facts.where(wanted)) == [("a",), ("a",), ("b",)]
     assert values(facts.where(~wanted.eqNullSafe(True))) == [(None,), ("bx",), ("x",)]
 
 
+def test_key_filter_thins_the_facts_with_a_bloom_filter_when_the_keys_cannot_be_broadcast(spark):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    }
+    facts, keys = materialize(spark.range(9_000)), materialize(spark.range(0, 9_000, 100))
+    with changed_settings(spark, as_if_large):
+        wanted = facts.where(among(keys))
+        assert "might_contain" in plan_of(wanted) and wanted.count() == 90
+
+
+def test_a_join_that_is_crowded_on_both_sides_finds_each_pair_once(spark):
+    left = spark.range(900).selectExpr("if(id % 3 = 0, 0, nullif(id % 50, 7)) AS key", "id % 200 AS a")
+    right = spark.range(600).selectExpr("if(id % 3 < 2, id % 3, nullif(id % 70, 7)) AS key", "id % 200 AS b")
+    assert values(join_crowded(left, right, "key", least_cell_rows=1)) == values(left.join(right, "key"))
+
+
+def test_totals_after_equal_those_of_all_pairs(spark):
+    draw, length = random.Random(5), 25
+    starts = [(draw.choice("aab?"), draw.choice([None, *range(-60, 60)])) for _ in range(200)]
+    events = [(draw.choice("aaabc"), draw.choice([None, *range(-50, 50)]), draw.randint(-9, 9)) for _ in range(150)]
+    expected = set()
+    for key, start in (each for each in starts if None not in each):
+        inside = [(at, qty) for own, at, qty in events if own == key and at is not None and 0 < at - start <= length]
+        expected.add((key, start, sum(qty for _, qty in inside), min((at for at, _ in inside), default=None)))
+    frames = literal_rows(spark, starts, "key string, at long"), literal_rows(spark, events, "key string, at long, qty int")
+    found = totals_after(*frames, "key", ["qty"], timedelta(microseconds=length), step=timedelta(microseconds=7))
+    assert values(found) == sorted(expected, key=lambda row: row[:2])
+
+
+def test_united_bitmaps_count_exactly_across_buckets(spark):
+    days = spark.range(150_000).selectExpr("id % 2 AS half", "id % 7 AS day", "id % 100000 + 1 AS number")
+    assert values(count_united(to_bitmaps(days, ["half", "day"]), ["half"])) == [(0, 50_000), (1, 50_000)]
+
+
 def test_key_filter_without_keys_matches_nothing(spark):
     assert spark.range(3).where(among(spark.range(0))).count() == 0
 
