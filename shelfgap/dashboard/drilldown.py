@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 from shelfgap.domain import DIMENSIONS
 from shelfgap.functions.columns import named, not_null, totals, zero_filled
 from shelfgap.functions.time import in_trailing_days
-from shelfgap.operators.joins import among
+from shelfgap.operators.joins import among, lookup_matching_nulls
 from shelfgap.operators.reshape import level_name, union_all, unpivot_dimensions
 from shelfgap.scratch import materialize
 
 LEAF = ["session_id", "werks", "gen_art_number"]
 PATH = ["session_id", "maj_cat", "grid_attr", "combo", "sz"]
 LEVELS = ("session", "majcat", "grid", "combo", "size")
+SUMS = ("req", "allocated", "shipped", "hold")
 
-# The levels below a session, and the column that tells the nodes of each apart.
-_STEPS = {"majcat": "maj_cat", "grid": "grid_attr", "combo": "combo", "size": "sz", "store_article": "line"}
+# The levels below a session, and the keys that each adds to the path.
+LEVEL_KEYS = {
+    "majcat": ["maj_cat"],
+    "grid": ["grid_attr"],
+    "combo": ["combo"],
+    "size": ["sz"],
+    "store_article": ["store", "gen_art_number"],
+}
 
 # Gap percentages from which a node shows amber and red.
 AMBER_FROM, RED_FROM = 20, 50
@@ -64,15 +71,20 @@ def store_article_gaps(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     )
 
 
+def by_dimension(sized: DataFrame) -> DataFrame:
+    """`line_sizes` once for each dimension, with its name as `grid_attr` and the line's value as `combo`."""
+    kept = ["session_id", "maj_cat", "sz", "werks AS store", "gen_art_number", *SUMS]
+    unpivoted = unpivot_dimensions(sized, kept, DIMENSIONS)
+    return unpivoted.withColumnsRenamed({"attr_dim": "grid_attr", "attr_val": "combo"})
+
+
 def breakdown(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     """The gap at every node of session > category > dimension > value > size.
 
     Every dimension covers its whole category, so the two levels above count just one of them.
     """
-    kept = ["session_id", "maj_cat", "sz", "req", "allocated"]
     finest = (
-        unpivot_dimensions(line_sizes(listing, alloc), kept, DIMENSIONS)
-        .withColumnsRenamed({"attr_dim": "grid_attr", "attr_val": "combo"})
+        by_dimension(line_sizes(listing, alloc))
         .groupBy(*PATH)
         .agg(*totals("req", "allocated"))
         .withColumn("counts_above", F.col("grid_attr") == DIMENSIONS[0].upper())
@@ -87,31 +99,59 @@ def breakdown(listing: DataFrame, alloc: DataFrame) -> DataFrame:
 
 
 def children(sized: DataFrame, path: Sequence[str | None] = ()) -> DataFrame:
-    """One click in the drill: the nodes directly below `path`, from one session's `line_sizes`.
+    """One click in the drill: the `level_nodes` directly below `path`, from `line_sizes`.
 
-    A path gives a category, a dimension, a value of it and a size, as far as it goes; None is the
-    null value. Below a size come the lines, whose `key` is store/article. Every row also carries the
-    totals of the node above, which for dimensions are not the sum of the rows.
+    A path gives a category, a dimension, a value of it and a size, as far as it goes; None is the null value.
     """
-    if len(path) >= len(_STEPS):
+    if len(path) >= len(LEVEL_KEYS):
         raise ValueError(f"a drill path ends at a size, unlike {path}")
-    dimension = str(path[1]).lower() if len(path) > 1 else DIMENSIONS[0]
-    if dimension not in DIMENSIONS:
-        raise ValueError(f"unknown dimension {path[1]!r}; choose from {DIMENSIONS}")
-
-    chosen = sized.withColumns({"combo": F.col(dimension), "line": F.concat_ws("/", "werks", "gen_art_number")})
-    for column, value in zip(_STEPS.values(), path):
-        if column != "grid_attr":
-            chosen = chosen.where(F.col(column).eqNullSafe(value))
-    above = chosen.agg(F.struct(*named(total_req="round(sum(req), 6)", total_allocated="sum(allocated)")))
-
-    level, key = list(_STEPS.items())[len(path)]
-    if key == "grid_attr":
-        chosen = chosen.withColumn(key, F.explode(F.lit([dim.upper() for dim in DIMENSIONS])))
-    nodes = _with_gap(
-        chosen.groupBy(*named(level=F.lit(level), key=key)).agg(*totals("req", "allocated", "shipped", "hold"))
+    if len(path) > 1 and path[1] not in map(str.upper, DIMENSIONS):
+        raise ValueError(f"unknown dimension {path[1]!r}; choose from {[*map(str.upper, DIMENSIONS)]}")
+    lines = by_dimension(sized) if path else sized
+    for key, value in zip(PATH[1:], path):
+        lines = lines.where(F.col(key).eqNullSafe(value))
+    return level_nodes(lines, list(LEVEL_KEYS)[len(path)])
+
+
+def keys_above(level: str) -> list[str]:
+    """The keys of a level's parents."""
+    return PATH[: 1 + list(LEVEL_KEYS).index(level)]
+
+
+def level_nodes(lines: DataFrame, level: str) -> DataFrame:
+    """The nodes of a level, each with its figures, its parent's, and its `position` by gap among its siblings.
+
+    One parent may have a large share of all lines as children. So what is ranked under a parent is one row for each
+    gap and store, and the articles are numbered within those.
+    """
+    above, (first, *further) = keys_above(level), LEVEL_KEYS[level]
+    nodes = lines.groupBy(*above, first, *further).agg(*totals(*SUMS))
+    nodes = _with_gap(nodes.withColumns({"exact_req": F.col("req"), "nodes": F.lit(1)}))
+    tie = [*above, "gap", first]
+    ties = nodes.groupBy(*tie).agg(*totals("nodes", "exact_req", "allocated")) if further else nodes
+
+    in_order = Window.partitionBy(*above).orderBy(F.desc("gap"), F.asc_nulls_last(first))
+    siblings = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Every dimension covers its whole category, so one of them gives the category's figures.
+    whole = F.first if level == "grid" else F.sum
+    context = {
+        "ahead": F.sum("nodes").over(in_order) - F.col("nodes"),
+        "whole_req": whole("exact_req").over(siblings),
+        "parent_allocated": whole("allocated").over(siblings),
+    }
+    placed, within_tie = ties.withColumns(context), F.lit(1)
+    if further:
+        placed = lookup_matching_nulls(nodes, placed.select(*tie, *context), tie)
+        within_tie = F.row_number().over(Window.partitionBy(*tie).orderBy(*further))
+    return placed.select(
+        "session_id",
+        *named(level=F.lit(level), position=(F.col("ahead") + within_tie).cast("int")),
+        *(*above[1:], first, *further, "req", "allocated", "gap", "shipped", "hold"),
+        *named(parent_req="round(whole_req, 6)"),
+        "parent_allocated",
+        *named(parent_gap="round(whole_req - parent_allocated, 6)"),
+        *("gap_pct", "band"),
     )
-    return nodes.withColumn("above", above.scalar()).select(*nodes.columns, "above.*")
 
 
 def _with_gap(nodes: DataFrame) -> DataFrame:

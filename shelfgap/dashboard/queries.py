@@ -82,7 +82,14 @@ def drill_navigation(
 ) -> DataFrame:
     """Every table that a planner sees while clicking down `path` in a session, by default the latest successful."""
     sized = materialize(drilldown.line_sizes(*_session_rows(spark, folder, as_of, session_id)))
-    return union_all(drilldown.children(sized, path[:depth]) for depth in range(len(path) + 1))
+
+    def table(depth: int) -> DataFrame:
+        nodes = drilldown.children(sized, path[:depth])
+        key = " || '/' || ".join(list(drilldown.LEVEL_KEYS.values())[depth])
+        parent = ("parent_req AS total_req", "parent_allocated AS total_allocated")
+        return nodes.selectExpr("level", f"{key} AS key", *drilldown.SUMS, "gap", "gap_pct", "band", *parent)
+
+    return union_all(map(table, range(len(path) + 1)))
 
 
 def drill_any_session(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,28 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.dashboard.drilldown import LEAF, line_sizes
-from shelfgap.domain import DIMENSIONS
-from shelfgap.functions.columns import named, not_null, total, totals, zero_filled
+from shelfgap.dashboard.drilldown import LEAF, LEVEL_KEYS, by_dimension, children, keys_above, level_nodes, line_sizes
+from shelfgap.functions.columns import named, not_null, total, zero_filled
 from shelfgap.marts.serving import matching
 from shelfgap.operators.joins import lookup_matching_nulls
-from shelfgap.operators.ranking import with_position
-from shelfgap.operators.reshape import literal_rows, union_all, unpivot_dimensions
+from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.scratch import materialize
 from shelfgap.silver.views import conformed_view
 from shelfgap.sources.tables import Tables
 
-# The levels below a session, and the keys that each adds to the path.
-LEVEL_KEYS = {
-    "majcat": ["maj_cat"],
-    "grid": ["grid_attr"],
-    "combo": ["combo"],
-    "size": ["sz"],
-    "store_article": ["store", "gen_art_number"],
-}
-
 _SIDES = ("listing_history", "alloc_history")
-_SUMS = ("req", "allocated", "shipped", "hold")
 
 
 def drill_request(
@@ -38,23 +26,17 @@ def drill_request(
     """The nodes of `level` below `path` in one session of any status or age, optionally for one store.
 
     The path gives a category, a dimension, a value of it and a size, as far as the level needs; None is
-    the null value. See `_children` for the answer.
+    the null value. See `level_nodes` for the answer. Nothing is written for it.
     """
     if not session_id:
         raise ValueError("a drill request needs a session_id")
     if level not in LEVEL_KEYS:
         raise ValueError(f"unknown level {level!r}; choose from {list(LEVEL_KEYS)}")
-    keys = _keys_above(level)[1:]
+    keys = keys_above(level)[1:]
     if len(path) != len(keys):
         raise ValueError(f"the path to level {level} gives {keys}, unlike {list(path)}")
-    if len(path) > 1 and path[1] not in map(str.upper, DIMENSIONS):
-        raise ValueError(f"unknown dimension {path[1]!r}; choose from {[*map(str.upper, DIMENSIONS)]}")
-
     sides = (matching(tables[name], session_id=session_id, werks=store) for name in _SIDES)
-    lines = line_sizes(*sides) if level == "majcat" else _by_dimension(line_sizes(*sides))
-    for key, value in zip(keys, path):
-        lines = lines.where(F.col(key).eqNullSafe(value))
-    return _children(lines, level)
+    return children(line_sizes(*sides), path)
 
 
 def trace_worst_gaps(tables: Tables) -> DataFrame:
@@ -64,12 +46,12 @@ def trace_worst_gaps(tables: Tables) -> DataFrame:
     """
     listing = tables["listing_history"].join(tables["listing_sessions"], "session_id", "left_semi")
     lines = materialize(line_sizes(listing, tables["alloc_history"]))
-    categories = _children(lines, "majcat")
-    lines = materialize(_by_dimension(_below_first(lines, categories, "grid")))
-    values = _children(lines, "combo")
-    chosen = _below_first(lines, values, "size")
-    answers = [_children(chosen, "store_article"), _children(chosen, "size"), values, _children(lines, "grid")]
-    return union_all([*answers, categories])
+    categories = level_nodes(lines, "majcat")
+    lines = materialize(by_dimension(_below_first(lines, categories, "grid")))
+    values = level_nodes(lines, "combo")
+    chosen = materialize(_below_first(lines, values, "size"))
+    answers = [level_nodes(chosen, "store_article"), level_nodes(chosen, "size"), values, level_nodes(lines, "grid")]
+    return union_all([*answers, categories]).drop("gap_pct", "band")
 
 
 def leaf_request(tables: Tables, session_id: str | None, store: str | None, article: int | str | None) -> DataFrame:
@@ -109,45 +91,7 @@ def leaf_rows(tables: Tables, requests: DataFrame) -> DataFrame:
     )
 
 
-def _keys_above(level: str) -> list[str]:
-    levels = list(LEVEL_KEYS)
-    return ["session_id", *(key for above in levels[: levels.index(level)] for key in LEVEL_KEYS[above])]
-
-
-def _by_dimension(lines: DataFrame) -> DataFrame:
-    kept = ["session_id", "maj_cat", "sz", "werks AS store", "gen_art_number", *_SUMS]
-    unpivoted = unpivot_dimensions(lines, kept, DIMENSIONS)
-    return unpivoted.withColumnsRenamed({"attr_dim": "grid_attr", "attr_val": "combo"})
-
-
 def _below_first(lines: DataFrame, answers: DataFrame, next_level: str) -> DataFrame:
-    keys = _keys_above(next_level)
+    keys = keys_above(next_level)
     firsts = answers.where("position = 1").select(*keys, "position")
     return lookup_matching_nulls(lines, firsts, keys).where("position = 1").drop("position")
-
-
-def _children(lines: DataFrame, level: str) -> DataFrame:
-    """The nodes of a level, each with its figures, its parent's, and its `position` by gap among its siblings.
-
-    One parent may have a large share of all lines as children, so they are numbered by a distributed sort.
-    """
-    above, added = _keys_above(level), LEVEL_KEYS[level]
-    nodes = lines.groupBy(*above, *added).agg(*totals(*_SUMS)).withColumn("gap", F.expr("round(req - allocated, 6)"))
-    nodes = with_position(nodes, [*map(F.asc, above), F.desc("gap"), *map(F.asc_nulls_last, added)], "place")
-
-    # Every dimension covers its whole category, so one of them gives the category's figures.
-    whole = "min_by({}, place)" if level == "grid" else "sum({})"
-    parents = nodes.groupBy(*above).agg(
-        *named(first_place="min(place)", whole_req=whole.format("req"), parent_allocated=whole.format("allocated"))
-    )
-    return lookup_matching_nulls(nodes, parents, above).select(
-        "session_id",
-        *named(level=F.lit(level), position="int(place - first_place + 1)"),
-        *above[1:],
-        *added,
-        *named(req="round(req, 6)"),
-        *("allocated", "gap", "shipped", "hold"),
-        *named(parent_req="round(whole_req, 6)"),
-        "parent_allocated",
-        *named(parent_gap="round(whole_req - parent_allocated, 6)"),
-    )

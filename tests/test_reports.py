@@ -94,11 +94,12 @@ def test_drill_levels_add_up_to_their_parents(spark):
 def test_a_drill_path_can_pass_through_null_values_and_must_name_a_dimension(spark):
     listing = frame(spark, "listing_history", [listed(opt_req=10.0, clr="INK"), listed(gen_art_number=2, opt_req=5.0)])
     sized = drilldown.line_sizes(listing, frame(spark, "alloc_history", []))
-    assert values(drilldown.children(sized, ["TEE", "CLR"]), "key", "req", "total_req") == [
+    assert values(drilldown.children(sized, ["TEE", "CLR"]), "combo", "req", "parent_req") == [
         (None, 5, 15),
         ("INK", 10, 15),
     ]
-    assert values(drilldown.children(sized, ["TEE", "CLR", None, None]), "level", "key") == [("store_article", "W/2")]
+    lines = drilldown.children(sized, ["TEE", "CLR", None, None])
+    assert values(lines, "level", "store", "gen_art_number") == [("store_article", "W", 2)]
     with pytest.raises(ValueError, match="dimension"):
         drilldown.children(sized, ["TEE", "werks"])
 
