@@ -1,7 +1,7 @@
 """The one table in which all rules keep their alerts."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -59,10 +59,13 @@ class AlertTable(StoredTable):
         super().__init__(spark, path, ALERT_HISTORY.schema, ALERT_HISTORY.partition_by, ALERT_HISTORY.sort_by)
 
     def highest_id(self) -> int:
-        """An id that no stored alert exceeds. It is looked up only if the last change did not note it."""
-        if not self.version():
-            return 0
-        return self.note().get("highest_id") or self.read().agg(F.max("alert_id")).first()[0] or 0
+        """An id that no stored alert exceeds."""
+        return (self.version() and self.read().agg(F.max("alert_id")).first()[0]) or 0
+
+    def days(self, as_of: date, days: int) -> dict[str, list[str]]:
+        """The folders of each of the last `days` days that has alerts. They change whenever its alerts do."""
+        stored = self.partitions()
+        return {day: stored[day] for age in range(days + 1) if (day := str(as_of - timedelta(age))) in stored}
 
     def replace_scope(self, rule_id: str, scope: Scope, alerts: DataFrame) -> None:
         """Remove a rule's alerts for the sessions in `scope` and add `alerts` as they are, in one step.
@@ -80,7 +83,7 @@ class AlertTable(StoredTable):
             alerts.append(run.findings.withColumn("alert_id", F.col("alert_id") + highest))
             highest += run.id_span
         stamped = union_all(alerts).withColumn("created_at", wall_clock(created_at))
-        self.replace_where(in_rule_scopes({run.rule_id: run.scope for run in runs}), stamped, {"highest_id": highest})
+        self.replace_where(in_rule_scopes({run.rule_id: run.scope for run in runs}), stamped)
 
 
 def alert_totals(alerts: DataFrame, *keys: str) -> DataFrame:

@@ -5,22 +5,33 @@ They go through the session's Hadoop file system, so they reach whatever storage
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class Folder:
     """A folder on any file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._to_path, configuration = _hadoop(spark.sparkContext)
+        self._fs = self._to_path(self.path).getFileSystem(configuration)
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def qualified_path(self) -> str:
+        """The absolute path with its file system, which means the same wherever it is used."""
+        return self._fs.makeQualified(self._to_path(self.path)).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, relative to this folder."""
         depth = pattern.count("/") + 1
@@ -69,3 +80,39 @@ class Folder:
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._child(name))
         return name
+
+
+class History:
+    """A small text that changes over time. Each change is a new numbered file, which appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str, suffix: str = "txt"):
+        self._folder = Folder(spark, path)
+        self._suffix = suffix
+        self._last_seen = 0
+
+    def last_number(self) -> int:
+        """How many changes there are. The numbers have no gaps, so the last is found in steps, without a listing."""
+        number, step = self._last_seen, 1
+        while step:
+            found = self._folder.exists(self._file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        self._last_seen = number
+        return number
+
+    def read(self, number: int | None = None) -> str | None:
+        """The text after so many changes, by default after all. None before the first."""
+        number = self.last_number() if number is None else number
+        return self._folder.read_text(self._file(number)) if number else None
+
+    def write(self, number: int, text: str) -> None:
+        """Add a change under its number. Fails if another writer has taken that number."""
+        self._folder.create_text(self._file(number), text)
+
+    def update(self, text: str) -> None:
+        """Make `text` the current one, unless it already is."""
+        number = self.last_number()
+        if self.read(number) != text:
+            self.write(number + 1, text)
+
+    def _file(self, number: int) -> str:
+        return f"{number:010d}.{self._suffix}"

@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from shelfgap.functions.columns import named, row_hash
 from shelfgap.functions.time import nanos_to_timestamp
 from shelfgap.scratch import materialize
+from shelfgap.sources.keyed_sync import compare_by_key
 from shelfgap.sources.schemas import PENDING_ALLOCS
 from shelfgap.sources.stored_table import StoredTable
 
@@ -44,6 +45,7 @@ class DespatchLines:
         schema = StructType([*PENDING_ALLOCS.schema, StructField("id_block", IntegerType())])
         self.current = StoredTable(spark, f"{root}/current", schema, partition_by=["id_block"])
         self.without_id = StoredTable(spark, f"{root}/without_id", PENDING_ALLOCS.schema)
+        self._seen = StoredTable(spark, f"{root}/seen", "id bigint, hash bigint, id_block int", ["id_block"])
 
     def merge(self, load: DataFrame) -> None:
         """Merge rows of `pending_allocs`. Loads may overlap, repeat and arrive in any order."""
@@ -53,12 +55,18 @@ class DespatchLines:
     def catch_up(self, pending: DataFrame) -> None:
         """Merge those rows of the whole source that can change anything, however old or undated they are.
 
-        No time mark is trusted: each row is held against the few stored figures that decide. Only the blocks
-        in which a line is new or changes are rewritten.
+        No time mark is trusted. The hashes of the rows seen so far tell which lines to look at, and only the
+        blocks in which one of those is new or changes are rewritten.
         """
-        stored = self.current.read().select("id", _precedence().alias("stored"))
-        winning = pending.join(stored, "id", "left").where(F.isnull("stored") | (_precedence() > F.col("stored")))
+        hashed = pending.select("*", row_hash(*pending.columns).alias("hash"), id_block())
+        changes = compare_by_key(hashed, self._seen.read(), ["id"])
+        if changes.keys.isEmpty():
+            return
+        stored = self.current.partitions_of(changes.rows).where(changes.contains)
+        compared = changes.rows.join(stored.select("id", _precedence().alias("stored")), "id", "left")
+        winning = compared.where(F.isnull("stored") | (_precedence() > F.col("stored")))
         self.merge(materialize(winning.select(*pending.columns)))
+        self._seen.replace_where(changes.contains, changes.rows)
 
     def read(self) -> DataFrame:
         """The current lines, each with the time of its last change as `changed_at`."""

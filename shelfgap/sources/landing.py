@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType, TimestampNTZType, VariantType
 
 from shelfgap.functions.columns import quoted
 from shelfgap.functions.time import TIME_TYPES, to_nanos, wall_clock
@@ -17,6 +17,9 @@ from shelfgap.sources.stored_table import StoredTable
 
 LOADED_AT = "_LOADED_AT"
 
+# One variant object with the columns that a source adds. A value keeps the type that it arrived with.
+UNDECLARED = "_UNDECLARED"
+
 log = logging.getLogger(__name__)
 
 
@@ -48,7 +51,7 @@ def raw_schema(declared: StructType) -> StructType:
 
 
 def conform(extract: DataFrame, declared: StructType, loaded_at: datetime, times: Collection[str] = ()) -> DataFrame:
-    """The extract in the `raw_schema` of `declared`, followed by its undeclared columns as they are.
+    """The extract in the `raw_schema` of `declared`, followed by `UNDECLARED`, which is null if there are none.
 
     Declared columns that it lacks are null. The `times` become epoch nanoseconds even from text.
     """
@@ -59,8 +62,21 @@ def conform(extract: DataFrame, declared: StructType, loaded_at: datetime, times
         for field in rows.schema
         if field.name in target.names and field.dataType != target[field.name].dataType
     }
-    undeclared = [StructField(field.name, field.dataType) for field in rows.schema if field.name not in target.names]
-    return rows.withColumns({**conversions, LOADED_AT: wall_clock(loaded_at)}).to(StructType([*target, *undeclared]))
+    added = [name for name in rows.columns if name not in target.names]
+    undeclared = F.to_variant_object(F.struct(*added)) if added else F.lit(None).cast(VariantType())
+    landed = rows.withColumns({**conversions, LOADED_AT: wall_clock(loaded_at), UNDECLARED: undeclared})
+    return landed.to(target.add(UNDECLARED, VariantType()))
+
+
+def undeclared_column(header: str, data_type: str = "string") -> Column:
+    """An undeclared column of a copy; null in rows that lack it or whose value does not fit `data_type`."""
+    return F.try_variant_get(UNDECLARED, f"$.{normalize_name(header)}", data_type).alias(header)
+
+
+def source_content(landed: DataFrame) -> DataFrame:
+    """Conformed or stored rows without their load time, in a form that can be hashed and grouped."""
+    content = landed.drop(LOADED_AT)
+    return content.withColumn(UNDECLARED, F.to_json(UNDECLARED)) if UNDECLARED in landed.columns else content
 
 
 def _converted(field: StructField, wanted: DataType, is_time: bool) -> Column:
@@ -76,7 +92,7 @@ def land(extract: DataFrame, declared: StructType, path: str, loaded_at: datetim
     The table has exactly the declared columns; any others are logged and left out.
     """
     schema, rows = raw_schema(declared), conform(extract, declared, loaded_at or utc_now())
-    if undeclared := rows.columns[len(schema) :]:
+    if undeclared := sorted({*normalize_names(extract.columns)} - {*schema.names}):
         log.warning("leaving out undeclared columns %s", undeclared)
     table = StoredTable(extract.sparkSession, path, schema)
     table.append(rows)

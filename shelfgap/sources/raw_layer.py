@@ -4,14 +4,15 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from shelfgap.functions.columns import named, totals
-from shelfgap.functions.time import nanos_to_date
+from shelfgap.functions.time import nanos_to_date, to_nanos
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.runtime import run_concurrently, utc_now
-from shelfgap.sources.landing import conform, normalize_name, raw_schema
+from shelfgap.sources.landing import UNDECLARED, conform, normalize_name, raw_schema
 from shelfgap.sources.schemas import DATE, DAY, MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
 
@@ -35,12 +36,21 @@ class Watermark(NamedTuple):
         return self.target_version == copy.version()
 
 
+def highest_time(spec: TableSpec) -> Column:
+    """The aggregate that gives a table's watermark in epoch nanoseconds."""
+    if spec.watermark is None:
+        return F.max(F.lit(None).cast("bigint"))
+    return F.max(to_nanos(spec.watermark, spec.schema[spec.watermark].dataType))
+
+
 def _copy_of(spark: SparkSession, root: str, spec: TableSpec) -> StoredTable:
-    schema = raw_schema(spec.schema)
+    schema = raw_schema(spec.schema).add(UNDECLARED, VariantType())
     if DAY in spec.partition_by:
         schema.add(DAY, DATE)
     partition_by, sort_by = ([*map(normalize_name, keys)] for keys in (spec.partition_by, spec.sort_by))
-    return StoredTable(spark, f"{root}/{spec.name}", schema, partition_by, sort_by, widening=True)
+    options = {f"parquet.bloom.filter.enabled#{normalize_name(name)}": "true" for name in spec.looked_up_by}
+    options["parquet.bloom.filter.adaptive.enabled"] = "true"
+    return StoredTable(spark, f"{root}/{spec.name}", schema, partition_by, sort_by, options)
 
 
 class RawLayer:
@@ -48,6 +58,7 @@ class RawLayer:
 
     def __init__(self, spark: SparkSession, root: str, manifest: Sequence[TableSpec] = MANIFEST):
         self.spark = spark
+        self.root = root
         self.specs = {spec.name: spec for spec in manifest}
         self.copies = {spec.name: _copy_of(spark, root, spec) for spec in manifest}
         self.watermarks = StoredTable(spark, f"{root}/watermarks", WATERMARK_SCHEMA)
@@ -82,6 +93,12 @@ class RawLayer:
         """The watermark table, which has at most one row per source table."""
         return {row.table_name: Watermark(*row) for row in self.watermarks.read().collect()}
 
+    def measured_watermark(self, name: str, rows_loaded: int) -> Watermark:
+        """The watermark of a copy as it is stored now."""
+        copy, spec = self.copies[name], self.specs[name]
+        highest = copy.read().agg(highest_time(spec)).first()[0] if spec.watermark else None
+        return Watermark(name, highest, rows_loaded, copy.version())
+
     def record(self, watermarks: Iterable[Watermark]) -> None:
         """Upsert watermarks by table name."""
         merged = self.progress() | {watermark.table_name: watermark for watermark in watermarks}

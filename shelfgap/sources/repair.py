@@ -9,15 +9,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.columns import named, row_hash, totals, zero_filled
-from shelfgap.operators.joins import among, lookup_matching_nulls
+from shelfgap.functions.columns import named, one_of, row_hash, totals, zero_filled
+from shelfgap.operators.joins import lookup_matching_nulls
 from shelfgap.operators.reshape import union_all
 from shelfgap.runtime import run_concurrently, utc_now
 from shelfgap.scratch import materialize
-from shelfgap.sources.landing import LOADED_AT
+from shelfgap.sources.landing import source_content
 from shelfgap.sources.raw_layer import RawLayer, Watermark
 from shelfgap.sources.readers import Source
-from shelfgap.sources.replication import highest_time
 from shelfgap.sources.schemas import DAY
 
 # The column of each copy whose values, null included, are its slices.
@@ -52,8 +51,8 @@ def repair_copies(source: Source, raw: RawLayer, tables: Iterable[str] | None =
         if not differing.isEmpty():
             mark = reload_slices(raw, name, offered, differing)
         elif mark is None or not mark.describes(copy):
-            mark = _watermark(raw, name, F.lit(False))
-        changes = _signed_rows(copy.read().select(offered.columns), before, key).where(_in_slices(differing))
+            mark = raw.measured_watermark(name, rows_loaded=0)
+        changes = _signed_rows(copy.read(), before, key).where(_in_slices(differing))
         return _report(name, slices, changes), mark
 
     reports, marks = zip(*run_concurrently(raw.spark, repair_table, tables))
@@ -63,26 +62,21 @@ def repair_copies(source: Source, raw: RawLayer, tables: Iterable[str] | None =
 
 def reload_slices(raw: RawLayer, name: str, offered: DataFrame, slices: DataFrame) -> Watermark:
     """Replace some slices of a copy with the prepared rows `offered`, and return its watermark afterwards."""
-    chosen = _in_slices(materialize(slices))
-    raw.copies[name].replace_where(chosen, offered.where(chosen))
-    return _watermark(raw, name, chosen)
+    chosen, copy = _in_slices(slices), raw.copies[name]
+    copy.replace_where(chosen, offered.where(chosen))
+    return raw.measured_watermark(name, copy.read().where(chosen).count())
 
 
 def _in_slices(slices: DataFrame) -> Column:
-    is_null = F.isnull(slices.columns[0])
-    return among(slices) if slices.where(is_null).isEmpty() else among(slices) | is_null
-
-
-def _watermark(raw: RawLayer, name: str, loaded: Column) -> Watermark:
-    copy = raw.copies[name]
-    highest = copy.read().agg(highest_time(raw.specs[name])).first()[0] if raw.specs[name].watermark else None
-    return Watermark(name, highest, copy.read().where(loaded).count(), copy.version())
+    return one_of(slices.columns[0], {key for (key,) in slices.collect()})
 
 
 def _signed_rows(wanted: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Each row's slice and a hash of the columns that the source has, with `sign` 1 if wanted and -1 if stored."""
-    both = union_all([wanted.withColumn("_sign", F.lit(1)), stored.withColumn("_sign", F.lit(-1))])
-    return both.select(key, *named(digest=row_hash(*wanted.drop(LOADED_AT).columns), sign="_sign"))
+    """Each row's slice and a hash of its content, with `sign` 1 if wanted and -1 if stored."""
+    return union_all(
+        side.select(key, *named(digest=row_hash(*side.columns), sign=F.lit(sign)))
+        for sign, side in ((1, source_content(wanted)), (-1, source_content(stored)))
+    )
 
 
 def _checksums(signed: DataFrame, key: str) -> DataFrame:

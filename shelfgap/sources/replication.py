@@ -1,18 +1,20 @@
-"""Mirroring the source tables into the raw layer, in full or from each table's watermark."""
+"""Mirroring the source tables into the raw layer, in full, from a watermark, or wherever they differ."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shelfgap.functions.time import nanos_to_timestamp, to_nanos
+from shelfgap.functions.columns import one_of
+from shelfgap.functions.time import nanos_to_timestamp
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.runtime import run_concurrently, utc_now
-from shelfgap.sources.raw_layer import RawLayer, Watermark
+from shelfgap.sources.digests import CopyDigests, digests_of
+from shelfgap.sources.raw_layer import RawLayer, Watermark, highest_time
 from shelfgap.sources.readers import Drift, MissingColumns, Source, drift_of
 from shelfgap.sources.schemas import TableSpec
 from shelfgap.sources.stored_table import StoredTable
@@ -21,17 +23,19 @@ log = logging.getLogger(__name__)
 
 
 class Mode(StrEnum):
-    """Whether a load replaces its targets or appends what is new."""
+    """Whether a load replaces its targets, appends what is new, or replaces the sessions and days that differ."""
 
     FULL = "full"
     INCREMENTAL = "incremental"
+    CHANGED = "changed"
 
 
 class LoadResult(NamedTuple):
     """What one run did with one table.
 
-    `status` is ok, failed or skipped. `action` is full (replaced whole), append (from the stored
-    watermark) or resume (from the highest value found in the target). Times are epoch nanoseconds.
+    `status` is ok, failed or skipped. `action` is full (replaced whole), append (from the stored watermark),
+    resume (from the highest value found in the target) or compare (replaced where it differed). Times are
+    epoch nanoseconds.
     """
 
     table_name: str
@@ -46,31 +50,36 @@ class LoadResult(NamedTuple):
 def replicate(
     source: Source,
     raw: RawLayer,
-    mode: Mode | str,
+    mode: Mode | str | Mapping[str, Mode],
     tables: Collection[str] | None = None,
     loaded_at: datetime | None = None,
 ) -> list[LoadResult]:
     """Load the given tables, by default all of the manifest, side by side, and record their progress.
 
-    Undeclared source columns are stored too. A table that fails, as one without a required column does,
-    keeps its copy and its watermark and does not stop the others. Each table of the manifest has a result.
+    The `mode` is one for all tables or one for each. Undeclared source columns are stored too. A table that fails,
+    as one without a required column does, keeps its copy and its watermark and does not stop the others. Each
+    table of the manifest has a result.
     """
-    if mode not in list(Mode):
-        raise ValueError(f"mode must be {Mode.FULL} or {Mode.INCREMENTAL}, not {mode!r}")
+    modes = mode if isinstance(mode, Mapping) else dict.fromkeys(raw.specs, mode)
+    if not set(modes.values()) <= set(Mode):
+        raise ValueError(f"mode must be one of {', '.join(Mode)}, not {mode!r}")
     chosen = set(raw.specs if tables is None else tables)
     if unknown := sorted(chosen - set(raw.specs)):
         raise ValueError(f"not in the manifest: {unknown}")
     loaded_at = loaded_at or utc_now()
-    progress = raw.progress() if mode == Mode.INCREMENTAL else {}
+    progress = raw.progress() if Mode.INCREMENTAL in modes.values() else {}
+    digests = CopyDigests(raw)
 
     def load(spec: TableSpec) -> LoadResult:
         if spec.name not in chosen:
             return LoadResult(spec.name, "skipped")
         target = raw.copies[spec.name]
         try:
-            action, after = _starting_point(spec, target, mode, progress.get(spec.name))
+            action, after = _starting_point(spec, target, modes[spec.name], progress.get(spec.name))
             rows = source.read(spec, after)
-            if after is not None and rows.isEmpty():
+            if action == "compare":
+                loaded = _store_differences(raw.prepare(spec.name, rows, loaded_at), spec, target, digests)
+            elif after is not None and rows.isEmpty():
                 loaded = Watermark(spec.name, after, 0, target.version())
             else:
                 loaded = _store(raw.prepare(spec.name, rows, loaded_at), spec, target, after)
@@ -85,20 +94,16 @@ def replicate(
 
     results = run_concurrently(raw.spark, load, raw.specs.values())
     raw.record(result.progress for result in results if result.progress)
+    digests.save()
     return results
 
 
-def highest_time(spec: TableSpec) -> Column:
-    """The aggregate that gives a table's watermark in epoch nanoseconds."""
-    if spec.watermark is None:
-        return F.max(F.lit(None).cast("bigint"))
-    return F.max(to_nanos(spec.watermark, spec.schema[spec.watermark].dataType))
-
-
 def _starting_point(
     spec: TableSpec, target: StoredTable, mode: Mode | str, stored: Watermark | None
 ) -> tuple[str, int | None]:
     """The action, and the time after which rows are new. An unreadable target raises."""
+    if mode == Mode.CHANGED and target.version():
+        return "compare", None
     if mode == Mode.FULL or spec.watermark is None or not target.version():
         return "full", None
     if stored and stored.describes(target):
@@ -117,6 +122,20 @@ def _store(rows: DataFrame, spec: TableSpec, target: StoredTable, after: int | N
     return Watermark(spec.name, after if highest is None else highest, measured.get["rows"], target.version())
 
 
+def _store_differences(rows: DataFrame, spec: TableSpec, target: StoredTable, digests: CopyDigests) -> Watermark:
+    """Make the target equal to `rows` in one step, writing only the partitions whose content differs."""
+    offered, stored = digests_of(rows, spec, target), digests.of(spec.name)
+    fetched = {name for name, digest in offered.items() if digest != stored.get(name)}
+    if outdated := fetched | (stored.keys() - offered.keys()):
+        for level, key in enumerate(target.partition_by):
+            rows = rows.where(one_of(key, {offered[name].keys[level] for name in fetched}))
+        target.overwrite_partitions(rows, dropping=outdated)
+        # The source may have moved on since it was compared, so the figures are those of what arrived.
+        stored = digests.of(spec.name)
+    highest = max((digest.highest for digest in stored.values() if digest.highest is not None), default=None)
+    return Watermark(spec.name, highest, sum(stored[name].rows for name in fetched & stored.keys()), target.version())
+
+
 def load_report(raw: RawLayer, results: Sequence[LoadResult]) -> DataFrame:
     """A run's results next to what the copies and the watermark table hold right now."""
     outcomes = literal_rows(

@@ -38,6 +38,7 @@ class TableSpec:
     `required` columns, since the detectors would take their nulls for facts.
 
     `partition_by` and `sort_by` are the layout of its stored copy; `DAY` is the UTC date of the watermark.
+    The `looked_up_by` columns get Bloom filters, so that a search for one value skips the row groups without it.
     """
 
     name: str
@@ -48,6 +49,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    looked_up_by: tuple[str, ...] = ()
 
     def path_in(self, folder: str) -> str:
         """Where a folder of exports keeps this table: a Parquet file, or a folder of them."""
@@ -113,6 +115,7 @@ LISTING_HISTORY = TableSpec(
     ),
     partition_by=("session_id",),
     sort_by=("werks",),
+    looked_up_by=("gen_art_number",),
 )
 
 ALLOC_HISTORY = TableSpec(
@@ -137,6 +140,7 @@ ALLOC_HISTORY = TableSpec(
     required=_names("session_id werks gen_art_number sz maj_cat ship_qty hold_qty alloc_qty alloc_status", *DIMENSIONS),
     partition_by=("session_id",),
     sort_by=("werks",),
+    looked_up_by=("gen_art_number",),
 )
 
 MAJCAT_QUEUE = TableSpec(

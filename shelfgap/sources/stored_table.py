@@ -7,12 +7,11 @@ stops half-way has changed nothing, and open readers keep the rows they started
 deleted; `retired_folders` tells a retention job what it may remove.
 
 One application writes a table at a time, and its threads may change different partitions side by side.
-A change is refused if another writer has touched its partitions meanwhile, as an overlapping run would,
-or has touched any partition if the change leaves a note about the whole table.
+A change is refused if another writer has touched its partitions meanwhile, as an overlapping run would.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from threading import Lock
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,8 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shelfgap.files import Folder
-from shelfgap.operators.reshape import literal_rows
+from shelfgap.files import Folder, History
 from shelfgap.runtime import run_concurrently
 
 COMPACT_BYTES = 128 << 20
@@ -45,7 +43,7 @@ class ConcurrentWrite(RuntimeError):
 class StoredTable:
     """A table at `path`, each file sorted by `sort_by`. Without a declared `schema`, writes define it.
 
-    A `widening` table also stores columns beyond the declared ones; they are null in earlier rows.
+    `options` are handed to Spark's Parquet writer.
     """
 
     def __init__(
@@ -55,34 +53,21 @@ class StoredTable:
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        widening: bool = False,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
-        self._widening = widening
+        self._options = options or {}
         self._declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._data = Folder(spark, f"{path}/data")
-        self._versions = Folder(spark, f"{path}/versions")
+        self._versions = History(spark, f"{path}/versions", "json")
         self._publishing = Lock()
-        self._last_seen = 0
 
     def version(self) -> int:
-        """How many changes have been published; 0 for a table that does not exist yet.
-
-        Versions have no gaps, so the last is found in growing and then shrinking steps, without a listing.
-        """
-        number, step = self._last_seen, 1
-        while step:
-            found = self._versions.exists(_version_file(number + step))
-            number, step = (number + step, 2 * step) if found else (number, step // 2)
-        self._last_seen = number
-        return number
-
-    def note(self) -> dict:
-        """What the last change noted about the table that it left."""
-        return self._current().get("note") or {}
+        """How many changes have been published; 0 for a table that does not exist yet."""
+        return self._versions.last_number()
 
     def read(self, skipping: Collection[str] = ()) -> DataFrame:
         """The table as it is now, but for the named `partitions`. Later changes do not affect the frame."""
@@ -90,20 +75,18 @@ class StoredTable:
         folders = [folder for folder in current["folders"] if _partition_of(folder) not in skipping]
         return self._scan(folders, self._schema(current)).drop("_folder")
 
-    def partitions(self) -> set[str]:
-        """The names of the stored partitions. Tables partitioned by the same key name them alike."""
-        return {*map(_partition_of, self._current()["folders"])}
+    def partitions(self) -> dict[str, list[str]]:
+        """The folders of each stored partition, by its `partition_name`."""
+        folders: dict[str, list[str]] = {}
+        for folder in sorted(self._current()["folders"]):
+            folders.setdefault(_partition_of(folder), []).append(folder)
+        return folders
 
-    def partitions_changed(self, earlier: int, later: int) -> set[str]:
-        """The names of the partitions whose files differ between two versions."""
-        return {*map(_partition_of, {*self._version(earlier)["folders"]} ^ {*self._version(later)["folders"]})}
-
-    def appended_between(self, earlier: int, later: int) -> DataFrame | None:
-        """The rows added after one version up to another; None if rows were also replaced or removed."""
-        before, after = self._version(earlier), self._version(later)
-        if not set(before["folders"]) <= set(after["folders"]):
-            return None
-        return self._scan(sorted(set(after["folders"]) - set(before["folders"])), self._schema(after)).drop("_folder")
+    def partition_name(self, rows: DataFrame) -> Column:
+        """The name of the partition to which each of `rows` belongs."""
+        text_keys = self._text_keys(rows.schema)
+        levels = [_folder_name(key) if key in text_keys else F.col(key).cast("string") for key in self.partition_by]
+        return F.concat_ws("/", *(F.coalesce(level, F.lit(_NULL_FOLDER)) for level in levels))
 
     def create(self) -> None:
         """Make the table exist, empty and with its declared schema, unless it already does."""
@@ -115,47 +98,43 @@ class StoredTable:
         """Add rows. `observe` holds arguments of `DataFrame.observe` for the rows as they are written."""
         start = self._current()
         if _is_new(delivery, start):
-            schema = self._schema_with(rows, start)
+            schema = self._declared or rows.schema
             self._publish(start, schema, self._write(rows, schema, observe), delivery=delivery)
 
     def overwrite(self, rows: DataFrame, delivery: Delivery | None = None, observe: Sequence = ()) -> None:
         """Replace all rows, otherwise like `append`. `rows` may be computed from the table itself."""
         start = self._current()
         if _is_new(delivery, start):
-            schema = self._schema_with(rows, self._version(0))
+            schema = self._declared or rows.schema
             self._publish(start, schema, self._write(rows, schema, observe), start["folders"], delivery)
 
-    def replace_where(self, condition: Column, rows: DataFrame, note: dict | None = None) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the rows that meet `condition` and add `rows`, which may be none.
 
         Folders without such a row are left alone. The other rows of the affected folders move to a
         folder of their own, so repeating the call with the same condition does not copy them again.
         """
         start, affected, parts = self._current(), [], [rows]
-        schema = self._schema_with(rows, start)
+        schema = self._declared or rows.schema
         if start["folders"]:
             matches = self._scan(start["folders"], schema).where(condition)
             affected = [row[0] for row in matches.select("_folder").distinct().collect()]
         if affected:
             parts.append(self._scan(affected, schema).where(~condition.eqNullSafe(True)).drop("_folder"))
         added = run_concurrently(self.spark, lambda part: self._write(part, schema), parts)
-        self._publish(start, schema, sum(added, []), affected, note=note)
+        self._publish(start, schema, sum(added, []), affected)
 
     def overwrite_partitions(
-        self,
-        rows: DataFrame,
-        delivery: Delivery | None = None,
-        dropping: Collection[str] = (),
-        note: dict | None = None,
+        self, rows: DataFrame, delivery: Delivery | None = None, dropping: Collection[str] = ()
     ) -> None:
         """Replace the partitions for which `rows` has any row, and keep the others unless `dropping` names them."""
         start = self._current()
         if _is_new(delivery, start):
-            schema = self._schema_with(rows, start)
+            schema = self._declared or rows.schema
             added = self._write(rows, schema)
             rewritten = {*map(_partition_of, added), *dropping}
             outdated = [old for old in start["folders"] if _partition_of(old) in rewritten]
-            self._publish(start, schema, added, outdated, delivery, note)
+            self._publish(start, schema, added, outdated, delivery)
 
     def merge(
         self,
@@ -171,9 +150,8 @@ class StoredTable:
         stored = self.partitions()
         if not (stored and self.partition_by):
             return self.read()
-        levels = [F.coalesce(F.col(key).cast("string"), F.lit(_NULL_FOLDER)) for key in self.partition_by]
-        wanted = self._with_folder_names(rows).select(F.concat_ws("/", *levels)).distinct()
-        return self.read(skipping=stored - {name for (name,) in wanted.collect()})
+        wanted = rows.select(self.partition_name(rows)).distinct()
+        return self.read(skipping=stored.keys() - {name for (name,) in wanted.collect()})
 
     def compact(self, target_bytes: int = COMPACT_BYTES) -> None:
         """Rewrite each partition's folders of under `target_bytes` as one, sorted. No row changes.
@@ -193,7 +171,7 @@ class StoredTable:
         affected = [row["_folder"] for row in small.withColumn("pieces", pieces).where("pieces > 1").collect()]
         if affected:
             rows = self._scan(affected, schema).withColumn("_folder", partition).hint("rebalance", "_folder")
-            self._publish(start, schema, self._write_as_dealt(rows.drop("_folder")), affected, note=start.get("note"))
+            self._publish(start, schema, self._write_as_dealt(rows.drop("_folder")), affected)
 
     def retired_folders(self) -> list[str]:
         """The folders that earlier versions used and the current one does not. A running write is in no version."""
@@ -208,17 +186,12 @@ class StoredTable:
     def _version(self, number: int) -> dict:
         if number == 0:
             return {"version": 0, "folders": [], "applied": {}, "schema": None}
-        return json.loads(self._versions.read_text(_version_file(number)))
+        return json.loads(self._versions.read(number))
 
     def _schema(self, current: dict) -> StructType:
         if self._declared is None and current["schema"] is None:
             raise FileNotFoundError(f"nothing has been stored at {self.path}")
-        stored = StructType.fromJson(current["schema"]) if current["schema"] else self._declared
-        return _widened(self._declared, stored) if self._widening else self._declared or stored
-
-    def _schema_with(self, rows: DataFrame, current: dict) -> StructType:
-        """The table's schema once `rows` are part of it."""
-        return _widened(self._schema(current), rows.schema) if self._widening else self._declared or rows.schema
+        return self._declared or StructType.fromJson(current["schema"])
 
     def _publish(
         self,
@@ -227,23 +200,19 @@ class StoredTable:
         add: list[str],
         drop: Collection[str] = (),
         delivery: Delivery | None = None,
-        note: dict | None = None,
     ) -> None:
         with self._publishing:
             current = self._current()
             changed_meanwhile = set(current["folders"]) ^ set(start["folders"])
             if {*map(_partition_of, changed_meanwhile)} & {*map(_partition_of, [*add, *drop])}:
                 raise ConcurrentWrite(self.path)
-            if note and changed_meanwhile:
-                raise ConcurrentWrite(self.path)
             following = {
                 "version": current["version"] + 1,
                 "folders": sorted(set(current["folders"]) - set(drop)) + add,
                 "applied": current["applied"] | dict([delivery] if delivery else []),
                 "schema": schema.jsonValue(),
-                "note": note,
             }
-            self._versions.create_text(_version_file(following["version"]), json.dumps(following))
+            self._versions.write(following["version"], json.dumps(following))
 
     def _write(self, rows: DataFrame, schema: StructType, observe: Sequence = ()) -> list[str]:
         """Write a few well-sized files per partition and not one per task; a large one still gets many tasks."""
@@ -256,13 +225,13 @@ class StoredTable:
         rows = self._with_folder_names(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
+        rows.write.options(**self._options).partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
         return self._data.matching("/".join([write, *(f"{key}=*" for key in self.partition_by)]))
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         """The rows of some folders, each with the `_folder` that it lies in."""
         if not folders:
-            return literal_rows(self.spark, [], schema).withColumn("_folder", F.lit(""))
+            return self.spark.range(0).select().to(schema.toNullable()).limit(0).withColumn("_folder", F.lit(""))
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
         folder = F.regexp_extract("_metadata.file_path", ".*/(write_id=.*)/", 1).alias("_folder")
@@ -276,10 +245,6 @@ class StoredTable:
         return [key for key in self.partition_by if isinstance(schema[key].dataType, StringType)]
 
 
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 def _is_new(delivery: Delivery | None, version: dict) -> bool:
     return delivery is None or delivery.number > version["applied"].get(delivery.stream, -1)
 
@@ -288,10 +253,6 @@ def _partition_of(folder: str) -> str:
     return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
-def _widened(schema: StructType, other: StructType) -> StructType:
-    return StructType([*schema, *(field for field in other if field.name not in schema.names)])
-
-
 def _folder_name(key: str) -> Column:
     """Plain keys name their folder. Others go in hex, or empty text would come back as null."""
     return F.expr(rf"if({key} RLIKE r'^[A-Za-z0-9][\w.-]*\z', {key}, concat('~', hex({key})))")

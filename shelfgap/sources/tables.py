@@ -1,6 +1,6 @@
 """The audit's input tables by name, wherever they are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +17,19 @@ RAW_FOLDER, ALERT_FOLDER = "raw", "alerts"
 
 
 class Tables:
-    """Opens each table on first use and keeps it, so that all steps of a job see the same files."""
+    """Opens each table on first use and keeps it, so that all steps of a job see the same files.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    `replaced_views` opens those conformed views that a warehouse has defined anew.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        replaced_views: Mapping[str, Callable[[], DataFrame]] | None = None,
+    ):
         self.spark = spark
+        self.replaced_views = replaced_views or {}
         self._open = open_table
         self._once = Once()
 
@@ -53,17 +62,18 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> "Tables":
         """The same tables, with the given frames in place of some."""
-        return Tables(self.spark, lambda name: frames[name] if name in frames else self._opened(name))
+        return Tables(self.spark, lambda name: frames[name] if name in frames else self.with_day(name))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._opened(name).drop(DAY)
+        return self.with_day(name).drop(DAY)
 
     def recent(self, name: str, as_of: date, days: int) -> DataFrame:
         """The rows whose watermark time lies from `as_of - days` through `as_of`; other days' folders stay shut."""
-        rows = self._opened(name).where(nanos_in_trailing_days(SPECS[name].watermark, as_of, days))
+        rows = self.with_day(name).where(nanos_in_trailing_days(SPECS[name].watermark, as_of, days))
         return rows.where(in_trailing_days(DAY, as_of, days)).drop(DAY) if DAY in rows.columns else rows
 
-    def _opened(self, name: str) -> DataFrame:
+    def with_day(self, name: str) -> DataFrame:
+        """A table together with its `DAY`, if it is stored by day."""
         return self._once(name, lambda: self._open(name))
 
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from shelfgap.operators.reshape import literal_rows
+from shelfgap.runtime import changed_settings
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.clustering import Layout, write_clustered
 from shelfgap.sources.despatch_lines import DespatchLines
-from shelfgap.sources.landing import column_profile, land, normalize_columns, normalize_name
+from shelfgap.sources.landing import column_profile, land, normalize_columns, normalize_name, undeclared_column
 from shelfgap.sources.quality import check_schema, failing_rows
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import FolderSource, JdbcSource
@@ -21,7 +22,7 @@ from shelfgap.sources.schemas import ALLOC_HISTORY, DAILY_SALES, DC_STOCK, FULL_
 from shelfgap.sources.session_reload import reload_sessions
 from shelfgap.sources.tables import read_table
 from tests.builders import allocated, frame, nanos, session, tables_of, values, write_folder
-from tests.plans import plan_of, settings
+from tests.plans import plan_of
 
 
 def sales(*times) -> list[dict]:
@@ -134,14 +135,25 @@ def test_a_drifting_source_is_mirrored_until_it_loses_a_required_column(spark, t
     widened = load_export([("W", "A", t, 1.0, 7) for t in times], "sales_date string, sale_qty double, `Till No` int")
     assert (widened.status, widened.drift) == ("ok", ((), ("till_no",)))
     expected = [(start + 1, None), (start + 2, 7), (start + 1_200, 7)]
-    assert values(raw.copies["daily_sales"].read(), "sales_date", "till_no") == expected
+    till = undeclared_column("Till No", "int")
+    assert values(raw.copies["daily_sales"].read(), "sales_date", till) == expected
 
     renamed = load_export([("W", "A", start + 5_000, 1.0)], "sales_date bigint, units double")
     assert (renamed.status, renamed.drift) == ("failed", (("sale_qty",), ("units",))) and "sale_qty" in renamed.error
     assert raw.progress()["daily_sales"] == widened.progress
 
     load(daily_sales=sales(start + 9_000))
-    assert values(raw.copies["daily_sales"].read(), "sales_date", "till_no") == [*expected, (start + 9_000, None)]
+    assert values(raw.copies["daily_sales"].read(), "sales_date", till) == [*expected, (start + 9_000, None)]
+
+
+@pytest.mark.parametrize("mode", [Mode.INCREMENTAL, Mode.CHANGED])
+def test_an_undeclared_column_may_change_its_type(spark, tmp_path, raw, mode):
+    for time, till in enumerate(["7", "'7b'"]):
+        export = frame(spark, "daily_sales", sales(time if mode == Mode.INCREMENTAL else 0))
+        export.selectExpr("*", f"{till} AS till").write.parquet(DAILY_SALES.path_in(tmp_path / str(time)))
+        assert replicate(FolderSource(spark, str(tmp_path / str(time))), raw, mode, ["daily_sales"])[0].status == "ok"
+    tills = values(raw.copies["daily_sales"].read(), undeclared_column("till"), undeclared_column("till", "int"))
+    assert tills == ([("7", 7), ("7b", None)] if mode == Mode.INCREMENTAL else [("7b", None)])
 
 
 def test_repair_reloads_exactly_the_slices_that_differ(spark, tmp_path, raw, load, monkeypatch):
@@ -177,7 +189,7 @@ def test_database_rows_arrive_once_with_real_timestamps_and_untidy_names(spark,
         schema = "`Store Code` string, ARTICLE_NUMBER string, `Sales-Date` timestamp_ntz, SALE_QTY int"
         literal_rows(spark, rows, schema).write.jdbc(url, "till_rolls", "append")
 
-    with settings(spark, {"spark.shelfgap.source.url": url, "spark.shelfgap.source.table.daily_sales": "till_rolls"}):
+    with changed_settings(spark, {"spark.shelfgap.source.url": url, "spark.shelfgap.source.table.daily_sales": "till_rolls"}):
         source = JdbcSource.from_settings(spark)
     early = [None, "2024-01-01", "2024-01-01", "2024-01-09", "2024-01-20 10:00:00.000001"]
     insert(*early)
