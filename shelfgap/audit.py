@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.domain import SUCCESS
-from shelfgap.operators.reshape import literal_rows
 from shelfgap.priorities import categories, stores
 from shelfgap.priorities.categories import PRIORITY_DAYS, VARIANTS, Basis
 from shelfgap.runtime import Once
 from shelfgap.scratch import materialize
+from shelfgap.silver import summary
+from shelfgap.silver.definitions import ViewDefinitions
+from shelfgap.silver.kept import Kept, SessionResults
 from shelfgap.silver.scope import Scope
-from shelfgap.silver.summary import allocation_figures, listing_figures, session_summary
-from shelfgap.sources.schemas import LISTING_HISTORY
 from shelfgap.sources.tables import Tables
 
 
@@ -23,33 +23,28 @@ class Audit:
     """The tables as seen on the audit day `as_of`.
 
     Summaries and priorities are computed once, on first use, and written to shared storage, so
-    detectors that run side by side do not scan the history again. `kept_history` and `kept_summary` supply
-    `store_history` and `summary` from tables that are already stored.
+    detectors that run side by side do not scan the history again. With `kept`, whatever follows from a
+    single session outlasts the audit, and only new and changed sessions are read for it.
     """
 
-    def __init__(
-        self,
-        tables: Tables,
-        as_of: date,
-        kept_history: Callable[[], DataFrame] | None = None,
-        kept_summary: Callable[[Scope], DataFrame] | None = None,
-    ):
+    def __init__(self, tables: Tables, as_of: date, kept: SessionResults | None = None):
         self.spark = tables.spark
         self.tables = tables
         self.as_of = as_of
-        self._kept_history = kept_history
-        self._kept_summary = kept_summary
-        self._shares_summary = kept_summary is not None
-        self._once = Once()
+        self._kept = kept
+        self._shares_summary = kept is not None
+        self._once, self._once_for_all_days = Once(), Once()
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, as_of: date) -> "Audit":
-        """An audit of the Parquet tables in a data folder."""
-        return cls(Tables.in_folder(spark, folder), as_of)
+        """An audit of the tables in a data folder. If that is a warehouse, it follows its view definitions."""
+        return cls(ViewDefinitions(spark, folder).applied_to(Tables.in_folder(spark, folder)), as_of)
 
     def on(self, as_of: date) -> "Audit":
         """The same tables on another day. Only the store history, which no day changes, is shared."""
-        return Audit(self.tables, as_of, self.store_history, self._kept_summary)
+        other = copy(self)
+        other.as_of, other._once = as_of, Once()
+        return other
 
     def for_many_rules(self) -> "Audit":
         """The same audit, in which even rules that need just one side take it from the one `summary`."""
@@ -71,6 +66,15 @@ class Audit:
         """The allocation rows of some sessions."""
         return scope.rows_of(self.tables["alloc_history"])
 
+    def per_session(self, result: Kept, scope: Scope, build: Callable[[Scope], DataFrame]) -> DataFrame:
+        """`build(scope)`, for a result in which each session's rows follow from its own listings and allocations.
+
+        An audit that keeps results builds only the sessions that have changed, or all if the recipe has.
+        """
+        if self._kept is None:
+            return build(scope)
+        return self._kept.current(result, scope.ids, lambda changed: build(scope.only(changed)))
+
     def summary(self, days: int, status: str | None = SUCCESS) -> DataFrame:
         """The `session_summary` of the sessions of the last `days` days.
 
@@ -78,30 +82,41 @@ class Audit:
         """
         widest = max(days, PRIORITY_DAYS)
 
+        def summarize(scope: Scope) -> DataFrame:
+            return summary.session_summary(self.listing(scope), self.alloc(scope))
+
         def build() -> DataFrame:
-            scope = self.scope(widest, None)
-            if self._kept_summary:
-                return scope.rows_of(self._kept_summary(scope))
-            return materialize(session_summary(self.listing(scope), self.alloc(scope)))
+            rows = self.per_session(Kept(f"last_{widest}_days"), self.scope(widest, None), summarize)
+            return rows if self._kept else materialize(rows)
 
         built = self._once(("summary", widest), build)
         return built if (days, status) == (widest, None) else self.scope(days, status).rows_of(built)
 
-    def allocated(self, days: int, status: str | None = SUCCESS, count_articles: bool = False) -> DataFrame:
+    def store_figures(self, days: int) -> DataFrame:
+        """The `store_figures` of recent successful sessions. No summary is built just for this."""
+        scope = self.scope(days)
+        if self._shares_summary:
+            return self.summary(days)
+        return summary.store_figures(self.listing(scope), self.alloc(scope))
+
+    def allocated(self, days: int, status: str | None = SUCCESS) -> DataFrame:
         """The `allocation_figures` of recent sessions, still to be summed. No listing is read just for this."""
         if self._shares_summary:
             return self.summary(days, status).where("alloc_rows > 0")
-        alloc = self.alloc(self.scope(days, status))
-        if count_articles:
-            return session_summary(literal_rows(self.spark, [], LISTING_HISTORY.schema), alloc)
-        return allocation_figures(alloc)
+        return summary.allocation_figures(self.alloc(self.scope(days, status)))
 
     def category_shares(self, basis: Basis) -> DataFrame:
         """The category priorities of all rules that take categories from `basis`."""
+        scope = self.scope(PRIORITY_DAYS, None)
 
         def build() -> DataFrame:
-            figures = self.allocated(PRIORITY_DAYS, None) if basis is Basis.OWN else self.summary(PRIORITY_DAYS, None)
-            return materialize(categories.category_shares(figures, self.scope(PRIORITY_DAYS, None), basis))
+            if basis is Basis.OWN:
+                figures = self.allocated(PRIORITY_DAYS, None)
+            elif basis is Basis.SESSION_LISTING and not self._shares_summary:
+                figures = summary.article_shipments(self.listing(scope), self.alloc(scope))
+            else:
+                figures = self.summary(PRIORITY_DAYS, None)
+            return materialize(categories.category_shares(figures, scope, basis))
 
         return self._once(("category_shares", basis), build)
 
@@ -114,8 +129,9 @@ class Audit:
         """Each store's rank against the others in each successful session of the last `days` days."""
 
         def build() -> DataFrame:
-            figures = self.summary(days) if self._shares_summary else listing_figures(self.listing(self.scope(days)))
-            return materialize(stores.session_rank_figures(figures))
+            if self._shares_summary:
+                return materialize(stores.session_rank_figures(self.summary(days)))
+            return materialize(stores.session_rank_figures(summary.listing_figures(self.listing(self.scope(days)))))
 
         return self._once(("session_rank_figures", days), build)
 
@@ -130,7 +146,14 @@ class Audit:
     def store_history(self) -> DataFrame:
         """The whole listing history reduced to sums per store and category; the same on every day."""
 
+        def by_session(scope: Scope) -> DataFrame:
+            return stores.store_history(self.listing(scope), "session_id")
+
         def build() -> DataFrame:
-            return materialize(stores.store_history(self.tables["listing_history"]))
+            if self._kept is None:
+                return materialize(stores.store_history(self.tables["listing_history"]))
+            everything = Scope(self.tables["listing_sessions"]).only(self._kept.sessions_in("listing_history"))
+            parts = self.per_session(Kept("store_history_by_session", ("listing_history",)), everything, by_session)
+            return materialize(stores.combined_history(parts.drop("session_id")))
 
-        return self._once("store_history", self._kept_history or build)
+        return self._once_for_all_days("store_history", build)

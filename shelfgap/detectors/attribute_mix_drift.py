@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.audit import Audit
-from shelfgap.detectors.base import Detector
+from shelfgap.detectors.base import SessionDetector
 from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.text import sentence
 from shelfgap.operators.reshape import union_all, unpivot_dimensions
+from shelfgap.silver.scope import Scope
 
 GRAIN = ["session_id", "maj_cat", "attr_dim"]
 
@@ -41,7 +42,7 @@ CAUSES = {
 
 
 @dataclass(frozen=True, kw_only=True)
-class AttributeMixDrift(Detector):
+class AttributeMixDrift(SessionDetector):
     """One finding per session, category and dimension: its worst value, if beyond `threshold`.
 
     The allocator does not plan by fit, so fit is held against a share of 0 unless `use_fit` is set.
@@ -68,8 +69,7 @@ class AttributeMixDrift(Detector):
     escalate_above: float = 0.30
     use_fit: bool = False
 
-    def gaps(self, audit: Audit) -> DataFrame:
-        scope = self.scope(audit)
+    def session_gaps(self, audit: Audit, scope: Scope) -> DataFrame:
         listing = audit.listing(scope)
         if not self.use_fit:
             listing = listing.withColumn("fit_cont", F.lit(0.0))
@@ -93,10 +93,9 @@ class AttributeMixDrift(Detector):
             .where("place = 1")
         )
         cause = F.coalesce(*(F.when(F.expr(drift), name) for name, (drift, _) in CAUSES.items()))
-        gaps = worst.withColumn("likely_cause", cause).withColumns(
+        return worst.withColumn("likely_cause", cause).withColumns(
             {"root_cause": _root_cause(), "fix_action": self._fix_action()}
         )
-        return self.dated_and_weighted(gaps, audit)
 
     def _fix_action(self) -> Column:
         return (

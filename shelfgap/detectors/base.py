@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from operator import call
 from typing import ClassVar
@@ -16,6 +16,7 @@ from shelfgap.functions.columns import named
 from shelfgap.functions.scoring import or_neutral, recency_decay, severity
 from shelfgap.priorities.categories import VARIANTS
 from shelfgap.runtime import run_concurrently
+from shelfgap.silver.kept import HISTORIES, Kept
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.schemas import FINDING_SCHEMA
 
@@ -80,3 +81,29 @@ class Detector(ABC):
         """Add the session's `run_date` and this rule's `majcat_priority` to gaps that have a category."""
         priorities = audit.category_priority(self.rule_id).withColumnRenamed("priority", "majcat_priority")
         return self.scope(audit).with_run_date(gaps).join(priorities, "maj_cat", "left")
+
+
+@dataclass(frozen=True, kw_only=True)
+class SessionDetector(Detector):
+    """A rule that finds a session's gaps in that session's own listings and allocations.
+
+    A warehouse keeps those gaps unscored. A refresh examines only new and changed sessions, and then weighs the
+    gaps of all by the priorities of the moment.
+    """
+
+    # The histories that `session_gaps` reads.
+    reads: ClassVar[tuple[str, ...]] = HISTORIES
+
+    @abstractmethod
+    def session_gaps(self, audit: Audit, scope: Scope) -> DataFrame:
+        """The `gaps` of some of the rule's sessions, without run date and priorities."""
+
+    def with_store_priority(self, gaps: DataFrame, audit: Audit) -> DataFrame:
+        """Add `store_priority`, for a rule whose gaps have a store."""
+        return gaps
+
+    def gaps(self, audit: Audit) -> DataFrame:
+        # Neither the window nor the weight changes what is found in a session.
+        kept = Kept(self.rule_id, self.reads, recipe=repr(replace(self, days=0, weight=0)))
+        unscored = audit.per_session(kept, self.scope(audit), partial(self.session_gaps, audit))
+        return self.dated_and_weighted(self.with_store_priority(unscored, audit), audit)

@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfgap.audit import Audit
-from shelfgap.detectors.base import Detector
+from shelfgap.detectors.base import SessionDetector
 from shelfgap.domain import DIMENSIONS, RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null
 from shelfgap.functions.text import sentence
 from shelfgap.operators.reshape import unpivot_dimensions
+from shelfgap.silver.scope import Scope
 
 GRAIN = ["session_id", "werks", "maj_cat"]
 
 
 @dataclass(frozen=True, kw_only=True)
-class BindingCap(Detector):
+class BindingCap(SessionDetector):
     """One finding per session, store and category, on the dimension whose cap binds most often.
 
     A listing row binds when its cap clips more than `threshold` units. The finding names the value
@@ -25,6 +26,7 @@ class BindingCap(Detector):
     """
 
     rule_id = "R4"
+    reads = ("listing_history",)
     evidence = (
         "binding_attr",
         "binding_attr_value",
@@ -43,30 +45,27 @@ class BindingCap(Detector):
     def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
         return [*super().shared_steps(audit), partial(audit.session_rank_figures, self.days)]
 
-    def gaps(self, audit: Audit) -> DataFrame:
-        listing = audit.listing(self.scope(audit))
+    def session_gaps(self, audit: Audit, scope: Scope) -> DataFrame:
         dimensions = [dim for dim in DIMENSIONS if self.use_fit or dim != "fit"]
-        caps = capped_demand(listing.where(not_null("werks")), dimensions)
-        stores = audit.session_rank_figures(self.days).withColumnRenamed("r4_priority", "store_priority")
-        gaps = (
-            _tightest_caps(caps.where(caps.clipped > self.threshold))
-            .join(stores, ["session_id", "werks"], "left")
-            .select(
-                "*",
-                *named(
-                    binding_attr="attr_dim",
-                    binding_attr_value="attr_val",
-                    rep_gen_art="gen_art_number",
-                    fix_action="'lift_cap'",
-                    fix_hint=sentence("Raise the planned share of {attr_dim} {attr_val} in {maj_cat}."),
-                    root_cause=sentence(
-                        "The {attr_dim} cap clipped {lost_qty:n} units on {binding_art_count} listing rows"
-                        " of {maj_cat} at store {werks}, most of all for the value {attr_val}."
-                    ),
+        caps = capped_demand(audit.listing(scope).where(not_null("werks")), dimensions)
+        return _tightest_caps(caps.where(caps.clipped > self.threshold)).select(
+            "*",
+            *named(
+                binding_attr="attr_dim",
+                binding_attr_value="attr_val",
+                rep_gen_art="gen_art_number",
+                fix_action="'lift_cap'",
+                fix_hint=sentence("Raise the planned share of {attr_dim} {attr_val} in {maj_cat}."),
+                root_cause=sentence(
+                    "The {attr_dim} cap clipped {lost_qty:n} units on {binding_art_count} listing rows"
+                    " of {maj_cat} at store {werks}, most of all for the value {attr_val}."
                 ),
-            )
+            ),
         )
-        return self.dated_and_weighted(gaps, audit)
+
+    def with_store_priority(self, gaps: DataFrame, audit: Audit) -> DataFrame:
+        stores = audit.session_rank_figures(self.days).withColumnRenamed("r4_priority", "store_priority")
+        return gaps.join(stores, ["session_id", "werks"], "left")
 
 
 def capped_demand(listing: DataFrame, dimensions: Iterable[str]) -> DataFrame:

@@ -71,7 +71,10 @@ class CategoryRegression(Detector):
 
     def gaps(self, audit: Audit) -> DataFrame:
         scope = self.scope(audit)
-        jobs = session_jobs(scope.sessions, audit.tables["majcat_queue"].where(not_null("maj_cat")))
+        if open_view := audit.tables.replaced_views.get("silver_session_majcat"):
+            jobs = scope.rows_of(open_view()).where(not_null("maj_cat"))
+        else:
+            jobs = session_jobs(scope.sessions, audit.tables["majcat_queue"].where(not_null("maj_cat")))
         trends = jobs.groupBy("maj_cat").agg(
             *named(
                 trend_7d_runs="count(*)",

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.domain import RULE_WEIGHTS
-from shelfgap.functions.columns import named, not_null, totals
+from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.scoring import reciprocal_priority
 from shelfgap.functions.text import sentence
 from shelfgap.operators.joins import lookup
 from shelfgap.silver.views import CENTRE_ARTICLE, latest_snapshots
+from shelfgap.sources.tables import Tables
 
 GRAIN = ["session_id", "werks", "rdc", "maj_cat", "gen_art_number"]
 
@@ -57,8 +58,7 @@ class DcStockGap(Detector):
             .groupBy(*GRAIN)
             .agg(*named(req_qty="max(need)", st_rank="max(st_rank)", gen_art_desc="max(gen_art_desc)"))
         )
-        stock = audit.tables["dc_stock"]
-        network = _stocked_articles(latest_snapshots(stock) if self.latest_only else stock)
+        network = _stocked_articles(self._centre_stock(audit.tables))
         compared = lookup(needs, network, "gen_art_number", "inner").select(
             "*",
             *named(
@@ -86,15 +86,21 @@ class DcStockGap(Detector):
         )
         return self.dated_and_weighted(gaps, audit)
 
+    def _centre_stock(self, tables: Tables) -> DataFrame:
+        if open_view := tables.replaced_views.get("silver_dc_stock"):
+            quantities = named(stk_qty=total("stk_qty_total"), hold_qty=total("hold_qty_total"))
+            return open_view().groupBy(*CENTRE_ARTICLE).agg(*quantities, *totals("var_art_count"))
+        stock = latest_snapshots(tables["dc_stock"]) if self.latest_only else tables["dc_stock"]
+        return stock.groupBy(*CENTRE_ARTICLE).agg(
+            *totals("stk_qty", "hold_qty"), *named(var_art_count="count(DISTINCT article_number)")
+        )
+
 
-def _stocked_articles(stock: DataFrame) -> DataFrame:
+def _stocked_articles(centres: DataFrame) -> DataFrame:
     """Articles that some centre holds, with the network's total and a map with an entry per centre.
 
     Carrying both on one row lets the much larger table of needs be joined once.
     """
-    centres = stock.groupBy(*CENTRE_ARTICLE).agg(
-        *totals("stk_qty", "hold_qty"), *named(var_art_count="count(DISTINCT article_number)")
-    )
     articles = centres.groupBy("gen_art_number").agg(
         *named(
             net_stk_qty="sum(stk_qty)",

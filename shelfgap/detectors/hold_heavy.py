@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.audit import Audit
-from shelfgap.detectors.base import Detector
+from shelfgap.detectors.base import SessionDetector
 from shelfgap.domain import RULE_WEIGHTS
-from shelfgap.functions.columns import named, not_null, total, totals
+from shelfgap.functions.columns import named, not_null
 from shelfgap.functions.text import sentence
+from shelfgap.silver.scope import Scope
+from shelfgap.silver.summary import category_allocations
 
 
 @dataclass(frozen=True, kw_only=True)
-class HoldHeavy(Detector):
+class HoldHeavy(SessionDetector):
     """One finding per session and category whose held share exceeds `threshold`."""
 
     rule_id = "R7"
@@ -33,17 +35,9 @@ class HoldHeavy(Detector):
     redistribute_from: float = 0.50
     escalate_from: float = 0.70
 
-    def gaps(self, audit: Audit) -> DataFrame:
-        categories = (
-            audit.allocated(self.days, count_articles=True)
-            .where(not_null("maj_cat"))
-            .groupBy("session_id", "maj_cat")
-            .agg(
-                *totals("ship_qty", "hold_qty", "alloc_qty", "alloc_rows"),
-                *named(store_count="count(werks)", gen_art_count=total("allocated_articles")),
-            )
-        )
-        gaps = (
+    def session_gaps(self, audit: Audit, scope: Scope) -> DataFrame:
+        categories = category_allocations(scope.rows_of(audit.allocated(self.days)).where(not_null("maj_cat")))
+        return (
             self.rated(categories)
             .where(not_null("fix_action"))
             .select(
@@ -58,7 +52,6 @@ class HoldHeavy(Detector):
                 ),
             )
         )
-        return self.dated_and_weighted(gaps, audit)
 
     def rated(self, quantities: DataFrame) -> DataFrame:
         """Add `hold_ratio` and `fix_action`, null where all is well, to `ship_qty` and `hold_qty`."""

@@ -7,6 +7,7 @@ of the last 7 days, unless lines such as `-- days: 14` or `-- status: any` say o
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from shelfgap.alerts.table import RuleRun, in_rule_scopes
 from shelfgap.audit import Audit
 from shelfgap.domain import SUCCESS
 from shelfgap.files import Folder
+from shelfgap.operators.user_sql import query_over
 from shelfgap.silver.views import VIEWS, conform_sessions, conformed_view
 from shelfgap.sources.schemas import FINDING_SCHEMA
 
@@ -44,12 +46,9 @@ class SqlRule:
         status = settings.get("status", SUCCESS)
         scope = audit.scope(int(settings.get("days", 7)), None if status == "any" else status)
 
-        views = {name: conformed_view(name, audit.tables) for name in VIEWS if name in text.lower()}
-        views["scope_sessions"] = conform_sessions(scope.sessions)
-        named_views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
-        # As a subquery, the text can only read.
-        query = text.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        rows = audit.spark.sql(f"WITH {named_views} SELECT * FROM (\n{query}\n)", {"as_of": audit.as_of}, **views)
+        views = {name: partial(conformed_view, name, audit.tables) for name in VIEWS}
+        views["scope_sessions"] = partial(conform_sessions, scope.sessions)
+        rows = query_over(audit.spark, text, views, {"as_of": audit.as_of})
 
         run = RuleRun.of(self.rule_id, scope, self._as_findings(rows))
         if not run.findings.where(~in_rule_scopes({self.rule_id: scope}).eqNullSafe(True)).isEmpty():

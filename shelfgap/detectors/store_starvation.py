@@ -102,7 +102,7 @@ def store_fill(audit: Audit, days: int) -> DataFrame:
     `summed_req` adds the requirement over all listing rows, `category_req` once per category.
     """
     return audit.scope(days).with_run_date(
-        audit.summary(days)
+        audit.store_figures(days)
         .where(not_null("werks"))
         .groupBy("session_id", "werks")
         .agg(*totals("summed_req", "ship_qty", "hold_qty"), *named(category_req=total("mj_req")))

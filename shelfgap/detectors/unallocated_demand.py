@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.audit import Audit
-from shelfgap.detectors.base import Detector
+from shelfgap.detectors.base import SessionDetector
 from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named
 from shelfgap.functions.scoring import scaled_priority
 from shelfgap.functions.text import sentence
+from shelfgap.silver.scope import Scope
 from shelfgap.silver.summary import GRAIN, SERVED
 
 
 @dataclass(frozen=True, kw_only=True)
-class UnallocatedDemand(Detector):
+class UnallocatedDemand(SessionDetector):
     """One finding per session, store and category with no allocation, only skips, or too few units.
 
     Losing at least `redistribute_from` of the requirement suggests a lack of stock rather than a cap.
@@ -32,15 +33,12 @@ class UnallocatedDemand(Detector):
     def shared_steps(self, audit: Audit) -> list[Callable[[], DataFrame]]:
         return [*super().shared_steps(audit), partial(audit.session_rank_figures, self.days)]
 
-    def gaps(self, audit: Audit) -> DataFrame:
-        unmet = unmet_requirements(audit.summary(self.days))
-        gaps = unmet.join(audit.session_rank_figures(self.days), ["session_id", "werks"], "left").withColumns(
-            {
-                "store_priority": scaled_priority("st_rank", "best_rank", "worst_rank"),
-                "fix_action": self._fix_action(),
-            }
-        )
-        return self.dated_and_weighted(gaps, audit)
+    def session_gaps(self, audit: Audit, scope: Scope) -> DataFrame:
+        return unmet_requirements(scope.rows_of(audit.summary(self.days))).withColumn("fix_action", self._fix_action())
+
+    def with_store_priority(self, gaps: DataFrame, audit: Audit) -> DataFrame:
+        ranked = gaps.join(audit.session_rank_figures(self.days), ["session_id", "werks"], "left")
+        return ranked.withColumn("store_priority", scaled_priority("st_rank", "best_rank", "worst_rank"))
 
     def _fix_action(self) -> Column:
         pattern = F.col("detected_pattern")

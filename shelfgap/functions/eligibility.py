@@ -4,7 +4,7 @@ The flag looks at demand and stock only, and a null quantity blocks nothing in t
 can come with NOT_LISTED and flag 0 with OK; a row is eligible when both agree.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Blocking reasons in order of precedence, each with its test on a listing row.
@@ -38,6 +38,13 @@ def eligibility_reason() -> Column:
     return reason_name(reason_code())
 
 
+def with_eligibility(listing: DataFrame) -> DataFrame:
+    """Listing rows with `elig_flag` and `elig_reason`. Rows that come from a published view keep the view's."""
+    if "elig_flag" in listing.columns:
+        return listing
+    return listing.withColumns({"elig_flag": eligibility_flag(), "elig_reason": eligibility_reason()})
+
+
 def is_eligible() -> Column:
-    """Whether the flag is set and nothing blocks the row."""
-    return (eligibility_flag() == 1) & (reason_code() == OK_CODE)
+    """Whether a row `with_eligibility` has its flag set and nothing blocks it."""
+    return F.expr("elig_flag = 1 AND elig_reason = 'OK'")

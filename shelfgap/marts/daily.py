@@ -33,8 +33,10 @@ def daily_kpis(alerts: DataFrame, as_of: date, days: int = HISTORY_DAYS) -> Data
             alert_count="count(*)",
             total_lost_qty=total("lost_qty"),
             total_severity=total("severity"),
-            distinct_stores="count(DISTINCT store)",
-            distinct_majcats="count(DISTINCT maj_cat)",
+            # A network has some thousand stores and fewer categories, so their sets stay small. Two distinct
+            # counts would copy every alert three times ahead of the shuffle.
+            distinct_stores="bigint(size(collect_set(store)))",
+            distinct_majcats="bigint(size(collect_set(maj_cat)))",
         )
     )
     percentiles = exact_percentile(recent, DAY_AND_RULE, "severity", 0.9, "p90_severity")
@@ -55,6 +57,11 @@ def approx_daily_kpis(alerts: DataFrame, as_of: date, days: int = HISTORY_DAYS)
 
 
 def daily_rollup(alerts: DataFrame, as_of: date, days: int = HISTORY_DAYS) -> DataFrame:
+    """The `rolled_up` figures of the last `days` days."""
+    return rolled_up(daily_kpis(alerts, as_of, days))
+
+
+def rolled_up(kpis: DataFrame) -> DataFrame:
     """`daily_kpis` with one row per day: six columns for each rule, and six totals.
 
     A rule without alerts shows 0, but a null percentile. The totals take the highest percentile and
@@ -70,7 +77,7 @@ def daily_rollup(alerts: DataFrame, as_of: date, days: int = HISTORY_DAYS) -> Da
         for figure in _FIGURES
     }
     overall = {name: combined(figure) for figure, name in _FIGURES.items()}
-    return daily_kpis(alerts, as_of, days).groupBy("run_date").agg(*named(**per_rule, **overall))
+    return kpis.groupBy("run_date").agg(*named(**per_rule, **overall))
 
 
 def refresh_check(alerts: DataFrame, as_of: date, days: int = 1) -> DataFrame:

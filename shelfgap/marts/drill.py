@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, not_null, total
-from shelfgap.functions.eligibility import eligibility_flag, eligibility_reason
+from shelfgap.functions.eligibility import with_eligibility
 from shelfgap.functions.time import in_trailing_days
 from shelfgap.operators.joins import among, lookup, lookup_matching_nulls
 from shelfgap.scratch import materialize
@@ -69,6 +69,5 @@ def _listing_context(listing: DataFrame, groups: DataFrame) -> DataFrame:
         .withColumnRenamed("werks", "store")
         .select("*", key_hash)
         .join(groups.select(key_hash), "_hash", "left_semi")
-        .withColumns({"elig_flag": eligibility_flag(), "elig_reason": eligibility_reason()})
     )
-    return alerted.groupBy(*GRAIN).agg(*named(**_CONTEXT))
+    return with_eligibility(alerted).groupBy(*GRAIN).agg(*named(**_CONTEXT))

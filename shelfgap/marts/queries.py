@@ -3,17 +3,20 @@
 The serving queries answer a batch of named `requests`, each a dictionary of parameters.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.audit import Audit
 from shelfgap.domain import DEFAULT_AUDIT_DAY
-from shelfgap.marts import daily, serving
+from shelfgap.functions.time import in_trailing_days
+from shelfgap.marts import daily, reach, serving
 from shelfgap.marts.drill import drill_rows
 from shelfgap.marts.top import ranked_alerts
-from shelfgap.scratch import materialize
+from shelfgap.operators.bitmaps import Numbering
+from shelfgap.scratch import materialize, scratch_path
 from shelfgap.silver.scope import Scope
 from shelfgap.silver.views import conform_sessions
 from shelfgap.sources.tables import Tables, read_table
@@ -49,9 +52,18 @@ def mart_daily_rollup(spark: SparkSession, folder: str, as_of: date = DEFAULT_AU
     return daily.daily_rollup(read_table(spark, folder, "alert_history"), as_of)
 
 
+def alert_reach(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, spans: Sequence[int] = reach.SPANS
+) -> DataFrame:
+    """Exactly how many stores, categories and articles each rule, and all together, named over trailing spans."""
+    alerts = read_table(spark, folder, "alert_history").where(in_trailing_days("run_date", as_of, max(spans)))
+    bitmaps = reach.daily_bitmaps(alerts, Numbering(spark, scratch_path(spark, "numbers")))
+    return reach.reach_by_span(bitmaps, as_of, spans)
+
+
 def mart_drill_session(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY) -> DataFrame:
     """Two weeks of alerts per session, store, category and article, with context and subtotals."""
-    tables = Tables.in_folder(spark, folder)
+    tables = Audit.of_folder(spark, folder, as_of).tables
     return drill_rows(tables["alert_history"], tables["listing_history"], tables["store_master"], as_of)
 
 
@@ -85,7 +97,7 @@ def drill_store_category(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AUDIT_DAY, requests: Mapping = UNFILTERED
 ) -> DataFrame:
     """The latest successful session's drill rows, for each request's `store` and `maj_cat`."""
-    tables = Tables.in_folder(spark, folder)
+    tables = Audit.of_folder(spark, folder, as_of).tables
     latest = Scope.trailing(tables["listing_sessions"], as_of, days=None).latest().sessions.first()
     if latest is None:
         raise ValueError(f"no successful session to drill into on or before {as_of}")

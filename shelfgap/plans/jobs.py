@@ -4,14 +4,17 @@ import logging
 from collections.abc import Iterable, Sequence
 from datetime import date
 
+from shelfgap import __version__
 from shelfgap.audit import Audit
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.runner import store_findings
 from shelfgap.detectors.sql_rule import SqlRule
+from shelfgap.files import History
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import utc_now
 from shelfgap.scratch import short_lived_scratch
 from shelfgap.silver.scope import Scope
+from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import Source
 from shelfgap.sources.replication import LoadResult, Mode, replicate
 from shelfgap.sources.schemas import ALLOC_HISTORY
@@ -32,7 +35,7 @@ def refresh(warehouse: Warehouse, audit: Audit, detectors: Sequence[Detector] |
     try:
         store_findings(warehouse.alerts, audit, detectors)
     finally:
-        warehouse.publish_marts(audit)
+        warehouse.publish_marts(audit.as_of, audit.tables)
 
 
 def backfill(
@@ -56,26 +59,38 @@ def run_cycle(
     source: Source,
     as_of: date,
     detectors: Sequence[Detector] | None = None,
-    mode: Mode = Mode.INCREMENTAL,
+    mode: Mode = Mode.CHANGED,
     reload_days: int | None = None,
 ) -> None:
-    """Load what is new, publish the views over the copies, then refresh from them.
+    """Load what has changed, publish the views over the copies, then refresh from them.
+
+    By default every copy is made equal to its source, which is read whole to find the sessions and days that
+    differ. `Mode.INCREMENTAL` spares the source: tables with a watermark fetch only the rows above it. So does
+    `reload_days`, which also narrows the allocations to recent and incomplete sessions (`catch_up_sessions`).
 
-    The allocation history has no time column and is copied whole. Once there is a copy, `reload_days`
-    narrows that to the sessions of so many days and any others that are incomplete (`catch_up_sessions`).
     There is no refresh after a failed load: new listings without their allocations would all look unserved.
+    Nor is there one if nothing at all has changed since the last cycle's.
     """
-    raw = warehouse.raw
+    last_cycle = History(warehouse.spark, f"{warehouse.root}/last_cycle")
     with short_lived_scratch(warehouse.spark):
-        if reload_days is None or ALLOC_HISTORY.name not in raw.progress():
-            require_loaded(replicate(source, raw, mode))
-        else:
-            require_loaded(replicate(source, raw, mode, set(raw.specs) - {ALLOC_HISTORY.name}))
-            recent = Scope.trailing(raw.read("listing_sessions"), as_of, reload_days, status=None)
-            catch_up_sessions(source, raw, recent)
-        audit = warehouse.audit(as_of)
-        warehouse.publish_views(audit.tables)
-        refresh(warehouse, audit, detectors)
+        _load(source, warehouse.raw, as_of, mode, reload_days)
+        warehouse.views.publish()
+        inputs = (__version__, as_of, detectors, warehouse.views.state_of(warehouse.raw.specs))
+        if last_cycle.read() != repr((inputs, warehouse.audit_day.get(), warehouse.alerts.version())):
+            refresh(warehouse, warehouse.audit(as_of), detectors)
+            last_cycle.update(repr((inputs, as_of, warehouse.alerts.version())))
+
+
+def _load(source: Source, raw: RawLayer, as_of: date, mode: Mode, reload_days: int | None) -> None:
+    if mode != Mode.INCREMENTAL and reload_days is None:
+        require_loaded(replicate(source, raw, mode))
+        return
+    modes = {name: Mode.INCREMENTAL if spec.watermark else Mode.CHANGED for name, spec in raw.specs.items()}
+    if reload_days is None or not raw.copies[ALLOC_HISTORY.name].version():
+        require_loaded(replicate(source, raw, modes))
+    else:
+        require_loaded(replicate(source, raw, modes, modes.keys() - {ALLOC_HISTORY.name}))
+        catch_up_sessions(source, raw, Scope.trailing(raw.read("listing_sessions"), as_of, reload_days, status=None))
 
 
 def bootstrap(
@@ -108,7 +123,7 @@ def run_rule_files(
             if not keep_going:
                 break
     warehouse.alerts.record(runs, utc_now())
-    warehouse.publish_marts(audit)
+    warehouse.publish_marts(audit.as_of, audit.tables)
     return errors
 
 

@@ -1,17 +1,20 @@
 """What the jobs report about the tables that they leave behind."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.alerts.table import alert_totals
-from shelfgap.functions.columns import named, zero_filled
-from shelfgap.functions.time import nanos_to_timestamp
+from shelfgap.functions.columns import named, total, zero_filled
+from shelfgap.functions.time import nanos_to_timestamp, wall_clock
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.runtime import run_concurrently
+from shelfgap.silver.kept import HISTORIES
 from shelfgap.sources.clustering import LAYOUTS, with_layout_keys
-from shelfgap.sources.landing import LOADED_AT
+from shelfgap.sources.landing import LOADED_AT, UNDECLARED
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.schemas import DAY
 
@@ -29,9 +32,9 @@ VIEW_TIMES = {
 
 def view_report(spark: SparkSession, root: str) -> DataFrame:
     """Each view's rows, dated rows and latest time, as a session sees them that knows only the warehouse's root."""
-    Warehouse(spark, root).open_views()
+    warehouse = Warehouse(spark, root)
     return union_all(
-        spark.table(name).agg(
+        warehouse.table(name).agg(
             *named(view_name=F.lit(name), row_count="count(*)", dated_rows=f"count({time})"),
             F.max(time).cast("timestamp_ntz").alias("latest_at"),
         )
@@ -39,11 +42,38 @@ def view_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cycle_report(warehouse: Warehouse, started_at: datetime) -> DataFrame:
+    """The stored alerts' totals per session and rule, and whether the session was `reloaded` since `started_at`."""
+    is_fresh = F.col(LOADED_AT) >= wall_clock(started_at)
+    loaded = union_all(warehouse.raw.copies[name].read().where(is_fresh).select("session_id") for name in HISTORIES)
+    totals = alert_totals(warehouse.alerts.read(), "session_id", "rule_id")
+    marked = totals.join(loaded.distinct().withColumn("reloaded", F.lit(True)), "session_id", "left")
+    return marked.select(*totals.columns[:2], *named(reloaded="reloaded IS TRUE"), *totals.columns[2:])
+
+
+def mart_report(reader: Warehouse) -> DataFrame:
+    """What a reader sees in each mart right now, per day: rows, the alerts behind them, and named stores."""
+    top = {"named_rows": "count(store_name)", "best_rank": "min(severity_rank)"}
+    figures = {
+        "mart_alerts_top": ("run_date", "1L", "severity", top),
+        "mart_daily_rollup": ("run_date", "all_alert_count", "all_total_severity", {}),
+        "mart_drill_session": ("last_run_date", "alert_count", "total_severity", {"named_rows": top["named_rows"]}),
+    }
+
+    def of_mart(name: str) -> DataFrame:
+        day, alerts, severity, own = figures[name]
+        days = reader.table(name).groupBy(*named(mart_name=F.lit(name), run_date=day))
+        return days.agg(*named(row_count="count(*)", alert_count=total(alerts), total_severity=total(severity), **own))
+
+    return union_all(run_concurrently(reader.spark, of_mart, figures))
+
+
 def column_report(raw: RawLayer) -> DataFrame:
     """Every source column that the copies hold, declared or not: its type, filled rows and, if whole, highest value."""
 
     def of_table(table: str) -> DataFrame:
-        rows = raw.copies[table].read().drop(LOADED_AT, DAY)
+        stored = raw.copies[table].read()
+        rows = stored.drop(LOADED_AT, UNDECLARED, DAY)
         columns = [
             F.struct(
                 *named(column_name=F.lit(name.lower()), data_type=F.lit(kind), filled_rows=f"count({name})"),
@@ -51,8 +81,16 @@ def column_report(raw: RawLayer) -> DataFrame:
             )
             for name, kind in rows.dtypes
         ]
-        profile = rows.agg(F.array(*columns).alias("columns"))
-        return profile.select(F.lit(table).alias("table_name"), F.inline("columns"))
+        declared = rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        fields = stored.select(F.explode(F.col(UNDECLARED).cast("map<string, variant>")))
+        undeclared = fields.groupBy(*named(column_name="lower(key)")).agg(
+            *named(
+                data_type="replace(lower(schema_of_variant_agg(value)), 'void', 'string')",
+                filled_rows="count(string(value))",
+                highest="max(if(schema_of_variant(value) = 'BIGINT', bigint(value), NULL))",
+            )
+        )
+        return declared.unionByName(undeclared).select(F.lit(table).alias("table_name"), "*")
 
     return union_all(map(of_table, raw.copies))
 

@@ -1,49 +1,46 @@
 """Everything that the audit stores, under one root folder."""
 
-import json
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfgap.alerts.table import AlertTable
 from shelfgap.audit import Audit
 from shelfgap.domain import RULE_IDS
 from shelfgap.files import Folder
 from shelfgap.functions.columns import named, total
-from shelfgap.marts.daily import daily_rollup
-from shelfgap.marts.drill import drill_rows
-from shelfgap.marts.top import ranked_alerts
+from shelfgap.marts.published import MARTS, AuditDay, Mart
 from shelfgap.operators.reshape import literal_rows, union_all
-from shelfgap.plans.summaries import SessionSummaries, current_store_history
+from shelfgap.operators.user_sql import query_over
 from shelfgap.runtime import run_concurrently
-from shelfgap.silver.views import VIEWS, conformed_view
+from shelfgap.silver.definitions import ViewDefinitions
+from shelfgap.silver.kept import SessionResults
+from shelfgap.silver.views import conformed_view
 from shelfgap.sources.despatch_lines import DespatchLines
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.schemas import ALERT_HISTORY, MANIFEST, TableSpec
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.sources.tables import ALERT_FOLDER, RAW_FOLDER, Tables
 
-# Each mart's builder, and the tables that it takes between the alerts and the audit day.
-MARTS = {
-    "mart_alerts_top": (ranked_alerts, ("store_master", "product_master")),
-    "mart_daily_rollup": (daily_rollup, ()),
-    "mart_drill_session": (drill_rows, ("listing_history", "store_master")),
-}
-
 
 class Warehouse:
-    """The raw layer, the alert table and the marts. All state is in the files under `root`."""
+    """The raw layer, the views, the alert table and the marts.
+
+    All state is in the files under `root`. So an instance can stay open as a reader in any process: each call of
+    `sql` or `table` sees every write that has finished, and none that is under way.
+    """
 
     def __init__(self, spark: SparkSession, root: str, manifest: tuple[TableSpec, ...] = MANIFEST):
         self.spark = spark
         self.root = root
         self.manifest = manifest
         self.alerts = AlertTable(spark, f"{root}/{ALERT_FOLDER}")
-        self.marts = {name: StoredTable(spark, f"{root}/marts/{name}") for name in MARTS}
-        self._views = Folder(spark, f"{root}/views")
+        self.views = ViewDefinitions(spark, root)
+        self.audit_day = AuditDay(spark, root)
+        self.marts = {name: Mart(spark, root, name) for name in MARTS}
 
     @cached_property
     def raw(self) -> RawLayer:
@@ -55,62 +52,50 @@ class Warehouse:
         return DespatchLines(self.spark, f"{self.root}/despatch_lines")
 
     def tables(self) -> Tables:
-        """The copies and the stored alerts, as input for an audit or a report."""
-        return Tables.in_warehouse(self.spark, self.root)
+        """The copies as the published views show them, and the stored alerts, as input for an audit or a report."""
+        return self.views.applied_to(Tables.in_warehouse(self.spark, self.root))
 
     def audit(self, as_of: date) -> Audit:
-        """An audit of the copies that takes its store and session figures from stored summaries."""
-        listing, alloc = self.raw.copies["listing_history"], self.raw.copies["alloc_history"]
-        history = StoredTable(self.spark, f"{self.root}/summaries/store_history")
-        sessions = SessionSummaries(listing, alloc, f"{self.root}/summaries/sessions")
-        return Audit(self.tables(), as_of, partial(current_store_history, listing, history), sessions.of)
+        """An audit of the copies that reads only new and changed sessions for all that it can keep by session."""
+        kept = SessionResults(self.spark, self.root)
+        return Audit(self.tables(), as_of, kept)
+
+    def sql(self, text: str) -> DataFrame:
+        """Run a query over the published views and marts and the `alerts`."""
+        return query_over(self.spark, text, self._published())
+
+    def table(self, name: str) -> DataFrame:
+        """A published view or mart, or the `alerts`."""
+        published = self._published()
+        if name not in published:
+            raise FileNotFoundError(f"{name} has not been published in {self.root}; there are {list(published)}")
+        return published[name]()
+
+    def _published(self) -> dict[str, Callable[[], DataFrame]]:
+        tables = self.tables()
+        views = {name: partial(conformed_view, name, tables) for name in self.views.current()}
+        marts = {name: mart.read for name, mart in self.marts.items() if mart.stored.version()}
+        return views | marts | {"alerts": self.alerts.read}
 
     def create(self) -> None:
         """Create the raw, watermark and alert tables where they are absent."""
         self.raw.create()
         self.alerts.create()
 
-    def publish_marts(self, audit: Audit) -> None:
-        """Rebuild the marts from the stored alerts. Each is swapped in when it is complete."""
-        alerts = self.alerts.read()
-
-        def publish(name: str) -> None:
-            build, inputs = MARTS[name]
-            self.marts[name].overwrite(build(alerts, *(audit.tables[table] for table in inputs), audit.as_of))
-
-        run_concurrently(self.spark, publish, MARTS)
-
-    def publish_views(self, tables: Tables | None = None) -> None:
-        """Record the conformed views and their columns in the warehouse, and name them in this session.
+    def publish_marts(self, as_of: date, outside: Tables | None = None) -> None:
+        """Publish the marts as of a day, and store the rows of those whose inputs have changed.
 
-        A view holds no rows, so whoever calls `open_views` later, from any process, sees the latest load.
+        `outside` supplies the masters and the listing to a warehouse that holds no copy of them.
         """
-        tables = tables or self.tables()
-
-        def publish(name: str) -> None:
-            view = conformed_view(name, tables)
-            if not self._views.exists(f"{name}.json"):
-                self._views.create_text(f"{name}.json", view.schema.toNullable().json())
-            view.createOrReplaceTempView(name)
-
-        run_concurrently(self.spark, publish, VIEWS)
+        self.audit_day.set(as_of)
+        run_concurrently(self.spark, lambda mart: mart.store(outside), self.marts.values())
 
     def open_views(self) -> None:
-        """Name the published views, the alerts and the marts in this session, as they are stored right now."""
-        published = [name for name in VIEWS if self._views.exists(f"{name}.json")]
-        if not published:
+        """Name the published views, the alerts and the marts in this Spark session, as they are right now."""
+        if not self.views.current():
             raise FileNotFoundError(f"no views have been published in {self.root}")
-        tables = self.tables()
-
-        def open_view(name: str) -> DataFrame:
-            columns = StructType.fromJson(json.loads(self._views.read_text(f"{name}.json")))
-            return conformed_view(name, tables).to(columns)
-
-        views = dict(zip(published, run_concurrently(self.spark, open_view, published)))
-        views["alerts"] = self.alerts.read()
-        views |= {name: mart.read() for name, mart in self.marts.items() if mart.version()}
-        for name, view in views.items():
-            view.createOrReplaceTempView(name)
+        published = self._published()
+        run_concurrently(self.spark, lambda name: published[name]().createOrReplaceTempView(name), published)
 
     def compact(self) -> DataFrame:
         """Merge the small files of the copies and the alerts, and report each table's files before and after.
@@ -145,7 +130,7 @@ class Warehouse:
         marts = [
             mart.read().agg(*named(layer="'mart'", name=F.lit(name), row_count="count(*)"))
             for name, mart in self.marts.items()
-            if mart.version()
+            if mart.stored.version()
         ]
         return union_all([copies, rules, *marts])
 

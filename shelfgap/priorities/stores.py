@@ -59,12 +59,12 @@ def session_store_priority(listing: DataFrame) -> DataFrame:
     )
 
 
-def store_history(listing: DataFrame) -> DataFrame:
+def store_history(listing: DataFrame, *apart: str) -> DataFrame:
     """The whole listing history reduced to rank and requirement sums per store and category.
 
-    The long-run priorities all derive from this, so the history is read once.
+    The long-run priorities all derive from this, so the history is read once. `apart` names further keys.
     """
-    return listing.groupBy("werks", "maj_cat").agg(
+    return listing.groupBy(*apart, "werks", "maj_cat").agg(
         *named(
             rank_sum="sum(double(st_rank))",
             ranked_rows="count(st_rank)",
@@ -74,10 +74,10 @@ def store_history(listing: DataFrame) -> DataFrame:
     )
 
 
-def combined_history(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The `store_history` of two parts of the listing taken together."""
+def combined_history(parts: DataFrame) -> DataFrame:
+    """The `store_history` of several parts of the listing, taken together."""
     keys = ["werks", "maj_cat"]
-    return earlier.unionByName(later).groupBy(*keys).agg(*totals(*later.drop(*keys).columns))
+    return parts.groupBy(*keys).agg(*totals(*parts.drop(*keys).columns))
 
 
 def global_store_priority(history: DataFrame) -> DataFrame:

@@ -1,18 +1,22 @@
 """The allocator runs that an analysis looks at."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.domain import SUCCESS
+from shelfgap.functions.columns import one_of
 from shelfgap.functions.time import nanos_in_trailing_days, nanos_to_date
-from shelfgap.operators.joins import among
 from shelfgap.runtime import Once
 
 
 class Scope:
-    """Some rows of `listing_sessions`, and the means to narrow the fact tables to them."""
+    """Some rows of `listing_sessions`, and the means to narrow the fact tables to them.
+
+    The allocator runs a few times a day however large the facts are, so a scope's ids are a short list.
+    """
 
     def __init__(self, sessions: DataFrame):
         self.sessions = sessions
@@ -30,10 +34,21 @@ class Scope:
         """The session that started last, the lowest id among equals; empty if this scope is."""
         return Scope(self.sessions.orderBy(F.desc("started_at"), "session_id").limit(1))
 
+    def only(self, ids: Collection[str | None]) -> "Scope":
+        """The sessions with these ids. Their facts count even where the session is unknown, or null."""
+        narrowed = Scope(self.sessions.where(one_of("session_id", ids)))
+        narrowed._once("ids", lambda: set(ids))
+        return narrowed
+
+    @property
+    def ids(self) -> set[str | None]:
+        """The sessions' ids, which are read once."""
+        return self._once("ids", lambda: {each for (each,) in self.sessions.select("session_id").collect()})
+
     @property
     def contains(self) -> Column:
         """Whether a row's `session_id` is in the scope."""
-        return self._once("contains", lambda: among(self.sessions.select("session_id")))
+        return self._once("contains", lambda: one_of("session_id", self.ids))
 
     def rows_of(self, facts: DataFrame) -> DataFrame:
         """The facts of these sessions. Partitions and row groups of other sessions are not read."""

@@ -7,8 +7,8 @@ step that needs only one side can take either the rows or the much smaller summa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.functions.columns import named, not_null
-from shelfgap.functions.eligibility import is_eligible
+from shelfgap.functions.columns import named, not_null, total, totals
+from shelfgap.functions.eligibility import is_eligible, with_eligibility
 from shelfgap.operators.reshape import union_all
 
 GRAIN = ["session_id", "werks", "maj_cat"]
@@ -28,7 +28,7 @@ _EXTREMES = {"mj_req": "max", "st_rank": "max", "lowest_rank": "min", "eligible_
 
 def listing_figures(listing: DataFrame) -> DataFrame:
     """The figures of single listing rows."""
-    return listing.select(
+    return with_eligibility(listing).select(
         *GRAIN,
         "gen_art_number",
         "mj_req",
@@ -60,6 +60,28 @@ def allocation_figures(alloc: DataFrame) -> DataFrame:
     )
 
 
+def store_figures(listing: DataFrame, alloc: DataFrame) -> DataFrame:
+    """Both sides' own figures per session, store and category: the part of the summary that needs no articles."""
+    rows = union_all([listing_figures(listing), allocation_figures(alloc)])
+    return rows.groupBy(*GRAIN).agg(*_merged(rows))
+
+
+def article_shipments(listing: DataFrame, alloc: DataFrame) -> DataFrame:
+    """The summary's `article_ship_qty` alone, for each session, article and category that lists it."""
+    shipped = alloc.groupBy(*ARTICLE).agg(*named(article_ship_qty=total("ship_qty")))
+    return listing.select(*ARTICLE, "maj_cat").distinct().join(shipped, ARTICLE)
+
+
+def category_allocations(figures: DataFrame) -> DataFrame:
+    """Units, rows, stores and articles per session and category, from `allocation_figures` or their summary."""
+    if "allocated_articles" in figures.columns:
+        reach = named(store_count="count(werks)", gen_art_count=total("allocated_articles"))
+    else:
+        reach = named(store_count="count(DISTINCT werks)", gen_art_count="count(DISTINCT gen_art_number)")
+    sums = totals("ship_qty", "hold_qty", "alloc_qty", "alloc_rows")
+    return figures.groupBy("session_id", "maj_cat").agg(*sums, *reach)
+
+
 def session_summary(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     """Both sides' figures per session, store and category, from one reading of each; null for an absent side.
 

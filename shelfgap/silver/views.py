@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.columns import named, not_null, total
-from shelfgap.functions.eligibility import eligibility_flag, eligibility_reason
+from shelfgap.functions.eligibility import with_eligibility
 from shelfgap.functions.scoring import linear_priority
 from shelfgap.functions.time import nanos_to_date, nanos_to_timestamp
 from shelfgap.operators.joins import join_time_band, lookup, lookup_matching_nulls
@@ -109,11 +109,9 @@ def conform_listing(
             store_name="coalesce(store_name, werks)",
             store_priority=linear_priority("st_rank"),
             maj_cat_canon="maj_cat",
-            elig_flag=eligibility_flag(),
-            elig_reason=eligibility_reason(),
         ),
     )
-    return _decoded(enriched, "parked_at", "approved_at").withColumns(
+    return _decoded(with_eligibility(enriched), "parked_at", "approved_at").withColumns(
         {field.name: F.lit(None).cast(field.dataType) for field in blanked}
     )
 
@@ -198,6 +196,8 @@ VIEWS = {
 
 
 def conformed_view(name: str, tables: Tables) -> DataFrame:
-    """One of the `VIEWS` over the given tables."""
+    """One of the `VIEWS` over the given tables, or what has replaced it in their warehouse."""
+    if name in tables.replaced_views:
+        return tables.replaced_views[name]()
     build, inputs = VIEWS[name]
     return build(*(tables[table] for table in inputs))

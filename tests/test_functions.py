@@ -71,9 +71,8 @@ def test_a_bucket_starts_above_its_floor(spark):
 
 def test_eligibility_flag_and_reason_can_disagree(spark):
     rows = [(0.0, 5.0, 1), (5.0, 0.0, 1), (5.0, 5.0, 0), (5.0, 5.0, None), (None, 5.0, 1), (5.0, 5.0, 1)]
-    rated = literal_rows(spark, rows, "mj_req double, stk_ttl double, listing bigint").select(
-        eligibility.eligibility_flag(), eligibility.eligibility_reason(), eligibility.is_eligible()
-    )
+    listing = literal_rows(spark, rows, "mj_req double, stk_ttl double, listing bigint")
+    rated = eligibility.with_eligibility(listing).select("elig_flag", "elig_reason", eligibility.is_eligible())
     assert [tuple(row) for row in rated.collect()] == [
         (0, "NO_DEMAND", False),
         (0, "NO_STOCK", False),
