@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfgap.plans.warehouse import Warehouse
+from shelfgap.runtime import changed_settings
 from shelfgap.scratch import short_lived_scratch
 from shelfgap.sources.schemas import SPECS
 from shelfgap.sources.stored_table import Delivery, StoredTable
@@ -33,6 +34,8 @@ class StreamJob(ABC):
     # The table whose declared schema the landing files have.
     feed: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    # Spark settings that hold for this job's query only.
+    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, warehouse: Warehouse, landing: str, tables: Tables | None = None):
         self.spark = warehouse.spark
@@ -59,14 +62,15 @@ class StreamJob(ABC):
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(reader.parquet(self.landing))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self._root}/checkpoint")
             .foreachBatch(self._deliver)
             .trigger(**trigger)
-            .start()
         )
+        with changed_settings(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, max_files: int | None = None) -> None:
         """Work off the files that have landed since the last run, then stop."""

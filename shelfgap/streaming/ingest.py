@@ -1,16 +1,19 @@
 """Streams that feed the raw layer, and the one that refreshes the alerts as it does so."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfgap.alerts.table import alert_totals
 from shelfgap.audit import Audit
+from shelfgap.files import History
 from shelfgap.functions.columns import named, not_null, total
-from shelfgap.functions.time import nanos_to_date, nanos_to_timestamp
+from shelfgap.functions.time import day_start_nanos, nanos_to_date, nanos_to_micros, nanos_to_timestamp
 from shelfgap.plans.jobs import refresh
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import utc_now
+from shelfgap.scratch import materialize
 from shelfgap.sources.schemas import SPECS
 from shelfgap.sources.stored_table import Delivery, StoredTable
 from shelfgap.sources.tables import Tables
@@ -57,17 +60,20 @@ class SalesIngest(RawIngest):
     name = "sales"
     feed = "daily_sales"
 
+    KEY = ("store_code", "article_number", "sales_date")
+
     def rejects(self) -> StoredTable:
         """The rows that were set aside for lacking a store, a variant or a date."""
         return self.own_table("rejects", SPECS[self.feed].schema)
 
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        has_key = not_null("store_code", "article_number", "sales_date")
-        self.rejects().append(rows.where(~has_key), delivery)
-        sales = rows.where(has_key)
+        self.rejects().append(rows.where(~not_null(*self.KEY)), delivery)
+        super().store(self.unseen(rows.where(not_null(*self.KEY))), delivery)
+
+    def unseen(self, sales: DataFrame) -> DataFrame:
+        """The distinct rows of a delivery that are not stored yet."""
         raw = self.warehouse.raw
-        known = raw.copies[self.feed].partitions_of(raw.prepare(self.feed, sales)).select(sales.columns)
-        super().store(sales.distinct().subtract(known), delivery)
+        return sales.subtract(raw.copies[self.feed].partitions_of(raw.prepare(self.feed, sales)).select(sales.columns))
 
     def result(self) -> DataFrame:
         """Rows, net units and returns per store and day."""
@@ -77,11 +83,64 @@ class SalesIngest(RawIngest):
         )
 
 
+class WatermarkedSalesIngest(SalesIngest):
+    """Like `SalesIngest`, but a delivery of recent rows reads nothing that is stored.
+
+    Spark's state remembers the rows of the newest `days` days and forgets older ones as its watermark passes, so it
+    stops growing. It would also drop rows that arrive behind the watermark. Those go round it, and are compared
+    with their stored days instead. Keep `days` the same for as long as the job's saved progress lives.
+    """
+
+    name = "watermarked_sales"
+    settings = {
+        # RocksDB keeps the state on the executors' disks and saves only its changes.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+
+    def __init__(self, warehouse: Warehouse, landing: str, tables: Tables | None = None, days: int = 3):
+        super().__init__(warehouse, landing, tables)
+        self.days = days
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        firsts = (
+            stream.where(not_null(*self.KEY))
+            .withColumn("sold_at", F.timestamp_micros(nanos_to_micros("sales_date")))
+            .withWatermark("sold_at", f"{self.days} days")
+            .dropDuplicatesWithinWatermark(stream.columns)
+        )
+        return firsts.selectExpr(*stream.columns, "true AS via_state").union(stream.selectExpr("*", "false"))
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        is_recent = not_null(*self.KEY) & (F.col("sales_date") >= day_start_nanos(self._remembered_from(delivery)))
+        super().store(materialize(rows.where(F.col("via_state") == is_recent)), delivery)
+
+    def unseen(self, sales: DataFrame) -> DataFrame:
+        recent, late = (sales.where(test).drop("via_state") for test in ("via_state", "NOT via_state"))
+        return recent.union(super().unseen(late))
+
+    def _remembered_from(self, delivery: Delivery) -> date:
+        """The first day of which the state knows every stored row.
+
+        It lies ahead of the watermark, which starts in 1970, and of all that was stored before this state began.
+        """
+        stored_days = [name for name in self.warehouse.raw.copies[self.feed].partitions() if name[0].isdigit()]
+        newest = max(["1970-01-01", *stored_days])
+        at_start = History(self.spark, f"{self._root}/newest_day_at_start/{delivery.stream}")
+        if not at_start.last_number():
+            at_start.update(newest)
+        forgotten = max(date.fromisoformat(at_start.read()), date.fromisoformat(newest) - timedelta(self.days))
+        return forgotten + timedelta(1)
+
+
 class AlertRefresh(RawIngest):
     """Ingests allocations, and after each delivery refreshes all alerts and marts as of `as_of`.
 
-    New rows shift the category priorities and so every severity, and may disprove an alert. That is
-    why each rule's scope is recomputed rather than updated. Without `as_of` the day is today's.
+    New rows shift the category priorities and so every severity, and may disprove an alert. So each
+    rule's whole scope is replaced, though from the gaps kept for untouched sessions. Without `as_of` the day is today's.
     """
 
     name = "alerts"

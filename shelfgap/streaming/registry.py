@@ -1,14 +1,16 @@
 """The streaming jobs by name."""
 
-from shelfgap.streaming.ingest import AlertRefresh, ListingIngest, SalesIngest
+from shelfgap.streaming.ingest import AlertRefresh, ListingIngest, SalesIngest, WatermarkedSalesIngest
+from shelfgap.streaming.regressions import QueueRegressionWatch
 from shelfgap.streaming.rollups import DailyKpiRollup, TrailingDemandRollup
-from shelfgap.streaming.watches import DespatchBacklogWatch, HoldRatioWatch, QueueRegressionWatch
+from shelfgap.streaming.watches import DespatchBacklogWatch, HoldRatioWatch
 
 STREAMS = {
     job.name: job
     for job in (
         ListingIngest,
         SalesIngest,
+        WatermarkedSalesIngest,
         AlertRefresh,
         HoldRatioWatch,
         DespatchBacklogWatch,

@@ -1,4 +1,4 @@
-"""Early warnings between refreshes: hold ratios, the despatch backlog and failing category jobs."""
+"""Early warnings between refreshes: hold ratios and the despatch backlog."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from shelfgap.detectors.hold_heavy import HoldHeavy
 from shelfgap.detectors.stalled_despatch import SETTLED
 from shelfgap.functions.columns import named, not_null, total, totals
-from shelfgap.functions.time import nanos_to_date, nanos_to_timestamp
-from shelfgap.operators.sequences import with_previous
-from shelfgap.scratch import materialize
+from shelfgap.functions.time import nanos_to_timestamp
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.despatch_lines import id_block
 from shelfgap.sources.stored_table import Delivery, StoredTable
@@ -23,11 +21,12 @@ class HoldRatioWatch(StreamJob):
     output_mode = "update"
 
     KEYS = ("session_id", "maj_cat")
+    FOLD_EVERY = 32
 
     def quantities(self) -> StoredTable:
-        """The sums so far, each with the number of the delivery that last changed it."""
+        """The sums that each delivery changed. A group's row from the latest delivery is the one that counts."""
         schema = "session_id string, maj_cat string, ship_qty double, hold_qty double, delivery bigint"
-        return self.own_table("quantities", schema, ["session_id"])
+        return self.own_table("changed_quantities", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(not_null(*self.KEYS)).groupBy(*self.KEYS).agg(*totals("ship_qty", "hold_qty"))
@@ -35,7 +34,10 @@ class HoldRatioWatch(StreamJob):
     def store(self, rows: DataFrame, delivery: Delivery) -> None:
         # A replay must not be skipped, since reading the rows is what commits Spark's state.
         # It is harmless, because the rows are totals and not increments.
-        self.quantities().merge(materialize(rows.withColumn("delivery", F.lit(delivery.number))), self._latest)
+        table = self.quantities()
+        table.append(rows.withColumn("delivery", F.lit(delivery.number)))
+        if (delivery.number + 1) % self.FOLD_EVERY == 0:
+            table.overwrite(self._latest(table.read()))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         latest = F.expr("max(struct(delivery, ship_qty, hold_qty)) AS latest")
@@ -43,7 +45,7 @@ class HoldRatioWatch(StreamJob):
 
     def result(self) -> DataFrame:
         """The known sessions' ratios. Joining them only here keeps rows that came ahead of their session."""
-        dated = Scope(self.tables()["listing_sessions"]).with_run_date(self.quantities().read())
+        dated = Scope(self.tables()["listing_sessions"]).with_run_date(self._latest(self.quantities().read()))
         return HoldHeavy().rated(dated.select(*self.KEYS, "run_date", "ship_qty", "hold_qty"))
 
 
@@ -93,49 +95,3 @@ class DespatchBacklogWatch(StreamJob):
 def _line_states(rows: DataFrame) -> DataFrame:
     highest = {name: f"max({name})" for name in ("settled", "qty", "approved_at")}
     return rows.groupBy("id", "st_cd", "id_block").agg(*named(**highest))
-
-
-class QueueRegressionWatch(StreamJob):
-    """Category jobs that failed right after one that was done. Deliveries must arrive oldest first."""
-
-    name = "queue_regressions"
-    feed = "majcat_queue"
-
-    ORDER = ("created_at", "batch_id", "status")
-
-    def regressions(self) -> StoredTable:
-        """Each regression, once."""
-        schema = "maj_cat string, batch_id string, created_at bigint, prev_batch_id string, prev_ship_qty double"
-        return self.own_table("regressions", schema)
-
-    def last_jobs(self) -> StoredTable:
-        """Each category's latest job, which is all that the next delivery needs to know."""
-        schema = "maj_cat string, created_at bigint, batch_id string, status string, ship_qty double"
-        return self.own_table("last_jobs", schema)
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(not_null("maj_cat", *self.ORDER)).select("maj_cat", *self.ORDER, "ship_qty")
-
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        last_jobs = self.last_jobs()
-        jobs = materialize(
-            rows.unionByName(last_jobs.read())
-            .groupBy("maj_cat", *self.ORDER)
-            .agg(*named(ship_qty="max(ship_qty)"))
-            .withColumn("day", nanos_to_date("created_at"))
-        )
-        paired = with_previous(jobs, "maj_cat", ["day"], self.ORDER, carry=["status", "batch_id", "ship_qty"])
-        found = paired.where("status = 'FAILED' AND previous.status = 'DONE'").select(
-            "maj_cat",
-            "batch_id",
-            "created_at",
-            *named(prev_batch_id="previous.batch_id", prev_ship_qty="previous.ship_qty"),
-        )
-        # In this order, a replay after a stop between the two still sees the previous last jobs.
-        self.regressions().append(found, delivery)
-        latest = jobs.groupBy("maj_cat").agg(F.max(F.struct(*self.ORDER, "ship_qty")).alias("job"))
-        last_jobs.overwrite(latest.select("maj_cat", "job.*"), delivery)
-
-    def result(self) -> DataFrame:
-        """The regressions found so far."""
-        return self.regressions().read()

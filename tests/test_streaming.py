@@ -1,6 +1,8 @@
 """Each stream over hand-made deliveries, with a crash in the middle of the second one."""
 
+import random
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,14 +13,16 @@ from shelfgap.plans.warehouse import Warehouse
 from shelfgap.sources.readers import FolderSource
 from shelfgap.sources.replication import Mode, replicate
 from shelfgap.sources.stored_table import StoredTable
-from shelfgap.streaming.ingest import AlertRefresh, ListingIngest, SalesIngest
+from shelfgap.streaming.ingest import AlertRefresh, ListingIngest, SalesIngest, WatermarkedSalesIngest
+from shelfgap.streaming.regressions import QueueRegressionWatch
 from shelfgap.streaming.rollups import DailyKpiRollup, TrailingDemandRollup
-from shelfgap.streaming.watches import DespatchBacklogWatch, HoldRatioWatch, QueueRegressionWatch
+from shelfgap.streaming.watches import DespatchBacklogWatch, HoldRatioWatch
 from tests.builders import (
     TODAY,
     alerts_of,
     allocated,
     arrow_table,
+    damage,
     frame,
     listed,
     nanos,
@@ -106,7 +110,8 @@ def test_a_running_stream_sees_sessions_that_were_loaded_after_it_started(spark,
     assert warehouse.raw.read("alloc_history").count() == 1
 
 
-def test_hold_ratio_follows_the_running_sums(replay):
+def test_hold_ratio_follows_the_running_sums(replay, monkeypatch):
+    monkeypatch.setattr(HoldRatioWatch, "FOLD_EVERY", 2)
     deliveries = [
         [allocated(0.0, hold_qty=4.0), allocated(1.0, hold_qty=9.0, maj_cat="CAP")],
         [allocated(10.0), allocated(1.0, session_id="unknown"), allocated(1.0, maj_cat=None)],
@@ -133,11 +138,42 @@ def test_a_settled_line_leaves_the_backlog_for_good(replay):
     assert values(backlog) == [("W", 2, 2, 12, datetime(1970, 1, 1, microsecond=2))]
 
 
-def test_regressions_are_found_once_and_across_deliveries(replay):
-    def job(category, day, status, ship_qty=None):
-        created = nanos(f"2024-01-0{day}")
-        return dict(maj_cat=category, created_at=created, batch_id=f"B{day}", status=status, ship_qty=ship_qty)
+def job(category: str, day: int, status: str | None, ship_qty: float | None = None) -> dict:
+    created = nanos(str(date(2023, 12, 31) + timedelta(day)))
+    return dict(maj_cat=category, created_at=created, batch_id=f"B{day}", status=status, ship_qty=ship_qty)
+
+
+def test_late_jobs_raise_correct_and_retract_regressions_weeks_apart(replay):
+    deliveries = [
+        [job("split", 1, "DONE", 1.0), job("split", 50, "FAILED"), job("fixed", 1, "DONE"), job("fixed", 50, "FAILED")],
+        [job("split", 20, "DONE", 2.0), job("split", 1, "DONE", 9.0), job("fixed", 1, "DONE", 7.0)],
+        [job("split", 30, "RUNNING"), job("split", 10, "FAILED")],
+    ]
+    columns = ("maj_cat", "prev_batch_id", "batch_id", "prev_ship_qty", "raised_in", "retracted_in")
+    assert values(replay(QueueRegressionWatch, deliveries).record(), *columns) == [
+        ("fixed", "B1", "B50", 7.0, 1, None),
+        ("split", "B1", "B10", 9.0, 3, None),
+        ("split", "B1", "B50", 1.0, 1, 2),
+        ("split", "B20", "B50", 2.0, 2, 3),
+    ]
+
+
+def test_regressions_in_any_order_of_delivery_equal_those_of_the_whole_queue(replay):
+    draw = random.Random(1)
+    statuses = ["DONE", "DONE", "FAILED", "FAILED", "RUNNING"]
+    rows = [(draw.choice("abcde"), draw.randrange(100), draw.choice(statuses), draw.random()) for _ in range(150)]
+    deliveries = [[] for _ in range(4)]
+    for row in rows:
+        # Most rows come with their week, and the weeks in no order.
+        deliveries[(row[1] - 1) // 7 * 3 % 4 if draw.random() < 0.95 else draw.randrange(4)].append(job(*row))
 
+    jobs = sorted({row[:3]: row for row in sorted(rows)}.values())
+    pairs = [(a, b) for a, b in pairwise(jobs) if (a[0], a[2], b[2]) == (b[0], "DONE", "FAILED")]
+    found = values(replay(QueueRegressionWatch, deliveries).result().drop("created_at"))
+    assert found == sorted((b[0], f"B{b[1]}", f"B{a[1]}", a[3]) for a, b in pairs)
+
+
+def test_regressions_are_found_once_and_across_deliveries(replay):
     deliveries = [
         [job("next", 1, "DONE", 3.0), job("next", 1, "DONE", 8.0), job("quiet", 1, "DONE"), job("paused", 1, "DONE")],
         [job("next", 3, "FAILED"), job("next", 2, "FAILED"), job("paused", 2, "RUNNING"), job("quiet", 2, None)],
@@ -183,6 +219,33 @@ def sold_on(day: str) -> dict:
     return {"store_code": "W", "article_number": "A", "sales_date": nanos(day), "sale_qty": 1.0}
 
 
+def test_sales_behind_the_watermark_or_stored_before_the_stream_are_stored_once(spark, tmp_path, replay):
+    raw = Warehouse(spark, str(tmp_path / "warehouse")).raw
+    raw.copies["daily_sales"].append(raw.prepare("daily_sales", frame(spark, "daily_sales", [sold_on("2024-01-01")])))
+    days = [["01-01", "01-02", "01-02", "01-20"], ["01-20", "01-21", "01-18"], ["01-02", "01-03", "01-03", "01-21"]]
+    deliveries = [[sold_on(f"2024-{day}") for day in delivery] for delivery in days]
+    deliveries[2] += [sold_on("2024-01-18"), sold_on("1969-12-31"), {"sale_qty": 5.0}]
+    ingest = replay(WatermarkedSalesIngest, deliveries)
+    assert values(ingest.result(), "row_count") == [(1,)] * 7
+    assert values(ingest.rejects().read(), "sale_qty") == [(5.0,)]
+
+
+def test_watermarked_state_stops_growing_and_recent_rows_read_nothing_stored(spark, tmp_path):
+    ingest = WatermarkedSalesIngest(Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "landing"), days=1)
+    (tmp_path / "landing").mkdir()
+    states = []
+    for number, day in enumerate([10, 10, 14, 18, 22]):
+        sales = [sold_on(f"2024-01-{day}") | {"sale_qty": float(qty)} for qty in range(50)]
+        pq.write_table(arrow_table("daily_sales", sales), tmp_path / "landing" / f"{number}.parquet")
+        query = ingest.start()
+        query.awaitTermination()
+        states += query.recentProgress[0].stateOperators
+        damage(tmp_path / "warehouse" / "raw")
+    assert [state.numRowsTotal for state in states] == [50, 50, 100, 100, 100]
+    assert any(name.startswith("rocksdb") for name in states[-1].customMetrics)
+    assert [len(folders) for folders in ingest.warehouse.raw.copies["daily_sales"].partitions().values()] == [1] * 4
+
+
 @pytest.mark.parametrize(
     "job_type, bystander, changing",
     [
