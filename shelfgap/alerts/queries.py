@@ -4,6 +4,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfgap.alerts.follow_through import follow_through
 from shelfgap.alerts.identity import repeated_findings
 from shelfgap.alerts.incidents import incident_groups
 from shelfgap.alerts.lifecycle import daily_lifecycle
@@ -40,3 +41,8 @@ def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def alert_incident_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts folded into incidents along shared stores, categories and articles."""
     return incident_groups(read_table(spark, folder, "alert_history"))
+
+
+def alert_follow_through(spark: SparkSession, folder: str) -> DataFrame:
+    """For every alert, what was approved for despatch to its subject within the next day."""
+    return follow_through(read_table(spark, folder, "alert_history"), read_table(spark, folder, "pending_allocs"))

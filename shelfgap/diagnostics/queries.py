@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgap.audit import Audit
 from shelfgap.detectors.stalled_despatch import StalledDespatch
 from shelfgap.detectors.store_starvation import StoreStarvation, fill_rate, store_fill
-from shelfgap.diagnostics import despatch, jobs, listings, mixes, stock
+from shelfgap.diagnostics import articles, despatch, jobs, listings, mixes, stock
 from shelfgap.domain import DEFAULT_AUDIT_DAY
 from shelfgap.functions.columns import named
 from shelfgap.functions.time import in_trailing_days, nanos_to_date
 from shelfgap.operators.joins import among
 from shelfgap.scratch import materialize, scratch_path
 from shelfgap.silver.scope import Scope
+from shelfgap.sources.colocated import ColocatedHistories
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.sources.tables import Tables, read_table
 
@@ -180,3 +181,10 @@ def dc_transfer_plan(spark: SparkSession, folder: str, as_of: date = DEFAULT_AUD
     """Transfers that move each article's surplus to the centres that are short in the latest session."""
     audit = Audit.of_folder(spark, folder, as_of)
     return stock.transfer_plan(audit.listing(audit.scope(days=None).latest()), audit.tables["dc_stock"])
+
+
+def article_fill(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each article's requirement against its shipments in every session, from copies bucketed under `root`."""
+    histories = ColocatedHistories(spark, root or scratch_path(spark, "colocated"))
+    histories.write(Tables.in_folder(spark, folder))
+    return articles.fill_by_article(*histories.read())

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from shelfgap.alerts.follow_through import follow_through
 from shelfgap.alerts.identity import repeated_findings
 from shelfgap.alerts.incidents import incident_groups
 from shelfgap.alerts.lifecycle import daily_lifecycle
@@ -12,7 +13,7 @@ from shelfgap.alerts.rescoring import rescore
 from shelfgap.alerts.table import AlertTable, RuleRun
 from shelfgap.silver.scope import Scope
 from tests import brute_force
-from tests.builders import TODAY, alerts_of, frame, session, values
+from tests.builders import TODAY, alerts_of, frame, nanos, session, values
 from tests.comparison import assert_same_rows
 
 
@@ -137,3 +138,25 @@ def test_incidents_match_pairwise_linking(spark, count, stores, articles):
         for alert_id in draw.sample(range(-1_000, 1_000), count)
     ]
     assert_same_rows(incident_groups(history(spark, *rows)), brute_force.incidents(rows))
+
+
+def test_follow_through_matches_open_subjects_and_the_exact_day_after(spark):
+    # Clocks in the tests' time zone skip this hour.
+    raised = datetime(2024, 3, 10, 2, 30)
+    subject = {"store": "W", "maj_cat": "TEE", "gen_art_number": 1, "created_at": raised}
+    alerts = [subject | {"lost_qty": 6.0}, subject | {"rule_id": "R5", "lost_qty": 6.0}, {"created_at": raised}, {}]
+
+    def line(nanos_later: int, qty: int | None, **others) -> dict:
+        own = {"st_cd": "W", "maj_cat": "TEE", "gen_art_number": 1, "session_id": "S"}
+        return own | {"approved_at": nanos(str(raised)) + nanos_later, "qty": qty} | others
+
+    day = 86_400 * 10**9
+    lines = [line(999, 1), line(day + 999, 2), line(1_000, 4, gen_art_number=2, session_id=None), line(day + 1_000, 8)]
+    lines += [line(5_000, 16, st_cd=None), line(5_000, None, st_cd="w")] * 2
+    found = follow_through(history(spark, *alerts), frame(spark, "pending_allocs", lines))
+    assert values(found.drop("rule_id", "lost_qty")) == [
+        (1, 2, 6, 4, raised + timedelta(microseconds=1), "covered"),
+        (2, 1, 2, 0, raised + timedelta(days=1), "partial"),
+        (3, 6, 38, 4, raised + timedelta(microseconds=1), "covered"),
+        (4, 0, 0, 0, None, "none"),
+    ]

@@ -1,28 +1,34 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from datetime import timedelta
+from statistics import median
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfgap.audit import Audit
 from shelfgap.catalog import named_queries
+from shelfgap.dashboard.requests import drill_request, leaf_request
 from shelfgap.detectors.binding_cap import BindingCap
 from shelfgap.detectors.hold_heavy import HoldHeavy
 from shelfgap.detectors.registry import configured_detectors
 from shelfgap.detectors.stalled_despatch import StalledDespatch
-from shelfgap.marts.daily import daily_rollup
-from shelfgap.operators.joins import lookup, lookup_matching_nulls
+from shelfgap.diagnostics.articles import fill_by_article
+from shelfgap.marts.daily import daily_kpis, daily_rollup
+from shelfgap.operators.joins import join_crowded, join_time_band, lookup, lookup_matching_nulls
 from shelfgap.plans import jobs
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.priorities.stores import session_rank_figures
+from shelfgap.runtime import changed_settings
 from shelfgap.silver.summary import listing_figures
 from shelfgap.sources.clustering import Layout, write_clustered
+from shelfgap.sources.colocated import ColocatedHistories
 from shelfgap.sources.readers import FolderSource
 from shelfgap.sources.replication import Mode, replicate
-from tests.builders import TODAY
-from tests.plans import plan_of, settings
+from tests.builders import TODAY, values
+from tests.plans import plan_of, rows_scanned, without_jobs
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -43,7 +49,7 @@ def audit(spark, sample_folder):
 
 @pytest.mark.parametrize("detector", configured_detectors(), ids=lambda detector: detector.rule_id)
 def test_detectors_use_equi_joins_and_force_no_broadcast(spark, audit, detector):
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         plan = plan_of(detector.findings(audit))
     assert not SLOW_OPERATORS.search(plan)
     assert "BroadcastExchange" not in plan
@@ -60,7 +66,7 @@ def test_the_wide_listing_is_read_narrowly_and_filtered_in_the_scan(audit):
     plans = plan_of(BindingCap().gaps(audit)) + plan_of(ranks)
     scans = re.findall(r"listing_history.*\nPushedFilters: (.*)\nReadSchema: (.*)", plans)
     assert sorted(schema.count(":") for _, schema in scans) == [3, 26]
-    assert all("GreaterThanOrEqual(session_id" in filters for filters, _ in scans)
+    assert all("In(session_id" in filters for filters, _ in scans)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +87,7 @@ def test_other_sessions_and_days_are_pruned_from_the_live_tables(warehouse):
         ("run_date", daily_rollup(warehouse.alerts.read(), TODAY, 7)),
     ]
     for key, rows in readers:
-        assert re.search(rf"PartitionFilters: \[.*{key}.* >= ", plan_of(rows))
+        assert re.search(rf"PartitionFilters: \[.*{key}.* (>=|IN|INSET) ", plan_of(rows))
 
 
 def test_a_refresh_scans_the_two_histories_at_most_nine_times(warehouse, monkeypatch):
@@ -102,7 +108,7 @@ def test_the_latest_stock_takes_two_scans(spark, sample_folder):
 
 def test_one_large_partition_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(80_000, numPartitions=8).selectExpr("string(id div 90000) AS rdc", "id AS article")
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         stored = write_clustered(rows, str(tmp_path), Layout("rdc", "article")).read()
     assert stored.count() == 80_000 and len(stored.inputFiles()) >= 4
 
@@ -110,7 +116,55 @@ def test_one_large_partition_is_written_by_several_tasks(spark, tmp_path):
 @pytest.mark.parametrize("join", [lookup, lookup_matching_nulls])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
     facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
-    with settings(spark, AS_IF_LARGE):
+    with changed_settings(spark, AS_IF_LARGE):
         checked = join(facts, facts.groupBy("key").count(), ["key"]).agg(F.max("count"), F.count("*"), F.max("text"))
         assert checked.collect()[0][:2] == (30_000, 90_000)
         assert "skew=true" in plan_of(checked)
+
+
+def test_a_third_of_the_events_in_one_hour_is_spread_evenly(spark):
+    hour = 3_600 * 10**9
+    anchors = spark.range(3_000).selectExpr("id AS anchor", f"id * {hour // 30} AS start")
+    events = spark.range(90_000).selectExpr("id AS event", f"id * if(id % 3 = 0, {hour // 90_000}, {hour // 900}) AS at")
+
+    def largest_task_and_pairs(join) -> tuple[float, int]:
+        pairs = join_time_band(anchors, events, "start", "at", timedelta(), timedelta(minutes=3), join=join)
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count_distinct("event"), F.count("*")).collect()
+        return max(task[1] for task in tasks) / median(task[1] for task in tasks), sum(task[2] for task in tasks)
+
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with changed_settings(spark, AS_IF_LARGE | unaided):
+        (plain, expected), (spread, found) = map(largest_task_and_pairs, [DataFrame.join, join_crowded])
+    assert found == expected and spread < 3 < plain
+
+
+def test_colocated_histories_meet_without_an_exchange_in_any_session(spark, audit, tmp_path):
+    ColocatedHistories(spark, str(tmp_path / "a folder")).write(audit.tables, buckets=4)
+    for table in spark.catalog.listTables(pattern="listing_history_*|alloc_history_*"):
+        # This leaves the files, as the end of the application would.
+        spark.sql(f"DROP TABLE {table.name}")
+    sides = ColocatedHistories(spark, str(tmp_path / "a folder")).read()
+    with changed_settings(spark, AS_IF_LARGE):
+        for rows in (fill_by_article(*sides), sides[0].join(sides[1], ["session_id", "gen_art_number"])):
+            assert "Join" in plan_of(rows) and "Exchange" not in plan_of(rows)
+    assert [len(side.inputFiles()) for side in sides] == [4, 4]
+    assert [*map(values, sides)] == [values(audit.tables[name]) for name in ("listing_history", "alloc_history")]
+
+
+def test_a_leaf_request_skips_row_groups_without_its_article(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    lines = spark.range(0, 100_000, 2).selectExpr("'S' AS session_id", "'W' AS werks", "id AS gen_art_number")
+    warehouse.raw.copies["alloc_history"].overwrite(warehouse.raw.prepare("alloc_history", lines))
+    request = leaf_request(warehouse.tables(), "S", "W", 50_001)
+    assert rows_scanned(request, tmp_path) == 0
+    with changed_settings(spark, {"parquet.filter.bloom.enabled": "false"}):
+        assert rows_scanned(request, tmp_path) > 0
+
+
+def test_a_drill_click_writes_nothing(spark, audit):
+    with without_jobs(spark):
+        drill_request(audit.tables, "S", "store_article", ["TEE", "CLR", "INK", "M"])
+
+
+def test_daily_distinct_counts_do_not_multiply_the_alerts(audit):
+    assert "Expand" not in plan_of(daily_kpis(audit.tables["alert_history"], TODAY))
