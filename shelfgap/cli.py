@@ -7,21 +7,27 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getdoc, signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.catalog import named_queries
-from shelfgap.dashboard.requests import LEVEL_KEYS, drill_request, leaf_request
+from shelfgap.dashboard.drilldown import LEVEL_KEYS
+from shelfgap.dashboard.requests import drill_request, leaf_request
 from shelfgap.detectors.base import Detector
 from shelfgap.detectors.registry import DETECTORS, configured_detectors
+from shelfgap.diagnostics.articles import fill_by_article
 from shelfgap.marts import serving
 from shelfgap.marts.daily import refresh_check
+from shelfgap.marts.reach import SPANS, kept_daily_bitmaps, reach_by_span
 from shelfgap.plans import jobs
-from shelfgap.plans.reports import rule_report, view_report
+from shelfgap.plans.reports import mart_report, rule_report, view_report
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import build_session, utc_now
 from shelfgap.silver.scope import Scope
-from shelfgap.silver.views import conform_sessions
+from shelfgap.silver.views import VIEWS, conform_sessions
+from shelfgap.sources.colocated import ColocatedHistories
+from shelfgap.sources.keyed_sync import sync_by_key
 from shelfgap.sources.landing import conform
 from shelfgap.sources.readers import FolderSource, JdbcSource, Source
 from shelfgap.sources.repair import SLICES, repair_copies
@@ -36,7 +42,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Mirror source tables into the warehouse's raw layer."""
     warehouse = Warehouse(spark, args.warehouse, FULL_MANIFEST if args.extra_tables else MANIFEST)
     results = replicate(_source(spark, args), warehouse.raw, args.mode, args.tables)
-    warehouse.publish_views()
+    warehouse.views.publish()
     _deliver(load_report(warehouse.raw, results).orderBy("table_name"), args)
     jobs.require_loaded(results)
 
@@ -54,6 +60,12 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     _deliver(report.orderBy(report.action.desc(), "table_name", "slice_key"), args)
 
 
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Make one copy equal to its source key by key, and list the keys that were inserted, updated or deleted."""
+    raw = Warehouse(spark, args.warehouse, FULL_MANIFEST).raw
+    _deliver(sync_by_key(_source(spark, args), raw, {args.table: args.keys}), args)
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that loads and refreshes have left in the copies and the alerts."""
     _deliver(_loaded_warehouse(spark, args).compact(), args)
@@ -74,9 +86,9 @@ def bootstrap(spark: SparkSession, args: Namespace) -> None:
 
 
 def cycle(spark: SparkSession, args: Namespace) -> None:
-    """Load what is new, then refresh the alerts and marts."""
+    """Load the sessions and days that have changed, then refresh the alerts and marts."""
     warehouse = Warehouse(spark, args.warehouse)
-    jobs.run_cycle(warehouse, _source(spark, args), args.as_of, _detectors(args), reload_days=args.reload_days)
+    jobs.run_cycle(warehouse, _source(spark, args), args.as_of, _detectors(args), args.mode, args.reload_days)
     _deliver_check(warehouse, args)
 
 
@@ -93,7 +105,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     audit = warehouse.audit(args.as_of)
     jobs.backfill(warehouse, audit, args.days, _detectors(args))
     if max(args.days) != args.as_of:
-        warehouse.publish_marts(audit)
+        warehouse.publish_marts(args.as_of)
     _deliver_check(warehouse, args)
 
 
@@ -154,10 +166,43 @@ def views(spark: SparkSession, args: Namespace) -> None:
     _deliver(view_report(spark, args.warehouse), args)
 
 
+def define_view(spark: SparkSession, args: Namespace) -> None:
+    """Replace a view's definition with the query in a file, or without a file go back to the built-in one."""
+    definitions = _loaded_warehouse(spark, args).views
+    if args.file:
+        definitions.replace(args.name, args.file.read_text(encoding="utf-8"))
+    else:
+        definitions.restore(args.name)
+
+
+def marts(spark: SparkSession, args: Namespace) -> None:
+    """Show what each mart holds per day, after moving all readers to another audit day if one is given."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.move_to:
+        warehouse.audit_day.set(args.move_to)
+    _deliver(mart_report(warehouse).orderBy("mart_name", "run_date"), args)
+
+
+def reach(spark: SparkSession, args: Namespace) -> None:
+    """Show exactly how many stores, categories and articles the alerts of some trailing spans name."""
+    alerts = Warehouse(spark, args.warehouse).alerts
+    bitmaps = kept_daily_bitmaps(alerts, f"{args.warehouse}/summaries", args.as_of, max(*args.spans, *SPANS))
+    _deliver(reach_by_span(bitmaps, args.as_of, args.spans).orderBy("span_days", "rule_id"), args)
+
+
+def colocate(spark: SparkSession, args: Namespace) -> None:
+    """Store the listing and the allocations bucketed by session and article, for analyses that join them."""
+    ColocatedHistories(spark, f"{args.warehouse}/colocated").write(_loaded_warehouse(spark, args).tables(), args.buckets)
+
+
+def articles(spark: SparkSession, args: Namespace) -> None:
+    """Show each article's requirement against its shipments, from the copies that `colocate` stored."""
+    _deliver(fill_by_article(*ColocatedHistories(spark, f"{args.warehouse}/colocated").read()), args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query over the conformed views, the alerts and the marts."""
-    Warehouse(spark, args.warehouse).open_views()
-    _deliver(spark.sql(args.text), args)
+    _deliver(Warehouse(spark, args.warehouse).sql(args.text), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -235,7 +280,8 @@ def build_parser() -> ArgumentParser:
     command(refresh, "warehouse", "day", "rules", "output")
 
     added = command(cycle, "warehouse", "source", "day", "rules", "output")
-    added.add_argument("--reload-days", type=int, help="copy these last days' allocations and incomplete ones")
+    added.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.CHANGED, help="default: %(default)s")
+    added.add_argument("--reload-days", type=int, help="follow watermarks, and copy recent and incomplete allocations")
 
     added = command(backfill, "warehouse", "day", "rules", "output")
     added.add_argument("--days", nargs="+", type=date.fromisoformat, required=True, help="audit days to replay")
@@ -244,6 +290,7 @@ def build_parser() -> ArgumentParser:
     modes = added.add_mutually_exclusive_group(required=True)
     modes.add_argument("--full", dest="mode", action="store_const", const=Mode.FULL)
     modes.add_argument("--incremental", dest="mode", action="store_const", const=Mode.INCREMENTAL)
+    modes.add_argument("--changed", dest="mode", action="store_const", const=Mode.CHANGED)
     added.add_argument("--tables", nargs="+", help="default: the whole manifest")
     added.add_argument("--extra-tables", action="store_true", help="add the despatch log and the attribute plans")
 
@@ -254,6 +301,10 @@ def build_parser() -> ArgumentParser:
     command(repair, "warehouse", "source", "output").add_argument("--tables", nargs="+", choices=SLICES)
     command(compact, "warehouse", "output")
 
+    added = command(sync, "warehouse", "source", "output")
+    added.add_argument("table")
+    added.add_argument("--keys", nargs="+", required=True)
+
     added = command(run_rules, "warehouse", "day", "output")
     added.add_argument("files", nargs="+", help="SQL files named after their rules, such as R6_no_demand.sql")
     added.add_argument("--keep-going", action="store_true", help="go on after a rule that fails")
@@ -287,7 +338,15 @@ def build_parser() -> ArgumentParser:
     for option in ("--session-id", "--store", "--article"):
         added.add_argument(option, required=True)
 
+    added = command(define_view, "warehouse")
+    added.add_argument("name", choices=VIEWS)
+    added.add_argument("file", nargs="?", type=Path)
+
     command(views, "warehouse", "output")
+    command(marts, "warehouse", "output").add_argument("--move-to", type=date.fromisoformat, metavar="DAY")
+    command(reach, "warehouse", "day", "output").add_argument("--spans", nargs="+", type=int, default=SPANS)
+    command(colocate, "warehouse").add_argument("--buckets", type=int, help="default: the shuffle partitions")
+    command(articles, "warehouse", "output")
     command(sql, "warehouse", "output").add_argument("text")
 
     added = command(query, "day", "output")

@@ -2,7 +2,7 @@
 
 They are written for DuckDB and share no code with the Spark jobs, so the tests can compare the two.
 In a statement, `${as_of}` is the audit day, `${name}` is another statement, and `${name-7}` is that
-statement as of seven days earlier.
+statement as of seven days earlier, or with a plus sign later.
 """
 
 import re
@@ -12,7 +12,7 @@ from pathlib import Path
 
 from shelfgap.domain import DEFAULT_AUDIT_DAY
 
-_PLACEHOLDER = re.compile(r"\$\{(\w+)(-\d+)?\}")
+_PLACEHOLDER = re.compile(r"\$\{(\w+)([-+]\d+)?\}")
 
 
 def statement(name: str, as_of: date = DEFAULT_AUDIT_DAY, folders: Iterable[Path] = ()) -> str:

@@ -136,9 +136,10 @@ def test_rule_files_replace_their_own_scope_and_bad_ones_are_refused(spark, tmp_
     assert values(warehouse.marts["mart_daily_rollup"].read(), "all_total_lost_qty") == [(2,), (2,)]
 
 
-def test_store_history_reads_only_appended_rows_and_starts_over_after_a_full_load(spark, tmp_path, warehouse):
+def test_store_history_reads_only_new_sessions_and_starts_over_after_a_full_load(spark, tmp_path, warehouse):
     def history_after(mode: Mode, *ranks: int) -> list[tuple]:
-        listing = [listed(parked_at=time, st_rank=rank, werks=None) for time, rank in enumerate(ranks)]
+        sessions = enumerate(zip([None, "unknown", "S"], ranks))
+        listing = [listed(session_id=each, parked_at=time, st_rank=rank, werks=None) for time, (each, rank) in sessions]
         source = FolderSource(spark, write_folder(tmp_path / str(ranks), listing_history=listing))
         replicate(source, warehouse.raw, mode, ["listing_history"])
         return values(warehouse.audit(TODAY).store_history(), "rank_sum", "ranked_rows", "nonzero_ranked_rows")
@@ -203,6 +204,10 @@ def test_a_day_in_the_life_of_the_command_line(spark, tmp_path, warehouse, capsy
     assert "reloaded" in run("repair", *at, "--source-folder", morning, "--tables", "alloc_history")
     assert "files_after" in run("compact", *at)
     assert "silver_dc_stock" in run("views", *at)
+    assert "mart_daily_rollup" in run("marts", *at, "--move-to", str(TODAY))
+    assert "ALL" in run("reach", *at, *today, "--spans", "30")
+    run("colocate", *at, "--buckets", "2")
+    assert "unlisted" in run("articles", *at)
     assert "TEE" in run("gaps", *at, "--session-id", "S", "--level", "size", "--path", "TEE", "CLR", "NULL")
     assert "both" in run("leaf", *at, "--session-id", "S", "--store", "W", "--article", "1")
     assert main(["run-rules", *at, *today, str(tmp_path / "R6_absent.sql")], spark) == 1
