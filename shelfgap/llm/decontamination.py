@@ -3,7 +3,7 @@
 An item is compared with the windows of a document that are as long as it is, or cut short by an end of the
 document, by the weighted Jaccard similarity of their word shingles. An index of the items' shingles rules out
 the windows that share too little to reach the threshold, and all others are scored exactly, so no match is lost.
-Letter case and punctuation are ignored. The corpus is never shuffled.
+Letter case and punctuation are ignored, and in scripts that are written without spaces each character is a word.
 """
 
 from collections.abc import Iterator
@@ -12,12 +12,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import Ragged, folded, mix, plain_words, ranges, shingles, slices
-from shelfgap.llm.columns import map_texts, whole_text
+from shelfgap.llm.arrays import Ragged, folded, mix, ngram_keys, plain_words, ranges, shingles, slices
+from shelfgap.llm.columns import map_texts, text_digest, whole_text
 from shelfgap.llm.frames import unused_name
+from shelfgap.operators.joins import lookup
+from shelfgap.operators.reshape import union_all
 from shelfgap.scratch import materialize
 
 SHINGLE_WORDS = 2
@@ -25,6 +28,9 @@ SHINGLE_WORDS = 2
 # A longer item is fingerprinted in parts of this many shingles, and then verified at its full size.
 WIDEST_WINDOW = 63
 
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
 # Weights are whole numbers, so that running sums are exact and equal windows tie.
 _FULL_WEIGHT = 1 << 36
 
@@ -43,13 +49,14 @@ class Search:
 
     Every such window is found. Giving a `radius` asks for close copies instead: only windows whose 64-bit
     SimHash lies within that many bits of the item's are candidates, which leaves out many edited items.
-    Items under `min_words` words occur by chance and are not looked for. The application and each task hold
-    about `index_bytes` of the benchmark at most; each further such part takes another pass over the corpus.
+    No item is skipped, but one of under `exact_below_words` words must occur word for word, and one made of
+    nothing but symbols character for character. The application and each task hold about `index_bytes` of the
+    benchmark at most; each further such part takes another pass over the corpus, which stores only its matches.
     """
 
     threshold: float = 0.6
     radius: int | None = None
-    min_words: int = 5
+    exact_below_words: int = 5
     index_bytes: int = 8 << 20
 
 
@@ -60,8 +67,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     - `contaminated`, the ascending `item_ids`, and the highest `similarity`, else 0.
 
     An item's shingles weigh less the more items have them, so a shared question template is weak evidence.
-    Null and empty texts and items match nothing, and a repeated item counts once. Every row stays, also a
-    repeated one or one with nulls. The four columns replace any of the same name.
+    Null and blank texts and items match nothing, nor does an empty benchmark, and a repeated item counts once.
+    Every row stays, also a repeated one or one with nulls, and no rows give no rows. The four columns replace any
+    of the same name.
     """
     return _with_matches(docs, "matches", benchmark, search).withColumns(
         {
@@ -80,12 +88,13 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 
 def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, search: Search) -> DataFrame:
     def hashed(texts: pa.Array) -> pa.Array:
-        found = _shingle_hashes(texts)
+        found = _shingle_hashes(_words(texts))
         return Ragged(found.values.view(np.int64), found.offsets).to_arrow()
 
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    items = materialize(items.select("item_id", map_texts("text", lambda: hashed, "array<bigint>").alias("shingles")))
-    parts = 1 + 8 * (items.agg(F.sum(F.size("shingles") + 1)).first()[0] or 0) // search.index_bytes
+    items = materialize(items.withColumn("shingles", map_texts("text", lambda: hashed, "array<bigint>")))
+    size = items.agg(F.expr("sum(8L * (size(shingles) + 1) + octet_length(text))")).first()[0] or 0
+    parts = 1 + size // search.index_bytes
     each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
     common = items.select(each_shingle).groupBy("shingle").count().where("count > 1")
 
@@ -95,9 +104,13 @@ def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, search: Sear
         return map_texts("text", lambda: _Scanner(indexed, holders, search), _MATCHES_TYPE)
 
     docs = docs.withColumn(name, matches_in(0))
-    for number in range(1, parts):
-        docs = materialize(docs).withColumn(name, F.concat(name, matches_in(number)))
-    return docs.withColumn(name, F.sort_array(name))
+    if parts > 1:
+        digest, further = unused_name(), unused_name()
+        docs = docs.withColumn(digest, text_digest())
+        found = union_all(materialize(docs.select(digest, F.explode(matches_in(n)))) for n in range(1, parts))
+        docs = lookup(docs, found.groupBy(digest).agg(F.collect_set("col").alias(further)), digest)
+        docs = docs.withColumn(name, F.coalesce(F.concat(name, further), name)).drop(digest, further)
+    return docs.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
 def window_fingerprints(hashes: np.ndarray, widest: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -166,11 +179,43 @@ def _fingerprint(hashes: np.ndarray) -> np.uint64:
     return np.packbits(2 * ones >= len(hashes)).view(np.uint64)[0]
 
 
-def _shingle_hashes(texts: pa.Array) -> Ragged:
-    found = shingles(plain_words(folded(texts)), SHINGLE_WORDS)
+def _words(texts: pa.Array) -> Ragged:
+    return plain_words(folded(pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")))
+
+
+def _shingle_hashes(words: Ragged) -> Ragged:
+    found = shingles(words, SHINGLE_WORDS)
     return Ragged(mix(found.values), found.offsets)
 
 
+class _ShortItems:
+    """Finds the items that are too short for anything but an exact match."""
+
+    def __init__(self, items: pa.Table):
+        self._symbols: list[tuple[int | None, str]] = []
+        # By number of words and then by the hash of them all, the items' ids.
+        self._phrases: dict[int, dict[int, list[int | None]]] = {}
+        texts = items["text"].combine_chunks()
+        for item_id, text, words in zip(items["item_id"].to_pylist(), texts.to_pylist(), _words(texts)):
+            if size := len(words):
+                key = ngram_keys(Ragged.of_sizes(words, [size]), size)[-1]
+                self._phrases.setdefault(size, {}).setdefault(int(key), []).append(item_id)
+            elif text.strip():
+                self._symbols.append((item_id, text.strip()))
+
+    def found_in(self, texts: pa.Array, words: Ragged) -> Iterator[tuple[int, int | None, int]]:
+        """Each document with each item in it, and the word at which that first occurs."""
+        for size, phrases in self._phrases.items():
+            keys = ngram_keys(words, size)
+            ends = np.flatnonzero(np.isin(keys, np.fromiter(phrases, np.uint64)))[::-1]
+            firsts = dict(zip(zip(words.owners[ends].tolist(), keys[ends].tolist()), ends.tolist()))
+            for (doc, key), end in firsts.items():
+                yield from ((doc, item_id, end - size + 1 - words.offsets[doc]) for item_id in phrases[key])
+        for item_id, symbols in self._symbols:
+            for doc in pc.indices_nonzero(pc.match_substring(texts, symbols)).to_pylist():
+                yield doc, item_id, len(_words(pa.array([texts[doc].as_py().partition(symbols)[0]])).values)
+
+
 class _SharedShingles:
     """Finds every window that can reach the threshold.
 
@@ -251,7 +296,8 @@ class _NearFingerprints:
 class _Scanner:
     def __init__(self, items: pa.Table, holders: pa.Table, search: Search):
         sizes = Ragged.of_lists(items["shingles"]).sizes
-        items = items.filter(pa.array((sizes > 0) & (sizes + SHINGLE_WORDS - 1 >= search.min_words)))
+        is_short = (sizes <= 1) | (sizes + SHINGLE_WORDS - 1 < search.exact_below_words)
+        self._short_items, items = _ShortItems(items.filter(is_short)), items.filter(~is_short)
         self._threshold = search.threshold
         self._item_ids = items["item_id"].to_pylist()
         signed = Ragged.of_lists(items["shingles"])
@@ -265,13 +311,16 @@ class _Scanner:
             self._index = _NearFingerprints(self._items, search.radius)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        docs = _shingle_hashes(texts)
+        words = _words(texts)
+        docs = _shingle_hashes(words)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in range(len(docs))]
         for doc, item, first, last in self._index.candidates(docs):
             verdict = self._best_window(docs[doc], item, first, last)
             if verdict[0] >= self._threshold:
                 best[doc][item] = max(best[doc].get(item, verdict), verdict)
         rows = [[(self._item_ids[item], score, -back) for item, (score, back) in found.items()] for found in best]
+        for doc, item_id, first_word in self._short_items.found_in(texts, words):
+            rows[doc].append((item_id, 1.0, first_word))
         return pa.array(rows, _MATCHES)
 
     def _best_window(self, doc: np.ndarray, item: int, first: int, last: int) -> tuple[float, int]:

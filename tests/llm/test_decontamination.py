@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from shelfgap.llm import queries
-from shelfgap.llm.decontamination import HammingIndex, Search, find_contamination, window_fingerprints
+from shelfgap.llm.decontamination import HammingIndex, Search, drop_contaminated, find_contamination, window_fingerprints
 from shelfgap.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, untidy
 
@@ -109,6 +109,23 @@ def test_repeated_and_common_shingles_score_as_in_a_plain_search(spark, threshol
     assert matches_of(spark, texts, items, Search(threshold)) == expected
 
 
+def test_short_unspaced_and_wordless_items_are_found(spark):
+    # A made-up exam question.
+    question = "下列哪一种动物既能在水中生活又能在陆地上生活"
+    items = ["Name the largest moon", "zugzwang", "two words", question, " +-*/ "]
+    cases = {
+        "Quiz: NAME the largest moon! Name the largest moon.": [(0, 1.0, 1)],
+        "name the largest planet, the moon, words two, zugzwangs": [],
+        "in zugzwang after two": [(1, 1.0, 1)],
+        "words, or two words": [(2, 1.0, 2)],
+        question: [(3, 1.0, 0)],
+        f"请问{question.replace('水', '海')}呢": [(3, pytest.approx(19 / 23), 2)],
+        "signs are +-*/": [(4, 1.0, 2)],
+    }
+    assert matches_of(spark, cases, items, Search()) == list(cases.values())
+    assert drop_contaminated(documents(spark, cases), benchmark_of(spark, enumerate(items))).count() == 1
+
+
 def test_a_radius_asks_for_close_copies_only(spark):
     items = [prose(40, 1), prose(150, 2)]
     texts = [f"{prose(7, 3)} {items[0]}", items[1], edited(items[0], 4, 1)]
@@ -125,7 +142,7 @@ def test_a_shared_template_alone_is_no_match(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     item = prose(20, 1)
-    benchmark = benchmark_of(spark, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "very long text")])
+    benchmark = benchmark_of(spark, [(1, item), (1, item), (None, item), (2, None), (3, " "), (4, "long very text")])
     docs = untidy(documents(spark, [item, *ODD_TEXTS]), "matches", "similarity", "item_id")
     rows = by_id(find_contamination(docs, benchmark))
     assert [row["doc_id"] for row in rows if row["contaminated"]] == [0, 0, None]
