@@ -2,7 +2,7 @@
 
 For each character class, every long run of its characters is a candidate. A window slides over the run,
 and each step updates two character counts and the entropy that follows from them. The run is a secret if
-a window is random enough for its class, unless the allow-list knows it as harmless.
+a window is random enough for its class. What the allow-list knows as harmless is cut out of the run first.
 
 Everything happens within the row, without a shuffle. Spans count code points from 0, the end excluded.
 """
@@ -63,15 +63,25 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_lower_base36", ascii_lowercase + digits, 20, 3.5),
 )
 
-# Candidates in which one of these is found are harmless.
+# A word of a name has a vowel; an acronym and a number end where the next word begins.
+_NAME_PART = (
+    r"(?=[A-Z]?[a-z]*[aeiouy]|[AEIOU])[A-Za-z][a-z]++|[A-Z]{2,}(?![a-z])|[Vv]?[0-9]{1,4}+(?![0-9a-z])|[/_-]"
+)
+
+# A long run is examined in stretches of this many windows, and only up to its first random one.
+_STRETCH_WINDOWS = 64
+
+# The parts of a candidate that match one of these are harmless, and only what remains is judged.
 ALLOW_LIST = (
     # Numbers, and identifiers in the UUID layout.
     r"^[0-9+/_-]+$",
     r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Words, in one case or capitalized, alone or joined into names, slugs and paths.
     r"^(?:[A-Za-z][a-z]{2,}+|[a-z]++(?![^+/_-])|[A-Z]++(?![^+/_-])|[0-9]++(?![^+/_-])|[+/_-])++$",
-    # Placeholders and spelled-out alphabets.
-    r"(?i:example|placeholder|changeme|abcdefgh|01234567)",
+    # Names with acronyms and numbers, if they are of mixed case, have a longer word and can be pronounced.
+    rf"^(?=.*[A-Z])(?=.*[A-Za-z][a-z]{{4}})(?!.*[b-df-hj-np-tv-xz]{{5}})(?:{_NAME_PART})++$",
+    # Placeholders, and spelled-out alphabets as far as they go.
+    f"(?i:example|placeholder|changeme|abcdefgh{'?'.join(ascii_lowercase[8:])}?|012345678?9?)",
 )
 
 
@@ -102,7 +112,7 @@ def secret_spans(
 def scan_secrets(docs: DataFrame, **settings) -> DataFrame:
     """Add `spans` (see `secret_spans`) to every row, in place of a column of that name.
 
-    Rows are scanned one by one, so repeated rows agree and other columns may be null.
+    Rows are scanned one by one, so repeated rows agree, other columns may be null, and no rows give no rows.
     """
     return docs.withColumn("spans", secret_spans("text", **settings))
 
@@ -159,10 +169,22 @@ def _long_runs(alternatives: Sequence[CharacterClass]) -> str:
 
 
 def _is_random(alternatives: Sequence[CharacterClass], allowed: str) -> Callable[[Column], Column]:
-    def is_random(run: Column) -> Column:
-        return ~run.rlike(allowed) & reduce(or_, (peak_entropy(run, each) >= each.min_bits for each in alternatives))
+    def is_random(rest: Column) -> Column:
+        return ~rest.rlike(allowed) & reduce(or_, (_has_random_window(rest, each) for each in alternatives))
+
+    return lambda run: F.exists(F.split(run, allowed), is_random)
+
+
+def _has_random_window(run: Column, characters: CharacterClass) -> Column:
+    def has_one(stretch: Column) -> Column:
+        # So many bits take at least 2 to that power different characters, which spares most dull stretches the fold.
+        is_varied = F.size(F.array_distinct(F.split(stretch, ""))) >= 2**characters.min_bits
+        return is_varied & (peak_entropy(stretch, characters) >= characters.min_bits)
 
-    return is_random
+    # Looking ahead lets the stretches overlap, so that each window lies wholly in one.
+    window = characters.window
+    stretches = f"(?=(.{{{window},{window + _STRETCH_WINDOWS - 1}}})).{{1,{_STRETCH_WINDOWS}}}"
+    return F.exists(F.regexp_extract_all(run, F.lit(stretches), 1), has_one)
 
 
 def _matches(text: Column, rank: int, kind: str, pattern: str, is_secret: Callable[[Column], Column]) -> Column:

@@ -3,15 +3,17 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 from hashlib import sha256
 from string import ascii_letters, ascii_lowercase, digits
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from shelfgap.llm import queries
-from shelfgap.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
+from shelfgap.llm.secret_scan import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, untidy
 from tests.plans import plan_of
 
@@ -35,6 +37,21 @@ def plain_spans(text: str) -> list[str]:
     return [span for *_, span in sorted(found)]
 
 
+def entropy(window: str) -> float:
+    return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+
+def plain_entropy_spans(text: str) -> set[tuple]:
+    allowed, found = regex.compile("|".join(ALLOW_LIST)), set()
+    for each in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(each.alphabet)}]+", text):
+            rests = [rest for rest in allowed.sub(" ", run[0]).split() if not allowed.search(rest)]
+            windows = (rest[at : at + each.window] for rest in rests for at in range(len(rest) - each.window + 1))
+            if any(round(entropy(window), 9) >= each.min_bits for window in windows):
+                found.add((each.kind, *run.span()))
+    return found
+
+
 def spans_of(spark, texts, **settings) -> list[list[tuple]]:
     rows = by_id(scan_secrets(documents(spark, texts), **settings))
     return [[tuple(span.values()) for span in row["spans"]] for row in rows]
@@ -60,9 +77,6 @@ def test_query_equals_plain_matching(spark, tmp_path):
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_incremental_entropy_equals_counting_each_window(spark, characters):
-    def entropy(window: str) -> float:
-        return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
-
     draw, size = random.Random(2), characters.window
     runs = ["".join(draw.choices(characters.alphabet[-k:], k=size + k - 1)) for k in range(1, 67)]
     rows = by_id(documents(spark, runs).withColumn("peak", peak_entropy(F.col("text"), characters)))
@@ -91,9 +105,36 @@ def test_short_and_lower_case_keys_are_found(spark, alphabet):
 
 
 def test_allow_list_holds_back_entropy_findings_only(spark):
-    harmless = ["the-quick-brown-fox-jumps/over/lazy_dogs/2019", "SphinxBlackQuartzJudgeVow", f"{RANDOM_KEY}EXAMPLE"]
+    harmless = ["the-quick-brown-fox-jumps/over/lazy_dogs/2019", "SphinxBlackQuartzJudgeVow", ascii_letters + digits]
+    harmless += ["convertUTF8ToBase64String", "ERR_SSL_PROTOCOL_v2Handshake", "q8Zr3XkT0bVnEXAMPLE7LmW2yHd"]
     assert all(spans_of(spark, harmless, allow_list=()))
-    assert spans_of(spark, [*harmless, "password=changeme"]) == [[], [], [], [("assign", 0, 17)]]
+    assert spans_of(spark, [*harmless, "password=changeme"]) == [*[[]] * len(harmless), [("assign", 0, 17)]]
+
+
+def test_an_allowed_word_does_not_excuse_the_key_beside_it(spark):
+    texts = [f"example_{RANDOM_KEY}", f"https://hooks.test/example/{RANDOM_KEY}", f"{RANDOM_KEY}EXAMPLE"]
+    redacted = [row["text"] for row in by_id(redact_secrets(documents(spark, texts)))]
+    assert redacted == ["[SECRET]", "https://hooks.[SECRET]", "[SECRET]"]
+
+
+def test_entropy_spans_equal_a_plain_scan_of_every_window(spark):
+    draw = random.Random(4)
+
+    def part() -> str:
+        alphabet = draw.choice(CHARACTER_CLASSES).alphabet
+        key = "".join(draw.choices(alphabet[: draw.choice([6, 14, 70])], k=draw.randint(5, 30)))
+        return draw.choice([key, key, key, " ", "é", "_", "example", "ToBase64String", "z1" * draw.randint(1, 60)])
+
+    texts = ["".join(part() for _ in range(5)) for _ in range(300)]
+    texts += [f"{'z1z'[: shift % 2]}{'z1' * (shift // 2)}{RANDOM_KEY[:14]}" for shift in range(55, 95)]
+    assert [*map(set, spans_of(spark, texts))] == [*map(plain_entropy_spans, texts)]
+
+
+def test_runs_of_a_megabyte_take_seconds(spark):
+    image, started = "".join(random.Random(5).choices(ascii_letters + digits + "+/", k=1 << 20)), time.monotonic()
+    found, dull = spans_of(spark, [image, "z1" * (1 << 19)])
+    assert found[0] == ("entropy_base64", 0, 1 << 20) and dull == []
+    assert time.monotonic() - started < 60
 
 
 def test_redaction_covers_overlaps_and_keeps_the_rest(spark):
