@@ -51,20 +51,19 @@ def train_toxicity_model(
     prior: float,
     max_toxic: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_features: int = 2_048,
 ) -> ToxicityModel:
     """Learn from `docs` as unlabelled text, and from those whose `doc_id` is in `confirmed` as toxic.
 
     `prior` is the toxic share of `docs`. The fit uses at most `max_toxic` and `max_unlabelled` documents,
-    drawn by a hash of their ids, each id once; null ids are never drawn. Without any toxic example, every
-    text gets the prior as its score.
+    drawn by a hash of their ids, each id once; null ids are never drawn. Every feature that is telling in
+    them is used. Without any toxic example, every text gets the prior as its score.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     with short_lived_scratch(docs.sparkSession):
         examples = materialize(_examples(docs, confirmed, max_toxic, max_unlabelled))
-        features = _telling_features(examples, prior, max_features)
+        features = _telling_features(examples, prior)
         if not len(features):
             return ToxicityModel(features, np.zeros(0), _logit(prior))
 
@@ -161,7 +160,7 @@ def _feature_matrix(texts: pa.Array, features: np.ndarray) -> tuple[Ragged, np.n
     return columns, np.sqrt((100 * counts[place >= 0] / (words[columns.owners] + 50)).clip(max=1))
 
 
-def _telling_features(examples: DataFrame, prior: float, limit: int) -> np.ndarray:
+def _telling_features(examples: DataFrame, prior: float) -> np.ndarray:
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic in (True, False):
@@ -184,4 +183,4 @@ def _telling_features(examples: DataFrame, prior: float, limit: int) -> np.ndarr
     # Even a feature that only toxic texts have is no more than 1 / prior times as common among them.
     ratio = min(_MIN_RATIO, (1 + 1 / prior) / 2)
     telling = shares.where((evidence >= _MIN_EVIDENCE) & (F.col("toxic") >= ratio * F.col("other")))
-    return np.sort(telling.orderBy(evidence.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy())
+    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())

@@ -1,5 +1,9 @@
 """Positive-unlabelled learning, judged on documents that it has not seen."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -28,6 +32,48 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert [row["predicted"] for row in rows] == [1, 0, 0, 0, 0] * 100
 
 
+def plain_scores(toxic: list[str], unlabelled: list[str], prior: float) -> tuple[int, np.ndarray]:
+    """The number of telling features and the unlabelled texts' scores, from strings and a dense matrix."""
+    words = [re.findall("[a-z0-9]+", text.lower()) for text in toxic + unlabelled]
+    bags = [Counter((stem, word[:stem]) for word in text for stem in (None, 4, 5, 6)) for text in words]
+    shares = [Counter(), Counter()]
+    for row, bag in enumerate(bags):
+        size = len(toxic if row < len(toxic) else unlabelled)
+        shares[row >= len(toxic)].update({feature: min(count, 4) / (4 * size) for feature, count in bag.items()})
+
+    def is_telling(own: float, other: float) -> bool:
+        error = math.sqrt(1 / len(toxic) + 1 / len(unlabelled)) / 4
+        return own >= 3 * other and math.asin(own**0.5) - math.asin(other**0.5) >= 2.5 * error
+
+    features = [feature for feature, share in shares[0].items() if is_telling(share, shares[1][feature])]
+    counts = np.array([[bag[feature] for feature in features] for bag in bags])
+    rows = np.sqrt(np.minimum(100 * counts / (np.array([*map(len, words)])[:, None] + 50), 1))
+    positives, others = np.split(np.column_stack([rows, np.ones(len(rows))]), [len(toxic)])
+
+    weights, mean, square = np.append(np.zeros(len(features)), math.log(prior / (1 - prior))), 0, 0
+    for step in range(1, 301):
+        p, u = (1 / (1 + np.exp(-side @ weights)) for side in (positives, others))
+        toxic_slope = prior * (p * (1 - p)) @ positives / len(p)
+        clean_slope = (u * (1 - u)) @ others / len(u) - toxic_slope
+        slope = -clean_slope if u.mean() < prior * p.mean() else clean_slope - toxic_slope
+        slope += np.append(1e-5 * weights[:-1], 0)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        weights -= 0.1 * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
+        weights[:-1] = np.maximum(weights[:-1], 0)
+    return len(features), 1 / (1 + np.exp(-others @ weights))
+
+
+def test_thousands_of_telling_features_all_count_as_in_a_plain_version(spark):
+    # Each toxic text repeats made-up insults of its own.
+    insults = ["".join(f"{n}x{k} " for k in range(100 * (n < 8))) for n in range(128)]
+    texts = [f"{prose(30, n)} {own}" * 4 for n, own in enumerate(insults)]
+    docs = documents(spark, texts)
+    model = train_toxicity_model(docs, docs.where("doc_id < 8"), prior=0.06)
+    features, scores = plain_scores(texts[:8], texts, 0.06)
+    assert len(model.features) == features > 3_000
+    assert [row["score"] for row in by_id(score_toxicity(docs, model))] == pytest.approx(scores, abs=1e-6)
+
+
 def test_odd_rows_score_low_and_stay(spark, model):
     rows = by_id(score_toxicity(untidy(documents(spark, ODD_TEXTS), "score", "predicted"), model))
     assert len(rows) == len(ODD_TEXTS) + 2
