@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from shelfgap.llm import decontamination, interpolation, jaccard, language, minhash, packing, pieces, quality, toxicity
 from shelfgap.llm.columns import in_fold
 from shelfgap.llm.secret_scan import SHAPES, scan_secrets
+from shelfgap.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, starter_labels, train_url_model
 from shelfgap.llm.vocabularies import tokenizer_file
 from shelfgap.scratch import scratch_path
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+URL_RULES = (
+    UrlRule(ALLOW, "org"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 _BASE_KINDS = [shape.kind for shape in SHAPES]
 
 
@@ -73,6 +82,12 @@ def interpolated_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return interpolation.score_documents(_table(spark, sf_dir, "documents"), training=~in_fold(1, 5))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict: by the longest rule that fits, else by a classifier trained on the starter labels."""
+    judged = judge_urls(_table(spark, sf_dir, "pages"), train_url_model(starter_labels(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
     return jaccard.similarity_groups(_table(spark, sf_dir, "documents"))

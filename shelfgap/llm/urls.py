@@ -7,8 +7,9 @@ is fixed. They go into the scoring expression as a constant, so filtering needs
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.llm.columns import ascii_lower, counting, let, number_table, whole_text
@@ -79,6 +80,13 @@ def gram_buckets(host: Column, path: Column, buckets: int) -> Column:
     return F.concat(hashed(0, host), hashed(1, path))
 
 
+def starter_labels(spark: SparkSession) -> DataFrame:
+    """A small table of `url` and `blocked` to start from: made-up ordinary sites, and gambling, adult and spam ones."""
+    _, *lines = Path(__file__).with_name("labelled_urls.csv").read_text(encoding="utf-8").splitlines()
+    rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(lines)).alias("line"))
+    return rows.select(F.from_csv("line", "url string, blocked boolean").alias("row")).select("row.*")
+
+
 def train_url_model(labelled: DataFrame, buckets: int = 1 << 14, steps: int = 20, ridge: float = 1e-4) -> UrlModel:
     """Fit the classifier to all rows of a table of `url` and boolean `blocked`, by accelerated gradient descent.
 

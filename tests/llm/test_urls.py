@@ -1,9 +1,13 @@
 """URL parsing, rule precedence, and the classifier on hosts that it has not seen."""
 
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfgap.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, train_url_model
+from shelfgap.llm import queries
+from shelfgap.llm.urls import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, starter_labels, train_url_model
 from shelfgap.operators.reshape import literal_rows
 from tests.llm.corpus import prose
 from tests.plans import plan_of
@@ -64,6 +68,58 @@ def test_classifier_blocks_unseen_hosts_without_python_or_shuffle(spark):
     assert not any(node in plan for node in ("Python", "Exchange", "Join"))
 
 
+def plain_parts(url: str) -> tuple[str, str]:
+    host, slash, path = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+    return host.lower(), slash + path
+
+
+def test_probabilities_equal_a_dense_logistic_regression(spark):
+    examples, buckets, steps = [*map(labelled_url, range(30))], 64, 4
+    grams = [
+        (row, part, [*f"^{text}$"[at : at + size]])
+        for row, (url, _) in enumerate(examples)
+        for part, text in enumerate(plain_parts(url))
+        for size in (3, 4, 5)
+        for at in range(len(text) + 3 - size)
+    ]
+    hashed = literal_rows(spark, grams, "row int, part int, gram array<string>").select("row", F.hash("part", "gram"))
+    counts = np.zeros((len(examples), buckets))
+    for row, code in hashed.collect():
+        counts[row, code % buckets] += 1
+    rows = np.column_stack([counts / np.sqrt(counts.sum(axis=1, keepdims=True)), np.ones(len(counts))])
+
+    blocked = np.array([label for _, label in examples])
+    share, pace = np.where(blocked, 0.5 / blocked.sum(), 0.5 / (~blocked).sum()), np.append(np.ones(buckets), 0.25)
+    settled = ahead = np.zeros(buckets + 1)
+    for step in range(steps):
+        slope = pace * (share * (1 / (1 + np.exp(-rows @ ahead)) - blocked) @ rows) + 1e-4 * ahead
+        moved = ahead - 4 * slope
+        ahead, settled = moved + step / (step + 3) * (moved - settled), moved
+
+    model = train_url_model(literal_rows(spark, examples, "url string, blocked boolean"), buckets, steps)
+    found = [row.block_probability for row in judged(spark, [url for url, _ in examples], model)]
+    assert found == pytest.approx(1 / (1 + np.exp(-rows @ ahead)), abs=1e-4)
+
+
+def test_query_follows_its_rules_and_judges_hosts_that_it_was_not_trained_on(spark, sample_folder):
+    folder = sample_folder.replace("sf0.001", "sf0.1")
+    urls = dict(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect())
+    rows = queries.url_verdicts(spark, folder).collect()
+    assert sorted(row.page_id for row in rows) == sorted(urls)
+    assert not {row.host for row in rows} & {plain_parts(row.url)[0] for row in starter_labels(spark).collect()}
+
+    wrong = 0
+    for row in rows:
+        host, path = plain_parts(urls[row.page_id])
+        fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in fitting if path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        assert (row.host, row.path, row.rule) == (host, path, rule and rule.name)
+        assert row.verdict == (rule.verdict if rule else BLOCK if row.block_probability > 0.5 else ALLOW)
+        wrong += (row.block_probability > 0.5) != bool(re.search(r"\b(ads|adult|bets|casino|pills|spam)\b", host))
+    assert wrong <= 0.01 * len(rows)
+
+
 def test_empty_tables(spark):
     model = train_url_model(literal_rows(spark, [], "url string, blocked boolean"), buckets=8, steps=2)
     (row,) = judged(spark, ["http://a.test/"], model)
