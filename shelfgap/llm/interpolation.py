@@ -8,6 +8,7 @@ All n-grams of all training documents are counted and none is pruned. Neither th
 vocabulary are ever gathered in one place; only the weights are.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,12 +28,15 @@ SCORE_SCHEMA = (
     "base_score double, score double"
 )
 
+MAX_STEPS = 100
+
 # The roles of documents: training ones, training ones that also tune the weights, and all others.
 _KEPT, _DELETED, _HELD_OUT = range(3)
 
 _END = np.uint64(1)
 _BUCKETS_PER_ORDER = 64
-_MAX_STEPS = 100
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,12 @@ class _Corpus:
 
 
 def score_documents(
-    docs: DataFrame, training: Column, order: int = 3, tuning_folds: int = 10, tolerance: float = 1e-3
+    docs: DataFrame,
+    training: Column,
+    order: int = 3,
+    tuning_folds: int = 10,
+    tolerance: float = 1e-3,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Score every whole `text` under a model of the rows where `training` is true. One result row for each:
 
@@ -56,9 +65,9 @@ def score_documents(
     - `score`: its log10 probability under the model, and `perplexity` per token.
 
     One in `tuning_folds` training documents tunes the weights, until a step gains less than `tolerance`
-    nats per token. A null or empty text is the end token alone. Repeated rows count each time, a null
-    `doc_id` stays null and other columns are ignored. Without training rows all scores are 0, since the
-    unknown token is then the only one.
+    nats per token, or with a warning until `max_steps`. A null or empty text is the end token alone. Repeated
+    rows count each time, a null `doc_id` stays null and other columns are ignored. Without training rows all
+    scores are 0, since the unknown token is then the only one.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
@@ -80,14 +89,14 @@ def score_documents(
             partial(_evidence, _Corpus(*sizes[_KEPT], vocabulary)),
             f"bucket bigint, {columns}, tokens bigint",
         )
-        weights = mixture_weights(materialize(evidence), order, tolerance)
+        weights = mixture_weights(materialize(evidence), order, tolerance, max_steps)
         whole = _Corpus(*(sizes[_KEPT] + sizes[_DELETED]), vocabulary)
         return map_counted_blocks(blocks, counts, partial(_scores, whole, weights), SCORE_SCHEMA)
 
     return self_cleaning(docs.sparkSession, job).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
-def mixture_weights(evidence: DataFrame, order: int, tolerance: float) -> np.ndarray:
+def mixture_weights(evidence: DataFrame, order: int, tolerance: float, max_steps: int = MAX_STEPS) -> np.ndarray:
     """The weights, by bucket and order, under which the held-out `tokens` with estimates `p0`... are likeliest.
 
     Each order that a bucket can use starts with, and keeps, the credit of one token. A bucket without
@@ -97,7 +106,7 @@ def mixture_weights(evidence: DataFrame, order: int, tolerance: float) -> np.nda
     usable = (np.arange(order + 1) <= longest_order[:, None]).astype(np.float64)
     weights, likelihood = usable / usable.sum(axis=1, keepdims=True), -np.inf
     orders = range(order + 1)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         parts = {f"p{n}": F.col(f"p{n}") * number_table(weights[:, n])[F.col("bucket")] for n in orders}
         mixed = evidence.withColumns(parts).withColumn("p", F.expr(" + ".join(parts)))
         sums = [F.expr(f"sum(tokens * {term})") for term in ("1", "ln(p)", *(f"p{n} / p" for n in orders))]
@@ -108,7 +117,8 @@ def mixture_weights(evidence: DataFrame, order: int, tolerance: float) -> np.nda
         weights = credits / credits.sum(axis=1, keepdims=True)
         earlier, likelihood = likelihood, found[:, 2].sum() / max(found[:, 1].sum(), 1)
         if likelihood - earlier < tolerance:
-            break
+            return weights
+    log.warning("the mixture weights were still improving after %d steps", max_steps)
     return weights
 
 

@@ -23,9 +23,6 @@ from shelfgap.llm.frames import with_fields
 
 UNDETERMINED = "und"
 
-# The prototypes go to every task; more labels than this cannot be languages, and are refused.
-MAX_LANGUAGES = 2_000
-
 # Unrelated profiles have a cosine of about 1 / sqrt(dimensions); this is over four times that.
 MIN_SCORE = 0.1
 
@@ -41,10 +38,11 @@ class LanguageModel:
     prototypes: np.ndarray
 
 
-def train_language_model(docs: DataFrame, dimensions: int = 2048) -> LanguageModel:
+def train_language_model(docs: DataFrame, dimensions: int = 2048, max_languages: int = 2_000) -> LanguageModel:
     """Learn a prototype for each `lang` from the whole `text` of all rows; a repeated row counts each time.
 
-    Rows with a null `lang` or without a letter teach nothing.
+    Rows with a null `lang` or without a letter teach nothing, and no rows give no languages. The prototypes go to
+    every task, so a `lang` with more than `max_languages` values is refused.
     """
     if dimensions % 64 or dimensions < 64 * _GRAM_LETTERS:
         raise ValueError(f"dimensions must be a multiple of 64 from {64 * _GRAM_LETTERS}")
@@ -62,8 +60,8 @@ def train_language_model(docs: DataFrame, dimensions: int = 2048) -> LanguageMod
                 yield pa.record_batch({"lang": [lang] * dimensions, "axis": np.arange(dimensions), "total": vector})
 
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     partial = labelled.mapInArrow(partial_prototypes, "lang string, axis bigint, total bigint")
     totals = partial.groupBy("lang", "axis").agg(F.sum("total").alias("total")).toArrow()
     totals = totals.sort_by([("lang", "ascending"), ("axis", "ascending")])
@@ -93,7 +91,10 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and `score` (see `language_of`) to every row, in place of columns of those names."""
+    """Add `lang_pred` and `score` (see `language_of`) to every row, in place of columns of those names.
+
+    Rows are judged one by one from `text` alone, so repeated rows agree and no rows give no rows.
+    """
     return with_fields(docs, language_of("text", model))
 
 

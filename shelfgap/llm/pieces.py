@@ -93,7 +93,10 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
 
 
 def round_trip(text: Column | str, model: PieceModel) -> Column:
-    """A struct of a text's `ids` and what they are `decoded` to, from a single visit to Python."""
+    """A struct of a text's `ids` and what they are `decoded` to, from a single visit to Python.
+
+    A null or empty text has no ids and decodes to the empty text. Repeated rows agree, and no rows give no rows.
+    """
 
     def start() -> Callable[[pa.Array], pa.Array]:
         encoder, decoder = _Encoder(model), _Decoder(model)
