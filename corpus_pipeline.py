@@ -4,6 +4,8 @@ Each stage takes what the one before kept. Its result is written to shared stora
 lost executor repeats part of one stage at most. Until the last stage, the documents keep all their columns.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +15,20 @@ from shelfgap.llm.queries import PIECE_MODEL
 from shelfgap.llm.vocabularies import tokenizer_file
 from shelfgap.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the languages named in `lang`.
 
     Null, empty and letterless texts go. A document with a null `lang` is judged by its text like any other;
-    if no document has one, no language is known and none stays.
+    if no document has one, there is nothing to judge by and all stay, with a warning.
     """
-    return language.keep_known_languages(docs, language.train_language_model(docs))
+    model = language.train_language_model(docs)
+    if not model.languages:
+        log.warning("no document has both a language and a letter, so none is rejected")
+        return docs
+    return language.keep_known_languages(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.functions.columns import quoted
 from shelfgap.llm.arrays import Ragged, shingles
 from shelfgap.llm.frames import self_cleaning, unused_name
 from shelfgap.llm.overlaps import lowest_reachable, overlap_counts
@@ -62,7 +63,8 @@ def similarity_groups(docs: DataFrame, rule: Similarity = Similarity(), count_li
 
     Words are those of `spaced_words`, and a text shorter than a shingle is one shingle. A null or wordless
     text has none and links with nothing. Repeated rows link with each other. A null `doc_id` takes part but
-    names no component, so a component of nothing else has a null id. Other columns are ignored.
+    names no component, so a component of nothing else has a null id. Other columns are ignored, and no rows
+    give no rows.
     """
 
     def job() -> DataFrame:
@@ -86,16 +88,18 @@ def similarity_groups(docs: DataFrame, rule: Similarity = Similarity(), count_li
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, the document with the smallest `doc_id` of each group of linked ones.
 
-    Of rows that share that id, the one whose text sorts first stays. Rows with a null id all stay.
+    Of rows that share that id, the one whose text sorts first stays, and a hash of the other columns settles
+    ties. Rows with a null id all stay.
     """
-    groups = similarity_groups(docs, rule, count_links=False)
-    firsts = groups.where("doc_id = component_id").select("doc_id")
+    groups = similarity_groups(docs, rule, count_links=False).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeats"))
+    # Only these ids need attention, so the other texts are never sorted.
+    unusual = materialize(ids.where("repeats OR NOT stays"))
+    first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.xxhash64(F.to_json(F.struct("*"))))
     place = unused_name()
-    numbered = docs.where("doc_id IS NOT NULL").withColumn(
-        place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    )
-    kept = numbered.where(F.col(place) == 1).drop(place).join(firsts, "doc_id", "left_semi")
-    return docs.where("doc_id IS NULL").unionByName(kept)
+    repeated = docs.join(unusual.where("stays"), "doc_id", "left_semi").withColumn(place, F.row_number().over(first))
+    kept = docs.join(unusual, "doc_id", "left_anti").union(repeated.where(F.col(place) == 1).drop(place))
+    return kept.select(*map(quoted, docs.columns))
 
 
 def _incidence_rows(docs: DataFrame, rule: Similarity) -> DataFrame:

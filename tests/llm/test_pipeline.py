@@ -47,6 +47,14 @@ def test_later_stages_keep_odd_texts(spark, folder, stage):
     assert len(stage(spark, full_documents(spark, ODD_TEXTS), folder).collect()) == len(ODD_TEXTS)
 
 
+def test_the_language_stage_drops_letterless_texts_unless_it_knows_no_language(spark, folder):
+    docs = full_documents(spark, ODD_TEXTS)
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, folder).collect()}
+    assert kept and not kept & {0, 1, 2, 8}
+    unlabelled = docs.selectExpr("doc_id", "text", "string(NULL) AS lang")
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, folder).count() == len(ODD_TEXTS)
+
+
 def test_run_without_documents(spark, folder):
     full_documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
