@@ -1,6 +1,6 @@
 WITH RECURSIVE shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(words), 2)),
-                                                  lambda place: array_to_string(words[place:place + 1], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words), 2)), lambda place: array_to_string(words[place:place + 1], ' '))) AS shingle
     FROM ${document_words}
     WHERE len(words) > 0
 ), sizes AS (

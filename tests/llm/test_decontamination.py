@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from shelfgap.llm import queries
-from shelfgap.llm.decontamination import HammingIndex, Search, drop_contaminated, find_contamination, window_fingerprints
+from shelfgap.llm.decontamination import (
+    HammingIndex,
+    Search,
+    drop_contaminated,
+    find_contamination,
+    window_fingerprints,
+)
 from shelfgap.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, untidy
 

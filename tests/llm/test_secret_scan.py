@@ -127,7 +127,7 @@ def test_entropy_spans_equal_a_plain_scan_of_every_window(spark):
 
     texts = ["".join(part() for _ in range(5)) for _ in range(300)]
     texts += [f"{'z1z'[: shift % 2]}{'z1' * (shift // 2)}{RANDOM_KEY[:14]}" for shift in range(55, 95)]
-    assert [*map(set, spans_of(spark, texts))] == [*map(plain_entropy_spans, texts)]
+    assert [*map(set, spans_of(spark, texts, shapes=()))] == [*map(plain_entropy_spans, texts)]
 
 
 def test_runs_of_a_megabyte_take_seconds(spark):
