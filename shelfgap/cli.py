@@ -192,7 +192,8 @@ def reach(spark: SparkSession, args: Namespace) -> None:
 
 def colocate(spark: SparkSession, args: Namespace) -> None:
     """Store the listing and the allocations bucketed by session and article, for analyses that join them."""
-    ColocatedHistories(spark, f"{args.warehouse}/colocated").write(_loaded_warehouse(spark, args).tables(), args.buckets)
+    tables = _loaded_warehouse(spark, args).tables()
+    ColocatedHistories(spark, f"{args.warehouse}/colocated").write(tables, args.buckets)
 
 
 def articles(spark: SparkSession, args: Namespace) -> None:

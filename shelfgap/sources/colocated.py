@@ -37,8 +37,9 @@ class ColocatedHistories:
         def write_side(spec: TableSpec) -> None:
             rows = tables[spec.name].to(spec.schema)
             # Gathering each bucket's rows first gives a few files per bucket, and not one from every task.
-            dealt = rows.withColumn("_bucket", F.pmod(F.hash(*BUCKET_KEYS), F.lit(buckets))).hint("rebalance", "_bucket")
-            writer = dealt.drop("_bucket").write.bucketBy(buckets, *BUCKET_KEYS).sortBy(*BUCKET_KEYS)
+            bucket = F.pmod(F.hash(*BUCKET_KEYS), F.lit(buckets))
+            dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+            writer = dealt.write.bucketBy(buckets, *BUCKET_KEYS).sortBy(*BUCKET_KEYS)
             writer.saveAsTable(f"{spec.name}_{pair}", "parquet", path=f"{self._root}/{pair}/{spec.name}")
 
         run_concurrently(self._spark, write_side, _SIDES)

@@ -140,7 +140,8 @@ class AlertRefresh(RawIngest):
     """Ingests allocations, and after each delivery refreshes all alerts and marts as of `as_of`.
 
     New rows shift the category priorities and so every severity, and may disprove an alert. So each
-    rule's whole scope is replaced, though from the gaps kept for untouched sessions. Without `as_of` the day is today's.
+    rule's whole scope is replaced, though from the gaps kept for untouched sessions. Without `as_of` the
+    day is today's.
     """
 
     name = "alerts"

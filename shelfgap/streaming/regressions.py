@@ -66,7 +66,8 @@ class QueueRegressionWatch(StreamJob):
         job = F.struct(*_ORDER, "ship_qty")
         offered = touched.select(*_WEEK, *named(first=job, last=job, is_touched="true"))
         merged = weeks.read().withColumn("is_touched", F.lit(False)).union(offered).groupBy(*_WEEK)
-        weeks.overwrite(merged.agg(*named(first="min(first)", last="max(last)", is_touched="any(is_touched)")), delivery)
+        ends = named(first="min(first)", last="max(last)", is_touched="any(is_touched)")
+        weeks.overwrite(merged.agg(*ends), delivery)
 
         in_order = Window.partitionBy("maj_cat").orderBy("week")
         beside = {"follows": F.lag("is_touched").over(in_order), "precedes": F.lead("is_touched").over(in_order)}
@@ -78,7 +79,8 @@ class QueueRegressionWatch(StreamJob):
         """Bring the record in line with the `previous` job that each re-examined failure has now."""
         table, number = self._record(), delivery.number + 1
         recorded = table.partitions_of(failures)
-        stands = "previous.status = 'DONE' AND previous.batch_id = prev_batch_id AND previous.created_at = prev_created_at"
+        stands = """previous.status = 'DONE' AND previous.batch_id = prev_batch_id
+                    AND previous.created_at = prev_created_at"""
         revised = recorded.join(failures.drop("week"), _FAILED_JOB, "left").withColumns(
             {
                 "prev_ship_qty": F.expr(f"if({stands}, previous.ship_qty, prev_ship_qty)"),

@@ -54,11 +54,13 @@ def stop(*args, **kwargs):
 def test_only_sessions_whose_content_differs_are_written(raw, load):
     same = [allocated(1.0, session_id=each) for each in ("same", "same", "", "odd/id")]
     before = [
-        *[allocated(1.0, hold_qty=None, session_id="swapped"), allocated(session_id="gone"), allocated(session_id=None)],
+        allocated(1.0, hold_qty=None, session_id="swapped"),
+        *[allocated(session_id="gone"), allocated(session_id=None)],
         *(allocated(units, session_id="repeats") for units in (1.0, 1.0, 2.0)),
     ]
     after = [
-        *[allocated(None, hold_qty=1.0, session_id="swapped"), allocated(session_id="new"), allocated(5.0, session_id=None)],
+        allocated(None, hold_qty=1.0, session_id="swapped"),
+        *[allocated(session_id="new"), allocated(5.0, session_id=None)],
         *(allocated(units, session_id="repeats") for units in (1.0, 2.0, 2.0)),
     ]
     copy = raw.copies["alloc_history"]

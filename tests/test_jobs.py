@@ -87,7 +87,7 @@ def test_a_cycle_after_a_long_pause_still_fetches_every_missing_session(spark, t
 
     reader = spark.newSession()
     Warehouse(reader, warehouse.root).open_views()
-    assert spark.table("silver_alloc").count() == reader.table("silver_alloc").count() == 6
+    assert warehouse.table("silver_alloc").count() == reader.table("silver_alloc").count() == 6
 
 
 def test_session_summaries_are_rebuilt_only_for_sessions_that_changed(spark, warehouse):

@@ -51,8 +51,8 @@ def test_a_copy_follows_its_source_and_spares_all_else(spark, tmp_path, monkeypa
     first = [line(1, 10), line(2, 10), line(3, 30), line(4, 12)]
     later = [line(1, 10), line(2, 10, is_closed=1), line(4, 20), line(5, 11), line(6, None), line(None, 11)]
     sources = [
-        FolderSource(spark, write_folder(tmp_path / str(len(lines)), pending_allocs=lines, store_master=[{"st_cd": "W"}]))
-        for lines in (first, later)
+        FolderSource(spark, write_folder(tmp_path / name, pending_allocs=lines, store_master=[{"st_cd": "W"}]))
+        for name, lines in (("first", first), ("later", later))
     ]
     replicate(sources[0], raw, Mode.FULL, loaded_at=long_ago)
 
@@ -66,8 +66,9 @@ def test_a_copy_follows_its_source_and_spares_all_else(spark, tmp_path, monkeypa
     assert [each for each, loaded in values(copy.read(), "id", "_LOADED_AT") if loaded == long_ago] == [1]
 
     # The first run stopped short of its watermark. The next finds nothing, writes nothing, and records it.
-    words = ["sync", "pending_allocs", "--keys", "id", "--warehouse", str(tmp_path), "--source-folder", sources[1].folder]
-    assert main(words, spark) == 0 and "pending_allocs" not in capsys.readouterr().out
+    words = ["sync", "pending_allocs", "--keys", "id", "--warehouse", str(tmp_path)]
+    assert main([*words, "--source-folder", sources[1].folder], spark) == 0
+    assert "pending_allocs" not in capsys.readouterr().out
     assert [table.version() for table in raw.copies.values()] == [2, 1]
     mark = raw.progress()["pending_allocs"]
     assert mark.watermark_nanos == nanos("2024-01-20") and mark.describes(copy)

@@ -189,7 +189,8 @@ def test_database_rows_arrive_once_with_real_timestamps_and_untidy_names(spark,
         schema = "`Store Code` string, ARTICLE_NUMBER string, `Sales-Date` timestamp_ntz, SALE_QTY int"
         literal_rows(spark, rows, schema).write.jdbc(url, "till_rolls", "append")
 
-    with changed_settings(spark, {"spark.shelfgap.source.url": url, "spark.shelfgap.source.table.daily_sales": "till_rolls"}):
+    described = {"spark.shelfgap.source.url": url, "spark.shelfgap.source.table.daily_sales": "till_rolls"}
+    with changed_settings(spark, described):
         source = JdbcSource.from_settings(spark)
     early = [None, "2024-01-01", "2024-01-01", "2024-01-09", "2024-01-20 10:00:00.000001"]
     insert(*early)

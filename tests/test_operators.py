@@ -137,7 +137,8 @@ def test_totals_after_equal_those_of_all_pairs(spark):
     for key, start in (each for each in starts if None not in each):
         inside = [(at, qty) for own, at, qty in events if own == key and at is not None and 0 < at - start <= length]
         expected.add((key, start, sum(qty for _, qty in inside), min((at for at, _ in inside), default=None)))
-    frames = literal_rows(spark, starts, "key string, at long"), literal_rows(spark, events, "key string, at long, qty int")
+    schema = "key string, at long"
+    frames = literal_rows(spark, starts, schema), literal_rows(spark, events, f"{schema}, qty int")
     found = totals_after(*frames, "key", ["qty"], timedelta(microseconds=length), step=timedelta(microseconds=7))
     assert values(found) == sorted(expected, key=lambda row: row[:2])
 

@@ -79,7 +79,8 @@ def test_daily_figures_and_bitmaps_are_computed_only_for_days_that_changed(spark
     damage(writer.alerts.path, f"run_date={earlier}")
     kpis, reach = after({"store": "A", "gen_art_number": -1}, {"store": "B", "rule_id": "R2"})
     assert kpis == [("R1", 1), ("R1", 2), ("R2", 1)]
-    assert reach == [(0, "ALL", 2, 1), (0, "R1", 1, 1), (0, "R2", 1, 0), (7, "ALL", 3, 1), (7, "R1", 3, 1), (7, "R2", 1, 0)]
+    assert reach[:3] == [(0, "ALL", 2, 1), (0, "R1", 1, 1), (0, "R2", 1, 0)]
+    assert reach[3:] == [(7, "ALL", 3, 1), (7, "R1", 3, 1), (7, "R2", 1, 0)]
 
 
 BY_CENTRE_STOCK = """SELECT * EXCEPT (elig_flag, approved_by), int(msa_fnl_q > 0) AS Elig_Flag, '{}' AS added

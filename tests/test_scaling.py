@@ -125,7 +125,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
 def test_a_third_of_the_events_in_one_hour_is_spread_evenly(spark):
     hour = 3_600 * 10**9
     anchors = spark.range(3_000).selectExpr("id AS anchor", f"id * {hour // 30} AS start")
-    events = spark.range(90_000).selectExpr("id AS event", f"id * if(id % 3 = 0, {hour // 90_000}, {hour // 900}) AS at")
+    pace = f"if(id % 3 = 0, {hour // 90_000}, {hour // 900})"
+    events = spark.range(90_000).selectExpr("id AS event", f"id * {pace} AS at")
 
     def largest_task_and_pairs(join) -> tuple[float, int]:
         pairs = join_time_band(anchors, events, "start", "at", timedelta(), timedelta(minutes=3), join=join)
