@@ -145,7 +145,8 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, rule: MinMaxHash) -> Data
         return pa.array([row.tobytes() for row in rule.sets(texts)], pa.binary())
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), whole_text().alias("text"))
-    chosen = texts.join(candidates, "digest").where("doc_id <=> first_id").select("node", "text")
+    # The candidates grow with the corpus, so they are not broadcast at any size.
+    chosen = texts.join(candidates.hint("shuffle_hash"), "digest").where("doc_id <=> first_id").select("node", "text")
     sets = chosen.dropDuplicates(["node"]).withColumn("shingles", map_texts("text", lambda: packed, "binary"))
     weight = F.greatest(F.expr("length(shingles) div 8"), F.lit(rule.row_entries))
     return materialize(sets.select("node", "shingles", weight.alias("weight")))
