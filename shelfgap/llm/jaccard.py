@@ -97,9 +97,9 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     unusual = materialize(ids.where("repeats OR NOT stays"))
     first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), F.xxhash64(F.to_json(F.struct("*"))))
     place = unused_name()
-    repeated = docs.join(unusual.where("stays"), "doc_id", "left_semi").withColumn(place, F.row_number().over(first))
-    kept = docs.join(unusual, "doc_id", "left_anti").union(repeated.where(F.col(place) == 1).drop(place))
-    return kept.select(*map(quoted, docs.columns))
+    repeated = docs.join(materialize(unusual.where("stays")), "doc_id", "left_semi")
+    firsts = repeated.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1).drop(place)
+    return docs.join(unusual, "doc_id", "left_anti").union(firsts).select(*map(quoted, docs.columns))
 
 
 def _incidence_rows(docs: DataFrame, rule: Similarity) -> DataFrame:
