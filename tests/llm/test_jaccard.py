@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shelfgap.llm import queries
+from shelfgap.llm import queries, word_blocks
 from shelfgap.llm.arrays import Ragged
 from shelfgap.llm.jaccard import Similarity, drop_near_duplicates, similarity_groups
 from shelfgap.llm.overlaps import lowest_reachable, overlap_counts
@@ -52,7 +52,9 @@ def test_groups_and_links_equal_brute_force(spark, rule, count_links):
     assert ("n_links" in result.column_names) == count_links
 
 
-def test_query_agrees_with_sql(spark, sample_folder):
+@pytest.mark.parametrize("fan_out", [word_blocks.FAN_OUT, 2], ids=["direct", "through relays"])
+def test_query_agrees_with_sql(spark, sample_folder, monkeypatch, fan_out):
+    monkeypatch.setattr(word_blocks, "FAN_OUT", fan_out)
     database = duckdb_with(documents=spark.read.parquet(f"{sample_folder}/documents.parquet"))
     result = queries.near_duplicate_groups(spark, sample_folder).toArrow()
     assert assert_matches_sql(result, database, statement("near_duplicate_groups")) == []

@@ -3,10 +3,12 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shelfgap.llm import queries
+from shelfgap.llm.arrays import mix
 from shelfgap.llm.language import identify_language, keep_known_languages, train_language_model
 from shelfgap.operators.reshape import literal_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untidy
@@ -35,6 +37,20 @@ def test_score_is_close_to_the_cosine_of_trigram_counts(spark):
         assert row["score"] == pytest.approx(cosine, abs=0.08)
 
 
+def test_scores_equal_those_of_plain_vectors_of_signs(spark):
+    def letter(character: str, place: int) -> np.ndarray:
+        bits = np.unpackbits(mix(np.arange(32, dtype=np.uint64) + np.uint64(32 * ord(character))).view(np.uint8))
+        return np.roll(1.0 - 2 * bits, 64 * place)
+
+    def profile(text: str) -> np.ndarray:
+        bound = (math.prod(map(letter, f" {text} "[at : at + 3], range(3))) for at in range(len(text)))
+        return (bundled := sum(bound)) / np.linalg.norm(bundled)
+
+    corpus, texts = prose(300, 1), ["é", prose(3, 2), prose(150, 3)]
+    rows = by_id(identify_language(documents(spark, texts), trained_on(spark, ("xx", corpus))))
+    assert [row["score"] for row in rows] == pytest.approx([max(profile(text) @ profile(corpus), 0) for text in texts])
+
+
 def test_letter_order_counts_but_case_and_punctuation_do_not(spark):
     model = trained_on(spark, ("up", "abcdéf ghij"), ("down", "jihg fédcba"))
     rows = by_id(identify_language(documents(spark, ["ABCDÉF, 12 GHIJ!", "jihg\nfédcba"]), model))

@@ -1,5 +1,8 @@
 """Text measures against SQL, each rule on its own case, and the cascade's order and short circuit."""
 
+from collections import Counter
+
+import regex
 from pyspark.sql import functions as F
 
 from shelfgap.llm import queries
@@ -72,3 +75,27 @@ def test_odd_rows_and_no_rows(spark):
     cascade = plan_cascade(docs.limit(0))
     assert tuple(step.rule for step in cascade) == MEASURED_RULES + PROSE_RULES
     assert judge_quality(docs.limit(0), cascade).collect() == []
+
+
+def plainly_kept(text: str) -> bool:
+    words = regex.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if line.encode().strip()]
+    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
+    uses = Counter(windows)
+    repeated = {at + k for at, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
+    return (
+        len(words) >= max(50, 2 * len(repeated))
+        and 2 * len(words) <= len("".join(words)) <= 12 * len(words)
+        and sum(map(text.count, "#*$%&|<>")) <= 0.1 * len(words)
+        and len(lines) - len(set(lines)) <= max(0.3 * len(lines), 1)
+        and sum(not any(map(str.isalpha, word)) for word in words) <= 0.2 * len(words)
+        and len(regex.findall(r"\p{Lu}{2,}", text)) <= 0.5 * len(words)
+    )
+
+
+def test_query_keeps_what_all_rules_in_plain_python_keep(spark, sample_folder):
+    folder = sample_folder.replace("sf0.001", "sf0.01")
+    expected = [plainly_kept(row["text"] or "") for row in by_id(spark.read.parquet(f"{folder}/documents.parquet"))]
+    rows = by_id(queries.quality_verdicts(spark, folder))
+    assert [row["kept"] for row in rows] == expected
+    assert any(not row["kept"] and not row["base_failed"] for row in rows)
