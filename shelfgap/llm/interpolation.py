@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.llm.arrays import Ragged, ngram_keys
+from shelfgap.llm.arrays import Ragged, mix, ngram_keys
 from shelfgap.llm.columns import number_table
 from shelfgap.llm.frames import self_cleaning
 from shelfgap.llm.word_blocks import Block, corpus_counts, map_counted_blocks, word_blocks
@@ -25,7 +25,7 @@ from shelfgap.scratch import materialize
 
 SCORE_SCHEMA = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
-    "base_score double, score double"
+    "base_score double, score double, left_out_score double"
 )
 
 MAX_STEPS = 100
@@ -41,10 +41,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class _Corpus:
-    """The sizes of what was counted; `vocabulary` is always that of all training documents."""
+    """The sizes of what was counted; `tokens` may differ by token. `vocabulary` is that of all training documents."""
 
     documents: int
-    tokens: int
+    tokens: int | np.ndarray
     vocabulary: int
 
 
@@ -62,7 +62,9 @@ def score_documents(
     - `n_tokens`: its words, with A-Z in lower case, and one end token. `n_known`: those seen in training.
     - `train_tokens`: the size of the training set.
     - `base_score`: its log10 probability under unigram counts plus one half, for comparison.
-    - `score`: its log10 probability under the model, and `perplexity` per token.
+    - `score`: its log10 probability under the model, which knows a training row by heart.
+    - `left_out_score`: the same without the row's own counts; the weights and the vocabulary's size stay.
+      `perplexity` is that per token, so it ranks training and held-out rows on one scale.
 
     One in `tuning_folds` training documents tunes the weights, until a step gains less than `tolerance`
     nats per token, or with a warning until `max_steps`. A null or empty text is the end token alone. Repeated
@@ -93,7 +95,8 @@ def score_documents(
         whole = _Corpus(*(sizes[_KEPT] + sizes[_DELETED]), vocabulary)
         return map_counted_blocks(blocks, counts, partial(_scores, whole, weights), SCORE_SCHEMA)
 
-    return self_cleaning(docs.sparkSession, job).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+    scored = self_cleaning(docs.sparkSession, job)
+    return scored.withColumn("perplexity", F.expr("pow(10, -left_out_score / n_tokens)"))
 
 
 def mixture_weights(evidence: DataFrame, order: int, tolerance: float, max_steps: int = MAX_STEPS) -> np.ndarray:
@@ -168,11 +171,26 @@ def _evidence(kept: _Corpus, block: Block, totals: list[np.ndarray]) -> pa.Table
     return counted.rename_columns({"count_all": "tokens"})
 
 
+def _own_counts(tokens: Ragged, n: int) -> np.ndarray:
+    """How often its own document has the n-gram that ends with each token."""
+    keys = ngram_keys(tokens, n) ^ np.repeat(mix(np.arange(len(tokens), dtype=np.uint64)), tokens.sizes)
+    _, key_of, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    return counts[key_of]
+
+
+def _log_probabilities(corpus: _Corpus, weights: np.ndarray, tokens: Ragged, counts: list[np.ndarray]) -> np.ndarray:
+    buckets, estimates = _estimates(corpus, tokens, counts)
+    return tokens.sums(np.log10(sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))))
+
+
 def _scores(corpus: _Corpus, weights: np.ndarray, block: Block, totals: list[np.ndarray]) -> pa.Table:
     tokens = _tokens(block)
     counts = _token_counts(tokens, totals, deleting=False)
-    buckets, estimates = _estimates(corpus, tokens, counts)
-    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
+    score = left_out_score = _log_probabilities(corpus, weights, tokens, counts)
+    if block.role != _HELD_OUT:
+        others = _Corpus(corpus.documents - 1, np.repeat(corpus.tokens - tokens.sizes, tokens.sizes), corpus.vocabulary)
+        their_counts = [count - _own_counts(tokens, n) for n, count in enumerate(counts, 1)]
+        left_out_score = _log_probabilities(others, weights, tokens, their_counts)
     unigram = (counts[0] + 0.5) / (corpus.tokens + 0.5 * (corpus.vocabulary + 1))
     return pa.table(
         {
@@ -182,6 +200,7 @@ def _scores(corpus: _Corpus, weights: np.ndarray, block: Block, totals: list[np.
             "n_known": tokens.where(counts[0] > 0).sizes,
             "train_tokens": np.full(len(tokens), corpus.tokens),
             "base_score": tokens.sums(np.log10(unigram)),
-            "score": tokens.sums(np.log10(mixed)),
+            "score": score,
+            "left_out_score": left_out_score,
         }
     )

@@ -54,7 +54,7 @@ class Similarity:
             raise ValueError("shingle_words must be positive and percent from 1 to 100")
 
 
-def similarity_groups(docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
+def similarity_groups(docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `n_shingles`, `component_id` and, if counted, `n_links`.
 
     `component_id` is the smallest `doc_id` reachable by links, and `n_links` the number of other rows linked
@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     Of rows that share that id, the one whose text sorts first stays, and a hash of the other columns settles
     ties. Rows with a null id all stay.
     """
-    groups = similarity_groups(docs, rule, count_links=False).where("doc_id IS NOT NULL")
+    groups = similarity_groups(docs, rule).where("doc_id IS NOT NULL")
     ids = groups.groupBy("doc_id").agg(F.expr("any(doc_id = component_id) AS stays"), F.expr("count(*) > 1 AS repeats"))
     # Only these ids need attention, so the other texts are never sorted.
     unusual = materialize(ids.where("repeats OR NOT stays"))

@@ -90,7 +90,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group and number of links, at a Jaccard similarity of 0.75 on five-word shingles."""
-    return jaccard.similarity_groups(_table(spark, sf_dir, "documents"))
+    return jaccard.similarity_groups(_table(spark, sf_dir, "documents"), count_links=True)
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ Instead the documents are stored in blocks of bounded size. A block counts its o
 packed, to the shards that own their hash ranges. A shard adds up and answers in the same order, so the
 answers need no keys. However frequent an n-gram is, it reaches its shard at most once per block.
 
-With more shards than `FAN_OUT`, a block's messages would shrink to a few keys each. They then travel
-through relays, each of which adds up one hash range for some blocks and asks onward in their place. So
-messages keep their size, and the number of hops grows with the logarithm of the corpus.
+The plan is the same at every size: one shuffle out and one back. Shards and tasks grow in number with the
+corpus, not in size. A block's messages get shorter as the shards get more, down to a row per distinct n-gram.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,21 +16,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfgap.llm.arrays import Ragged, slices, spaced_words, text_slices
 from shelfgap.llm.columns import whole_text
+from shelfgap.llm.varints import pack, unpack
 from shelfgap.operators.reshape import union_all
 from shelfgap.scratch import materialize
 
 BLOCK_BYTES = 6 << 20
 SHARD_WORDS = 1 << 20
-FAN_OUT = 1 << 10
+GROUPS_PER_TASK = 8
 
 _ROW_BYTES = 16
-_QUESTIONS = "asker bigint, shard bigint, steps binary, counts binary"
-_ANSWERS = "asker bigint, shard bigint, shard_keys bigint, totals binary"
+_QUESTIONS = "block int, shard int, steps binary, counts binary"
+_ANSWERS = "block int, shard int, shard_keys bigint, totals binary"
 
 
 @dataclass(frozen=True)
@@ -62,23 +62,30 @@ def word_blocks(docs: DataFrame, role: Column) -> DataFrame:
         _stored_blocks,
         "role bigint, n_docs bigint, n_words bigint, doc_ids array<bigint>, sizes binary, hashes binary, words binary",
     )
-    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+    stored = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+    # That id holds the partition above its 33rd bit. Closing the gaps lets the blocks be dealt to tasks in turn.
+    partition, place = F.shiftright("block", 33), F.col("block") % (1 << 33)
+    partitions = stored.agg(F.max(partition) + 1).first()[0] or 1
+    return stored.withColumn("block", (place * partitions + partition).cast("int"))
 
 
 def corpus_counts(blocks: DataFrame, tally: Tally) -> CorpusCounts:
     """Add up the blocks' tallies by key, for `map_counted_blocks`."""
     words = blocks.agg(F.sum(F.col("n_words") + F.col("n_docs"))).first()[0] or 0
     shards = max(-(-words // SHARD_WORDS), blocks.sparkSession.sparkContext.defaultParallelism)
-    ranges = min(shards, FAN_OUT)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 keys, counts = tally(_opened(batch, row))
                 if len(keys):
-                    yield from _questions(batch["block"][row], keys, counts.T, ranges).to_batches()
+                    yield _questions(batch["block"][row], keys, counts.T, shards)
 
-    return _answered(blocks.mapInArrow(ask, _QUESTIONS), ranges, shards)
+    questions = _dealt(blocks.mapInArrow(ask, _QUESTIONS), "shard", shards)
+    answers = materialize(questions.applyInArrow(_add_up, _ANSWERS))
+    sizes = answers.select("shard", "shard_keys").distinct()
+    return CorpusCounts(answers, sizes.agg(F.sum("shard_keys")).first()[0] or 0)
 
 
 def map_counted_blocks(
@@ -94,33 +101,14 @@ def map_counted_blocks(
         return work(_opened(block, 0), [_totals(answers.filter(pc.equal(answers["tally"], n))) for n in tallies])
 
     answers = union_all(counts[tally].answers.withColumn("tally", F.lit(tally)) for tally in tallies)
-    answers = answers.join(blocks.select(F.col("block").alias("asker")), "asker", "left_semi")
-    return blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(run, schema)
-
-
-def _answered(questions: DataFrame, ranges: int, shards: int) -> CorpusCounts:
-    """Answer questions that are cut into `ranges` hash ranges, where only one of `shards` would fit a task."""
-    if ranges >= shards:
-        answers = materialize(questions.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
-        sizes = answers.select("shard", "shard_keys").distinct()
-        return CorpusCounts(answers, sizes.agg(F.sum("shard_keys")).first()[0] or 0)
-
-    relays = -(-shards // ranges)
-    finer = ranges * min(relays, FAN_OUT)
+    answers, groups = answers.join(blocks.select("block"), "block", "left_semi"), blocks.count()
+    return _dealt(blocks, "block", groups).cogroup(_dealt(answers, "block", groups)).applyInArrow(run, schema)
 
-    def ask_onward(gathered: pa.Table) -> pa.Table:
-        keys, key_of = _asked_keys(gathered)
-        return _questions(gathered["relay"][0], keys, _summed(gathered, key_of), finer)
 
-    def pass_back(gathered: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, key_of = _asked_keys(gathered)
-        return _answers(gathered, key_of, _totals(answers).reshape(len(keys), -1))
-
-    relay = F.col("shard") * relays + F.pmod(F.xxhash64("asker"), F.lit(relays))
-    by_relay = materialize(questions.withColumn("relay", relay)).groupBy("relay")
-    onward = _answered(by_relay.applyInArrow(ask_onward, _QUESTIONS), finer, shards)
-    answers = by_relay.cogroup(onward.answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS)
-    return CorpusCounts(materialize(answers), onward.distinct_keys)
+def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by `number` and deal the groups to tasks in turn, where hashing would leave some several and some none."""
+    tasks = max(-(-groups // GROUPS_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, F.col(number)).groupBy(number)
 
 
 def _stored_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,76 +129,64 @@ def _stored(role: int, docs: pa.RecordBatch) -> pa.RecordBatch:
             "n_docs": [len(docs)],
             "n_words": [len(words)],
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
-            "sizes": [_pack(np.concatenate([part.sizes for part in parts]))],
+            "sizes": [_compress(np.concatenate([part.sizes for part in parts]))],
             "hashes": [words.dictionary.to_numpy().tobytes()],
-            "words": [_pack(words.indices.to_numpy())],
+            "words": [_compress(words.indices.to_numpy())],
         }
     )
 
 
 def _opened(blocks: pa.RecordBatch | pa.Table, row: int) -> Block:
     role, sizes, hashes, words = (blocks[name][row].as_py() for name in ("role", "sizes", "hashes", "words"))
-    words = Ragged.of_sizes(np.frombuffer(hashes, np.uint64)[_unpack(words)], _unpack(sizes))
+    words = Ragged.of_sizes(np.frombuffer(hashes, np.uint64)[_decompress(words)], _decompress(sizes))
     return Block(role, blocks["doc_ids"][row].values, words)
 
 
-def _questions(asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa.Table:
-    """One row per hash range, with the steps between its sorted keys, which pack better than the keys."""
-    owners = (((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).view(np.int64)
-    cuts = np.flatnonzero(np.diff(owners)) + 1
-    return pa.table(
+def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+    """One row per shard that owns some of the sorted keys, with the steps between them, which pack better."""
+    owners = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int32)
+    firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+    steps, offsets = np.diff(keys, prepend=np.uint64(0)), np.append(firsts, len(keys))
+    steps[firsts] = keys[firsts]
+    return pa.record_batch(
         {
-            "asker": pa.repeat(asker, len(cuts) + 1),
-            "shard": owners[np.append(0, cuts)],
-            "steps": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-            "counts": [_pack(part) for part in np.split(counts, cuts)],
+            "block": pa.repeat(block, len(firsts)),
+            "shard": owners[firsts],
+            "steps": pack(Ragged(steps, offsets), np.uint16),
+            "counts": pack(Ragged(counts.ravel(), offsets * counts.shape[1])),
         }
     )
 
 
-def _asked_keys(questions: pa.Table) -> tuple[np.ndarray, Ragged]:
-    """The distinct keys in ascending order, and the places of each question's keys among them."""
-    steps = _unpack_all(questions["steps"])
-    keys, key_of = np.unique(np.concatenate([np.cumsum(part) for part in steps]), return_inverse=True)
-    return keys, Ragged(key_of, steps.offsets)
-
-
-def _summed(questions: pa.Table, key_of: Ragged) -> np.ndarray:
-    counts = _unpack_all(questions["counts"]).values.reshape(len(key_of.values), -1)
-    return np.column_stack([np.bincount(key_of.values, row) for row in counts.T]).astype(np.uint64)
-
-
 def _add_up(questions: pa.Table) -> pa.Table:
-    _, key_of = _asked_keys(questions)
-    return _answers(questions, key_of, _summed(questions, key_of))
-
-
-def _answers(questions: pa.Table, key_of: Ragged, totals: np.ndarray) -> pa.Table:
+    """Answer each of one shard's questions with the totals of its keys."""
+    steps = unpack(questions["steps"].combine_chunks(), np.uint16)
+    # Unsigned sums wrap around, so taking off all that came before a question is exact.
+    running = np.cumsum(steps.values)
+    keys = running - np.repeat((running - steps.values)[steps.offsets[:-1]], steps.sizes)
+    key_of = np.unique(keys, return_inverse=True)[1]
+    counts = unpack(questions["counts"].combine_chunks()).values.reshape(len(keys), -1)
+    totals = np.column_stack([np.bincount(key_of, row) for row in counts.T]).astype(np.uint64)
     return pa.table(
         {
-            "asker": questions["asker"],
+            "block": questions["block"],
             "shard": questions["shard"],
             "shard_keys": np.full(len(questions), np.count_nonzero(totals[:, 0])),
-            "totals": [_pack(totals.take(asked, axis=0)) for asked in key_of],
+            "totals": pack(Ragged(totals.take(key_of, axis=0).ravel(), steps.offsets * totals.shape[1])),
         }
     )
 
 
 def _totals(answers: pa.Table) -> np.ndarray:
-    return _unpack_all(answers.sort_by("shard")["totals"]).values.view(np.int64)
+    return unpack(answers.sort_by("shard")["totals"].combine_chunks()).values.view(np.int64)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _compress(numbers: np.ndarray) -> bytes:
     """Compress numbers byte plane by byte plane, so that their unused high bytes cost nothing."""
     planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T
     return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
+def _decompress(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
     return np.stack(planes, axis=1).view("<u8").ravel()
-
-
-def _unpack_all(packed: pa.ChunkedArray) -> Ragged:
-    parts = [_unpack(part) for part in packed.to_pylist()]
-    return Ragged.of_sizes(np.concatenate([np.empty(0, np.uint64), *parts]), [len(part) for part in parts])

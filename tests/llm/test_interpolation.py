@@ -35,7 +35,8 @@ def estimates(texts: list, counted: list, vocabulary: int) -> list[list[tuple[tu
     return [[of(*event) for event in events(text)] for text in texts]
 
 
-def plain_scores(texts: list, kept: list, deleted: list, steps: int) -> list[float]:
+def plain_scores(texts: list, kept: list, deleted: list, steps: int, counted: list | None = None) -> list[float]:
+    """Tune on `deleted` against `kept`, then score by the counts of `counted`, by default both."""
     vocabulary = len({token for text in kept + deleted for _, token in events(text)})
     credits = {}
 
@@ -49,7 +50,8 @@ def plain_scores(texts: list, kept: list, deleted: list, steps: int) -> list[flo
         for bucket, shares in evidence:
             earned[bucket] += mixed(bucket, shares) / mixed(bucket, shares).sum()
         credits = earned
-    return [sum(math.log10(mixed(*t).sum()) for t in text) for text in estimates(texts, kept + deleted, vocabulary)]
+    scored = estimates(texts, counted or kept + deleted, vocabulary)
+    return [sum(math.log10(mixed(*token).sum()) for token in text) for text in scored]
 
 
 def test_scores_equal_a_plain_implementation(spark):
@@ -69,17 +71,32 @@ def test_query_agrees_with_sql_and_beats_unigrams_on_held_out_text(spark, sample
     docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
     database = duckdb_with(documents=docs, held_out_ids=docs.where(in_fold(1, 5)).select("doc_id"))
     result = queries.interpolated_scores(spark, sample_folder).toArrow()
-    assert assert_matches_sql(result, database, statement("unigram_scores")) == ["score", "perplexity"]
+    unstated = assert_matches_sql(result, database, statement("unigram_scores"))
+    assert unstated == ["score", "left_out_score", "perplexity"]
     held_out = [row for row in result.to_pylist() if row["held_out"]]
     assert sum(row["score"] for row in held_out) > sum(row["base_score"] for row in held_out)
 
 
-def test_counts_that_travel_through_two_relays_are_the_same(spark, monkeypatch):
-    docs = documents(spark, [prose(200, seed) for seed in range(60)]).repartition(6)
-    direct = score_documents(docs, F.col("doc_id") > 9, order=1, tolerance=1e9).toArrow().to_pylist()
-    monkeypatch.setattr(word_blocks, "SHARD_WORDS", 500)
-    monkeypatch.setattr(word_blocks, "FAN_OUT", 3)
-    assert_same_rows(score_documents(docs, F.col("doc_id") > 9, order=1, tolerance=1e9), direct)
+def test_left_out_scores_equal_those_of_a_model_without_the_row(spark):
+    draw = random.Random(2)
+    texts = [None, "a a a a b", "a a a a b", *(" ".join(draw.choices("abcdefg", k=size)) for size in range(25))]
+    docs = documents(spark, texts)
+    tunes = dict(docs.selectExpr("doc_id", "pmod(xxhash64(doc_id), 3) = 0").collect())
+    kept, deleted = ([texts[n] for n in range(22) if tunes[n] == wanted] for wanted in (False, True))
+
+    rows = by_id(score_documents(docs, F.col("doc_id") < 22, tuning_folds=3, tolerance=1e9))
+    for n, row in enumerate(rows):
+        others = [texts[other] for other in range(22) if other != n]
+        assert [row["left_out_score"]] == pytest.approx(plain_scores([texts[n]], kept, deleted, 2, others))
+        assert row["perplexity"] == pytest.approx(10 ** (-row["left_out_score"] / row["n_tokens"]))
+
+
+def test_counts_are_the_same_when_messages_shrink_to_single_keys(spark, monkeypatch):
+    docs = documents(spark, [prose(30, seed % 20) for seed in range(30)]).repartition(6)
+    usual = score_documents(docs, F.col("doc_id") > 9, order=1, tolerance=1e9).toArrow().to_pylist()
+    monkeypatch.setattr(word_blocks, "SHARD_WORDS", 2)
+    monkeypatch.setattr(word_blocks, "GROUPS_PER_TASK", 32)
+    assert_same_rows(score_documents(docs, F.col("doc_id") > 9, order=1, tolerance=1e9), usual)
 
 
 def test_repeats_null_ids_and_clashing_columns(spark):

@@ -52,9 +52,9 @@ def test_groups_and_links_equal_brute_force(spark, rule, count_links):
     assert ("n_links" in result.column_names) == count_links
 
 
-@pytest.mark.parametrize("fan_out", [word_blocks.FAN_OUT, 2], ids=["direct", "through relays"])
-def test_query_agrees_with_sql(spark, sample_folder, monkeypatch, fan_out):
-    monkeypatch.setattr(word_blocks, "FAN_OUT", fan_out)
+@pytest.mark.parametrize("shard_words", [word_blocks.SHARD_WORDS, 500], ids=["few shards", "many shards"])
+def test_query_agrees_with_sql(spark, sample_folder, monkeypatch, shard_words):
+    monkeypatch.setattr(word_blocks, "SHARD_WORDS", shard_words)
     database = duckdb_with(documents=spark.read.parquet(f"{sample_folder}/documents.parquet"))
     result = queries.near_duplicate_groups(spark, sample_folder).toArrow()
     assert assert_matches_sql(result, database, statement("near_duplicate_groups")) == []
@@ -62,7 +62,7 @@ def test_query_agrees_with_sql(spark, sample_folder, monkeypatch, fan_out):
 
 def test_repeats_null_ids_and_clashing_columns(spark):
     docs = untidy(documents(spark, ["same text", "other", "SAME text", None]), "row", "size", "component_id")
-    rows = [tuple(row.values()) for row in by_id(similarity_groups(docs))]
+    rows = [tuple(row.values()) for row in by_id(similarity_groups(docs, count_links=True))]
     assert rows == [(0, 1, 0, 3), (0, 1, 0, 3), (1, 1, 1, 0), (2, 1, 0, 3), (3, 0, 3, 0), (None, 1, 0, 3)]
 
     kept = drop_near_duplicates(docs)
@@ -70,5 +70,6 @@ def test_repeats_null_ids_and_clashing_columns(spark):
     assert [(row["doc_id"], row["component_id"]) for row in by_id(kept)] == [(n, "extra") for n in (0, 1, 3, None)]
 
 
-def test_no_documents(spark):
-    assert similarity_groups(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents(spark, count_links):
+    assert similarity_groups(documents(spark, []), count_links=count_links).collect() == []
