@@ -14,7 +14,7 @@ from shelfgap.runtime import Once
 from shelfgap.scratch import materialize
 from shelfgap.silver import summary
 from shelfgap.silver.definitions import ViewDefinitions
-from shelfgap.silver.kept import Kept, SessionResults
+from shelfgap.silver.kept import Kept, KeptResults
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.tables import Tables
 
@@ -27,7 +27,7 @@ class Audit:
     single session outlasts the audit, and only new and changed sessions are read for it.
     """
 
-    def __init__(self, tables: Tables, as_of: date, kept: SessionResults | None = None):
+    def __init__(self, tables: Tables, as_of: date, kept: KeptResults | None = None):
         self.spark = tables.spark
         self.tables = tables
         self.as_of = as_of
@@ -73,7 +73,11 @@ class Audit:
         """
         if self._kept is None:
             return build(scope)
-        return self._kept.current(result, scope.ids, lambda changed: build(scope.only(changed)))
+        return self._kept.per_session(result, scope.ids, lambda changed: build(scope.only(changed)))
+
+    def until_changed(self, result: Kept, build: Callable[[], DataFrame]) -> DataFrame:
+        """`build()` as a stored table, which an audit that keeps results uses again until its tables change."""
+        return materialize(build()) if self._kept is None else self._kept.whole(result, build)
 
     def summary(self, days: int, status: str | None = SUCCESS) -> DataFrame:
         """The `session_summary` of the sessions of the last `days` days.

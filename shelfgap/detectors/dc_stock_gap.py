@@ -12,6 +12,7 @@ from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.scoring import reciprocal_priority
 from shelfgap.functions.text import sentence
 from shelfgap.operators.joins import lookup
+from shelfgap.silver.kept import Kept
 from shelfgap.silver.views import CENTRE_ARTICLE, latest_snapshots
 from shelfgap.sources.tables import Tables
 
@@ -50,15 +51,10 @@ class DcStockGap(Detector):
     latest_only: bool = False
 
     def gaps(self, audit: Audit) -> DataFrame:
-        needs = (
-            audit.listing(self.scope(audit))
-            .withColumn("need", F.coalesce("mj_req_no_exc", "mj_req"))
-            .where("need > 0")
-            .where(not_null("rdc", "gen_art_number"))
-            .groupBy(*GRAIN)
-            .agg(*named(req_qty="max(need)", st_rank="max(st_rank)", gen_art_desc="max(gen_art_desc)"))
-        )
-        network = _stocked_articles(self._centre_stock(audit.tables))
+        kept_needs = Kept("article_needs", ("listing_history",))
+        needs = audit.per_session(kept_needs, self.scope(audit), lambda scope: _article_needs(audit.listing(scope)))
+        kept_stock = Kept("network_stock", ("dc_stock",), recipe=repr(self.latest_only))
+        network = audit.until_changed(kept_stock, lambda: _stocked_articles(self._centre_stock(audit.tables)))
         compared = lookup(needs, network, "gen_art_number", "inner").select(
             "*",
             *named(
@@ -96,6 +92,16 @@ class DcStockGap(Detector):
         )
 
 
+def _article_needs(listing: DataFrame) -> DataFrame:
+    return (
+        listing.withColumn("need", F.coalesce("mj_req_no_exc", "mj_req"))
+        .where("need > 0")
+        .where(not_null("rdc", "gen_art_number"))
+        .groupBy(*GRAIN)
+        .agg(*named(req_qty="max(need)", st_rank="max(st_rank)", gen_art_desc="max(gen_art_desc)"))
+    )
+
+
 def _stocked_articles(centres: DataFrame) -> DataFrame:
     """Articles that some centre holds, with the network's total and a map with an entry per centre.
 

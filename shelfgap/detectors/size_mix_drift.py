@@ -12,7 +12,7 @@ from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.text import sentence
 from shelfgap.operators.joins import lookup
-from shelfgap.scratch import materialize
+from shelfgap.silver.kept import Kept
 from shelfgap.silver.masters import sized_sales
 
 GRAIN = ["session_id", "werks", "maj_cat", "gen_art_number"]
@@ -62,7 +62,7 @@ class SizeMixDrift(Detector):
 
 def sized_shipments(audit: Audit, days: int) -> DataFrame:
     """Recent allocation rows that sent units of a known size to a known store and category."""
-    return audit.alloc(audit.scope(days)).where("ship_qty > 0").where(not_null("werks", "maj_cat", "sz"))
+    return _sized(audit.alloc(audit.scope(days)))
 
 
 def with_expected_mix(rows: DataFrame, audit: Audit, days: int) -> DataFrame:
@@ -71,15 +71,8 @@ def with_expected_mix(rows: DataFrame, audit: Audit, days: int) -> DataFrame:
     The shares come from the store's own sales of the last `days` days, whose units are added as the
     map `sold`. A store without net sales falls back on the size plan; one with net returns gets neither.
     """
-    sales = audit.tables.recent("daily_sales", audit.as_of, days)
-    sold = (
-        sized_sales(sales, audit.tables["product_master"])
-        .groupBy(*named(werks="store_code"), "maj_cat", "sz")
-        .agg(*named(units=total("sale_qty")))
-        .groupBy("werks", "maj_cat")
-        .agg(*named(sold_total="sum(units)", sold=_size_map("units")))
-        .selectExpr("*", "transform_values(sold, (sz, units) -> try_divide(units, sold_total)) AS sold_share")
-    )
+    kept = Kept("sold_sizes", ("daily_sales", "product_master"), recipe=repr((audit.as_of, days)))
+    sold = audit.until_changed(kept, lambda: _sold_sizes(audit, days))
     planned = (
         audit.tables["size_plan"]
         .where(not_null("sz"))
@@ -89,7 +82,7 @@ def with_expected_mix(rows: DataFrame, audit: Audit, days: int) -> DataFrame:
         .agg(*named(planned_share=_size_map("share")))
     )
     return (
-        lookup(rows.join(materialize(sold), ["werks", "maj_cat"], "left"), planned, "maj_cat")
+        lookup(rows.join(sold, ["werks", "maj_cat"], "left"), planned, "maj_cat")
         .withColumn("net_sales", F.expr("sign(coalesce(sold_total, 0))"))
         .select(
             *rows.columns,
@@ -104,14 +97,8 @@ def with_expected_mix(rows: DataFrame, audit: Audit, days: int) -> DataFrame:
 
 def compared_size_mixes(audit: Audit, days: int, include_unsent: bool) -> DataFrame:
     """Per shipped article: the map `size_mix` of sent against expected shares, and their distance."""
-    sent = (
-        sized_shipments(audit, days)
-        .where(not_null("gen_art_number"))
-        .groupBy(*GRAIN, "sz")
-        .agg(*named(units="sum(ship_qty)"))
-        .groupBy(*GRAIN)
-        .agg(*named(sent_total="sum(units)", sent=_size_map("units")))
-    )
+    kept = Kept("sent_sizes", ("alloc_history",))
+    sent = audit.per_session(kept, audit.scope(days), lambda scope: _sent_sizes(audit.alloc(scope)))
     mixes = with_expected_mix(sent, audit, days)
     if include_unsent:
         wanted = "map_filter(expected, (sz, share) -> share > 0)"
@@ -133,6 +120,32 @@ def compared_size_mixes(audit: Audit, days: int, include_unsent: bool) -> DataFr
     return compared.selectExpr("*", f"inline(array(struct({chi_sq} AS chi_sq, {misplaced} AS misplaced_qty)))")
 
 
+def _sized(alloc: DataFrame) -> DataFrame:
+    return alloc.where("ship_qty > 0").where(not_null("werks", "maj_cat", "sz"))
+
+
+def _sent_sizes(alloc: DataFrame) -> DataFrame:
+    return (
+        _sized(alloc)
+        .where(not_null("gen_art_number"))
+        .groupBy(*GRAIN, "sz")
+        .agg(*named(units="sum(ship_qty)"))
+        .groupBy(*GRAIN)
+        .agg(*named(sent_total="sum(units)", sent=_size_map("units")))
+    )
+
+
+def _sold_sizes(audit: Audit, days: int) -> DataFrame:
+    return (
+        sized_sales(audit.tables.recent("daily_sales", audit.as_of, days), audit.tables["product_master"])
+        .groupBy(*named(werks="store_code"), "maj_cat", "sz")
+        .agg(*named(units=total("sale_qty")))
+        .groupBy("werks", "maj_cat")
+        .agg(*named(sold_total="sum(units)", sold=_size_map("units")))
+        .selectExpr("*", "transform_values(sold, (sz, units) -> try_divide(units, sold_total)) AS sold_share")
+    )
+
+
 def _size_map(value: str) -> str:
     """Aggregate rows already reduced to one per size into a map, which is as small as a size range."""
     return f"map_from_entries(sort_array(collect_list(struct(sz, {value}))))"

@@ -18,7 +18,7 @@ from shelfgap.marts.daily import HISTORY_DAYS, daily_kpis, daily_rollup, rolled_
 from shelfgap.marts.drill import drill_rows
 from shelfgap.marts.top import ranked_alerts
 from shelfgap.silver.definitions import ViewDefinitions
-from shelfgap.silver.kept import kept_results
+from shelfgap.silver.kept import KeptTable, kept_results
 from shelfgap.sources.schemas import ALERT_HISTORY
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.sources.tables import ALERT_FOLDER, RAW_FOLDER, Tables
@@ -53,13 +53,13 @@ class Mart:
     def __init__(self, spark: SparkSession, root: str, name: str):
         self._spark, self._root = spark, root
         self._build, self._inputs = MARTS[name]
-        self.stored = StoredTable(spark, f"{root}/marts/{name}")
-        self._built_from = History(spark, f"{root}/marts/{name}/built_from")
+        self._kept = KeptTable(spark, f"{root}/marts/{name}")
+        self.stored = self._kept.stored
 
     def read(self) -> DataFrame:
         """The mart over all writes that have finished. A reader changes nothing in the warehouse."""
         as_of, state = self._state()
-        if self._is_stored(state):
+        if self._kept.is_current(state):
             return self.stored.read()
         tables = self._tables()
         return self._build(*(tables[name] for name in self._inputs), as_of)
@@ -67,9 +67,7 @@ class Mart:
     def store(self, outside: Tables | None = None) -> None:
         """Store the mart's rows, unless they are current. `outside` has the inputs of which there is no copy."""
         as_of, state = self._state()
-        if not self._is_stored(state):
-            self.stored.overwrite(self._rows_to_store(as_of, outside))
-            self._built_from.update(f"{self.stored.version()} {state}")
+        self._kept.update(state, lambda: self._rows_to_store(as_of, outside))
 
     def _rows_to_store(self, as_of: date, outside: Tables | None) -> DataFrame:
         if self._build is daily_rollup:
@@ -89,9 +87,6 @@ class Mart:
             raise FileNotFoundError(f"no marts have been published in {self._root}")
         return as_of, repr((__version__, as_of, ViewDefinitions(self._spark, self._root).state_of(self._inputs)))
 
-    def _is_stored(self, state: str) -> bool:
-        return self._built_from.read() == f"{self.stored.version()} {state}"
-
     def _tables(self) -> Tables:
         return ViewDefinitions(self._spark, self._root).applied_to(Tables.in_warehouse(self._spark, self._root))
 

@@ -17,7 +17,7 @@ from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.operators.user_sql import query_over
 from shelfgap.runtime import run_concurrently
 from shelfgap.silver.definitions import ViewDefinitions
-from shelfgap.silver.kept import SessionResults
+from shelfgap.silver.kept import KeptResults
 from shelfgap.silver.views import conformed_view
 from shelfgap.sources.despatch_lines import DespatchLines
 from shelfgap.sources.raw_layer import RawLayer
@@ -57,7 +57,7 @@ class Warehouse:
 
     def audit(self, as_of: date) -> Audit:
         """An audit of the copies that reads only new and changed sessions for all that it can keep by session."""
-        kept = SessionResults(self.spark, self.root)
+        kept = KeptResults(self.spark, self.root)
         return Audit(self.tables(), as_of, kept)
 
     def sql(self, text: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Results that are kept per session or per day, so that a job computes only those whose input has changed.
+"""Results that are kept between jobs, so that a job computes only those whose input has changed.
 
-Each one is a partition named after a hash of all that it depends on. What is still valid can therefore be told
-from the names alone, and no job that stops half-way can leave a result that passes for current.
+One that is kept per session or day is a partition named after a hash of all that it depends on. What is still valid
+can therefore be told from the names alone, and no job that stops half-way can leave a result that passes for current.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap import __version__
+from shelfgap.files import History
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.runtime import run_concurrently
 from shelfgap.silver.definitions import ViewDefinitions
 from shelfgap.sources.digests import CopyDigests
 from shelfgap.sources.raw_layer import RawLayer
-from shelfgap.sources.schemas import ALLOC_HISTORY, LISTING_HISTORY
+from shelfgap.sources.schemas import ALLOC_HISTORY, LISTING_HISTORY, MANIFEST
 from shelfgap.sources.stored_table import StoredTable
 from shelfgap.sources.tables import RAW_FOLDER
 
@@ -47,18 +48,39 @@ def kept_results(
     return table.read().where("_is_placeholder IS NULL").drop("input_hash", "_is_placeholder")
 
 
+class KeptTable:
+    """A whole result at `path`, with the state of the inputs that it was built from.
+
+    The state is recorded after the rows and names their version, so a stop in between leaves the result outdated.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.stored = StoredTable(spark, path)
+        self._built_from = History(spark, f"{path}/built_from")
+
+    def is_current(self, state: str) -> bool:
+        """Whether the stored rows were built from inputs in this state."""
+        return self._built_from.read() == f"{self.stored.version()} {state}"
+
+    def update(self, state: str, build: Callable[[], DataFrame]) -> None:
+        """Store what `build` gives, unless the rows are current."""
+        if not self.is_current(state):
+            self.stored.overwrite(build())
+            self._built_from.update(f"{self.stored.version()} {state}")
+
+
 class Kept(NamedTuple):
-    """A result that can be kept by session: its name, the histories that it reads, and the settings that shape it."""
+    """A result that can be kept: its name, the tables that it reads, and the settings that shape it."""
 
     name: str
     reads: tuple[str, ...] = HISTORIES
     recipe: str = ""
 
 
-class SessionResults:
-    """What a warehouse keeps per session, valid for as long as that session's listings and allocations are the same.
+class KeptResults:
+    """What a warehouse keeps for its rules: per session while its facts are the same, or whole while its tables are.
 
-    Create it before opening the tables that results are built from, so that no result is older than its digests.
+    Create it before opening the tables that results are built from, so that no result is older than its record.
     A replaced view may draw on any table, so under one the results last only until any copy changes.
     """
 
@@ -69,16 +91,24 @@ class SessionResults:
         sides = run_concurrently(spark, digests.of, raw.specs)
         digests.save()
         self._sides = {name: {each.keys[0]: each for each in side.values()} for name, side in zip(raw.specs, sides)}
-        self._definitions = ViewDefinitions(spark, root).influence_on(raw.specs)
+        views = ViewDefinitions(spark, root)
+        self._definitions = views.influence_on(raw.specs)
+        self._states = {spec.name: views.state_of([spec.name]) for spec in MANIFEST}
 
     def sessions_in(self, table: str) -> set[str | None]:
         """The ids under which one of the two histories has rows, unknown ones and null included."""
         return set(self._sides[table])
 
-    def current(self, result: Kept, sessions: Collection[str | None], build: Builder) -> DataFrame:
+    def per_session(self, result: Kept, sessions: Collection[str | None], build: Builder) -> DataFrame:
         """A result for `sessions`, of which `build` is asked only for the new and the changed."""
         inputs = {
             session: (result.recipe, self._definitions, [self._sides[table].get(session) for table in result.reads])
             for session in sessions
         }
         return kept_results(self._spark, f"{self._root}/summaries/{result.name}", "session_id", inputs, build)
+
+    def whole(self, result: Kept, build: Callable[[], DataFrame]) -> DataFrame:
+        """A result of whole tables, for which `build` is called only if one of them or the recipe has changed."""
+        table = KeptTable(self._spark, f"{self._root}/summaries/{result.name}")
+        table.update(repr((__version__, result.recipe, [self._states[name] for name in result.reads])), build)
+        return table.stored.read()

@@ -1,5 +1,6 @@
 """A cycle costs what has changed, and still ends with the copies and alerts of a full load and refresh."""
 
+from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
@@ -9,12 +10,13 @@ from shelfgap.audit import Audit
 from shelfgap.detectors.hold_heavy import HoldHeavy
 from shelfgap.detectors.registry import configured_detectors
 from shelfgap.detectors.runner import store_findings
+from shelfgap.files import History
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.plans import jobs
 from shelfgap.plans.reports import cycle_report
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import run_concurrently, utc_now
-from shelfgap.silver.kept import kept_results
+from shelfgap.silver.kept import KeptTable, kept_results
 from shelfgap.sources.digests import CopyDigests
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.readers import FolderSource
@@ -113,6 +115,16 @@ def test_kept_results_are_built_once_even_if_empty_and_dropped_when_unwanted(spa
     assert asked == [set(inputs), {"a"}]
 
 
+def test_a_kept_table_is_built_once_per_state_and_outdated_by_a_stop(spark, tmp_path, monkeypatch):
+    table = KeptTable(spark, str(tmp_path))
+    table.update("first", lambda: spark.range(1))
+    table.update("first", stop)
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError, match="on purpose"):
+        stopping.setattr(History, "update", stop)
+        table.update("second", lambda: spark.range(2))
+    assert not table.is_current("first") and not table.is_current("second")
+
+
 def facts(*sessions: tuple[str, str]) -> dict[str, list[dict]]:
     """For each session and category, rows in which all four per-session rules find a gap."""
     capped = {"clr": "INK", "clr_cont": 0.1, "clr_req": 50.0, "mj_mbq": 100.0, "st_rank": 1}
@@ -143,6 +155,51 @@ def test_four_rules_read_only_the_new_session_and_reweigh_the_old_one(spark, tmp
     assert_same_rows(warehouse.alerts.read().select(FINDING_SCHEMA.names), expected.toArrow().to_pylist())
 
 
+def test_size_and_stock_rules_read_only_the_sessions_and_tables_that_changed(spark, tmp_path, source):
+    warehouse, rules = Warehouse(spark, str(tmp_path / "warehouse")), configured_detectors(["R2", "R5"])
+
+    def sessions(*ids: str) -> dict[str, list[dict]]:
+        return {
+            "listing_sessions": [session(each) for each in ids],
+            "listing_history": [listed(session_id=each, rdc="NEAR") for each in ids],
+            "alloc_history": [allocated(10.0, session_id=each, sz="S") for each in ids],
+        }
+
+    def trade(near_stock: float, small_sold: float) -> dict[str, list[dict]]:
+        stock, sold = {"NEAR": near_stock, "FAR": 500.0}, {"S": small_sold, "M": 10 - small_sold}
+        sale = {"store_code": "W", "sales_date": nanos(str(TODAY - timedelta(7)))}
+        return {
+            "dc_stock": [{"rdc": centre, "gen_art_number": 1, "stk_qty": units} for centre, units in stock.items()],
+            "daily_sales": [sale | {"article_number": size, "sale_qty": units} for size, units in sold.items()],
+            "product_master": [{"article_number": size, "maj_cat": "TEE", "sz": size} for size in sold],
+        }
+
+    def findings(audit: Audit):
+        return union_all(run_concurrently(spark, lambda rule: rule.findings(audit), rules))
+
+    def losses(as_of=TODAY) -> list[tuple]:
+        return values(findings(warehouse.audit(as_of)), "rule_id", "lost_qty")
+
+    def load(rows: dict, mode: Mode) -> None:
+        jobs.require_loaded(replicate(source(**rows), warehouse.raw, mode, rows))
+
+    load(sessions("old") | trade(30.0, 1.0), Mode.FULL)
+    assert losses() == [("R2", 9), ("R5", 70)]
+
+    damage(f"{warehouse.root}/raw", "SESSION_ID=old")
+    for name in trade(30.0, 1.0):
+        damage(warehouse.raw.copies[name].path)
+    load(sessions("old", "new"), Mode.CHANGED)
+    expected = findings(Audit(tables_of(spark, **sessions("old", "new"), **trade(30.0, 1.0)), TODAY)).toArrow()
+    assert len(expected) == 4
+    assert_same_rows(findings(warehouse.audit(TODAY)), expected.to_pylist())
+
+    load(trade(45.0, 4.0), Mode.FULL)
+    assert losses() == [("R2", 6), ("R2", 6), ("R5", 55), ("R5", 55)]
+    # A day later the sales have left the window, although no table has changed.
+    assert losses(TODAY + timedelta(1)) == [("R5", 55), ("R5", 55)]
+
+
 def test_cycles_resume_after_a_stop_rest_without_change_and_follow_new_settings(spark, tmp_path, source, monkeypatch):
     warehouse, offered = Warehouse(spark, str(tmp_path / "warehouse")), source(**facts(("old", "TEE")))
 
