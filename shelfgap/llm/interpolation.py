@@ -86,10 +86,11 @@ def score_documents(
 
         columns = ", ".join(f"p{n} double" for n in range(order + 1))
         evidence = map_counted_blocks(
-            blocks.where(F.col("role") == _DELETED),
+            blocks,
             counts,
             partial(_evidence, _Corpus(*sizes[_KEPT], vocabulary)),
             f"bucket bigint, {columns}, tokens bigint",
+            role=_DELETED,
         )
         weights = mixture_weights(materialize(evidence), order, tolerance, max_steps)
         whole = _Corpus(*(sizes[_KEPT] + sizes[_DELETED]), vocabulary)

@@ -30,8 +30,8 @@ SHARD_WORDS = 1 << 20
 GROUPS_PER_TASK = 8
 
 _ROW_BYTES = 16
-_QUESTIONS = "block int, shard int, steps binary, counts binary"
-_ANSWERS = "block int, shard int, shard_keys bigint, totals binary"
+_QUESTIONS = "role bigint, block int, shard int, steps binary, counts binary"
+_ANSWERS = "role bigint, block int, shard int, shard_keys bigint, totals binary"
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ def corpus_counts(blocks: DataFrame, tally: Tally) -> CorpusCounts:
             for row in range(len(batch)):
                 keys, counts = tally(_opened(batch, row))
                 if len(keys):
-                    yield _questions(batch["block"][row], keys, counts.T, shards)
+                    yield _questions(batch.slice(row, 1), keys, counts.T, shards)
 
     questions = _dealt(blocks.mapInArrow(ask, _QUESTIONS), "shard", shards)
     answers = materialize(questions.applyInArrow(_add_up, _ANSWERS))
@@ -89,9 +89,13 @@ def corpus_counts(blocks: DataFrame, tally: Tally) -> CorpusCounts:
 
 
 def map_counted_blocks(
-    blocks: DataFrame, counts: Sequence[CorpusCounts], work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str
+    blocks: DataFrame,
+    counts: Sequence[CorpusCounts],
+    work: Callable[[Block, list[np.ndarray]], pa.Table],
+    schema: str,
+    role: int | None = None,
 ) -> DataFrame:
-    """Run `work` on each block and, for each of `counts`, the corpus totals of that block's tally.
+    """Run `work` on each block, or those of one `role`, and for each of `counts` the totals of that block's tally.
 
     The totals are flat: for each of the block's keys in turn, one number per row of counts.
     """
@@ -101,7 +105,9 @@ def map_counted_blocks(
         return work(_opened(block, 0), [_totals(answers.filter(pc.equal(answers["tally"], n))) for n in tallies])
 
     answers = union_all(counts[tally].answers.withColumn("tally", F.lit(tally)) for tally in tallies)
-    answers, groups = answers.join(blocks.select("block"), "block", "left_semi"), blocks.count()
+    if role is not None:
+        blocks, answers = (rows.where(F.col("role") == role) for rows in (blocks, answers))
+    groups = blocks.count()
     return _dealt(blocks, "block", groups).cogroup(_dealt(answers, "block", groups)).applyInArrow(run, schema)
 
 
@@ -142,7 +148,7 @@ def _opened(blocks: pa.RecordBatch | pa.Table, row: int) -> Block:
     return Block(role, blocks["doc_ids"][row].values, words)
 
 
-def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+def _questions(block: pa.RecordBatch, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
     """One row per shard that owns some of the sorted keys, with the steps between them, which pack better."""
     owners = (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int32)
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
@@ -150,7 +156,8 @@ def _questions(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, shards: i
     steps[firsts] = keys[firsts]
     return pa.record_batch(
         {
-            "block": pa.repeat(block, len(firsts)),
+            "role": pa.repeat(block["role"][0], len(firsts)),
+            "block": pa.repeat(block["block"][0], len(firsts)),
             "shard": owners[firsts],
             "steps": pack(Ragged(steps, offsets), np.uint16),
             "counts": pack(Ragged(counts.ravel(), offsets * counts.shape[1])),
@@ -169,6 +176,7 @@ def _add_up(questions: pa.Table) -> pa.Table:
     totals = np.column_stack([np.bincount(key_of, row) for row in counts.T]).astype(np.uint64)
     return pa.table(
         {
+            "role": questions["role"],
             "block": questions["block"],
             "shard": questions["shard"],
             "shard_keys": np.full(len(questions), np.count_nonzero(totals[:, 0])),

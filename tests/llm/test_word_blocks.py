@@ -28,7 +28,7 @@ def test_small_numbers_take_one_byte():
     assert pack(Ragged.of_sizes(np.array([0, 127, 128]), [2, 1])).to_pylist() == [b"\x00\x7f", b"\x80\x01"]
 
 
-def test_blocks_are_dealt_evenly_and_shuffled_once(spark, monkeypatch):
+def test_blocks_are_dealt_evenly_and_shuffled_once(spark, monkeypatch, capsys):
     monkeypatch.setattr(word_blocks, "GROUPS_PER_TASK", 3)
     docs = spark.range(0, 36, 1, 4).selectExpr("id AS doc_id", "'same word, same' AS text")
     blocks = word_blocks.word_blocks(docs, role=F.col("doc_id"))
@@ -41,4 +41,6 @@ def test_blocks_are_dealt_evenly_and_shuffled_once(spark, monkeypatch):
         return pa.table({"most": [totals[0].max()]})
 
     found = word_blocks.map_counted_blocks(blocks, [word_blocks.corpus_counts(blocks, tally)], commonest, "most bigint")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
     assert Counter(found.select("most", F.spark_partition_id()).collect()) == {(72, task): 3 for task in range(12)}
