@@ -5,8 +5,8 @@ Instead the documents are stored in blocks of bounded size. A block counts its o
 packed, to the shards that own their hash ranges. A shard adds up and answers in the same order, so the
 answers need no keys. However frequent an n-gram is, it reaches its shard at most once per block.
 
-The plan is the same at every size: one shuffle out and one back. Shards and tasks grow in number with the
-corpus, not in size. A block's messages get shorter as the shards get more, down to a row per distinct n-gram.
+The plan is the same at every size: one shuffle out and one back, with more shards and tasks for a larger
+corpus. A block's messages get shorter as the shards multiply, down to one row per distinct n-gram.
 """
 
 from collections.abc import Callable, Iterator, Sequence
