@@ -1,14 +1,15 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
 An item is compared with the windows of a document that are as long as it is, or cut short by an end of the
-document, by the weighted Jaccard similarity of their word shingles. An index of the items' shingles rules out
-the windows that share too little to reach the threshold, and all others are scored exactly, so no match is lost.
+document. Windows and items get 64-bit SimHash fingerprints, a multi-index finds all pairs within a Hamming radius,
+and the weighted Jaccard similarity of their word shingles verifies each such candidate exactly.
 Letter case and punctuation are ignored, and in scripts that are written without spaces each character is a word.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,12 @@ from shelfgap.scratch import materialize
 
 SHINGLE_WORDS = 2
 
-# A longer item is fingerprinted in parts of this many shingles, and then verified at its full size.
+# A longer item is fingerprinted in equal parts of at most this many shingles, and then verified at its full size.
 WIDEST_WINDOW = 63
 
+# Stands between documents. Its votes cancel in pairs, so a window that overhangs an end counts as cut short.
+_GAP = np.tile(np.array([0x5555555555555555, 0xAAAAAAAAAAAAAAAA], np.uint64), (WIDEST_WINDOW + 1) // 2)
+
 # The scripts that put no spaces between words.
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
@@ -37,7 +41,7 @@ _FULL_WEIGHT = 1 << 36
 _FLAG_MASK = (1 << 20) - 1
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
 _BLOCK_FLAGS = np.array([1, 2, 4, 8], np.uint8)
-_WINDOWS_AT_ONCE = 1 << 15
+_WINDOWS_AT_ONCE = 1 << 18
 _CANDIDATES_AT_ONCE = 1 << 20
 _MATCHES_TYPE = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
 _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64()}))
@@ -47,17 +51,38 @@ _MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "similarity": pa.float64()
 class Search:
     """An item matches a window whose similarity is `threshold` or more, which must be above 0.
 
-    Every such window is found. Giving a `radius` asks for close copies instead: only windows whose 64-bit
-    SimHash lies within that many bits of the item's are candidates, which leaves out many edited items.
+    Candidates are the windows whose SimHash lies within `radius` bits of the item's, by default `radius_for` the
+    threshold. That finds every verbatim copy, and can miss an edited one that lies close to the threshold.
+    With `exhaustive` they come from an index of the items' shingles instead, which misses none.
+
     No item is skipped, but one of under `exact_below_words` words must occur word for word, and one made of
     nothing but symbols character for character. The application and each task hold about `index_bytes` of the
-    benchmark at most; each further such part takes another pass over the corpus, which stores only its matches.
+    benchmark at most, and a task about `table_bytes` of Hamming table entries. Each further such part takes another
+    pass over the corpus, which stores only its matches.
     """
 
     threshold: float = 0.6
     radius: int | None = None
     exact_below_words: int = 5
     index_bytes: int = 8 << 20
+    table_bytes: int = 32 << 20
+    exhaustive: bool = False
+
+    @property
+    def hamming_radius(self) -> int:
+        """The radius in force."""
+        return radius_for(self.threshold) if self.radius is None else self.radius
+
+
+def radius_for(threshold: float, confidence: float = 0.99) -> int:
+    """The Hamming radius within which a single window of just that similarity lies with this `confidence`.
+
+    Each bit differs with the angle between the two shingle vectors over pi (Charikar, 2002). An item is found more
+    often than that, since each neighbouring window is another chance.
+    """
+    differs = math.acos(min(2 * threshold / (1 + threshold), 1)) / math.pi
+    within = accumulate(math.comb(64, bits) * differs**bits * (1 - differs) ** (64 - bits) for bits in range(64))
+    return sum(chance < confidence for chance in within)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -93,8 +118,7 @@ def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, search: Sear
 
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
     items = materialize(items.withColumn("shingles", map_texts("text", lambda: hashed, "array<bigint>")))
-    size = items.agg(F.expr("sum(8L * (size(shingles) + 1) + octet_length(text))")).first()[0] or 0
-    parts = 1 + size // search.index_bytes
+    parts = _passes(items, search)
     each_shingle = F.explode(F.array_distinct("shingles")).alias("shingle")
     common = items.select(each_shingle).groupBy("shingle").count().where("count > 1")
 
@@ -113,6 +137,20 @@ def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, search: Sear
     return docs.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
+def _passes(items: DataFrame, search: Search) -> int:
+    size, fingerprints = items.selectExpr(
+        "coalesce(sum(8L * (size(shingles) + 1) + octet_length(text)), 0)",
+        f"coalesce(sum(ceil(size(shingles) / {WIDEST_WINDOW})), 0)",
+    ).first()
+    entries = 0 if search.exhaustive else fingerprints * _BLOCKS * len(_block_flips(search.hamming_radius))
+    return 1 + max(size // search.index_bytes, 2 * entries // search.table_bytes)
+
+
+def _block_flips(radius: int) -> np.ndarray:
+    values = np.arange(_BLOCK_VALUES, dtype=np.uint32)
+    return values[np.bitwise_count(values) <= radius // _BLOCKS]
+
+
 def window_fingerprints(hashes: np.ndarray, widest: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each width up to `widest`, the SimHash of the window at each start; tied bits are set.
 
@@ -150,9 +188,9 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        flips = _block_flips(radius)
         values = fingerprints.view(np.uint16).reshape(-1, 1, _BLOCKS) ^ flips[:, None]
-        slots = (values * _BLOCKS + np.arange(_BLOCKS)).ravel()
+        slots = (values * _BLOCKS + np.arange(_BLOCKS, dtype=np.uint32)).ravel()
         counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
         self._flags = (counts > 0).reshape(-1, _BLOCKS) @ _BLOCK_FLAGS
         self._offsets = np.append(0, np.cumsum(counts)).astype(np.min_scalar_type(len(slots)))
@@ -179,6 +217,11 @@ def _fingerprint(hashes: np.ndarray) -> np.uint64:
     return np.packbits(2 * ones >= len(hashes)).view(np.uint64)[0]
 
 
+def _least_shared(weights: np.ndarray, threshold: float) -> int:
+    """The weight that a matching window shares with an item, since their union weighs at least as much as the item."""
+    return int(threshold * weights.sum() * (1 - 1e-12))
+
+
 def _words(texts: pa.Array) -> Ragged:
     return plain_words(folded(pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")))
 
@@ -219,8 +262,7 @@ class _ShortItems:
 class _SharedShingles:
     """Finds every window that can reach the threshold.
 
-    The union weighs at least as much as the item, so such a window shares `threshold` of the item's weight.
-    The commonest shingles, up to half of that, are taken as shared without looking: a template's would
+    The commonest shingles, up to half of `_least_shared`, are taken as shared without looking: a template's would
     otherwise bring up all its items. The rest must be met within the item's length.
     """
 
@@ -231,7 +273,7 @@ class _SharedShingles:
             _, places, counts = np.unique(hashes, return_index=True, return_counts=True)
             order = np.argsort(weight[places])
             places, amounts = places[order], (weight[places] * counts)[order]
-            least = int(threshold * weight.sum() * (1 - 1e-12))
+            least = _least_shared(weight, threshold)
             granted = (np.cumsum(amounts) <= least // 2) & (weight[places] < _FULL_WEIGHT)
             self._needed[item] = least - amounts[granted].sum()
             indexed[items.offsets[item] + places[~granted]] = True
@@ -267,30 +309,70 @@ class _SharedShingles:
 
 
 class _NearFingerprints:
-    """Finds the windows whose SimHash is near an item's, by a multi-index (Norouzi, Punjani and Fleet, 2012)."""
-
-    def __init__(self, items: Ragged, radius: int):
-        # By width, the (item, offset) of each fingerprinted window.
-        self._windows: dict[int, list[tuple[int, int]]] = {}
-        for item, size in enumerate(items.sizes.tolist()):
-            width = min(size, WIDEST_WINDOW)
-            offsets = [*range(0, size - width, width), size - width]
-            self._windows.setdefault(width, []).extend((item, offset) for offset in offsets)
+    """Finds the windows whose SimHash is near an item's, by a multi-index (Norouzi, Punjani and Fleet, 2012).
+
+    A radius wide enough for edited items also takes in about one unrelated window in sixty. So a window is
+    looked up only if enough of its shingles occur anywhere in the benchmark, as those of every match do.
+    """
+
+    def __init__(self, items: Ragged, weights: Ragged, search: Search):
+        # By width, the (item, offset) of each fingerprinted part, and the fewest shingles with which one can match.
+        self._parts: dict[int, list[tuple[int, int]]] = {}
+        self._fewest: dict[int, int] = {}
+        for item, weight in enumerate(weights):
+            bounds = np.linspace(0, len(weight), math.ceil(len(weight) / WIDEST_WINDOW) + 1).astype(int)
+            for at, end in pairwise(bounds.tolist()):
+                width, heaviest = end - at, np.cumsum(np.sort(weight[at:end])[::-1])
+                fewest = 1 + int(np.searchsorted(heaviest, _least_shared(weight[at:end], search.threshold)))
+                self._parts.setdefault(width, []).append((item, at))
+                self._fewest[width] = min(self._fewest.get(width, fewest), fewest)
+        radius = search.hamming_radius
         self._indexes = {
-            width: HammingIndex(np.array([_fingerprint(items[i][at : at + width]) for i, at in windows]), radius)
-            for width, windows in self._windows.items()
+            width: HammingIndex(np.array([_fingerprint(items[i][at : at + width]) for i, at in parts]), radius)
+            for width, parts in self._parts.items()
         }
+        self._in_benchmark = np.zeros(_FLAG_MASK + 1, np.uint8)
+        self._in_benchmark[items.values & _FLAG_MASK] = 1
 
     def candidates(self, docs: Ragged) -> Iterator[tuple[int, int, int, int]]:
         """Like `_SharedShingles.candidates`. A fingerprint changes little as its window moves, hence the margin."""
-        hashes, owners, widest = docs.values, docs.owners, max(self._indexes, default=0)
+        hashes = np.concatenate([_GAP, *(piece for doc in docs for piece in (doc, _GAP))])
+        begins = docs.offsets + len(_GAP) * np.arange(1, len(docs) + 2)
         for base in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            for width, fingerprints in window_fingerprints(hashes[base : base + _WINDOWS_AT_ONCE + widest], widest):
-                if width in self._indexes:
-                    for at, entry in set(self._indexes[width].near(fingerprints[:_WINDOWS_AT_ONCE])):
-                        (item, offset), doc = self._windows[width][entry], owners[base + at + width // 2]
-                        start = base + at - offset - docs.offsets[doc]
-                        yield doc, item, start - width // 2, start + width // 2
+            spans = []
+            for at, width, item, offset in self._near_windows(hashes[base : base + _WINDOWS_AT_ONCE + WIDEST_WINDOW]):
+                doc = int(np.searchsorted(begins, base + at + width)) - 1
+                if doc >= 0:
+                    start = base + at - offset - int(begins[doc])
+                    spans.append((doc, item, start - width, start + width))
+            yield from _joined(spans)
+
+    def _near_windows(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The start and width of each window that is near a part, with the part's item and offset."""
+        # The sums wrap around, which leaves their differences over a window right.
+        known = np.cumsum(np.append(np.uint8(0), self._in_benchmark[hashes & _FLAG_MASK]), dtype=np.uint8)
+        starts = {width: np.flatnonzero(known[width:] - known[:-width] >= n) for width, n in self._fewest.items()}
+        reach = np.zeros(len(hashes), np.int32)
+        for width in sorted(starts):
+            reach[starts[width]] = starts[width] + width
+        covered = np.flatnonzero(np.maximum.accumulate(reach) > np.arange(len(hashes), dtype=np.int32))
+        widest = max((width for width, found in starts.items() if len(found)), default=0)
+        for width, fingerprints in window_fingerprints(hashes[covered], widest):
+            if len(starts.get(width, ())):
+                probes = fingerprints[np.searchsorted(covered, starts[width])]
+                for probe, entry in set(self._indexes[width].near(probes)):
+                    yield int(starts[width][probe]), width, *self._parts[width][entry]
+
+
+def _joined(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Spans of (document, item, first, last), with those that overlap made one."""
+    runs: list[tuple[int, int, int, int]] = []
+    for doc, item, first, last in sorted(spans):
+        if runs and runs[-1][:2] == (doc, item) and first <= runs[-1][3]:
+            _, _, first, earlier_last = runs.pop()
+            last = max(last, earlier_last)
+        runs.append((doc, item, first, last))
+    return runs
 
 
 class _Scanner:
@@ -305,10 +387,10 @@ class _Scanner:
         counts = dict(zip(holders["shingle"].to_pylist(), holders["count"].to_pylist()))
         weights = _FULL_WEIGHT / (1 + np.log([counts.get(shingle, 1) for shingle in signed.values.tolist()]))
         self._weights = Ragged(weights.round().astype(np.int64), signed.offsets)
-        if search.radius is None:
+        if search.exhaustive:
             self._index = _SharedShingles(self._items, self._weights, search.threshold)
         else:
-            self._index = _NearFingerprints(self._items, search.radius)
+            self._index = _NearFingerprints(self._items, self._weights, search)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)

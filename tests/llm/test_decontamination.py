@@ -14,6 +14,7 @@ from shelfgap.llm.decontamination import (
     Search,
     drop_contaminated,
     find_contamination,
+    radius_for,
     window_fingerprints,
 )
 from shelfgap.operators.reshape import literal_rows
@@ -82,6 +83,16 @@ def test_verbatim_items_are_found_wherever_they_stand(spark, index_bytes):
     assert {row["similarity"] for row in rows} == {1.0}
 
 
+def test_items_are_found_across_the_slices_of_a_long_text_and_the_parts_of_the_tables(spark):
+    items = [prose(30, seed) for seed in range(4)]
+    starts = [(1 << 18) - 64 + shift for shift in (-50, -15, 15, 50)]
+    words = ["filler"] * (starts[-1] + 40)
+    for start, item in zip(starts, items):
+        words[start : start + 30] = item.split()
+    found = matches_of(spark, [" ".join(words)], items, Search(table_bytes=50_000))
+    assert found == [[(item, 1.0, start) for item, start in enumerate(starts)]]
+
+
 def test_edited_items_are_found_and_fragments_are_not(spark):
     items = [prose(50, seed) for seed in range(100)]
     changed = [f"{prose(30, 500 + k)} {edited(item, 1, k)} {prose(30, 700 + k)}" for k, item in enumerate(items)]
@@ -93,7 +104,8 @@ def test_edited_items_are_found_and_fragments_are_not(spark):
     assert not any(row["contaminated"] for row in rows[100:])
 
 
-def test_edited_and_clipped_items_are_found_down_to_the_threshold(spark):
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_edited_and_clipped_items_are_found_down_to_the_threshold(spark, exhaustive):
     # The items and their damaged copies are made up for the test.
     items = [prose(size, size) for size in (6, 15, 21, 30, 44, 90)]
     copies = [edited(item, changes, changes) for item in items for changes in range(1, 6)]
@@ -102,17 +114,33 @@ def test_edited_and_clipped_items_are_found_down_to_the_threshold(spark):
     texts = copies + [f"{prose(9, 500 + k)} {copy} {prose(9, 700 + k)}" for k, copy in enumerate(copies)]
     expected = [plain_matches(text, items, 0.6) for text in texts]
     assert sum(score.expected < 0.7 for found in expected for _, score, _ in found) >= 10
-    assert matches_of(spark, texts, items, Search()) == expected
+    assert matches_of(spark, texts, items, Search(exhaustive=exhaustive)) == expected
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6])
-def test_repeated_and_common_shingles_score_as_in_a_plain_search(spark, threshold):
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_repeated_and_common_shingles_score_as_in_a_plain_search(spark, threshold, exhaustive):
     draw, words = random.Random(3), ["red", "green", "blue", "grey"]
     items = [" ".join(draw.choices(words, k=size)) for size in (5, 6, 9, 14, 25)]
     texts = [" ".join(draw.choices(words, k=size)) for size in range(60)]
     expected = [plain_matches(text, items, threshold) for text in texts]
     assert any(expected)
-    assert matches_of(spark, texts, items, Search(threshold)) == expected
+    assert matches_of(spark, texts, items, Search(threshold, exhaustive=exhaustive)) == expected
+
+
+def test_the_radius_widens_as_the_threshold_falls():
+    assert radius_for(1.0) == 0 < radius_for(0.9) < radius_for(0.6) == 23 < radius_for(0.6, confidence=0.999)
+
+
+def test_fingerprints_find_nearly_all_that_the_exhaustive_search_finds(spark):
+    # The items and their damaged copies are made up for the test.
+    items = [prose(14 + k % 40 + 100 * (k % 10 == 0), k) for k in range(200)]
+    copies = [edited(item, changes, k) for k, item in enumerate(items) for changes in (2, 3, 4, 5)]
+    texts = [f"{prose(k % 7, 500 + k)} {copy} {prose(k % 5, 2_000 + k)}" for k, copy in enumerate(copies)]
+    found, expected = (matches_of(spark, texts, items, Search(exhaustive=way)) for way in (False, True))
+    assert all(some in ([], every) for some, every in zip(found, expected))
+    assert sum(map(len, found)) >= 0.99 * sum(map(len, expected)) > 400
+    assert matches_of(spark, texts[::-1], items, Search()) == found[::-1]
 
 
 def test_short_unspaced_and_wordless_items_are_found(spark):
