@@ -40,7 +40,6 @@ _FULL_WEIGHT = 1 << 36
 
 _FLAG_MASK = (1 << 20) - 1
 _BLOCKS, _BLOCK_VALUES = 4, 1 << 16
-_BLOCK_FLAGS = np.array([1, 2, 4, 8], np.uint8)
 _WINDOWS_AT_ONCE = 1 << 18
 _CANDIDATES_AT_ONCE = 1 << 20
 _MATCHES_TYPE = "array<struct<item_id: bigint, similarity: double, first_word: bigint>>"
@@ -57,7 +56,7 @@ class Search:
 
     No item is skipped, but one of under `exact_below_words` words must occur word for word, and one made of
     nothing but symbols character for character. The application and each task hold about `index_bytes` of the
-    benchmark at most, and a task about `table_bytes` of Hamming table entries. Each further such part takes another
+    benchmark at most, and a task about `table_bytes` of Hamming tables. Each further such part takes another
     pass over the corpus, which stores only its matches.
     """
 
@@ -142,13 +141,8 @@ def _passes(items: DataFrame, search: Search) -> int:
         "coalesce(sum(8L * (size(shingles) + 1) + octet_length(text)), 0)",
         f"coalesce(sum(ceil(size(shingles) / {WIDEST_WINDOW})), 0)",
     ).first()
-    entries = 0 if search.exhaustive else fingerprints * _BLOCKS * len(_block_flips(search.hamming_radius))
-    return 1 + max(size // search.index_bytes, 2 * entries // search.table_bytes)
-
-
-def _block_flips(radius: int) -> np.ndarray:
-    values = np.arange(_BLOCK_VALUES, dtype=np.uint32)
-    return values[np.bitwise_count(values) <= radius // _BLOCKS]
+    tables = 0 if search.exhaustive else fingerprints * _BLOCKS * _BLOCK_VALUES // 8
+    return 1 + max(size // search.index_bytes, tables // search.table_bytes)
 
 
 def window_fingerprints(hashes: np.ndarray, widest: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -182,34 +176,31 @@ class HammingIndex:
     """Finds all stored fingerprints within `radius` bits of a probe.
 
     Two fingerprints that close differ by at most `radius // 4` bits in one of their four 16-bit blocks.
-    Each block has a table that lists a fingerprint under all the values that near to its own. Most probes
-    find nothing, which a table of four flags per value, small enough for the processor's cache, tells first.
+    Each block has a table with a bitset of fingerprints per value, which lists a fingerprint under all the values
+    that near to its own. That takes 32 KB a fingerprint at any radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        flips = _block_flips(radius)
-        values = fingerprints.view(np.uint16).reshape(-1, 1, _BLOCKS) ^ flips[:, None]
-        slots = (values * _BLOCKS + np.arange(_BLOCKS, dtype=np.uint32)).ravel()
-        counts = np.bincount(slots, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._flags = (counts > 0).reshape(-1, _BLOCKS) @ _BLOCK_FLAGS
-        self._offsets = np.append(0, np.cumsum(counts)).astype(np.min_scalar_type(len(slots)))
-        self._entries = (np.argsort(slots) // (_BLOCKS * len(flips))).astype(np.min_scalar_type(len(fingerprints)))
-        self._hits_at_once = max(_CANDIDATES_AT_ONCE // counts.max(), 1)
+        flips = np.flatnonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= radius // _BLOCKS)
+        self._tables = np.zeros((_BLOCKS, _BLOCK_VALUES, math.ceil(len(fingerprints) / 8)), np.uint8)
+        for entry, values in enumerate(_blocks(fingerprints)):
+            for table, value in zip(self._tables, values):
+                table[value ^ flips, entry // 8] |= 0x80 >> entry % 8
 
     def near(self, probes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The (probe, stored fingerprint) pairs within the radius, by position; a pair may come up to four times."""
-        values = probes.view(np.uint16)
-        flags = self._flags.take(values, mode="wrap").view(np.uint32) & _BLOCK_FLAGS.view(np.uint32)[0]
-        hits = (flags.view(np.uint8) != 0).nonzero()[0]
-        for first in range(0, len(hits), self._hits_at_once):
-            some = hits[first : first + self._hits_at_once]
-            slots = values.take(some).astype(np.intp) * _BLOCKS + (some & (_BLOCKS - 1))
-            starts = self._offsets.take(slots).astype(np.intp)
-            counts = self._offsets.take(slots + 1) - starts
-            probe, entry = (some // _BLOCKS).repeat(counts), self._entries.take(ranges(starts, counts))
-            close = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(entry)) <= self._radius
-            yield from zip(probe[close].tolist(), entry[close].tolist())
+        """The (probe, stored fingerprint) pairs within the radius, by position."""
+        at_once = max(_CANDIDATES_AT_ONCE // len(self._fingerprints), 1)
+        for first in range(0, len(probes), at_once):
+            some = probes[first : first + at_once]
+            listed = np.bitwise_or.reduce([table[values] for table, values in zip(self._tables, _blocks(some).T)])
+            probe, entry = np.unpackbits(listed, axis=1).nonzero()
+            close = np.bitwise_count(some[probe] ^ self._fingerprints[entry]) <= self._radius
+            yield from zip((first + probe[close]).tolist(), entry[close].tolist())
+
+
+def _blocks(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS)
 
 
 def _fingerprint(hashes: np.ndarray) -> np.uint64:
@@ -360,7 +351,7 @@ class _NearFingerprints:
         for width, fingerprints in window_fingerprints(hashes[covered], widest):
             if len(starts.get(width, ())):
                 probes = fingerprints[np.searchsorted(covered, starts[width])]
-                for probe, entry in set(self._indexes[width].near(probes)):
+                for probe, entry in self._indexes[width].near(probes):
                     yield int(starts[width][probe]), width, *self._parts[width][entry]
 
 
