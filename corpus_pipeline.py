@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm import decontamination, jaccard, language, pieces, secret_scan
 from shelfgap.llm.frames import unused_name
+from shelfgap.llm.memory import use_small_batches
 from shelfgap.llm.queries import PIECE_MODEL
 from shelfgap.llm.vocabularies import tokenizer_file
 from shelfgap.scratch import materialize
@@ -24,6 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null, empty and letterless texts go. A document with a null `lang` is judged by its text like any other;
     if no document has one, there is nothing to judge by and all stay, with a warning.
     """
+    use_small_batches(spark)
     model = language.train_language_model(docs)
     if not model.languages:
         log.warning("no document has both a language and a letter, so none is rejected")
@@ -36,11 +38,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and wordless texts are no copies of each other. Rows with a null id stay.
     """
+    use_small_batches(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds an item of the folder's benchmark. Null and empty texts stay."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
@@ -57,6 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids and is `lossless`.
     """
+    use_small_batches(spark)
     model = pieces.load_piece_model(tokenizer_file(PIECE_MODEL))
     coded = docs.select("doc_id", "text", pieces.round_trip("text", model).alias("coded"))
     return coded.selectExpr(

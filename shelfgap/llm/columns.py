@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfgap.llm.arrays import text_slices
+from shelfgap.llm.memory import then_released
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -48,10 +49,13 @@ def number_table(numbers: Iterable[float]) -> Column:
 def map_texts(text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
     """Apply an Arrow function to whole texts, a bounded slice at a time; each task gets it from `start` once."""
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for texts in batches:
             for rows in text_slices(texts):
                 yield work(texts[rows])
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return then_released(results(batches))
+
     return F.arrow_udf(run, result_type)(whole_text(text))

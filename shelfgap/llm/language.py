@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfgap.llm.arrays import Ragged, mix, text_slices
 from shelfgap.llm.columns import map_texts, whole_text
 from shelfgap.llm.frames import with_fields
+from shelfgap.llm.memory import then_released
 
 UNDETERMINED = "und"
 
@@ -62,7 +63,9 @@ def train_language_model(docs: DataFrame, dimensions: int = 2048, max_languages:
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
-    partial = labelled.mapInArrow(partial_prototypes, "lang string, axis bigint, total bigint")
+    partial = labelled.mapInArrow(
+        lambda batches: then_released(partial_prototypes(batches)), "lang string, axis bigint, total bigint"
+    )
     totals = partial.groupBy("lang", "axis").agg(F.sum("total").alias("total")).toArrow()
     totals = totals.sort_by([("lang", "ascending"), ("axis", "ascending")])
     prototypes = totals["total"].to_numpy().reshape(-1, dimensions).astype(np.float64)

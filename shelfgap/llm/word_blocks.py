@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm.arrays import Ragged, slices, spaced_words, text_slices
 from shelfgap.llm.columns import whole_text
+from shelfgap.llm.memory import then_released
 from shelfgap.llm.varints import pack, unpack
 from shelfgap.operators.reshape import union_all
 from shelfgap.scratch import materialize
@@ -59,7 +60,7 @@ def word_blocks(docs: DataFrame, role: Column) -> DataFrame:
     """Store the words of all documents in blocks, each with its `role`, `n_docs` and `n_words`."""
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), role.cast("bigint").alias("role"))
     blocks = texts.mapInArrow(
-        _stored_blocks,
+        lambda batches: then_released(_stored_blocks(batches)),
         "role bigint, n_docs bigint, n_words bigint, doc_ids array<bigint>, sizes binary, hashes binary, words binary",
     )
     stored = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -82,7 +83,7 @@ def corpus_counts(blocks: DataFrame, tally: Tally) -> CorpusCounts:
                 if len(keys):
                     yield _questions(batch.slice(row, 1), keys, counts.T, shards)
 
-    questions = _dealt(blocks.mapInArrow(ask, _QUESTIONS), "shard", shards)
+    questions = _dealt(blocks.mapInArrow(lambda batches: then_released(ask(batches)), _QUESTIONS), "shard", shards)
     answers = materialize(questions.applyInArrow(_add_up, _ANSWERS))
     sizes = answers.select("shard", "shard_keys").distinct()
     return CorpusCounts(answers, sizes.agg(F.sum("shard_keys")).first()[0] or 0)
