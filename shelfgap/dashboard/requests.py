@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfgap.dashboard.drilldown import LEAF, LEVEL_KEYS, by_dimension, children, keys_above, level_nodes, line_sizes
 from shelfgap.functions.columns import named, not_null, total, zero_filled
 from shelfgap.marts.serving import matching
-from shelfgap.operators.joins import lookup_matching_nulls
+from shelfgap.operators.joins import lookup_matching_nulls, possibly_among
 from shelfgap.operators.reshape import literal_rows, union_all
+from shelfgap.operators.sizing import tasks_for
 from shelfgap.scratch import materialize
 from shelfgap.silver.views import conformed_view
 from shelfgap.sources.tables import Tables
@@ -71,23 +72,27 @@ def leaf_rows(tables: Tables, requests: DataFrame) -> DataFrame:
     """For each distinct, complete (`session_id`, `store`, `gen_art_number`): its conformed rows on both sides.
 
     `found` says which sides have any. Each side gives its number of rows, its figure and its rows as JSON.
+    Most of the wide rows that nobody asked for are dropped ahead of the shuffle.
     """
     leaves = requests.withColumnRenamed("store", "werks").select(LEAF).where(not_null(*LEAF))
     leaves = materialize(leaves.distinct())
+    # Sorts are quickest when their first key tells most rows apart.
+    tasks, keys = tasks_for(leaves), LEAF[::-1]
 
     def side(name: str, **figure: str) -> DataFrame:
-        rows = conformed_view(f"silver_{name}", tables).join(leaves, LEAF, "left_semi")
-        return rows.groupBy(*LEAF).agg(
-            *named(**figure, **{f"{name}_rows": "count(*)", f"{name}_json": "to_json(collect_list(struct(*)))"})
+        rows = possibly_among(conformed_view(f"silver_{name}", tables), leaves).repartition(tasks, *keys)
+        return rows.groupBy(*keys).agg(
+            *named(**figure, **{f"{name}_rows": "count(*)", f"{name}_list": "collect_list(struct(*))"})
         )
 
-    sides = leaves.join(side("listing", req="max(opt_req)"), LEAF, "left")
-    sides = sides.join(side("alloc", allocated=total("alloc_qty")), LEAF, "left")
+    sides = leaves.repartition(tasks, *keys).join(side("listing", req="max(opt_req)"), keys, "left")
+    sides = sides.join(side("alloc", allocated=total("alloc_qty")), keys, "left")
     found = """CASE WHEN listing_rows > 0 THEN if(alloc_rows > 0, 'both', 'listing_only')
                     ELSE if(alloc_rows > 0, 'alloc_only', 'none') END"""
     return sides.withColumns(zero_filled("listing_rows", "alloc_rows")).select(
         *named(session_id="session_id", store="werks", gen_art_number="gen_art_number", found=found),
-        *("listing_rows", "alloc_rows", "req", "allocated", "listing_json", "alloc_json"),
+        *("listing_rows", "alloc_rows", "req", "allocated"),
+        *named(listing_json="to_json(listing_list)", alloc_json="to_json(alloc_list)"),
     )
 
 

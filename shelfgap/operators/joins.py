@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.time import nanos_to_micros
 
 _MICROSECOND = timedelta(microseconds=1)
+_KEYS_PER_WORD = 6
 
 
 def among(keys: DataFrame) -> Column:
@@ -26,6 +27,23 @@ def among(keys: DataFrame) -> Column:
     return in_range & F.col(name).isin(keys.where(in_range))
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, max_words: int = 1 << 21) -> DataFrame:
+    """All `rows` that match a row of `keys` by its columns, and a few percent of the others, without a shuffle of them.
+
+    It goes ahead of an exact join with keys that are too many to broadcast. What is broadcast is a Bloom filter of at
+    most `max_words` 64-bit words, which lets more rows through once it is full. `keys` are read twice.
+    """
+    words = min(keys.count() // _KEYS_PER_WORD + 1, max_words)
+    # Equal values of different types have different hashes.
+    common = rows.select(keys.columns).union(keys).schema
+    hashed = f"xxhash64({', '.join(f'CAST({key.name} AS {key.dataType.simpleString()})' for key in common)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def lookup(facts: DataFrame, details: DataFrame, keys: str | list[str], how: str = "left") -> DataFrame:
     """Join facts, in which one key may be very frequent, to details aggregated by the same keys.
 
