@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.eligibility import is_eligible, with_eligibility
 from shelfgap.operators.reshape import union_all
+from shelfgap.operators.sizing import tasks_for
 
 GRAIN = ["session_id", "werks", "maj_cat"]
-ARTICLE = ["session_id", "gen_art_number"]
+# Sorts are quickest when their first key tells most rows apart.
+ARTICLE = ["gen_art_number", "session_id"]
 
 # An allocation's figures, and their names when credited to the category under which its store lists the article.
 SERVED = {
@@ -88,9 +90,10 @@ def session_summary(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     Added are the `SERVED` figures, and two that make sense only summed over a session's stores:
     `allocated_articles`, and `article_ship_qty`, the units of the articles that any store lists in the category.
     The windows see one row per store and category of an article, however many rows the tables repeat.
+    Larger tables get more tasks, not larger ones, for which their rows are counted first.
     """
     rows = union_all([listing_figures(listing), allocation_figures(alloc)])
-    lines = rows.groupBy(*GRAIN, "gen_art_number").agg(*_merged(rows)).repartition(*ARTICLE)
+    lines = rows.repartition(tasks_for(rows), *ARTICLE).groupBy(*GRAIN, "gen_art_number").agg(*_merged(rows))
 
     def is_first(rows_counted: str) -> Column:
         """Whether this is the one line with such rows that speaks for its article and category."""
@@ -98,7 +101,9 @@ def session_summary(listing: DataFrame, alloc: DataFrame) -> DataFrame:
         return not_null(*ARTICLE) & (store == F.min(store).over(Window.partitionBy(*ARTICLE, "maj_cat")))
 
     is_listed = not_null(*ARTICLE, "werks", "listed_rows")
-    at_store, anywhere = Window.partitionBy(*ARTICLE, "werks"), Window.partitionBy(*ARTICLE)
+    by_store = Window.partitionBy(*ARTICLE).orderBy("werks")
+    at_store = by_store.rangeBetween(Window.currentRow, Window.currentRow)
+    anywhere = by_store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     credited = lines.withColumns(
         {served: F.when(is_listed, F.sum(own).over(at_store)) for own, served in SERVED.items()}
         | {
