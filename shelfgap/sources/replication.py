@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.columns import one_of
 from shelfgap.functions.time import nanos_to_timestamp
 from shelfgap.operators.reshape import literal_rows
+from shelfgap.operators.sizing import small_splits
 from shelfgap.runtime import run_concurrently, utc_now
 from shelfgap.sources.digests import CopyDigests, digests_of
 from shelfgap.sources.raw_layer import RawLayer, Watermark, highest_time
@@ -82,7 +83,7 @@ def replicate(
             elif after is not None and rows.isEmpty():
                 loaded = Watermark(spec.name, after, 0, target.version())
             else:
-                loaded = _store(raw.prepare(spec.name, rows, loaded_at), spec, target, after)
+                loaded = _store(raw.prepare(spec.name, rows, loaded_at), spec, target, after, modes[spec.name])
         except Exception as error:
             log.error("could not load %s: %s", spec.name, error)
             drift = error.drift if isinstance(error, MissingColumns) else Drift()
@@ -92,7 +93,8 @@ def replicate(
             log.warning("%s: the source lacks %s and adds %s", spec.name, *drift)
         return LoadResult(spec.name, "ok", action, after, loaded, drift=drift)
 
-    results = run_concurrently(raw.spark, load, raw.specs.values())
+    with small_splits(raw.spark):
+        results = run_concurrently(raw.spark, load, raw.specs.values())
     raw.record(result.progress for result in results if result.progress)
     digests.save()
     return results
@@ -113,10 +115,11 @@ def _starting_point(
     return ("full", None) if after is None else (action, after)
 
 
-def _store(rows: DataFrame, spec: TableSpec, target: StoredTable, after: int | None) -> Watermark:
+def _store(rows: DataFrame, spec: TableSpec, target: StoredTable, after: int | None, mode: Mode | str) -> Watermark:
     """Replace or extend the target, measuring the rows on their way so that the source is read once."""
     measured = Observation()
-    write = target.overwrite if after is None else target.append
+    replace = target.copy_from if mode == Mode.FULL else target.overwrite
+    write = replace if after is None else target.append
     write(rows, observe=(measured, F.count("*").alias("rows"), highest_time(spec).alias("highest")))
     highest = measured.get["highest"]
     return Watermark(spec.name, after if highest is None else highest, measured.get["rows"], target.version())

@@ -25,6 +25,12 @@ from shelfgap.runtime import run_concurrently
 
 COMPACT_BYTES = 128 << 20
 
+# A copy of this many rows goes without a shuffle, if its files then hold this many on average.
+BULK_ROWS, BULK_FILE_ROWS = 500_000, 2_000
+
+# How the folder of a write starts, and that of a copy without a shuffle.
+_WRITE, _BULK_WRITE = "write_id=w", "write_id=bulk"
+
 # What Spark calls the folder of a null key.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -108,6 +114,19 @@ class StoredTable:
             schema = self._declared or rows.schema
             self._publish(start, schema, self._write(rows, schema, observe), start["folders"], delivery)
 
+    def copy_from(self, rows: DataFrame, observe: Sequence = ()) -> None:
+        """`overwrite` with the rows of another table. Those of large files are written by the tasks that read them.
+
+        That spares shuffling every column, and leaves a sorted file per task and partition for `compact` to merge.
+        Rows that would end up in tiny files are shuffled all the same. The reading tasks should be `small_splits`.
+        """
+        if not (self.partition_by and rows.inputFiles() and self._fills_files(rows)):
+            self.overwrite(rows, observe=observe)
+            return
+        start, schema = self._current(), self._declared or rows.schema
+        rows = rows.to(schema).observe(*observe) if observe else rows.to(schema)
+        self._publish(start, schema, self._write_as_dealt(rows, _BULK_WRITE), start["folders"])
+
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the rows that meet `condition` and add `rows`, which may be none.
 
@@ -166,8 +185,9 @@ class StoredTable:
         files = self._scan(start["folders"], schema).select("_folder", "_metadata.file_name", "_metadata.file_size")
         folders = files.distinct().groupBy("_folder").agg(F.sum("file_size").alias("size"), F.count("*").alias("files"))
         small = folders.where(F.col("size") < target_bytes)
-        # A partition's folder was rebalanced when it was written, so rewriting it alone gains nothing.
-        pieces = (F.count("*") if self.partition_by else F.sum("files")).over(Window.partitionBy(partition))
+        # Rewriting a folder alone gains nothing if it was rebalanced when it was written.
+        is_rebalanced = F.lit(bool(self.partition_by)) & ~F.col("_folder").startswith(_BULK_WRITE)
+        pieces = F.sum(F.when(is_rebalanced, 1).otherwise(F.col("files"))).over(Window.partitionBy(partition))
         affected = [row["_folder"] for row in small.withColumn("pieces", pieces).where("pieces > 1").collect()]
         if affected:
             rows = self._scan(affected, schema).withColumn("_folder", partition).hint("rebalance", "_folder")
@@ -220,8 +240,13 @@ class StoredTable:
         rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         return self._write_as_dealt(rows.observe(*observe) if observe else rows)
 
-    def _write_as_dealt(self, rows: DataFrame) -> list[str]:
-        write = f"write_id=w{uuid4().hex}"
+    def _fills_files(self, rows: DataFrame) -> bool:
+        """Whether `rows` are many, and each task has enough of each partition. Only the keys are read for this."""
+        files = rows.select(*self.partition_by).groupBy(F.spark_partition_id(), *self.partition_by).count()
+        return bool(files.agg((F.sum("count") >= BULK_ROWS) & (F.avg("count") >= BULK_FILE_ROWS)).first()[0])
+
+    def _write_as_dealt(self, rows: DataFrame, prefix: str = _WRITE) -> list[str]:
+        write = f"{prefix}{uuid4().hex}"
         rows = self._with_folder_names(rows)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
