@@ -44,12 +44,19 @@ def trace_worst_gaps(tables: Tables) -> DataFrame:
     """For every session, the answers met on the way down its worst category and each dimension's worst value.
 
     All dimensions and all sizes on that way are opened. Each level is one step for all sessions together.
+    Only the lines of the worst categories carry their dimensions through a shuffle.
     """
     listing = tables["listing_history"].join(tables["listing_sessions"], "session_id", "left_semi")
-    lines = materialize(line_sizes(listing, tables["alloc_history"]))
-    categories = level_nodes(lines, "majcat")
-    lines = materialize(by_dimension(_below_first(lines, categories, "grid")))
-    values = level_nodes(lines, "combo")
+    alloc = tables["alloc_history"]
+
+    def sized(listed: DataFrame) -> DataFrame:
+        tasks = tasks_for(listed, alloc)
+        return line_sizes(listed.repartition(tasks, *LEAF), alloc.repartition(tasks, *LEAF))
+
+    # Once stored, the answers are known to be small, so picking the lines below them takes no shuffle.
+    categories = materialize(level_nodes(sized(listing), "majcat"))
+    lines = materialize(by_dimension(sized(_below_first(listing, categories, "grid"))))
+    values = materialize(level_nodes(lines, "combo"))
     chosen = materialize(_below_first(lines, values, "size"))
     answers = [level_nodes(chosen, "store_article"), level_nodes(chosen, "size"), values, level_nodes(lines, "grid")]
     return union_all([*answers, categories]).drop("gap_pct", "band")
