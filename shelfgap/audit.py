@@ -1,6 +1,6 @@
 """The inputs of one audit day, and the intermediate results that several rules share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from copy import copy
 from datetime import date
 
@@ -11,7 +11,7 @@ from shelfgap.domain import SUCCESS
 from shelfgap.priorities import categories, stores
 from shelfgap.priorities.categories import PRIORITY_DAYS, VARIANTS, Basis
 from shelfgap.runtime import Once
-from shelfgap.scratch import materialize
+from shelfgap.scratch import materialize, scratch_path
 from shelfgap.silver import summary
 from shelfgap.silver.definitions import ViewDefinitions
 from shelfgap.silver.kept import Kept, KeptResults
@@ -34,6 +34,7 @@ class Audit:
         self._kept = kept
         self._shares_summary = kept is not None
         self._once, self._once_for_all_days = Once(), Once()
+        self._common_summary: tuple[Scope, str] | None = None
 
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str, as_of: date) -> "Audit":
@@ -41,7 +42,7 @@ class Audit:
         return cls(ViewDefinitions(spark, folder).applied_to(Tables.in_folder(spark, folder)), as_of)
 
     def on(self, as_of: date) -> "Audit":
-        """The same tables on another day. Only the store history, which no day changes, is shared."""
+        """The same tables on another day. Only the store history and a summary `for_many_days` are shared."""
         other = copy(self)
         other.as_of, other._once = as_of, Once()
         return other
@@ -52,6 +53,13 @@ class Audit:
         other._shares_summary = True
         return other
 
+    def for_many_days(self, days: Iterable[date]) -> "Audit":
+        """The same audit, in which a session is summarized once, however many of `days` look back on it."""
+        ids = set().union(*(self.on(day).scope(PRIORITY_DAYS, None).ids for day in days))
+        other = copy(self)
+        other._common_summary = Scope(self.tables["listing_sessions"]).only(ids), scratch_path(self.spark, "summary")
+        return other
+
     def scope(self, days: int | None, status: str | None = SUCCESS) -> Scope:
         """The sessions of the last `days` days; None means any age or any status."""
         sessions = self.tables["listing_sessions"]
@@ -90,7 +98,13 @@ class Audit:
             return summary.session_summary(self.listing(scope), self.alloc(scope))
 
         def build() -> DataFrame:
-            rows = self.per_session(Kept(f"last_{widest}_days"), self.scope(widest, None), summarize)
+            scope = self.scope(widest, None)
+            if self._common_summary and not self._kept:
+                common, folder = self._common_summary
+                if scope.ids <= common.ids:
+                    rows = self._once_for_all_days(folder, lambda: materialize(summarize(common), folder))
+                    return scope.rows_of(rows)
+            rows = self.per_session(Kept(f"last_{widest}_days"), scope, summarize)
             return rows if self._kept else materialize(rows)
 
         built = self._once(("summary", widest), build)

@@ -46,9 +46,11 @@ def backfill(
     A later day replaces the alerts of the sessions that it looks at again, so replaying any days
     never doubles an alert, and a stopped backfill is resumed by running it again, whole or from that day.
     """
-    # The store history serves every day, so it has to outlast each day's scratch tables.
+    days = sorted(set(days))
+    # The summary and the store history serve every day, so they have to outlast each day's scratch tables.
+    audit = audit.for_many_days(days)
     audit.store_history()
-    for day in sorted(set(days)):
+    for day in days:
         with short_lived_scratch(audit.spark):
             refresh(warehouse, audit.on(day), detectors)
         log.info("backfilled %s", day)

@@ -49,12 +49,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a Parquet table on shared storage, and read from there.
 
     This cuts the lineage in a way that survives lost executors. It also gives Spark the table's true
-    size, so that a join broadcasts it when, and only when, it is small.
+    size, so that a join broadcasts it when, and only when, it is small. In a `folder` from an earlier
+    `scratch_path`, the table lasts as long as that does.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    path = f"{folder}/{uuid4().hex}" if folder else scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
