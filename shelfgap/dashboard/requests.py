@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.dashboard.drilldown import LEAF, LEVEL_KEYS, by_dimension, children, keys_above, level_nodes, line_sizes
-from shelfgap.functions.columns import named, not_null, total, zero_filled
+from shelfgap.functions.columns import named, not_null, quoted, total, zero_filled
 from shelfgap.marts.serving import matching
 from shelfgap.operators.joins import lookup_matching_nulls, possibly_among
 from shelfgap.operators.reshape import literal_rows, union_all
@@ -87,7 +87,8 @@ def leaf_rows(tables: Tables, requests: DataFrame) -> DataFrame:
     tasks, keys = tasks_for(leaves), LEAF[::-1]
 
     def side(name: str, **figure: str) -> DataFrame:
-        rows = possibly_among(conformed_view(f"silver_{name}", tables), leaves).repartition(tasks, *keys)
+        rows = possibly_among(conformed_view(f"silver_{name}", tables), leaves)
+        rows = rows.select(*LEAF, *map(quoted, rows.drop(*LEAF).columns)).repartition(tasks, *keys)
         return rows.groupBy(*keys).agg(
             *named(**figure, **{f"{name}_rows": "count(*)", f"{name}_list": "collect_list(struct(*))"})
         )

@@ -18,7 +18,9 @@ def test_rows_that_nobody_asked_for_are_not_shuffled(spark):
     requests = lines.where("gen_art_number % 100 = 0").withColumnRenamed("werks", "store")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         answers = leaf_rows(tables, requests)
-        assert [(row.found, row.alloc_json) for row in answers.collect()] == [("listing_only", None)] * 200
+        found = answers.collect()
+    assert [(row.found, row.alloc_json) for row in found] == [("listing_only", None)] * 200
+    assert all(row.listing_json.startswith('[{"session_id":"S","werks":') for row in found)
     assert 200 <= largest_shuffle(answers._jdf.queryExecution().executedPlan()) < 2_000
 
 
