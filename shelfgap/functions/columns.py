@@ -53,3 +53,13 @@ def checksum(hashes: str) -> Column:
 def row_hash(*names: str) -> Column:
     """A 64-bit hash of the columns that, unlike Spark's own, also tells which of them are null."""
     return F.expr(f"xxhash64({', '.join(f'{quoted(name)}, isnull({quoted(name)})' for name in names)})")
+
+
+def wide_row_hash(*names: str) -> Column:
+    """Serves like `row_hash`, with about half the hashing: the nulls of 16 columns at a time make one number."""
+    columns = [quoted(name) for name in names]
+    masks = [
+        " | ".join(f"if({column} IS NULL, {1 << bit}, 0)" for bit, column in enumerate(columns[first : first + 16]))
+        for first in range(0, len(columns), 16)
+    ]
+    return F.expr(f"xxhash64({', '.join([*columns, *masks])})")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.columns import checksum, named, row_hash
+from shelfgap.functions.columns import checksum, named, wide_row_hash
 from shelfgap.operators.reshape import literal_rows
 from shelfgap.runtime import Once
 from shelfgap.sources.landing import source_content
@@ -21,6 +21,9 @@ from shelfgap.sources.stored_table import StoredTable
 
 _SCHEMA = "table_name string, files string, keys array<string>, rows bigint, checksum string, highest bigint"
 
+# Digests that were saved with another way of hashing are taken anew, and never compared with current ones.
+_HASHING = "values, then null masks"
+
 
 class Digest(NamedTuple):
     """A partition's keys as text, its rows, the sum of their hashes, and their highest watermark value."""
@@ -34,7 +37,7 @@ class Digest(NamedTuple):
 def digests_of(rows: DataFrame, spec: TableSpec, copy: StoredTable) -> dict[str, Digest]:
     """The digests of prepared or stored rows, by the name of the partition of `copy` to which they belong."""
     content = source_content(rows)
-    partitions = content.withColumn("_hash", row_hash(*content.columns)).groupBy(*copy.partition_by)
+    partitions = content.withColumn("_hash", wide_row_hash(*content.columns)).groupBy(*copy.partition_by)
     summed = partitions.agg(
         *named(rows="count(*)", checksum=checksum("_hash").cast("string"), highest=highest_time(spec))
     )
@@ -59,7 +62,8 @@ class CopyDigests:
     def of(self, name: str) -> dict[str, Digest]:
         """A copy's digests as it is now, by partition name."""
         copy = self._raw.copies[name]
-        files = {part: sha256(repr(folders).encode()).hexdigest() for part, folders in copy.partitions().items()}
+        stored = copy.partitions()
+        files = {part: sha256(repr((_HASHING, folders)).encode()).hexdigest() for part, folders in stored.items()}
         known = self._saved().get(name, {}) | self._fresh.get(name, {})
         digests = {part: known[files[part]] for part in files if files[part] in known}
         if len(digests) < len(files):
