@@ -182,8 +182,8 @@ class StoredTable:
             return
         schema = self._schema(start)
         partition = F.regexp_replace("_folder", "^[^/]*", "")
-        files = self._scan(start["folders"], schema).select("_folder", "_metadata.file_name", "_metadata.file_size")
-        folders = files.distinct().groupBy("_folder").agg(F.sum("file_size").alias("size"), F.count("*").alias("files"))
+        files = self._files(start["folders"])
+        folders = files.groupBy("_folder").agg(F.sum("length").alias("size"), F.count("*").alias("files"))
         small = folders.where(F.col("size") < target_bytes)
         # Rewriting a folder alone gains nothing if it was rebalanced when it was written.
         is_rebalanced = F.lit(bool(self.partition_by)) & ~F.col("_folder").startswith(_BULK_WRITE)
@@ -259,9 +259,13 @@ class StoredTable:
             return self.spark.range(0).select().to(schema.toNullable()).limit(0).withColumn("_folder", F.lit(""))
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-        folder = F.regexp_extract("_metadata.file_path", ".*/(write_id=.*)/", 1).alias("_folder")
         keys = {key: _key_value(key) for key in self._text_keys(schema)}
-        return rows.select(*schema.names, folder).withColumns(keys)
+        return rows.select(*schema.names, _folder_of_file()).withColumns(keys)
+
+    def _files(self, folders: list[str]) -> DataFrame:
+        """The `_folder` and `length` of each data file in some folders. No file is opened for this."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([f"{self._data.path}/{folder}" for folder in folders]).select(_folder_of_file(), "length")
 
     def _with_folder_names(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({key: _folder_name(key) for key in self._text_keys(rows.schema)})
@@ -278,6 +282,10 @@ def _partition_of(folder: str) -> str:
     return "/".join(level.partition("=")[2] for level in folder.split("/")[1:])
 
 
+def _folder_of_file() -> Column:
+    return F.regexp_extract("_metadata.file_path", ".*/(write_id=.*)/", 1).alias("_folder")
+
+
 def _folder_name(key: str) -> Column:
     """Plain keys name their folder. Others go in hex, or empty text would come back as null."""
     return F.expr(rf"if({key} RLIKE r'^[A-Za-z0-9][\w.-]*\z', {key}, concat('~', hex({key})))")
