@@ -70,8 +70,9 @@ def store_figures(listing: DataFrame, alloc: DataFrame) -> DataFrame:
 
 def article_shipments(listing: DataFrame, alloc: DataFrame) -> DataFrame:
     """The summary's `article_ship_qty` alone, for each session, article and category that lists it."""
-    shipped = alloc.groupBy(*ARTICLE).agg(*named(article_ship_qty=total("ship_qty")))
-    return listing.select(*ARTICLE, "maj_cat").distinct().join(shipped, ARTICLE)
+    tasks = tasks_for(listing, alloc)
+    shipped = alloc.repartition(tasks, *ARTICLE).groupBy(*ARTICLE).agg(*named(article_ship_qty=total("ship_qty")))
+    return listing.select(*ARTICLE, "maj_cat").repartition(tasks, *ARTICLE).distinct().join(shipped, ARTICLE)
 
 
 def category_allocations(figures: DataFrame) -> DataFrame:
