@@ -12,6 +12,7 @@ from shelfgap.functions.columns import named, not_null, total, totals
 from shelfgap.functions.scoring import reciprocal_priority
 from shelfgap.functions.text import sentence
 from shelfgap.operators.joins import lookup
+from shelfgap.operators.sizing import tasks_for
 from shelfgap.silver.kept import Kept
 from shelfgap.silver.views import CENTRE_ARTICLE, latest_snapshots
 from shelfgap.sources.tables import Tables
@@ -93,10 +94,12 @@ class DcStockGap(Detector):
 
 
 def _article_needs(listing: DataFrame) -> DataFrame:
+    """Nearly every row is a need of its own, so the rows are sorted only once, in tasks of a bounded size."""
     return (
         listing.withColumn("need", F.coalesce("mj_req_no_exc", "mj_req"))
         .where("need > 0")
         .where(not_null("rdc", "gen_art_number"))
+        .repartition(tasks_for(listing), *GRAIN)
         .groupBy(*GRAIN)
         .agg(*named(req_qty="max(need)", st_rank="max(st_rank)", gen_art_desc="max(gen_art_desc)"))
     )

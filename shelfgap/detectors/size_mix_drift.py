@@ -12,6 +12,7 @@ from shelfgap.domain import RULE_WEIGHTS
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.text import sentence
 from shelfgap.operators.joins import lookup
+from shelfgap.operators.sizing import tasks_for
 from shelfgap.silver.kept import Kept
 from shelfgap.silver.masters import sized_sales
 
@@ -128,6 +129,7 @@ def _sent_sizes(alloc: DataFrame) -> DataFrame:
     return (
         _sized(alloc)
         .where(not_null("gen_art_number"))
+        .repartition(tasks_for(alloc), *GRAIN)
         .groupBy(*GRAIN, "sz")
         .agg(*named(units="sum(ship_qty)"))
         .groupBy(*GRAIN)
@@ -136,8 +138,10 @@ def _sent_sizes(alloc: DataFrame) -> DataFrame:
 
 
 def _sold_sizes(audit: Audit, days: int) -> DataFrame:
+    # The product master compresses so well that Spark would broadcast millions of its variants.
+    sales = audit.tables.recent("daily_sales", audit.as_of, days).hint("merge")
     return (
-        sized_sales(audit.tables.recent("daily_sales", audit.as_of, days), audit.tables["product_master"])
+        sized_sales(sales, audit.tables["product_master"])
         .groupBy(*named(werks="store_code"), "maj_cat", "sz")
         .agg(*named(units=total("sale_qty")))
         .groupBy("werks", "maj_cat")

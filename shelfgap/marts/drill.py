@@ -9,6 +9,7 @@ from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.eligibility import with_eligibility
 from shelfgap.functions.time import in_trailing_days
 from shelfgap.operators.joins import among, lookup, lookup_matching_nulls
+from shelfgap.operators.sizing import tasks_for
 from shelfgap.scratch import materialize
 from shelfgap.silver.masters import store_details
 
@@ -70,4 +71,4 @@ def _listing_context(listing: DataFrame, groups: DataFrame) -> DataFrame:
         .select("*", key_hash)
         .join(groups.select(key_hash), "_hash", "left_semi")
     )
-    return with_eligibility(alerted).groupBy(*GRAIN).agg(*named(**_CONTEXT))
+    return with_eligibility(alerted).repartition(tasks_for(groups), *GRAIN).groupBy(*GRAIN).agg(*named(**_CONTEXT))
