@@ -13,6 +13,7 @@ from shelfgap.functions.columns import named, total
 from shelfgap.functions.time import wall_clock
 from shelfgap.operators.ranking import ROW_ID_BITS
 from shelfgap.operators.reshape import union_all
+from shelfgap.operators.sizing import small_shuffle_reads
 from shelfgap.scratch import materialize
 from shelfgap.silver.scope import Scope
 from shelfgap.sources.schemas import ALERT_HISTORY
@@ -83,7 +84,8 @@ class AlertTable(StoredTable):
             alerts.append(run.findings.withColumn("alert_id", F.col("alert_id") + highest))
             highest += run.id_span
         stamped = union_all(alerts).withColumn("created_at", wall_clock(created_at))
-        self.replace_where(in_rule_scopes({run.rule_id: run.scope for run in runs}), stamped)
+        with small_shuffle_reads(self.spark):
+            self.replace_where(in_rule_scopes({run.rule_id: run.scope for run in runs}), stamped)
 
 
 def alert_totals(alerts: DataFrame, *keys: str) -> DataFrame:

@@ -14,8 +14,10 @@ from shelfgap.runtime import changed_settings
 
 ROWS_PER_TASK = 400_000
 SPLIT_SIZE = "16m"
+SHUFFLE_READ_SIZE = "32m"
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_READ_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _FEWEST_ROWS_PER_TASK = 10_000
 
 
@@ -28,4 +30,13 @@ def tasks_for(*frames: DataFrame) -> int:
 
 def small_splits(spark: SparkSession) -> AbstractContextManager:
     """Inside the block, a task reads only as much of a file as it can sort. A size that the user has set stays."""
-    return changed_settings(spark, {} if spark.conf.get(_SPLIT_SETTING, None) else {_SPLIT_SETTING: SPLIT_SIZE})
+    return _unless_set(spark, _SPLIT_SETTING, SPLIT_SIZE)
+
+
+def small_shuffle_reads(spark: SparkSession) -> AbstractContextManager:
+    """Like `small_splits`, for the tasks that sort and write rebalanced rows."""
+    return _unless_set(spark, _SHUFFLE_READ_SETTING, SHUFFLE_READ_SIZE)
+
+
+def _unless_set(spark: SparkSession, setting: str, size: str) -> AbstractContextManager:
+    return changed_settings(spark, {} if spark.conf.get(setting, None) else {setting: size})
