@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.columns import one_of
 from shelfgap.functions.time import nanos_to_timestamp
 from shelfgap.operators.reshape import literal_rows
-from shelfgap.operators.sizing import small_splits
+from shelfgap.operators.sizing import small_shuffle_reads, small_splits
 from shelfgap.runtime import run_concurrently, utc_now
 from shelfgap.sources.digests import CopyDigests, digests_of
 from shelfgap.sources.raw_layer import RawLayer, Watermark, highest_time
@@ -93,7 +93,7 @@ def replicate(
             log.warning("%s: the source lacks %s and adds %s", spec.name, *drift)
         return LoadResult(spec.name, "ok", action, after, loaded, drift=drift)
 
-    with small_splits(raw.spark):
+    with small_splits(raw.spark), small_shuffle_reads(raw.spark):
         results = run_concurrently(raw.spark, load, raw.specs.values())
     raw.record(result.progress for result in results if result.progress)
     digests.save()
