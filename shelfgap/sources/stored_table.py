@@ -127,6 +127,14 @@ class StoredTable:
         rows = rows.to(schema).observe(*observe) if observe else rows.to(schema)
         self._publish(start, schema, self._write_as_dealt(rows, _BULK_WRITE), start["folders"])
 
+    def append_files(self, rows: DataFrame, delivery: Delivery) -> None:
+        """`append` rows that come straight from files, without a shuffle where `copy_from` would need none."""
+        start, schema = self._current(), self._declared or rows.schema
+        if _is_new(delivery, start) and self.partition_by and self._fills_files(rows):
+            self._publish(start, schema, self._write_as_dealt(rows.to(schema), _BULK_WRITE), delivery=delivery)
+        else:
+            self.append(rows, delivery)
+
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Remove the rows that meet `condition` and add `rows`, which may be none.
 

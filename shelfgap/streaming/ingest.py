@@ -4,12 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfgap.alerts.table import alert_totals
 from shelfgap.audit import Audit
 from shelfgap.files import History
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.time import day_start_nanos, nanos_to_date, nanos_to_micros, nanos_to_timestamp
+from shelfgap.operators.sizing import small_splits
 from shelfgap.plans.jobs import refresh
 from shelfgap.plans.warehouse import Warehouse
 from shelfgap.runtime import utc_now
@@ -33,11 +35,22 @@ class RawIngest(StreamJob):
 
 
 class ListingIngest(RawIngest):
-    """Ingests listing files exactly as they are, late and repeated rows included."""
+    """Ingests listing files exactly as they are, late and repeated rows included.
+
+    The rows are wide, so those of a large delivery are sorted and written by the tasks that read them.
+    """
 
     name = "listing"
     feed = "listing_history"
 
+    def start(self, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+        with small_splits(self.spark):
+            return super().start(every, max_files)
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        raw = self.warehouse.raw
+        raw.copies[self.feed].append_files(raw.prepare(self.feed, rows), delivery)
+
     def result(self) -> DataFrame:
         """What has arrived for each session."""
         sessions = self.ingested().groupBy("session_id")
