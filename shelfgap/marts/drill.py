@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.columns import named, not_null, total
 from shelfgap.functions.eligibility import with_eligibility
 from shelfgap.functions.time import in_trailing_days
-from shelfgap.operators.joins import among, lookup, lookup_matching_nulls
+from shelfgap.operators.joins import among, lookup, lookup_matching_nulls, possibly_among
 from shelfgap.operators.sizing import tasks_for
 from shelfgap.scratch import materialize
 from shelfgap.silver.masters import store_details
@@ -40,6 +40,7 @@ def drill_rows(
 
     Null keys group together and find no context. The subtotals, per store and category (`smc_`) and
     per session (`sess_`), are aggregated apart and joined back: a window would put a session in one task.
+    The context is joined last, so that its many columns go through a single shuffle.
     """
     recent = alerts.where(in_trailing_days("run_date", as_of, days) & not_null("session_id"))
     groups = materialize(
@@ -54,21 +55,16 @@ def drill_rows(
             )
         )
     )
-    rows = lookup(groups.join(_listing_context(listing, groups), GRAIN, "left"), store_details(stores), "store")
+    rows = lookup(groups, store_details(stores), "store")
     for prefix, keys in (("smc", GRAIN[:3]), ("sess", GRAIN[:1])):
         subtotals = groups.groupBy(*keys).agg(*(F.sum(name).alias(f"{prefix}_{name}") for name in _SUBTOTALLED))
         rows = lookup_matching_nulls(rows, subtotals, keys)
-    return rows.select(*GRAIN, *(name for name in rows.columns if name not in GRAIN))
+    details = rows.drop(*groups.columns).columns
+    return rows.join(_listing_context(listing, groups), GRAIN, "left").select(*groups.columns, *_CONTEXT, *details)
 
 
 def _listing_context(listing: DataFrame, groups: DataFrame) -> DataFrame:
-    """Figures of the listing rows behind the alerted groups; a blocking reason beats OK."""
-    # A hash is enough to drop most rows early, and far more hashes than keys fit in a broadcast.
-    key_hash = F.xxhash64(*GRAIN).alias("_hash")
-    alerted = (
-        listing.where(among(materialize(groups.select("session_id").distinct())))
-        .withColumnRenamed("werks", "store")
-        .select("*", key_hash)
-        .join(groups.select(key_hash), "_hash", "left_semi")
-    )
+    """Figures of the listing rows behind the alerted groups and a few others; a blocking reason beats OK."""
+    in_sessions = listing.where(among(materialize(groups.select("session_id").distinct())))
+    alerted = possibly_among(in_sessions.withColumnRenamed("werks", "store"), groups.select(*GRAIN))
     return with_eligibility(alerted).repartition(tasks_for(groups), *GRAIN).groupBy(*GRAIN).agg(*named(**_CONTEXT))

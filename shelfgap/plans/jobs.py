@@ -79,7 +79,7 @@ def run_cycle(
         warehouse.views.publish()
         inputs = (__version__, as_of, detectors, warehouse.views.state_of(warehouse.raw.specs))
         if last_cycle.read() != repr((inputs, warehouse.audit_day.get(), warehouse.alerts.version())):
-            refresh(warehouse, warehouse.audit(as_of), detectors)
+            refresh(warehouse, warehouse.audit(as_of, by_content=mode != Mode.INCREMENTAL), detectors)
             last_cycle.update(repr((inputs, as_of, warehouse.alerts.version())))
 
 
@@ -88,6 +88,8 @@ def _load(source: Source, raw: RawLayer, as_of: date, mode: Mode, reload_days: i
         require_loaded(replicate(source, raw, mode))
         return
     modes = {name: Mode.INCREMENTAL if spec.watermark else Mode.CHANGED for name, spec in raw.specs.items()}
+    # A first load has nothing to add to, and a full one spares large tables their shuffle.
+    modes |= {name: Mode.FULL for name, copy in raw.copies.items() if not copy.version()}
     if reload_days is None or not raw.copies[ALLOC_HISTORY.name].version():
         require_loaded(replicate(source, raw, modes))
     else:

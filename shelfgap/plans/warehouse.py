@@ -55,9 +55,12 @@ class Warehouse:
         """The copies as the published views show them, and the stored alerts, as input for an audit or a report."""
         return self.views.applied_to(Tables.in_warehouse(self.spark, self.root))
 
-    def audit(self, as_of: date) -> Audit:
-        """An audit of the copies that reads only new and changed sessions for all that it can keep by session."""
-        kept = KeptResults(self.spark, self.root)
+    def audit(self, as_of: date, by_content: bool = True) -> Audit:
+        """An audit of the copies that reads only new and changed sessions for all that it can keep by session.
+
+        A job that writes no unchanged session again can turn `by_content` off, which spares hashing the histories.
+        """
+        kept = KeptResults(self.spark, self.root, by_content)
         return Audit(self.tables(), as_of, kept)
 
     def sql(self, text: str) -> DataFrame:

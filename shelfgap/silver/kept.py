@@ -16,10 +16,10 @@ from shelfgap.files import History
 from shelfgap.operators.reshape import literal_rows, union_all
 from shelfgap.runtime import run_concurrently
 from shelfgap.silver.definitions import ViewDefinitions
-from shelfgap.sources.digests import CopyDigests
+from shelfgap.sources.digests import CopyDigests, Digest
 from shelfgap.sources.raw_layer import RawLayer
 from shelfgap.sources.schemas import ALLOC_HISTORY, LISTING_HISTORY, MANIFEST
-from shelfgap.sources.stored_table import StoredTable
+from shelfgap.sources.stored_table import StoredTable, text_key_of
 from shelfgap.sources.tables import RAW_FOLDER
 
 HISTORIES = (LISTING_HISTORY.name, ALLOC_HISTORY.name)
@@ -83,15 +83,15 @@ class KeptResults:
     Create it before opening the tables that results are built from, so that no result is older than its record.
     A replaced view may draw on any table, so under one the results last only until any copy changes.
     The sessions' results under the built-in views are kept beside them, so undoing a replacement reads none again.
+
+    `by_content` tells changed sessions by their digests, for which every column of a newly stored session is read.
+    Without it nothing is read, and a session has changed if its folders have, be it only by a reload or a compaction.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, by_content: bool = True):
         self._spark, self._root = spark, root
         raw = RawLayer(spark, f"{root}/{RAW_FOLDER}", [LISTING_HISTORY, ALLOC_HISTORY])
-        digests = CopyDigests(raw)
-        sides = run_concurrently(spark, digests.of, raw.specs)
-        digests.save()
-        self._sides = {name: {each.keys[0]: each for each in side.values()} for name, side in zip(raw.specs, sides)}
+        self._sides = _session_digests(raw) if by_content else _session_folders(raw)
         views = ViewDefinitions(spark, root)
         self._definitions = views.influence_on(raw.specs)
         self._states = {spec.name: views.state_of([spec.name]) for spec in MANIFEST}
@@ -114,3 +114,17 @@ class KeptResults:
         table = KeptTable(self._spark, f"{self._root}/summaries/{result.name}")
         table.update(repr((__version__, result.recipe, [self._states[name] for name in result.reads])), build)
         return table.stored.read()
+
+
+def _session_digests(raw: RawLayer) -> dict[str, dict[str | None, Digest]]:
+    digests = CopyDigests(raw)
+    sides = run_concurrently(raw.spark, digests.of, raw.specs)
+    digests.save()
+    return {name: {each.keys[0]: each for each in side.values()} for name, side in zip(raw.specs, sides)}
+
+
+def _session_folders(raw: RawLayer) -> dict[str, dict[str | None, list[str]]]:
+    return {
+        name: {text_key_of(partition): folders for partition, folders in copy.partitions().items()}
+        for name, copy in raw.copies.items()
+    }

@@ -282,6 +282,13 @@ class StoredTable:
         return [key for key in self.partition_by if isinstance(schema[key].dataType, StringType)]
 
 
+def text_key_of(partition: str) -> str | None:
+    """The key behind the name of a partition, in a table that is partitioned by one text column."""
+    if partition == _NULL_FOLDER:
+        return None
+    return bytes.fromhex(partition[1:]).decode(errors="replace") if partition.startswith("~") else partition
+
+
 def _is_new(delivery: Delivery | None, version: dict) -> bool:
     return delivery is None or delivery.number > version["applied"].get(delivery.stream, -1)
 
