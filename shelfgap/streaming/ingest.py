@@ -170,7 +170,7 @@ class AlertRefresh(RawIngest):
         super().store(rows, delivery)
         as_of = self.as_of or utc_now().date()
         if self._tables is None:
-            audit = self.warehouse.audit(as_of)
+            audit = self.warehouse.audit(as_of, by_content=False)
         else:
             audit = Audit(self._tables.replacing(alloc_history=self.ingested()), as_of)
         refresh(self.warehouse, audit)
